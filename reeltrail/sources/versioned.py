@@ -1,0 +1,130 @@
+"""A keyed Parquet table that takes each batch of changes exactly once.
+
+Each batch writes its rows to a new folder and then creates an empty marker file. Only folders
+with a marker are read, so a stop halfway through a write changes nothing, and the marker tells a
+retry that its batch is done. Between full rewrites, a batch costs as much as its own rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reeltrail.joins import semi_join
+from reeltrail.storage import child, create_marker, list_names, no_rows
+
+REMOVED = "removed"
+
+
+class Commit(NamedTuple):
+    version: int
+    full: bool
+    batch: str
+
+    @classmethod
+    def from_marker(cls, name: str) -> Commit:
+        version, extent, batch = name.split(".", 2)
+        return cls(int(version), extent == "full", unquote(batch))
+
+    @property
+    def marker(self) -> str:
+        extent = "full" if self.full else "changes"
+        return f"{self.version:012d}.{extent}.{quote(self.batch, safe='')}"
+
+
+class VersionedTable:
+    """A table with one row per key, for one writer at a time and any number of readers.
+
+    Args:
+        columns: The table's columns as DDL.
+        keys: The columns that identify a row. Null equals null.
+        max_parts: The most folders that a read has to combine. The batch that would exceed it
+            rewrites the table in full.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        columns: str,
+        keys: Sequence[str],
+        max_parts: int = 16,
+    ) -> None:
+        self.spark, self.root, self.keys, self.max_parts = spark, root, list(keys), max_parts
+        self.schema = StructType.fromDDL(columns)
+
+    def commits(self) -> list[Commit]:
+        names = list_names(self.spark, child(self.root, "commits"))
+        return [Commit.from_marker(name) for name in names if name[0].isdigit()]
+
+    def has_batch(self, batch: str) -> bool:
+        return any(commit.batch == batch for commit in self.commits())
+
+    def read(self) -> DataFrame:
+        parts = _current(self.commits())
+        return self._newest(self._scan(parts), len(parts))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with some row of ``wanted``, whose columns must be key columns.
+
+        Other rows are dropped during the scan, so they are never combined.
+        """
+        parts = _current(self.commits())
+        rows = self._scan(parts)
+        return self._newest(semi_join(rows, wanted) if parts else rows, len(parts))
+
+    def upsert(self, changes: DataFrame, batch: str) -> None:
+        """Insert or replace one row per key. A row whose ``removed`` is true deletes its key."""
+        commits = self.commits()
+        parts = _current(commits)
+        if REMOVED not in changes.columns:
+            changes = changes.withColumn(REMOVED, F.lit(False))
+        changes = changes.select(*self.schema.names, REMOVED)
+        if 0 < len(parts) < self.max_parts:
+            self._commit(changes, batch, commits, full=False)
+            return
+        stacked = changes.withColumn("version", F.lit(len(commits)).cast("bigint"))
+        rows = self._newest(stacked.unionByName(self._scan(parts)), len(parts) + 1)
+        self._commit(rows, batch, commits, full=True)
+
+    def replace(self, rows: DataFrame, batch: str) -> None:
+        self._commit(rows.select(*self.schema.names), batch, self.commits(), full=True)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that new readers no longer use, for a retention job to expire."""
+        commits = self.commits()
+        return [self._folder(commit) for commit in commits[: -len(_current(commits)) or None]]
+
+    def _commit(self, rows: DataFrame, batch: str, commits: list[Commit], full: bool) -> None:
+        if any(commit.batch == batch for commit in commits):
+            return
+        commit = Commit(len(commits), full, batch)
+        rows.write.mode("overwrite").parquet(self._folder(commit))
+        create_marker(self.spark, child(self.root, "commits", commit.marker))
+
+    def _scan(self, parts: list[Commit]) -> DataFrame:
+        schema = StructType(list(self.schema.fields)).add(REMOVED, "boolean").add("version", "long")
+        if not parts:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", child(self.root, "data"))
+        return reader.parquet(*map(self._folder, parts))
+
+    def _newest(self, rows: DataFrame, parts: int) -> DataFrame:
+        if parts > 1:
+            values = [name for name in self.schema.names if name not in self.keys]
+            latest = F.max_by(F.struct(*values, REMOVED), "version").alias("latest")
+            rows = rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
+
+    def _folder(self, commit: Commit) -> str:
+        return child(self.root, "data", f"version={commit.version}")
+
+
+def _current(commits: list[Commit]) -> list[Commit]:
+    """The last full version and the changes after it."""
+    return commits[max((commit.version for commit in commits if commit.full), default=0) :]
