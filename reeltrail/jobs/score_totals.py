@@ -1,0 +1,53 @@
+"""Preference scores that are brought up to date batch by batch, without rereading history."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltrail.functions.columns import sums
+from reeltrail.functions.signals import DEFAULT_WEIGHTS, Weights
+from reeltrail.operators.scoring import COMPONENTS, PAIR, component_sums, total_score
+from reeltrail.sources.versioned import VersionedTable
+from reeltrail.storage import cached
+
+_COLUMNS = (
+    "user_id bigint, movie_id string, rating_sum bigint, review_sum bigint, click_sum bigint, "
+    "like_sum bigint, events bigint, last_run string"
+)
+
+
+class ScoreTotals:
+    """Each pair's score components in a table under ``root``.
+
+    Components are stored and not their total, because a null total can become a number later.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, weights: Weights = DEFAULT_WEIGHTS) -> None:
+        self.weights = weights
+        self.table = VersionedTable(spark, root, _COLUMNS, PAIR)
+
+    def merge(self, log: DataFrame, batch: str) -> bool:
+        """Add the rows of a named batch, and say whether it was new.
+
+        Only the pairs that the batch touches are rewritten, and the earlier totals stay readable
+        until the merge is complete.
+        """
+        if self.table.has_batch(batch):
+            return False
+        added = log.groupBy(*PAIR).agg(
+            *component_sums(self.weights),
+            F.count("*").alias("events"),
+            F.max("run_label").alias("last_run"),
+        )
+        with cached(added):
+            merged = (
+                added.unionByName(self.table.read_matching(added.select(*PAIR)))
+                .groupBy(*PAIR)
+                .agg(*sums([*COMPONENTS, "events"]), F.max("last_run").alias("last_run"))
+            )
+            self.table.upsert(merged, batch)
+        return True
+
+    def scores(self) -> DataFrame:
+        return self.table.read().select(*PAIR, total_score(), "events", "last_run")

@@ -1,0 +1,78 @@
+"""Landing a topic from where a consumer group left off, with positions kept in a table."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
+
+from reeltrail.functions.times import label_of_run
+from reeltrail.operators.messages import accepted, decode, rejected
+from reeltrail.operators.offsets import backlog, committed_positions
+from reeltrail.schemas import BIGINT, TEXT, EventKind
+from reeltrail.sources.csv_folders import read_csv, write_csv
+from reeltrail.sources.versioned import VersionedTable
+from reeltrail.storage import cached, child, materialize, partition_folder
+
+_FOLDERS = (StructField("run_label", TEXT), StructField("partition_id", BIGINT))
+
+
+class OffsetLanding:
+    """Lands the backlog of a topic that a consumer group used to read.
+
+    A run writes its files first and its new positions last. If it stops in between, the next run
+    has the same backlog number and replaces those files, so nothing is lost or doubled.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kind: EventKind) -> None:
+        self.spark, self.root, self.kind = spark, root, kind
+        self.positions = VersionedTable(
+            spark,
+            child(root, "positions"),
+            "partition_id bigint, committed_offset bigint",
+            ["partition_id"],
+        )
+
+    def adopt(self, commits: DataFrame, group: str) -> None:
+        """Start from the group's latest commits, unless this landing has positions already."""
+        if not self.positions.commits():
+            own = (F.col("group_id") == group) & (F.col("topic") == self.kind.name)
+            self.positions.replace(committed_positions(commits.where(own)), f"group {group}")
+
+    def run(self, messages: DataFrame, run_time: datetime) -> DataFrame:
+        """Land the messages beyond the stored positions, and account for them per partition."""
+        number = str(len(self.positions.commits()))
+        events_path = partition_folder(child(self.root, "events"), "batch", number)
+        quarantine_path = partition_folder(child(self.root, "quarantine"), "batch", number)
+
+        with cached(decode(backlog(messages, self.positions.read()), self.kind)) as decoded:
+            progress = materialize(
+                decoded.groupBy("partition_id").agg(
+                    F.max("committed_offset").alias("resumed_from"),
+                    F.count("reason").alias("rejected"),
+                    (F.max("msg_offset") + 1).alias("new_position"),
+                )
+            )
+            if not progress.isEmpty():
+                events = accepted(decoded).withColumn("run_label", F.lit(label_of_run(run_time)))
+                write_csv(events, events_path, self.kind, [folder.name for folder in _FOLDERS])
+                rejected(decoded).hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
+                moved = progress.withColumnRenamed("new_position", "committed_offset")
+                self.positions.upsert(moved, f"backlog {number}")
+
+        landed = read_csv(self.spark, events_path, self.kind, _FOLDERS).groupBy("partition_id").count()
+        return progress.join(landed, "partition_id", "left").select(
+            "partition_id",
+            "resumed_from",
+            F.coalesce("count", F.lit(0)).alias("landed"),
+            "rejected",
+            "new_position",
+        )
+
+    def events(self) -> DataFrame:
+        """Everything landed so far, in the columns of the kind."""
+        folders = (StructField("batch", BIGINT), *_FOLDERS)
+        landed = read_csv(self.spark, child(self.root, "events"), self.kind, folders)
+        return landed.select(*self.kind.columns)
