@@ -48,26 +48,32 @@ class Database:
         self.connections, self.batch_size = connections, batch_size
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Database:
-        """The database named by ``spark.reeltrail.jdbc.url``.
+    def configured(cls, spark: SparkSession, url: str | None = None) -> Database | None:
+        """The database at ``url`` or else at ``spark.reeltrail.jdbc.url``; None without either.
 
-        Other ``spark.reeltrail.jdbc.*`` settings become connection properties. A local session
-        without a URL gets a new embedded database, which only its own process can see.
+        The other ``spark.reeltrail.jdbc.*`` settings become connection properties, which keeps
+        passwords off the command line.
         """
         properties = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        if "url" in properties:
-            return cls(spark, properties.pop("url"), properties)
-        if not is_local(spark):
+        configured_url = properties.pop("url", None)
+        url = url or configured_url
+        return cls(spark, url, properties) if url else None
+
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> Database:
+        """The `configured` database. A local session without one gets a new embedded database."""
+        database = cls.configured(spark)
+        if database is None and not is_local(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
-        return cls.embedded(spark, scratch_folder(spark, "database"))
+        return database or cls.embedded(spark, scratch_folder(spark, "database"))
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Database:
-        """A Derby database in a local folder, for sessions that run in one process."""
+        """A Derby database in a local folder. Only the process that opens it can see it."""
         folder = folder.removeprefix("file:")
         spark._jvm.System.setProperty("derby.stream.error.file", child(folder, "derby.log"))
         return cls(spark, f"jdbc:derby:{child(folder, 'serving')};create=true")
