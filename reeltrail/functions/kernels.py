@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,37 +13,63 @@ from pyspark import cloudpickle
 # Ship these functions with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How alike two movies are, from their shared fans and the fans of each. It must be symmetric.
+Likeness = Callable
 
-def count_shared_fans(tile: pa.Table) -> pa.Table:
+
+def overlap(shared, fans, other_fans):
+    """Likeness by shared fans alone. Like the next two, it takes NumPy arrays or Spark columns."""
+    return shared
+
+
+def jaccard(shared, fans, other_fans):
+    return shared / (fans + other_fans - shared)
+
+
+def shrunk_cosine(shared, fans, other_fans, prior: int = 5):
+    """Cosine with ``prior`` more fans on each side, so that obscure movies match less easily."""
+    return shared / ((fans + prior) * (other_fans + prior)) ** 0.5
+
+
+def count_shared_fans(tile: pa.Table, cut: tuple[Likeness, int, int] | None = None) -> pa.Table:
     """Multiply one tile of the user-by-movie matrix with itself, a movie at a time.
 
     ``tile`` has a row per fan and movie, with flags for the ``left`` and ``right`` block. The
-    result has the non-zero counts of each pair of a left and a right movie, once per pair.
+    result has the non-zero count of each pair of a left and a right movie, once per pair.
+
+    Args:
+        cut: For a tile with all fans of its movies: a likeness, a least count and a ``k``. Pairs
+            that are not among the ``k`` most alike of either movie are then left out.
     """
-    names = pc.unique(tile["movie_id"]).sort()
-    movie = pc.index_in(tile["movie_id"], names).to_numpy()
-    fans = pc.unique(tile["user_id"])
-    user = pc.index_in(tile["user_id"], fans).to_numpy()
+    user = pc.index_in(tile["user_id"], pc.unique(tile["user_id"])).to_numpy()
     left, right = tile["left"].to_numpy(), tile["right"].to_numpy()
-    same_block = bool(np.any(left & right))
+    left_names, left_movie = _number(tile["movie_id"].filter(left))
+    right_names, right_movie = _number(tile["movie_id"].filter(right))
+    audiences, audience_bounds = _group(left_movie, user[left], len(left_names))
+    baskets, basket_bounds = _group(user[right], right_movie, user.max() + 1)
+
+    counts = np.zeros((len(left_names), len(right_names)), dtype=np.int64)
+    for row, start, end in zip(counts, audience_bounds, audience_bounds[1:]):
+        fans = audiences[start:end]
+        also_liked = baskets[_spans(basket_bounds[fans], basket_bounds[fans + 1])]
+        row[:] = np.bincount(also_liked, minlength=len(row))
 
-    baskets, basket_bounds = _group(user[right], movie[right], len(fans))
-    audiences, audience_bounds = _group(movie[left], user[left], len(names))
-    partners, counts = [], []
-    for anchor in range(len(names)):
-        audience = audiences[audience_bounds[anchor] : audience_bounds[anchor + 1]]
-        row = np.bincount(baskets[_spans(basket_bounds[audience], basket_bounds[audience + 1])])
-        if same_block:
-            row[: anchor + 1] = 0
-        partners.append(np.flatnonzero(row))
-        counts.append(row[partners[-1]])
-
-    anchors = np.repeat(np.arange(len(names)), [len(found) for found in partners])
+    same_block = bool(np.any(left & right))
+    if same_block:
+        np.fill_diagonal(counts, 0)
+    wanted = counts > 0
+    if cut:
+        likeness, at_least, k = cut
+        wanted &= counts >= at_least
+        sizes = np.diff(audience_bounds)[:, None], np.bincount(right_movie)[None, :]
+        scores = np.where(wanted, likeness(counts, *sizes), -np.inf)
+        wanted &= _leading(scores, k) | _leading(scores.T, k).T
+    rows, columns = np.nonzero(np.triu(wanted) if same_block else wanted)
     return pa.table(
         {
-            "movie_id": names.take(anchors),
-            "other_id": names.take(np.concatenate(partners)),
-            "shared_fans": np.concatenate(counts),
+            "movie_id": left_names.take(rows),
+            "other_id": right_names.take(columns),
+            "shared_fans": counts[rows, columns],
         }
     )
 
@@ -86,6 +113,19 @@ def chance_of_winning(
     return float(total)
 
 
+def _number(names: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct names in code point order, and each name's position among them."""
+    distinct = pc.unique(names).sort()
+    return distinct, pc.index_in(names, distinct).to_numpy()
+
+
+def _leading(scores: np.ndarray, k: int) -> np.ndarray:
+    """Mark the ``k`` highest scores of each row; of equal ones, the first."""
+    marks = np.zeros(scores.shape, dtype=bool)
+    np.put_along_axis(marks, np.argsort(-scores, axis=1, kind="stable")[:, :k], True, axis=1)
+    return marks
+
+
 def _group(keys: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """``values`` sorted by key, and where each key's values start and end."""
     bounds = np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=size))])

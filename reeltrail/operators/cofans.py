@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,84 +18,63 @@ from reeltrail.functions import kernels
 from reeltrail.functions.columns import hash_bucket, sums
 from reeltrail.joins import fits_broadcast, lookup_join
 from reeltrail.operators.ranking import top_k
-from reeltrail.session import shuffle_partitions
 from reeltrail.storage import materialize
 
-MOVIES_PER_BLOCK = 1024
-FANS_PER_TILE = 4_000_000
+MOVIES_PER_BLOCK = 2048
+FANS_PER_TILE = 6_000_000
+_MIN_BLOCKS = 4
 
 
-def fan_counts(fans: DataFrame) -> DataFrame:
-    return fans.groupBy("movie_id").agg(F.count("*").alias("fans"))
-
-
-def shared_fans(
+def nearest_movies(
     fans: DataFrame,
+    likeness: kernels.Likeness,
+    k: int,
     at_least: int = 1,
-    movies_per_block: int = MOVIES_PER_BLOCK,
     fans_per_tile: int = FANS_PER_TILE,
 ) -> DataFrame:
-    """The ``shared_fans`` of each ``movie_id`` and ``other_id``, in both directions.
+    """For each ``movie_id``, the ``k`` most alike of the movies that share ``at_least`` fans.
 
-    ``fans`` has one row per user and movie. It is read twice, so pass a written table.
+    ``fans`` has one row per user and movie. It is read twice, so pass a written table. The result
+    has ``rank``, ``other_id``, ``shared_fans`` and ``likeness``; ties go to the smaller id.
     """
-    spark = fans.sparkSession
-    rows, movies = fans.agg(F.count("*"), F.approx_count_distinct("movie_id")).first()
-    blocks = max(1, math.ceil(movies / movies_per_block))
-    tiles = blocks * (blocks + 1) // 2
-    shards = max(
-        math.ceil(rows * blocks / tiles / fans_per_tile),
-        math.ceil(spark.sparkContext.defaultParallelism / tiles),
-    )
+    sizes = materialize(fans.groupBy("movie_id").agg(F.count("*").alias("fans")))
+    movies, rows = sizes.agg(F.count("*"), F.sum("fans")).first()
+    blocks = max(_MIN_BLOCKS, math.ceil(movies / MOVIES_PER_BLOCK))
+    shards = max(1, math.ceil(2 * (rows or 0) / blocks / fans_per_tile))
+    # With a single shard a tile's counts are final, so it can drop the pairs that cannot rank.
+    cut = (likeness, at_least, k) if shards == 1 else None
+    count_shared_fans = kernels.count_shared_fans
 
-    block, partner = F.col("block"), F.col("partner")
-    tile = ("shard", "low", "high")
-    tiled = (
-        fans.select("user_id", "movie_id", hash_bucket(blocks, "movie_id").alias("block"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select(
-            "user_id",
-            "movie_id",
-            hash_bucket(shards, "user_id").alias("shard"),
-            F.least(block, partner).alias("low"),
-            F.greatest(block, partner).alias("high"),
-            (block <= partner).alias("left"),
-            (block >= partner).alias("right"),
-        )
-    )
-    # Tiles grow when multiplied, so a fixed number keeps Spark from merging their partitions.
-    counts = (
-        tiled.repartition(max(shuffle_partitions(spark), shards * tiles // 4), *tile)
-        .groupBy(*tile)
-        .applyInArrow(kernels.count_shared_fans, "movie_id string, other_id string, shared_fans long")
+    def multiply(tile: pa.Table) -> pa.Table:
+        return count_shared_fans(tile, cut)
+
+    flipped = F.struct(F.col("other_id").alias("movie_id"), F.col("movie_id").alias("other_id"))
+    pairs = (
+        _tiles(fans, blocks, shards)
+        .groupBy("tile")
+        .applyInArrow(multiply, "movie_id string, other_id string, shared_fans bigint")
         .groupBy("movie_id", "other_id")
         .agg(*sums(["shared_fans"]))
         .where(F.col("shared_fans") >= at_least)
+        .select(F.inline(F.array(F.struct("movie_id", "other_id"), flipped)), "shared_fans")
     )
-    flipped = F.struct(F.col("other_id").alias("movie_id"), F.col("movie_id").alias("other_id"))
-    return counts.select(F.inline(F.array(F.struct("movie_id", "other_id"), flipped)), "shared_fans")
-
-
-def overlaps(fans: DataFrame, at_least: int = 1) -> DataFrame:
-    """`shared_fans`, with the numbers of ``fans`` and ``other_fans`` that the two movies have."""
-    sizes = materialize(fan_counts(fans))
     small = fits_broadcast(sizes)
-    pairs = lookup_join(shared_fans(fans, at_least), sizes, ["movie_id"], small=small)
-    return lookup_join(pairs, sizes.toDF("other_id", "other_fans"), ["other_id"], small=small)
+    pairs = lookup_join(pairs, sizes, ["movie_id"], small=small)
+    pairs = lookup_join(pairs, sizes.toDF("other_id", "other_fans"), ["other_id"], small=small)
+    score = likeness(F.col("shared_fans"), F.col("fans"), F.col("other_fans")).alias("likeness")
+    scored = pairs.select("movie_id", "other_id", "shared_fans", score)
+    return top_k(scored, ["movie_id"], [F.desc("likeness"), "other_id"], k)
 
 
 def similar_movies(fans: DataFrame, k: int = 10, at_least: int = 2) -> DataFrame:
     """Each movie's ``k`` nearest by Jaccard similarity, of those sharing ``at_least`` fans."""
-    shared = F.col("shared_fans")
-    either = F.col("fans") + F.col("other_fans") - shared
-    pairs = overlaps(fans, at_least).select(
+    return nearest_movies(fans, kernels.jaccard, k, at_least).select(
         "movie_id",
+        "rank",
         F.col("other_id").alias("similar_movie_id"),
-        shared,
-        (shared / either).alias("similarity"),
+        "shared_fans",
+        F.col("likeness").alias("similarity"),
     )
-    best = top_k(pairs, ["movie_id"], [F.desc("similarity"), "similar_movie_id"], k)
-    return best.select("movie_id", "rank", "similar_movie_id", "shared_fans", "similarity")
 
 
 def movie_clusters(fans: DataFrame) -> DataFrame:
@@ -126,6 +106,29 @@ def follow_links(links: DataFrame) -> DataFrame:
             return links.withColumnRenamed("parent", "root")
 
 
+def _tiles(fans: DataFrame, blocks: int, shards: int) -> DataFrame:
+    """Copy each fan row to the tiles of its user's shard that pair its movie's block with another.
+
+    Each tile gets a partition of its own.
+    """
+    block, partner = F.col("block"), F.col("partner")
+    low, high = F.least(block, partner), F.greatest(block, partner)
+    block_pairs = blocks * (blocks + 1) // 2
+    tile = hash_bucket(shards, "user_id") * block_pairs + F.shiftright(high * (high + 1), 1) + low
+    return (
+        fans.withColumn("block", hash_bucket(blocks, "movie_id"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select(
+            tile.alias("tile"),
+            "user_id",
+            "movie_id",
+            (block <= partner).alias("left"),
+            (block >= partner).alias("right"),
+        )
+        .repartitionById(shards * block_pairs, "tile")
+    )
+
+
 def _with_onward(links: DataFrame) -> DataFrame:
     """Add the parent's own parent as ``onward``."""
     return links.join(links.select("movie_id", "parent").toDF("parent", "onward"), "parent")

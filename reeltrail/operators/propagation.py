@@ -6,10 +6,10 @@ per movie to the edges, sums it up per user in place, and shuffles only partial
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.functions.columns import filled, sums
@@ -18,8 +18,6 @@ from reeltrail.joins import fits_broadcast, lookup_join
 from reeltrail.operators.scoring import PAIR
 from reeltrail.storage import cached, materialize
 
-_PASSES_PER_TABLE = 10
-
 
 def movie_graph_rank(fans: DataFrame, passes: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank of the movies in the undirected graph of fans, with ``points`` as edge weights.
@@ -29,21 +27,20 @@ def movie_graph_rank(fans: DataFrame, passes: int = 10, damping: float = 0.85) -
     """
     weight = F.col("points")
 
-    def per_movie(edges: DataFrame, value: Column) -> DataFrame:
-        return edges.groupBy("movie_id").agg(
-            F.count("*").alias("fans"), F.sum(weight).alias("movie_weight"), value.alias("value")
-        )
+    def node(value: Column, offer: str) -> list[Column]:
+        """A node's value, and what it offers its neighbours per unit of weight."""
+        return [F.count("*").alias("fans"), value.alias("value"), (value / F.sum(weight)).alias(offer)]
 
-    def one_pass(edges: DataFrame) -> DataFrame:
-        inflow = _user_sum(F.col("value") * weight / F.col("movie_weight"))
-        outflow = (1 - damping + damping * inflow) * weight / _user_sum(weight)
-        return per_movie(edges.withColumn("flow", outflow), 1 - damping + damping * F.sum("flow"))
+    def updated(offer: str) -> Column:
+        return 1 - damping + damping * F.sum(weight * F.col(offer))
 
-    with _by_user(fans) as edges:
+    with _graph(fans) as graph:
         # Values are linear in the starting value, so they start at 1 and are scaled afterwards.
-        users = edges.select("user_id").distinct().count()
-        movies = _iterate(edges, per_movie(edges, F.lit(1.0)), one_pass, passes)
-    nodes = users + movies.count()
+        movies = graph.to_movies(None, node(F.lit(1.0), "from_movie"))
+        for _ in range(passes):
+            users = graph.to_users(movies, node(updated("from_movie"), "from_user"))
+            movies = graph.to_movies(users, node(updated("from_user"), "from_movie"))
+        nodes = graph.edges.select("user_id").distinct().count() + movies.count()
     return movies.select("movie_id", "fans", (F.col("value") / max(nodes, 1)).alias("graph_rank"))
 
 
@@ -55,92 +52,90 @@ def pair_ratings(events: DataFrame) -> DataFrame:
 
 def adjusted_movie_ratings(events: DataFrame, passes: int = 10, prior: float = 10.0) -> DataFrame:
     """Each movie's mean rating, and its rating corrected for its raters and for small numbers."""
-    with _by_user(pair_ratings(events)) as edges:
-        mean = _mean_rating(edges)
-        movies = _movie_biases(edges, mean, passes, prior)
+    with _graph(pair_ratings(events)) as graph:
+        mean, movies, _ = _fit_biases(graph, passes, prior)
     return movies.select(
         "movie_id",
         F.col("movie_ratings").alias("ratings"),
-        (F.col("movie_stars") / F.col("movie_ratings")).alias("mean_rating"),
-        (mean + F.col("bias")).alias("adjusted_rating"),
+        "mean_rating",
+        (mean + F.col("movie_bias")).alias("adjusted_rating"),
     )
 
 
 def predict_ratings(
-    events: DataFrame, wanted: DataFrame, passes: int = 3, prior: float = 5.0
+    events: DataFrame, wanted: DataFrame, passes: int = 2, prior: float = 5.0
 ) -> DataFrame:
     """Add a ``predicted_rating`` to each ``wanted`` pair, learned from the ratings in ``events``.
 
     The prediction is the overall mean plus the movie's and the user's bias, after Koren,
     "Factorization meets the neighborhood" (2008). An unseen user or movie has no bias.
     """
-    with _by_user(pair_ratings(events)) as edges:
-        mean = _mean_rating(edges)
-        movies = _movie_biases(edges, mean, passes, prior).select("movie_id", "bias")
-        small = fits_broadcast(movies)
-        user_bias = F.sum(_excess(mean, F.col("bias"))) / (F.sum("ratings") + prior)
-        users = materialize(
-            lookup_join(edges, movies, ["movie_id"], small=small)
-            .groupBy("user_id")
-            .agg(user_bias.alias("user_bias"))
-        )
-    known = lookup_join(wanted.join(users, "user_id", "left"), movies, ["movie_id"], "left", small)
-    estimate = mean + F.col("bias") + F.col("user_bias")
+    with _graph(pair_ratings(events)) as graph:
+        mean, movies, users = _fit_biases(graph, passes, prior)
+        users = materialize(users)
+    known = lookup_join(
+        wanted.join(users, "user_id", "left"),
+        movies.select("movie_id", "movie_bias"),
+        ["movie_id"],
+        "left",
+        graph.small,
+    )
+    estimate = mean + F.col("movie_bias") + F.col("user_bias")
     on_scale = F.least(F.greatest(estimate, F.lit(MIN_RATING)), F.lit(MAX_RATING))
-    return known.fillna(0.0, ["bias", "user_bias"]).select(
+    return known.fillna(0.0, ["movie_bias", "user_bias"]).select(
         *wanted.columns, on_scale.alias("predicted_rating")
     )
 
 
-def _mean_rating(edges: DataFrame) -> float:
-    stars, ratings = edges.agg(*sums(["stars", "ratings"])).first()
-    return stars / ratings if ratings else (MIN_RATING + MAX_RATING) / 2
-
-
-def _excess(mean: float, bias: Column) -> Column:
-    """How far a pair's ratings add up above what the mean and one bias explain."""
-    return F.col("stars") - F.col("ratings") * (mean + bias)
+class _Graph:
+    """Cached edges, and the two halves of a pass over them."""
 
+    def __init__(self, edges: DataFrame) -> None:
+        self.edges = edges
+        # The movies' table has the same rows in every pass, so it is measured only once.
+        self.small: bool | None = None
 
-def _movie_biases(edges: DataFrame, mean: float, passes: int, prior: float) -> DataFrame:
-    """Fit movie and user biases in turn. ``prior`` acts as that many ratings without any bias."""
+    def to_users(self, movies: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+        """Aggregate per user the edges joined with their movies' values."""
+        if self.small is None:
+            self.small = fits_broadcast(movies)
+        joined = lookup_join(self.edges, movies, ["movie_id"], small=self.small)
+        return joined.groupBy("user_id").agg(*aggregates)
 
-    def per_movie(rows: DataFrame, user_bias: Column) -> DataFrame:
-        return (
-            rows.withColumn("excess", _excess(mean, user_bias))
-            .groupBy("movie_id")
-            .agg(
-                F.sum("ratings").alias("movie_ratings"),
-                F.sum("stars").alias("movie_stars"),
-                (F.sum("excess") / (F.sum("ratings") + prior)).alias("bias"),
-            )
-        )
+    def to_movies(self, users: DataFrame | None, aggregates: Sequence[Column]) -> DataFrame:
+        """Aggregate per movie the edges joined with their users' values, and write the result.
 
-    def one_pass(rows: DataFrame) -> DataFrame:
-        excess = _user_sum(_excess(mean, F.col("bias")))
-        return per_movie(rows, excess / (_user_sum(F.col("ratings")) + prior))
-
-    return _iterate(edges, per_movie(edges, F.lit(0.0)), one_pass, passes - 1)
+        Every pass then runs the same short plan, and a lost executor costs at most one pass.
+        """
+        joined = self.edges if users is None else self.edges.join(users.hint("shuffle_hash"), "user_id")
+        return materialize(joined.groupBy("movie_id").agg(*aggregates))
 
 
 @contextmanager
-def _by_user(edges: DataFrame) -> Iterator[DataFrame]:
-    with cached(edges.repartition("user_id").sortWithinPartitions("user_id")) as partitioned:
-        yield partitioned
-
+def _graph(edges: DataFrame) -> Iterator[_Graph]:
+    with cached(edges.repartition("user_id")) as partitioned:
+        yield _Graph(partitioned)
 
-def _user_sum(value: Column) -> Column:
-    """The sum over a user's edges, of which there is at most one per movie."""
-    return F.sum(value).over(Window.partitionBy("user_id"))
 
+def _fit_biases(graph: _Graph, passes: int, prior: float) -> tuple[float, DataFrame, DataFrame]:
+    """The mean rating, and the biases of movies and users after fitting them in turn.
 
-def _iterate(
-    edges: DataFrame, movies: DataFrame, one_pass: Callable[[DataFrame], DataFrame], passes: int
-) -> DataFrame:
-    """Apply ``one_pass`` to the edges joined with the movies' values, and write out the result."""
-    small = fits_broadcast(movies)
-    for done in range(passes):
-        if done and done % _PASSES_PER_TABLE == 0:
-            movies = materialize(movies)
-        movies = one_pass(lookup_join(edges, movies, ["movie_id"], small=small))
-    return materialize(movies)
+    ``prior`` acts as that many further ratings without any bias.
+    """
+    stars, ratings = graph.edges.agg(*sums(["stars", "ratings"])).first()
+    mean = stars / ratings if ratings else (MIN_RATING + MAX_RATING) / 2
+
+    def bias(other_bias: Column) -> Column:
+        excess = F.col("stars") - F.col("ratings") * (mean + other_bias)
+        return F.sum(excess) / (F.sum("ratings") + prior)
+
+    totals = [
+        F.sum("ratings").alias("movie_ratings"),
+        (F.sum("stars") / F.sum("ratings")).alias("mean_rating"),
+    ]
+    per_movie = [*totals, bias(F.col("user_bias")).alias("movie_bias")]
+    per_user = [bias(F.col("movie_bias")).alias("user_bias")]
+    movies = graph.to_movies(None, [*totals, bias(F.lit(0.0)).alias("movie_bias")])
+    for _ in range(passes - 1):
+        movies = graph.to_movies(graph.to_users(movies, per_user), per_movie)
+    return mean, movies, graph.to_users(movies, per_user)

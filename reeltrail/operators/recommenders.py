@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltrail.functions import kernels
 from reeltrail.joins import lookup_join
-from reeltrail.operators.cofans import overlaps, shared_fans
+from reeltrail.operators.cofans import nearest_movies
 from reeltrail.operators.ranking import top_k
 from reeltrail.operators.scoring import PAIR
+from reeltrail.session import shuffle_partitions
 from reeltrail.storage import materialize
 
 
@@ -22,23 +24,18 @@ def neighbour_recommendations(pairs: DataFrame, k: int = 10, neighbours: int = 2
     A movie's ``neighbours`` are those that share the most fans with it. A candidate's ``strength``
     sums these counts over the user's fan movies that have it as a neighbour.
     """
-    links = shared_fans(_fans(pairs)).withColumnRenamed("shared_fans", "strength")
-    return _best_unseen(pairs, _strongest(links, neighbours), k)
+    return _best_unseen(pairs, _neighbours(pairs, kernels.overlap, neighbours), k)
 
 
-def learned_recommendations(
-    pairs: DataFrame, k: int = 10, neighbours: int = 30, shrinkage: float = 5.0
-) -> DataFrame:
+def learned_recommendations(pairs: DataFrame, k: int = 10, neighbours: int = 20) -> DataFrame:
     """Give every fan ``k`` movies by item-based collaborative filtering.
 
-    After Deshpande and Karypis, "Item-based top-N recommendation algorithms" (2004). The model
-    is each movie's ``neighbours`` by cosine similarity, with ``shrinkage`` added to the fan counts
-    so that two obscure movies do not look alike by chance. Popular movies fill up a short list,
-    with an affinity below 0.
+    After Deshpande and Karypis, "Item-based top-N recommendation algorithms" (2004). The model is
+    each movie's ``neighbours`` by a shrunk cosine, which, unlike raw counts, does not favour the
+    hits that everyone has seen. Popular movies fill up a short list, with an affinity below 0.
     """
-    norm = F.sqrt((F.col("fans") + shrinkage) * (F.col("other_fans") + shrinkage))
-    links = overlaps(_fans(pairs)).withColumn("strength", F.col("shared_fans") / norm)
-    learned = materialize(_best_unseen(pairs, _strongest(links, neighbours), k).drop("rank"))
+    model = _neighbours(pairs, kernels.shrunk_cosine, neighbours)
+    learned = materialize(_best_unseen(pairs, model, k).drop("rank"))
     ranked = top_k(
         learned.unionByName(_popular_fillers(pairs, learned, k)),
         ["user_id"],
@@ -48,24 +45,21 @@ def learned_recommendations(
     return ranked.select("user_id", "rank", "movie_id", F.col("strength").alias("affinity"))
 
 
-def _fans(pairs: DataFrame) -> DataFrame:
-    return pairs.where(F.col("points") > 0)
-
-
-def _strongest(links: DataFrame, neighbours: int) -> DataFrame:
-    """The model: per movie, its strongest links as one array."""
-    best = top_k(links, ["movie_id"], [F.desc("strength"), "other_id"], neighbours)
-    packed = F.collect_list(F.struct("other_id", "strength")).alias("neighbours")
-    return materialize(best.groupBy("movie_id").agg(packed))
+def _neighbours(pairs: DataFrame, likeness: kernels.Likeness, count: int) -> DataFrame:
+    """The model: per movie, an array of its ``count`` nearest movies."""
+    nearest = nearest_movies(pairs.where(F.col("points") > 0), likeness, count)
+    links = F.collect_list(F.struct("other_id", F.col("likeness").alias("strength")))
+    return materialize(nearest.groupBy("movie_id").agg(links.alias("neighbours")))
 
 
 def _best_unseen(pairs: DataFrame, model: DataFrame, k: int) -> DataFrame:
     """Sum each user's votes for the neighbours of their fan movies, and keep the best unseen.
 
-    Pairs are shuffled by user before they fan out into votes, so the votes themselves never move.
-    Each pair also casts a vote without strength for its own movie, which marks that one as seen.
+    Pairs are shuffled by user before they fan out into votes, so a broadcast model means that no
+    vote moves. Each pair also casts a vote without strength for its own movie, to mark it as seen.
     """
-    by_user = lookup_join(pairs, model, ["movie_id"], "left").repartition("user_id")
+    spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "user_id")
+    by_user = lookup_join(spread, model, ["movie_id"], "left")
     own = F.array(F.struct(F.col("movie_id").alias("other_id"), F.lit(None).alias("strength")))
     votes = F.when(F.col("points") > 0, F.concat(own, "neighbours"))
     candidates = (
