@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from reeltrail.jobs.shared import show_in_log, usable_events
 from reeltrail.operators import reports
 from reeltrail.operators.reports import REPORTS, Report
 from reeltrail.schemas import ACTIVITY
+from reeltrail.session import run_together
 from reeltrail.sources.snapshots import Snapshots
 from reeltrail.storage import child, materialize
 from reeltrail.streaming.landing import Landing
@@ -30,9 +32,11 @@ class ReportStore:
     def publish(self, events: DataFrame, date: str) -> None:
         """Replace the date's snapshots with reports over ``events``, which are scanned once."""
         counts = materialize(reports.report_counts(events))
-        self.profile.write(reports.profile_from_counts(counts), date)
+        results = {self.profile: reports.profile_from_counts(counts)}
         for report, snapshots in self.reports.items():
-            snapshots.write(report.ordered(reports.report_from_counts(counts, report)), date)
+            results[snapshots] = report.ordered(reports.report_from_counts(counts, report))
+        writes = [partial(snapshots.write, rows, date) for snapshots, rows in results.items()]
+        run_together(events.sparkSession, writes)
         show_in_log(self.profile.read(date))
 
     def backfill(self, log: DataFrame, report: Report) -> DataFrame:

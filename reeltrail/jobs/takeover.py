@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from reeltrail.functions.times import label_of_run
-from reeltrail.operators.messages import accepted, decode, rejected
+from reeltrail.operators.messages import accepted, rejected, triage
 from reeltrail.operators.offsets import backlog, committed_positions
 from reeltrail.schemas import BIGINT, TEXT, EventKind
 from reeltrail.sources.csv_folders import read_csv, write_csv
@@ -47,7 +47,7 @@ class OffsetLanding:
         events_path = partition_folder(child(self.root, "events"), "batch", number)
         quarantine_path = partition_folder(child(self.root, "quarantine"), "batch", number)
 
-        with cached(decode(backlog(messages, self.positions.read()), self.kind)) as decoded:
+        with cached(triage(backlog(messages, self.positions.read()), self.kind)) as decoded:
             progress = materialize(
                 decoded.groupBy("partition_id").agg(
                     F.max("committed_offset").alias("resumed_from"),
@@ -62,7 +62,8 @@ class OffsetLanding:
                 moved = progress.withColumnRenamed("new_position", "committed_offset")
                 self.positions.upsert(moved, f"backlog {number}")
 
-        landed = read_csv(self.spark, events_path, self.kind, _FOLDERS).groupBy("partition_id").count()
+        written = read_csv(self.spark, events_path, self.kind, _FOLDERS)
+        landed = written.groupBy("partition_id").count()
         return progress.join(landed, "partition_id", "left").select(
             "partition_id",
             "resumed_from",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +11,31 @@ from reeltrail.operators.csv_files import typed_events
 from reeltrail.operators.messages import decode, encode, rejected
 from reeltrail.schemas import EventKind
 from reeltrail.sources.topics import Topic
+from reeltrail.storage import child, spread
 
 
-def compact(files: DataFrame, kind: EventKind, path: str) -> DataFrame:
-    """Replace ``path`` with the records of all landed files, as Parquet divided by event date."""
-    events = typed_events(files, kind)
+def compact(files: DataFrame, kind: EventKind, output: str) -> DataFrame:
+    """Rewrite the kind's table under ``output`` from all landed files, as Parquet by event date."""
+    events, path = typed_events(spread(files), kind), child(output, f"{kind.name}_events")
     # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
     writer = events.hint("rebalance", "event_date").write.partitionBy("event_date")
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
     return files.sparkSession.read.schema(events.schema).parquet(path).select(*events.columns)
 
 
-def quarantine(topics: Mapping[EventKind, DataFrame], path: str) -> DataFrame:
-    """Replace ``path`` with every message of the topics that cannot be landed, bytes unchanged."""
-    bad = reduce(
-        lambda first, second: first.unionByName(second),
-        (
-            rejected(decode(messages, kind)).withColumn("topic", F.lit(kind.name))
-            for kind, messages in topics.items()
-        ),
+def quarantine(topics: Mapping[EventKind, DataFrame], output: str) -> DataFrame:
+    """Rewrite the table under ``output`` of the messages that cannot be landed, bytes unchanged."""
+    bad, *others = (
+        rejected(decode(spread(messages), kind)).withColumn("topic", F.lit(kind.name))
+        for kind, messages in topics.items()
     )
+    for other in others:
+        bad = bad.unionByName(other)
+    path = child(output, "quarantined_messages")
     bad.hint("rebalance").write.mode("overwrite").parquet(path)
     return bad.sparkSession.read.schema(bad.schema).parquet(path)
 
 
 def publish(events: DataFrame, kind: EventKind, topic: Topic) -> None:
     """Send each event to ``topic`` as one keyless JSON message, for a replay or a backfill."""
-    topic.write(encode(events, kind))
+    topic.write(encode(spread(events), kind))

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltrail.functions import kernels
 from reeltrail.functions.columns import hash_bucket, sums
+from reeltrail.functions.kernels import Likeness, count_shared_fans, jaccard
 from reeltrail.joins import fits_broadcast, lookup_join
 from reeltrail.operators.ranking import top_k
 from reeltrail.storage import materialize
@@ -27,7 +27,7 @@ _MIN_BLOCKS = 4
 
 def nearest_movies(
     fans: DataFrame,
-    likeness: kernels.Likeness,
+    likeness: Likeness,
     k: int,
     at_least: int = 1,
     fans_per_tile: int = FANS_PER_TILE,
@@ -43,7 +43,6 @@ def nearest_movies(
     shards = max(1, math.ceil(2 * (rows or 0) / blocks / fans_per_tile))
     # With a single shard a tile's counts are final, so it can drop the pairs that cannot rank.
     cut = (likeness, at_least, k) if shards == 1 else None
-    count_shared_fans = kernels.count_shared_fans
 
     def multiply(tile: pa.Table) -> pa.Table:
         return count_shared_fans(tile, cut)
@@ -68,7 +67,7 @@ def nearest_movies(
 
 def similar_movies(fans: DataFrame, k: int = 10, at_least: int = 2) -> DataFrame:
     """Each movie's ``k`` nearest by Jaccard similarity, of those sharing ``at_least`` fans."""
-    return nearest_movies(fans, kernels.jaccard, k, at_least).select(
+    return nearest_movies(fans, jaccard, k, at_least).select(
         "movie_id",
         "rank",
         F.col("other_id").alias("similar_movie_id"),

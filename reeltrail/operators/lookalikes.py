@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltrail.functions import kernels
 from reeltrail.functions.columns import digest
+from reeltrail.functions.kernels import minhash_bands
 from reeltrail.session import shuffle_partitions
 from reeltrail.storage import materialize
 
@@ -83,7 +83,6 @@ def band_shape(sets: int, similarity: float, recall: float) -> tuple[int, int]:
 
 def _candidates(sets: DataFrame, bands: int, hashes: int) -> DataFrame:
     """The distinct pairs of sets that agree on all hashes of some band."""
-    minhash_bands = kernels.minhash_bands
 
     @F.arrow_udf("array<bigint>")
     def band_keys(members: pa.Array) -> pa.Array:

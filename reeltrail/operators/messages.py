@@ -56,6 +56,11 @@ def decode(messages: DataFrame, kind: EventKind) -> DataFrame:
     return decoded.select(*messages.columns, *kind.columns, "reason")
 
 
+def triage(messages: DataFrame, kind: EventKind) -> DataFrame:
+    """`decode`, keeping the bytes of bad messages only, which halves what a landing caches."""
+    return decode(messages, kind).withColumn("payload", F.when(filled("reason"), F.col("payload")))
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull())
 

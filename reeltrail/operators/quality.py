@@ -107,6 +107,65 @@ def arrival_delays(log: DataFrame, kind: EventKind) -> DataFrame:
     )
 
 
+def missed_runs(log: DataFrame, kind: EventKind) -> DataFrame:
+    """The stretches of scheduled runs that landed nothing, between runs that landed something."""
+    started = times.shift(times.parse_run_label(F.col("run_label")), -kind.run_at)
+    run, following = F.col("run"), F.col("following")
+    runs = (
+        log.select("run_label")
+        .distinct()
+        .select(F.lit(kind.name).alias("kind"), times.period(started, kind.run_every).alias("run"))
+        .where(run.isNotNull())
+    )
+    # The window holds one row per run, however many events there are.
+    gaps = runs.withColumn("following", F.lead(run).over(Window.partitionBy("kind").orderBy(run)))
+
+    def scheduled(number: Column) -> Column:
+        return times.shift(times.period_start(number, kind.run_every), kind.run_at)
+
+    return gaps.where(following - run > 1).select(
+        "kind",
+        scheduled(run + 1).alias("first_missed"),
+        scheduled(following - 1).alias("last_missed"),
+        (following - run - 1).alias("missed_runs"),
+    )
+
+
+def spelling_variants(events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Values that differ only in case or outer spaces from a more frequent one of their column.
+
+    Reports compare text exactly, so each such value splits a group that belongs together.
+    """
+    counts = (
+        events.unpivot([], list(columns), "column_name", "value")
+        .where(filled("value"))
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("events"))
+    )
+    alike = Window.partitionBy("column_name", F.lower(F.trim("value")))
+    usual = F.first("value").over(alike.orderBy(F.desc("events"), "value"))
+    return counts.withColumn("usual_value", usual).where(F.col("value") != F.col("usual_value"))
+
+
+def movie_categories(events: DataFrame) -> DataFrame:
+    """Each movie's most often sent category, and the share of its events that agree with it.
+
+    Clients send the category with every event, and there is no catalogue to look it up in.
+    """
+    counts = events.where(filled("movie_id", "movie_category")).groupBy("movie_id", "movie_category")
+    count = F.col("count")
+    return (
+        counts.count()
+        .groupBy("movie_id")
+        .agg(
+            F.min_by("movie_category", F.struct(-count, "movie_category")).alias("movie_category"),
+            F.count("*").alias("categories"),
+            F.sum(count).alias("events"),
+            (F.max(count) / F.sum(count)).alias("agreement"),
+        )
+    )
+
+
 def volume_alerts(events: DataFrame, factor: int = 3) -> DataFrame:
     """Compare each hour's volume with the median of the same hour on the seven days before.
 

@@ -6,17 +6,19 @@ user and movie of the catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.functions import kernels
-from reeltrail.joins import lookup_join
+from reeltrail.joins import lookup_join, semi_join
 from reeltrail.operators.cofans import nearest_movies
-from reeltrail.operators.ranking import top_k
+from reeltrail.operators.ranking import head, top_k
 from reeltrail.operators.scoring import PAIR
 from reeltrail.session import shuffle_partitions
 from reeltrail.storage import materialize
 
+_WEIGHT_STEPS = 2**24
+
 
 def neighbour_recommendations(pairs: DataFrame, k: int = 10, neighbours: int = 20) -> DataFrame:
     """Recommend by shared fans.
@@ -24,7 +26,7 @@ def neighbour_recommendations(pairs: DataFrame, k: int = 10, neighbours: int = 2
     A movie's ``neighbours`` are those that share the most fans with it. A candidate's ``strength``
     sums these counts over the user's fan movies that have it as a neighbour.
     """
-    return _best_unseen(pairs, _neighbours(pairs, kernels.overlap, neighbours), k)
+    return _best_unseen(pairs, nearest_movies(_fans(pairs), kernels.overlap, neighbours), k)
 
 
 def learned_recommendations(pairs: DataFrame, k: int = 10, neighbours: int = 20) -> DataFrame:
@@ -34,8 +36,10 @@ def learned_recommendations(pairs: DataFrame, k: int = 10, neighbours: int = 20)
     each movie's ``neighbours`` by a shrunk cosine, which, unlike raw counts, does not favour the
     hits that everyone has seen. Popular movies fill up a short list, with an affinity below 0.
     """
-    model = _neighbours(pairs, kernels.shrunk_cosine, neighbours)
-    learned = materialize(_best_unseen(pairs, model, k).drop("rank"))
+    nearest = nearest_movies(_fans(pairs), kernels.shrunk_cosine, neighbours)
+    # Weights on a binary grid add up exactly, so the order of the votes cannot flip a ranking.
+    on_grid = F.ceil(F.col("likeness") * _WEIGHT_STEPS) / _WEIGHT_STEPS
+    learned = materialize(_best_unseen(pairs, nearest.withColumn("likeness", on_grid), k).drop("rank"))
     ranked = top_k(
         learned.unionByName(_popular_fillers(pairs, learned, k)),
         ["user_id"],
@@ -45,25 +49,24 @@ def learned_recommendations(pairs: DataFrame, k: int = 10, neighbours: int = 20)
     return ranked.select("user_id", "rank", "movie_id", F.col("strength").alias("affinity"))
 
 
-def _neighbours(pairs: DataFrame, likeness: kernels.Likeness, count: int) -> DataFrame:
-    """The model: per movie, an array of its ``count`` nearest movies."""
-    nearest = nearest_movies(pairs.where(F.col("points") > 0), likeness, count)
-    links = F.collect_list(F.struct("other_id", F.col("likeness").alias("strength")))
-    return materialize(nearest.groupBy("movie_id").agg(links.alias("neighbours")))
+def _fans(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("points") > 0)
 
 
-def _best_unseen(pairs: DataFrame, model: DataFrame, k: int) -> DataFrame:
+def _best_unseen(pairs: DataFrame, nearest: DataFrame, k: int) -> DataFrame:
     """Sum each user's votes for the neighbours of their fan movies, and keep the best unseen.
 
     Pairs are shuffled by user before they fan out into votes, so a broadcast model means that no
     vote moves. Each pair also casts a vote without strength for its own movie, to mark it as seen.
     """
-    spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "user_id")
-    by_user = lookup_join(spread, model, ["movie_id"], "left")
+    links = F.collect_list(F.struct("other_id", F.col("likeness").alias("strength")))
+    model = materialize(nearest.groupBy("movie_id").agg(links.alias("neighbours")))
+    by_user = pairs.repartition(shuffle_partitions(pairs.sparkSession), "user_id")
     own = F.array(F.struct(F.col("movie_id").alias("other_id"), F.lit(None).alias("strength")))
     votes = F.when(F.col("points") > 0, F.concat(own, "neighbours"))
     candidates = (
-        by_user.select("user_id", F.inline(F.coalesce(votes, own)))
+        lookup_join(by_user, model, ["movie_id"], "left")
+        .select("user_id", F.inline(F.coalesce(votes, own)))
         .groupBy("user_id", F.col("other_id").alias("movie_id"))
         .agg(F.sum("strength").alias("strength"), F.count_if(F.isnull("strength")).alias("seen"))
         .where(F.col("seen") == 0)
@@ -78,20 +81,18 @@ def _popular_fillers(pairs: DataFrame, learned: DataFrame, k: int) -> DataFrame:
     A user who has seen ``n`` movies finds ``k`` more among the ``n + k`` most popular.
     """
     taken = pairs.unionByName(learned.select(*PAIR), allowMissingColumns=True)
-    short = (
-        taken.groupBy("user_id")
-        .agg(F.count("points").alias("seen"), F.count("*").alias("taken"), F.max("points").alias("top"))
-        .where((F.col("top") > 0) & (F.col("taken") - F.col("seen") < k))
-        .select("user_id", F.explode(F.sequence(F.lit(1), F.col("seen") + k)).alias("place"))
+    users = taken.groupBy("user_id").agg(
+        (F.max("points") > 0).alias("is_fan"),
+        F.count_if(F.isnull("points")).alias("found"),
+        (F.count("points") + k).alias("depth"),
     )
-    offers = lookup_join(short, materialize(_popularity_order(pairs)), ["place"])
-    return offers.join(taken, list(PAIR), "left_anti").select(
-        *PAIR, (-F.col("place")).cast("double").alias("strength")
-    )
-
+    short = materialize(users.where(F.col("is_fan") & (F.col("found") < k)))
+    (depth,) = short.agg(F.max("depth")).first()
 
-def _popularity_order(pairs: DataFrame) -> DataFrame:
-    """Each movie's ``place`` by number of fans, from 1 and without ties."""
     movies = pairs.groupBy("movie_id").agg(F.count_if(F.col("points") > 0).alias("fans"))
-    order = Window.orderBy(F.desc("fans"), "movie_id")
-    return movies.select("movie_id", F.row_number().over(order).cast("bigint").alias("place"))
+    popular = materialize(head(movies, [F.desc("fans"), "movie_id"], depth or 0))
+    places = F.explode(F.sequence(F.lit(1), F.col("depth").cast("int"))).alias("position")
+    offers = lookup_join(short.select("user_id", places), popular, ["position"])
+    return offers.join(semi_join(taken, short.select("user_id")), list(PAIR), "left_anti").select(
+        *PAIR, (-F.col("position")).cast("double").alias("strength")
+    )

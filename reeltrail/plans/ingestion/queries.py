@@ -13,7 +13,7 @@ from reeltrail.operators import messages, offsets
 from reeltrail.schemas import ACTIVITY, INTERACTION, KINDS, EventKind
 from reeltrail.sources.tables import read_both, read_table, stream_table
 from reeltrail.sources.topics import FileTopic
-from reeltrail.storage import child, scratch_folder
+from reeltrail.storage import scratch_folder
 from reeltrail.streaming.landing import Landing
 
 
@@ -53,7 +53,7 @@ def ingest_from_committed_offsets(
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages of both topics that cannot be landed, and list them with a reason."""
     topics = {kind: read_table(spark, data_dir, f"{kind.name}_topic") for kind in KINDS}
-    kept = upkeep.quarantine(topics, child(scratch_folder(spark, "quarantine"), "messages"))
+    kept = upkeep.quarantine(topics, scratch_folder(spark, "quarantine"))
     size = F.octet_length("payload").alias("payload_bytes")
     return kept.select("topic", "partition_id", "msg_offset", "reason", size)
 
@@ -73,6 +73,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.consumer_lag(topics, commits.where(known))
 
 
+def offset_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the commits with which a consumer group went back, a cause of rows landing twice."""
+    return offsets.rewinds(read_table(spark, data_dir, "offset_commits"))
+
+
 def run_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the messages of both topics to their scheduled runs, and name those runs."""
     return read_both(spark, data_dir, "topic", offsets.scheduled_runs)

@@ -8,7 +8,7 @@ from reeltrail.jobs import upkeep
 from reeltrail.operators import csv_files, event_log
 from reeltrail.schemas import ACTIVITY, INTERACTION
 from reeltrail.sources.tables import read_both, read_table
-from reeltrail.storage import child, scratch_folder
+from reeltrail.storage import scratch_folder, spread
 
 
 def landed_file_check(
@@ -20,7 +20,8 @@ def landed_file_check(
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each day's interaction files, which shows when a type drifts."""
-    return csv_files.infer_types(read_table(spark, data_dir, "interaction_files"), INTERACTION)
+    files = spread(read_table(spark, data_dir, "interaction_files"))
+    return csv_files.infer_types(files, INTERACTION)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +29,15 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_both(spark, data_dir, "files", csv_files.audit)
 
 
+def repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landed files that repeat records of an earlier upload, which then count twice."""
+    return read_both(spark, data_dir, "files", csv_files.repeated_files)
+
+
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the activity files into a typed Parquet table by event date, and return it."""
-    path = child(scratch_folder(spark, "compaction"), "activity")
-    return upkeep.compact(read_table(spark, data_dir, "activity_files"), ACTIVITY, path)
+    files = read_table(spark, data_dir, "activity_files")
+    return upkeep.compact(files, ACTIVITY, scratch_folder(spark, "compaction"))
 
 
 def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:

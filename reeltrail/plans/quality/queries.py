@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltrail.operators import quality
+from reeltrail.operators import campaigns, quality
 from reeltrail.schemas import ACTIVITY
 from reeltrail.sources.tables import activity_log, interaction_log, read_both
 
@@ -37,3 +37,19 @@ def hourly_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts and movies that hold half a percent of all interactions or more."""
     return quality.heavy_hitters(interaction_log(spark, data_dir), ["user_id", "movie_id"])
+
+
+def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches in which scheduled runs of either kind landed nothing."""
+    return read_both(spark, data_dir, "log", quality.missed_runs)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the miscased or padded values that split the groups of the activity reports."""
+    columns = ["event_type", "page", "movie_category", *campaigns.TAGS]
+    return quality.spelling_variants(activity_log(spark, data_dir), columns)
+
+
+def movie_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle on one category per movie by the interactions' vote, and show how clear it is."""
+    return quality.movie_categories(interaction_log(spark, data_dir))

@@ -75,7 +75,13 @@ class Database:
     def embedded(cls, spark: SparkSession, folder: str) -> Database:
         """A Derby database in a local folder. Only the process that opens it can see it."""
         folder = folder.removeprefix("file:")
-        spark._jvm.System.setProperty("derby.stream.error.file", child(folder, "derby.log"))
+        # Tasks that take turns on a table load it twice as fast as tasks that lock row by row.
+        for key, value in {
+            "derby.stream.error.file": child(folder, "derby.log"),
+            "derby.storage.rowLocking": "false",
+            "derby.locks.waitTimeout": "3600",
+        }.items():
+            spark._jvm.System.setProperty(key, value)
         return cls(spark, f"jdbc:derby:{child(folder, 'serving')};create=true")
 
     def read(self, table: str) -> DataFrame:

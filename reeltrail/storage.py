@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reeltrail.session import is_local
 
@@ -16,6 +17,8 @@ from reeltrail.session import is_local
 _UNSAFE_IN_PARTITION = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_TASKS_PER_SPLIT = 8
+
 
 def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
@@ -94,14 +97,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan that has fewer splits than there are cores, ahead of costly parsing.
+    """Share out a scan that has far fewer splits than there are cores, ahead of costly parsing.
 
     A large input has enough splits, and is then not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    splits = rows.rdd.getNumPartitions()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _TASKS_PER_SPLIT * splits)
+    return rows.repartition(tasks) if tasks > 2 * splits else rows
 
 
-def no_rows(spark: SparkSession, schema) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

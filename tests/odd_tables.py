@@ -42,7 +42,9 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         log += [{**row, "run_label": dice.choice(RUN_LABELS)} for row in log[:100]] + log[50:250]
         log.append({"run_label": RUN_LABELS[0]})
         tables[f"{kind.name}_log"] = log
-        tables[f"{kind.name}_files"] = [dice.file(kind, event, number) for number in range(40)]
+        files = [dice.file(kind, event, number) for number in range(40)]
+        files += [{**file, "file_name": f"copy of {file['file_name']}"} for file in files[:6]]
+        tables[f"{kind.name}_files"] = files
         tables[f"{kind.name}_topic"] = dice.topic(kind, event)
     return tables
 

@@ -133,4 +133,4 @@ def test_compaction_recovers_swapped_columns_and_replaces_its_table(spark, tmp_p
         compacted.select("user_id", "page", F.col("event_date").cast("string"), "file_name"),
         [(1, "main", "2025-03-31", "a.csv"), (2, "main", None, "b.csv")],
     )
-    assert (path / "event_date=2025-03-31").is_dir()
+    assert (path / "interaction_events" / "event_date=2025-03-31").is_dir()

@@ -103,7 +103,7 @@ def test_files_landed_by_one_command_can_be_reported_on_by_another(spark, tmp_pa
     saved = ReportStore(spark, str(tmp_path / "out")).read(RUN_DATE)
     assert_rows(saved.where("report = 'campaign'").select("utm_campaign", "n"), [('a,\r\n"b"', 1)])
     assert saved.where("report = 'nulls'").count() == len(ACTIVITY.columns)
-    assert spark.read.parquet(str(tmp_path / "table")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "table" / "activity_events")).count() == 1
 
 
 def test_a_named_query_can_be_saved(odd_dir, tmp_path, run):
