@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -105,61 +105,88 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+_SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+
+
 def _parser() -> argparse.ArgumentParser:
-    def options(*arguments: tuple[str, dict]) -> argparse.ArgumentParser:
-        group = argparse.ArgumentParser(add_help=False)
-        for name, details in arguments:
-            group.add_argument(name, **details)
-        return group
-
-    def required(name: str, text: str) -> argparse.ArgumentParser:
-        return options((name, {"required": True, "help": text}))
-
-    pairs = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
-    session = options(
-        ("--master", {"help": "Spark master; by default that of spark-submit"}),
-        ("--conf", {**pairs, "help": "a Spark setting"}),
-        ("--s3-endpoint", {"help": "the S3-compatible store behind s3a:// paths"}),
+    parser = argparse.ArgumentParser(prog="reeltrail")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, text: str, *groups: Callable) -> None:
+        subparser = commands.add_parser(name, help=text, description=text)
+        subparser.set_defaults(run=run)
+        for add_options in (*groups, _session_options):
+            add_options(subparser)
+
+    land = (_topic_options, _landing_options, _run_time_option)
+    files = (_files_option, _output_option)
+    command("activity", _activity, "land new activity, then report", *land, _output_option)
+    command(
+        "scoring", _scoring, "land new interactions, then score", *land, _output_option, _db_options
+    )
+    command("land", _land, "only land a topic as CSV", _kind_option, *land)
+    command("report-files", _report_files, "report on landed files", *files, _run_time_option)
+    command(
+        "score-files", _score_files, "score landed files", *files, _run_time_option, _db_options
     )
-    topic = options(
-        ("--topic", {"help": "the Kafka topic; by default the name of the event kind"}),
-        ("--kafka-option", {**pairs, "help": "an option of Spark's Kafka connector"}),
+    command("compact", _compact, "compact landed files into Parquet", _kind_option, *files)
+    command(
+        "publish", _publish, "send events to a topic", _kind_option, _events_option, _topic_options
     )
-    source = topic.add_mutually_exclusive_group(required=True)
+    command("query", _query, "run a named query on a folder of tables", _query_options)
+    return parser
+
+
+def _session_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument("--conf", help="a Spark setting", **_SETTINGS)
+    parser.add_argument("--s3-endpoint", help="the S3-compatible store behind s3a:// paths")
+
+
+def _topic_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     source.add_argument("--topic-folder", help="a folder of messages as Parquet, in place of Kafka")
-    landing = options(
-        ("--landing", {"required": True, "help": "where events, quarantine and checkpoint lie"}),
-        ("--fail-on-bad", {"action": "store_true", "help": "stop at a bad message"}),
-    )
-    now = datetime.now(timezone.utc)
-    run = options(("--run-time", {"type": _run_time, "default": now, "help": "ISO-8601; now"}))
-    database = options(
-        ("--jdbc-url", {"help": "the serving database; by default spark.reeltrail.jdbc.url"}),
-        ("--table", {"default": scoring.SERVING_TABLE, "help": "the serving table"}),
-    )
-    kind = options(("kind", {"choices": _KINDS}))
-    files = required("--files", "a folder of landed CSV files")
-    output = required("--output", "the folder that the results go to")
-    events = required("--events", "a Parquet table of events")
-    query = options(
-        ("name", {"choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"}),
-        ("--data", {"required": True, "help": "the folder of the input tables"}),
-        ("--save", {"help": "a new folder for the result as Parquet; by default it is shown"}),
+    parser.add_argument("--topic", help="the Kafka topic; by default the name of the event kind")
+    parser.add_argument("--kafka-option", help="an option of Spark's Kafka connector", **_SETTINGS)
+
+
+def _landing_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--landing", required=True, help="home of files, quarantine and checkpoint")
+    parser.add_argument("--fail-on-bad", action="store_true", help="stop at a bad message")
+
+
+def _db_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", help="the database; by default spark.reeltrail.jdbc.url")
+    parser.add_argument("--table", default=scoring.SERVING_TABLE, help="the serving table")
+
+
+def _query_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    parser.add_argument("--data", required=True, help="the folder of the input tables")
+    parser.add_argument("--save", help="a new folder for the result; by default it is shown")
+
+
+def _run_time_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--run-time",
+        type=_run_time,
+        default=datetime.now(timezone.utc),
+        help="the logical time of the run as ISO-8601, in UTC if it has no offset; by default now",
     )
 
-    parser = argparse.ArgumentParser(prog="reeltrail")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, run_command, text, parents in (
-        ("activity", _activity, "land activity and report", [topic, landing, output, run]),
-        ("scoring", _scoring, "land interactions and score", [topic, landing, output, database, run]),
-        ("land", _land, "only land a topic as CSV", [kind, topic, landing, run]),
-        ("report-files", _report_files, "report on landed activity files", [files, output, run]),
-        ("score-files", _score_files, "score landed interactions", [files, output, database, run]),
-        ("compact", _compact, "compact landed files into Parquet", [kind, files, output]),
-        ("publish", _publish, "send a table of events to a topic", [kind, events, topic]),
-        ("query", _query, "run a named query on a folder of tables", [query]),
-    ):
-        command = commands.add_parser(name, help=text, description=text, parents=[*parents, session])
-        command.set_defaults(run=run_command)
-    return parser
+
+def _kind_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("kind", choices=_KINDS)
+
+
+def _files_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--files", required=True, help="a folder of landed CSV files")
+
+
+def _output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="the folder in which results are kept")
+
+
+def _events_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--events", required=True, help="a Parquet table of events")

@@ -92,25 +92,28 @@ def minhash_bands(sets: pa.ListArray, bands: int, hashes_per_band: int) -> pa.Li
     return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
 
 
-def chance_of_winning(
-    origin: np.ndarray,
-    target: np.ndarray,
-    chance: np.ndarray,
-    start: int,
-    won: int,
-    blocked: int,
-    moves: int,
-) -> float:
-    """The chance that a chain gets from ``start`` to ``won`` in time without ``blocked``."""
-    states = max(start, won, origin.max(initial=0), target.max(initial=0)) + 1
-    open_chance = np.where(target == blocked, 0.0, chance)
-    mass = np.zeros(states)
-    mass[start] = 1.0
-    total = 0.0
-    for _ in range(moves):
-        mass = np.bincount(target, mass[origin] * open_chance, states)
-        total += mass[won]
-    return float(total)
+class Chain:
+    """A Markov chain, from a table with the ``chance`` of each ``origin`` and ``target``."""
+
+    def __init__(self, moves: pa.Table) -> None:
+        ends = pa.chunked_array([*moves["origin"].chunks, *moves["target"].chunks], pa.string())
+        states, places = _number(ends)
+        self.place = {state: place for place, state in enumerate(states.to_pylist())}
+        self.origin, self.target = np.split(places, 2)
+        self.chance = moves["chance"].to_numpy()
+
+    def chance_to_reach(self, goal: str, start: str, blocked: str, max_moves: int) -> float:
+        """The chance of getting from ``start`` to a final ``goal`` without entering ``blocked``."""
+        if goal not in self.place:
+            return 0.0
+        chance = np.where(self.target == self.place[blocked], 0.0, self.chance)
+        mass = np.zeros(len(self.place))
+        mass[self.place[start]] = 1.0
+        reached = 0.0
+        for _ in range(max_moves):
+            mass = np.bincount(self.target, mass[self.origin] * chance, len(mass))
+            reached += mass[self.place[goal]]
+        return float(reached)
 
 
 def _number(names: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:

@@ -6,17 +6,16 @@ completed plays that would be lost if every journey ended on reaching it.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltrail.functions import kernels
 from reeltrail.functions.columns import filled, holds, sums
+from reeltrail.functions.kernels import Chain
 from reeltrail.functions.signals import is_type
 from reeltrail.functions.times import period
 from reeltrail.joins import fits_broadcast
-from reeltrail.operators.timelines import SLICE, TIME, timed
+from reeltrail.operators.timelines import EARLIER_ROWS, SLICE, TIME, timed
 from reeltrail.storage import materialize
 
 # Sources get a prefix as states, so that no source can be mistaken for one of the other three.
@@ -24,62 +23,31 @@ START, WON, LOST = "start", "won", "lost"
 _SOURCE = "via "
 
 _MOVES_PER_TABLE = 5
-_BEFORE = (Window.unboundedPreceding, -1)
 
 
 def journey_moves(events: DataFrame) -> DataFrame:
     """Count the ``moves`` from each ``origin`` state to each ``target`` state over all journeys.
 
     A journey runs from `START` through the sources of a visitor's ad clicks before their first
-    completed play, and ends in `WON` if there is such a play and in `LOST` if not. Moves are
-    counted within short time slices first, so that a visitor's task sees one row per slice.
+    completed play, and ends in `WON` if there is such a play and in `LOST` if not.
     """
-    touch = is_type("ad_click") & filled("utm_source")
-    state = F.when(touch, F.concat(F.lit(_SOURCE), "utm_source")).otherwise(WON).alias("state")
-    steps = timed(events.where(touch | is_type("play_complete")), "user_id")
-    steps = steps.groupBy("user_id", TIME, state).count()
-
-    won = F.col("state") == WON
-    inside = Window.partitionBy("user_id", "slice").orderBy(TIME, ~won, "state")
-    linked = (
-        steps.withColumn("slice", period(F.col(TIME), SLICE))
-        .withColumns(
-            {
-                "over": F.max(won).over(inside.rowsBetween(*_BEFORE)),
-                "target": F.lead("state").over(inside),
-                "opening": F.first("state").over(inside),
-            }
-        )
-        .where(~holds(F.col("over")))
-    )
+    by_slice = Window.partitionBy("user_id").orderBy("slice")
+    won_before = F.max("wins").over(by_slice.rowsBetween(*EARLIER_ROWS))
     slices = (
-        linked.groupBy("user_id", "slice", "opening", "state", "target")
-        .agg(F.count("*").alias("moves"), F.sum(F.col("count") - 1).alias("copies"))
-        .groupBy("user_id", "slice", "opening")
-        .agg(
-            F.max(won).alias("ends"),
-            F.collect_list(F.when(~won, F.struct("state", "target", "moves", "copies"))).alias("all"),
+        _slices(events)
+        .withColumns(
+            {"won_before": won_before, "onward": F.lead("opening", default=LOST).over(by_slice)}
         )
+        .where(~holds(F.col("won_before")) & (F.col("opening") != WON))
     )
 
-    across = Window.partitionBy("user_id").orderBy("slice")
-    chained = slices.withColumns(
-        {
-            "over": F.max("ends").over(across.rowsBetween(*_BEFORE)),
-            "onward": F.lead("opening", default=LOST).over(across),
-        }
-    ).where(~holds(F.col("over")))
-    entry = F.when(F.col("over").isNull(), _move(F.lit(START), F.col("opening"), F.lit(1)))
-    later = F.transform(
-        "all",
-        lambda step: F.array(
-            _move(step["state"], F.coalesce(step["target"], F.col("onward")), step["moves"]),
-            _move(step["state"], step["state"], step["copies"]),
-        ),
-    )
+    def moves_of(touch: Column) -> Column:
+        state, target = touch["state"], F.coalesce(touch["target"], F.col("onward"))
+        return F.array(_move(state, target, touch["moves"]), _move(state, state, touch["copies"]))
+
+    entry = F.when(F.isnull("won_before"), _move(F.lit(START), F.col("opening"), F.lit(1)))
     return (
-        chained.where(F.size("all") > 0)
-        .select(F.inline(F.array_append(F.flatten(later), entry)))
+        slices.select(F.inline(F.array_append(F.flatten(F.transform("touches", moves_of)), entry)))
         .where(F.col("moves") > 0)
         .groupBy("origin", "target")
         .agg(*sums(["moves"]))
@@ -110,28 +78,51 @@ def source_removal_effect(events: DataFrame, max_moves: int = 30) -> DataFrame:
     )
 
 
+def _slices(events: DataFrame) -> DataFrame:
+    """Sum up each visitor's journey per short time slice, so that no task orders all of it.
+
+    A slice has its ``opening`` state, whether it ``wins``, and its ``touches`` up to the win: per
+    state and next state (null for the slice's last), the ``moves`` and their further ``copies``.
+    """
+    touch = is_type("ad_click") & filled("utm_source")
+    state = F.when(touch, F.concat(F.lit(_SOURCE), "utm_source")).otherwise(WON).alias("state")
+    steps = timed(events.where(touch | is_type("play_complete")), "user_id")
+
+    won = F.col("state") == WON
+    inside = Window.partitionBy("user_id", "slice").orderBy(TIME, ~won, "state")
+    touches = F.when(~won, F.struct("state", "target", "moves", "copies"))
+    return (
+        steps.groupBy("user_id", TIME, state)
+        .count()
+        .withColumn("slice", period(F.col(TIME), SLICE))
+        .withColumns(
+            {
+                "won_before": F.max(won).over(inside.rowsBetween(*EARLIER_ROWS)),
+                "target": F.lead("state").over(inside),
+                "opening": F.first("state").over(inside),
+            }
+        )
+        .where(~holds(F.col("won_before")))
+        .groupBy("user_id", "slice", "opening", "state", "target")
+        .agg(F.count("*").alias("moves"), F.sum(F.col("count") - 1).alias("copies"))
+        .groupBy("user_id", "slice", "opening")
+        .agg(F.max(won).alias("wins"), F.collect_list(touches).alias("touches"))
+    )
+
+
 def _move(origin: Column, target: Column, moves: Column) -> Column:
-    return F.struct(origin.alias("origin"), target.alias("target"), moves.cast("long").alias("moves"))
+    count = moves.cast("bigint")
+    return F.struct(origin.alias("origin"), target.alias("target"), count.alias("moves"))
 
 
 def _solve_in_tasks(chain: DataFrame, scenarios: DataFrame, max_moves: int) -> DataFrame:
     """Broadcast a chain that is known to be small, and let tasks share out the blocked states."""
-    edges = chain.toArrow()
-    states = [START, WON, *edges["origin"].to_pylist(), *edges["target"].to_pylist()]
-    number = {state: place for place, state in enumerate(dict.fromkeys(states))}
-    origin, target = (
-        np.array([number[state] for state in edges[end].to_pylist()], dtype=np.int64)
-        for end in ("origin", "target")
-    )
-    shared = chain.sparkSession.sparkContext.broadcast(
-        (number, origin, target, edges["chance"].to_numpy())
-    )
-    start, won, solve = number[START], number[WON], kernels.chance_of_winning
+    shared = chain.sparkSession.sparkContext.broadcast(Chain(chain.toArrow()))
 
     @F.arrow_udf("double")
     def chance_without(blocked: pa.Array) -> pa.Array:
-        places, *moves = shared.value
-        chances = [solve(*moves, start, won, places[name], max_moves) for name in blocked.to_pylist()]
+        solve = shared.value.chance_to_reach
+        chances = [solve(WON, START, state, max_moves) for state in blocked.to_pylist()]
         return pa.array(chances, pa.float64())
 
     return scenarios.withColumn("chance_without", chance_without("state"))

@@ -37,6 +37,7 @@ def visitor_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
         "entry": F.min(tagged),
     }
     slots = session_slots(timed(events, "user_id"), "user_id", gap, named(measures))
+    # Unpacking the movies repeats a slot, so its counts are taken from the first copy only.
     unpacked = with_session_start(slots, "user_id", gap).select(
         "*", F.posexplode_outer("movies").alias("place", "movie_id")
     )
@@ -51,12 +52,13 @@ def visitor_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
 
 
 def page_transitions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Count the moves from page to page. A null ``to_page`` is a visitor leaving for over ``gap``."""
+    """Count the moves between pages. A null ``to_page`` is a visitor leaving for over ``gap``."""
     views = timed(events, "user_id", "page").groupBy("user_id", TIME, "page").count()
     stays = times.elapsed(F.col(TIME), F.col("next")[TIME]) <= times.micros(gap)
+    onward = F.when(stays, F.col("next.page"))
     steps = (
         with_next(views, ["user_id"], ties=["page"], carry=["page"])
-        .groupBy(F.col("page").alias("from_page"), F.when(stays, F.col("next.page")).alias("onward"))
+        .groupBy(F.col("page").alias("from_page"), onward.alias("onward"))
         .agg(F.count("*").alias("views"), F.sum(F.col("count") - 1).alias("copies"))
     )
     # Every copy of a view but the last moves to the same page.
@@ -97,8 +99,8 @@ def rolling_active_visitors(events: DataFrame) -> DataFrame:
     conditions = {"new_visitors": F.col("is_new") & (age == 0)}
     conditions.update({name: age < days for name, days in _ACTIVE_SPANS.items()})
     counts = {
-        name: F.sum(F.when(counts, F.col("count")).otherwise(0))
-        for name, counts in conditions.items()
+        name: F.sum(F.when(condition, F.col("count")).otherwise(0))
+        for name, condition in conditions.items()
     }
     return (
         stretches.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
@@ -111,7 +113,8 @@ def rolling_active_visitors(events: DataFrame) -> DataFrame:
 def weekly_retention(events: DataFrame) -> DataFrame:
     """The share of each cohort that is active in each later week. Weeks start on Monday, UTC."""
     since_monday = times.shift(F.col(TIME), timedelta(days=_DAYS_AFTER_MONDAY))
-    weeks = _active_periods(events, times.period(since_monday, times.WEEK).cast("int").alias("week"))
+    week = times.period(since_monday, times.WEEK).cast("int")
+    weeks = _active_periods(events, week.alias("week"))
     cohort = F.col("cohort")
     active = (
         weeks.withColumn("cohort", F.min("week").over(Window.partitionBy("user_id")))

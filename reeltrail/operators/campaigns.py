@@ -59,7 +59,8 @@ def campaign_reach(events: DataFrame, days: int = 7) -> DataFrame:
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy("utm_campaign", F.date_add(date, age).alias("activity_date"))
         .agg(
-            *(F.max(F.when(age == 0, F.col(name))).alias(name) for name in ("events", "daily_reach")),
+            F.max(F.when(age == 0, F.col("events"))).alias("events"),
+            F.max(F.when(age == 0, F.col("daily_reach"))).alias("daily_reach"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("weekly_reach"),
         )
         .where(filled("events"))

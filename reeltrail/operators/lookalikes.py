@@ -28,6 +28,7 @@ def similar_users(
 
     Every returned pair is exact. A pair right at the threshold is found with probability
     ``recall``, and a closer pair more surely. Users with fewer than ``min_movies`` take no part.
+    ``fans`` has one row per user and movie, so the catalogue bounds the size of a set.
     """
     users = materialize(
         fans.groupBy("user_id")
@@ -98,6 +99,7 @@ def _bucket_mates(members: DataFrame) -> DataFrame:
     ordered = Window.partitionBy("bucket").orderBy("id")
     everyone = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     chunk, partner = F.col("chunk"), F.col("partner")
+    last_chunk = F.floor((F.col("size") - 1) / _CHUNK)
     tiled = (
         members.withColumns(
             {
@@ -106,7 +108,7 @@ def _bucket_mates(members: DataFrame) -> DataFrame:
             }
         )
         .where(F.col("size") > 1)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / _CHUNK))))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_chunk)))
         .withColumns({"low": F.least(chunk, partner), "high": F.greatest(chunk, partner)})
     )
     tile = ("bucket", "low", "high")

@@ -64,9 +64,9 @@ def movie_play_completion(events: DataFrame) -> DataFrame:
     )
 
 
-def with_play_time(clicks: DataFrame, plays: DataFrame, within: timedelta = AD_RESPONSE) -> DataFrame:
-    """Add to each distinct ad click the ``play_time`` of the first play of its movie that follows."""
-    matched = asof_join(clicks, plays.select(*VIEWING, TIME), VIEWING, within, forward=True)
+def with_play_time(clicks: DataFrame, plays: DataFrame) -> DataFrame:
+    """Add to each distinct ad click the ``play_time`` of its movie's next play, if that is soon."""
+    matched = asof_join(clicks, plays.select(*VIEWING, TIME), VIEWING, AD_RESPONSE, forward=True)
     return matched.withColumn("play_time", F.col("match")[TIME]).drop("match")
 
 

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltrail.functions.columns import filled, sums
+from reeltrail.functions.columns import filled, named, sums
 from reeltrail.functions.signals import MAX_RATING, MIN_RATING, valid_rating
 from reeltrail.joins import fits_broadcast, lookup_join
 from reeltrail.operators.scoring import PAIR
@@ -29,7 +29,7 @@ def movie_graph_rank(fans: DataFrame, passes: int = 10, damping: float = 0.85) -
 
     def node(value: Column, offer: str) -> list[Column]:
         """A node's value, and what it offers its neighbours per unit of weight."""
-        return [F.count("*").alias("fans"), value.alias("value"), (value / F.sum(weight)).alias(offer)]
+        return named({"fans": F.count("*"), "value": value, offer: value / F.sum(weight)})
 
     def updated(offer: str) -> Column:
         return 1 - damping + damping * F.sum(weight * F.col(offer))
@@ -107,7 +107,10 @@ class _Graph:
 
         Every pass then runs the same short plan, and a lost executor costs at most one pass.
         """
-        joined = self.edges if users is None else self.edges.join(users.hint("shuffle_hash"), "user_id")
+        joined = self.edges
+        if users is not None:
+            # Both sides are partitioned by user already, so this join moves nothing.
+            joined = joined.join(users.hint("shuffle_hash"), "user_id")
         return materialize(joined.groupBy("movie_id").agg(*aggregates))
 
 

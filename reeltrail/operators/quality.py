@@ -152,10 +152,11 @@ def movie_categories(events: DataFrame) -> DataFrame:
 
     Clients send the category with every event, and there is no catalogue to look it up in.
     """
-    counts = events.where(filled("movie_id", "movie_category")).groupBy("movie_id", "movie_category")
     count = F.col("count")
     return (
-        counts.count()
+        events.where(filled("movie_id", "movie_category"))
+        .groupBy("movie_id", "movie_category")
+        .count()
         .groupBy("movie_id")
         .agg(
             F.min_by("movie_category", F.struct(-count, "movie_category")).alias("movie_category"),
@@ -233,7 +234,5 @@ def heavy_hitters(
         F.sum("total").alias("total"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / threshold)))
-    return (
-        merged.select("dimension", F.inline(top).alias("id_value", "estimated_events"), "total")
-        .where(F.col("estimated_events") >= threshold * F.col("total"))
-    )
+    found = merged.select("dimension", F.inline(top).alias("id_value", "estimated_events"), "total")
+    return found.where(F.col("estimated_events") >= threshold * F.col("total"))

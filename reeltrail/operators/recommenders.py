@@ -39,7 +39,8 @@ def learned_recommendations(pairs: DataFrame, k: int = 10, neighbours: int = 20)
     nearest = nearest_movies(_fans(pairs), kernels.shrunk_cosine, neighbours)
     # Weights on a binary grid add up exactly, so the order of the votes cannot flip a ranking.
     on_grid = F.ceil(F.col("likeness") * _WEIGHT_STEPS) / _WEIGHT_STEPS
-    learned = materialize(_best_unseen(pairs, nearest.withColumn("likeness", on_grid), k).drop("rank"))
+    model = nearest.withColumn("likeness", on_grid)
+    learned = materialize(_best_unseen(pairs, model, k).drop("rank"))
     ranked = top_k(
         learned.unionByName(_popular_fillers(pairs, learned, k)),
         ["user_id"],

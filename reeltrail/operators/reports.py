@@ -101,7 +101,7 @@ def category_activity(events: DataFrame) -> DataFrame:
 
 
 def hourly_activity(events: DataFrame, offset: timedelta = timedelta()) -> DataFrame:
-    """Events per type and hour of the day at ``offset`` from UTC, with all dates folded together."""
+    """Events per type and hour of the day at ``offset`` from UTC. All dates fold together."""
     hour = hour_of_day(parse_time(F.col("timestamp")), offset)
     return HOURLY.ordered(HOURLY.count(events.withColumn("hour", hour)))
 
@@ -170,7 +170,8 @@ def top_activity_per_category(events: DataFrame) -> DataFrame:
     category, count = Window.partitionBy("movie_category"), F.col("event_count")
     return (
         CATEGORY.count(events.where(filled("event_type")))
-        .withColumns({"share": count / F.sum(count).over(category), "top": F.max(count).over(category)})
+        .withColumn("share", count / F.sum(count).over(category))
+        .withColumn("top", F.max(count).over(category))
         .where(count == F.col("top"))
         .drop("top")
     )

@@ -35,7 +35,7 @@ def component_sums(weights: Weights = DEFAULT_WEIGHTS) -> list[Column]:
 
 
 def total_score() -> Column:
-    """The sum of `COMPONENTS`. It is null only if a pair has nothing but one kind of empty form."""
+    """The sum of `COMPONENTS`: null if a pair has only empty ratings, or only empty reviews."""
     first, *others = map(F.col, COMPONENTS)
     return sum(others, first).alias("total_score")
 
@@ -66,7 +66,7 @@ def fans(events: DataFrame) -> DataFrame:
 
 
 def score_changes(scores: DataFrame, previous: DataFrame) -> DataFrame:
-    """The scores that are new or differ from ``previous``, with ``previous_score`` and ``action``."""
+    """The new and changed scores, with their ``previous_score`` and the ``action`` they need."""
     old = previous.select(
         *(F.col(name).alias(f"old_{name}") for name in PAIR),
         F.col("total_score").alias("previous_score"),

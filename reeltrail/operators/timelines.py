@@ -20,8 +20,8 @@ from reeltrail.functions.times import elapsed, micros, parse_time, period, whole
 TIME = "event_time"
 SLICE = timedelta(minutes=10)
 
-_BEFORE = (Window.unboundedPreceding, -1)
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 def timed(events: DataFrame, *required: str) -> DataFrame:
@@ -85,14 +85,14 @@ def asof_join(
     inside = in_slice.orderBy(moment, F.desc("_left") if strict else F.asc("_left"))
     seen = timeline.withColumns(
         {
-            "_candidate": F.last("_candidate", True).over(inside.rowsBetween(*_SO_FAR)),
+            "_candidate": F.last("_candidate", True).over(inside.rowsBetween(*_ROWS_SO_FAR)),
             "_closes": F.lead("_left").over(inside).isNull(),
         }
     ).where(F.col("_left") | F.col("_closes"))
 
     # The row that closes a slice learns what earlier slices ended on, and tells its own slice.
     across = Window.partitionBy(*keys, F.when(~F.col("_closes"), F.col("_slice"))).orderBy("_slice")
-    earlier = F.last("_candidate", True).over(across.rowsBetween(*_BEFORE))
+    earlier = F.last("_candidate", True).over(across.rowsBetween(*EARLIER_ROWS))
     linked = (
         seen.withColumn("_earlier", F.when(F.col("_closes"), earlier))
         .withColumn("match", F.coalesce("_candidate", F.max("_earlier").over(in_slice)))
@@ -122,7 +122,8 @@ def with_session_start(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     Spans run from ``first_time`` to ``last_time`` and may overlap.
     """
     ordered = Window.partitionBy(key).orderBy("first_time", "last_time")
-    pause = elapsed(F.max("last_time").over(ordered.rowsBetween(*_BEFORE)), F.col("first_time"))
+    latest_end = F.max("last_time").over(ordered.rowsBetween(*EARLIER_ROWS))
+    pause = elapsed(latest_end, F.col("first_time"))
     opens = F.when(pause.isNull() | (pause > micros(gap)), F.col("first_time"))
     marked = spans.withColumn("session_start", opens)
     return marked.withColumn("session_start", F.max("session_start").over(ordered))

@@ -9,7 +9,8 @@ credited AS (
     SELECT plays.user_id, clicks.utm_campaign, clicks.utm_source, clicks.utm_medium,
         coalesce(clicks.event_time >= plays.event_time - INTERVAL 168 HOUR, false) AS attributed
     FROM (SELECT * FROM visits WHERE event_type = 'play_start') plays
-    ASOF LEFT JOIN clicks ON plays.user_id = clicks.user_id AND plays.event_time >= clicks.event_time
+    ASOF LEFT JOIN clicks
+        ON plays.user_id = clicks.user_id AND plays.event_time >= clicks.event_time
 )
 SELECT attributed, CASE WHEN attributed THEN utm_campaign END AS utm_campaign,
     CASE WHEN attributed THEN utm_source END AS utm_source,

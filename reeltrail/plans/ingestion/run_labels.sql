@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT topic, make_timestamp(epoch_us(broker_time)) AS arrived,
         CASE topic
-            WHEN 'activity' THEN date_trunc('hour', arrived - INTERVAL 5 MINUTE) + INTERVAL 65 MINUTE
+            WHEN 'activity'
+                THEN date_trunc('hour', arrived - INTERVAL 5 MINUTE) + INTERVAL 65 MINUTE
             ELSE date_trunc('day', arrived - INTERVAL 16 HOUR) + INTERVAL 40 HOUR
         END AS run_time
     FROM (${messages})

@@ -6,7 +6,7 @@ WITH counts AS (
     GROUP BY column_name, value
 )
 SELECT *,
-    first(value) OVER (PARTITION BY column_name, lower(trim(value, ' ')) ORDER BY events DESC, value)
-        AS usual_value
+    first(value) OVER (
+        PARTITION BY column_name, lower(trim(value, ' ')) ORDER BY events DESC, value) AS usual_value
 FROM counts
 QUALIFY value <> usual_value

@@ -49,9 +49,11 @@ def read_both(
     form: str,
     step: Callable[[DataFrame, EventKind], DataFrame],
 ) -> DataFrame:
-    """Apply ``step`` to each kind's ``log``, ``files`` or ``topic`` table, and stack the results."""
-    first, second = (step(read_table(spark, data_dir, f"{kind.name}_{form}"), kind) for kind in KINDS)
-    return first.unionByName(second)
+    """Apply ``step`` to each kind's ``log``, ``files`` or ``topic`` table, and stack both."""
+    activity, interaction = (
+        step(read_table(spark, data_dir, f"{kind.name}_{form}"), kind) for kind in KINDS
+    )
+    return activity.unionByName(interaction)
 
 
 def stream_table(

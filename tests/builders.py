@@ -50,8 +50,7 @@ def messages(spark: SparkSession, payloads: Iterable, first_offset: int = 0) ->
 
 
 def files(spark: SparkSession, bodies: Mapping[str, str]) -> DataFrame:
-    rows = ({"file_name": name, "modified_at": START, "body": body} for name, body in bodies.items())
-    return table(spark, FILE_SCHEMA, rows)
+    return table(spark, FILE_SCHEMA, ({"file_name": name, "body": bodies[name]} for name in bodies))
 
 
 def payload(value: bytes | str | dict | None) -> bytes | None:

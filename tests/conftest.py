@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    # Tiny tables never repay the JVM's optimizing compiler.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
     session = build_session("reeltrail tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -29,8 +29,12 @@ def exact(data_dir, sql):
 
 def matching_pairs(sets: dict[int, set]) -> dict[tuple, tuple]:
     large = sorted(user for user, movies in sets.items() if len(movies) >= 10)
-    overlaps = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(large, 2)}
-    return {pair: (both, both / any_) for pair, (both, any_) in overlaps.items() if 5 * both >= 3 * any_}
+    matches = {}
+    for a, b in combinations(large, 2):
+        both, either = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if 5 * both >= 3 * either:
+            matches[a, b] = (both, both / either)
+    return matches
 
 
 def assert_nearly_all(found: list[tuple], truth: dict[tuple, tuple]) -> None:
@@ -42,7 +46,7 @@ def test_reach_is_within_five_percent(spark, data_dir):
     truth = exact(
         data_dir,
         """
-        WITH days AS (SELECT utm_campaign, user_id, CAST(event_time AS DATE) AS day FROM (${visits}))
+        WITH days AS (SELECT *, CAST(event_time AS DATE) AS day FROM (${visits}))
         SELECT dates.utm_campaign, dates.day, count(*) FILTER (days.day = dates.day),
             count(DISTINCT user_id) FILTER (days.day = dates.day), count(DISTINCT user_id)
         FROM (SELECT DISTINCT utm_campaign, day FROM days) dates
@@ -79,7 +83,7 @@ def test_quantiles_are_scores_of_the_right_rank(spark, data_dir):
         )
     )
     found = rows_of(approx_score_quantiles(spark, data_dir))
-    assert {row[:2] for row in found} == {(movie, len(all_)) for movie, all_ in scores.items()}
+    assert {row[:2] for row in found} == {(movie, len(scores[movie])) for movie in scores}
     for movie, users, *estimates in found:
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in scores[movie]

@@ -8,7 +8,6 @@ from datetime import timezone
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reeltrail.operators import playback, propagation, recommenders, segments
 from reeltrail.plans.audience.queries import play_completion_model
@@ -57,7 +56,8 @@ def test_recommendations_are_unseen_complete_and_beat_popularity(spark, data_dir
     }
 
     lists = defaultdict(list)
-    for user, rank, movie, affinity in sorted(rows_of(queries.learned_recommendations(spark, data_dir))):
+    recommended = rows_of(queries.learned_recommendations(spark, data_dir))
+    for user, rank, movie, affinity in sorted(recommended):
         assert rank == len(lists[user]) + 1 and math.isfinite(affinity)
         assert not lists[user] or affinity <= lists[user][-1][1]
         assert movie in fans and movie not in seen[user]
@@ -84,7 +84,9 @@ def test_a_fan_without_neighbours_gets_the_popular_movies(spark):
 
 def test_predicted_ratings_cover_every_later_pair_and_beat_the_mean(spark, data_dir):
     found = queries.rating_prediction(spark, data_dir).toArrow()
-    later = f"SELECT user_id, movie_id, avg(rating) AS actual_rating FROM ({RATINGS % '>='}) GROUP BY ALL"
+    later = f"""
+        SELECT user_id, movie_id, avg(rating) AS actual_rating FROM ({RATINGS % ">="}) GROUP BY ALL
+    """
     assert_same(found.drop_columns("predicted_rating"), run_sql(data_dir, later))
     actual, predicted = (found[name].to_numpy() for name in ("actual_rating", "predicted_rating"))
     assert ((predicted >= 0) & (predicted <= 5)).all()
@@ -149,6 +151,6 @@ def test_segments_are_consistent_and_tighter_than_favourite_categories(spark, da
 
 
 def test_equal_profiles_make_a_single_segment(spark):
-    events = interactions(spark, [{"user_id": user, "movie_category": "Drama"} for user in (1, 2, 2)])
-    found = segments.taste_segments(events).agg(F.count_distinct("segment"), F.sum("squared_distance"))
-    assert_rows(found, [(1, 0.0)])
+    events = [{"user_id": user, "movie_category": "Drama"} for user in (1, 2, 2)]
+    found = segments.taste_segments(interactions(spark, events))
+    assert_rows(found, [(1, 1, 0, 0.0), (2, 2, 0, 0.0)])

@@ -68,7 +68,7 @@ def test_changes_match_null_keys_and_null_scores(spark):
     previous = [(None, None, 1), (1, "same", None), (1, "filled", None)]
     current = [(None, None, 2), (1, "same", None), (1, "filled", 0), (1, "new", None)]
     changes = scoring.score_changes(
-        tuples(spark, scoring.SCORE_COLUMNS, current), tuples(spark, scoring.SCORE_COLUMNS, previous)
+        *(tuples(spark, scoring.SCORE_COLUMNS, rows) for rows in (current, previous))
     )
     assert_rows(
         changes,

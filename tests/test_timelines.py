@@ -53,9 +53,8 @@ def test_asof_join(spark, forward, strict):
         in_reach = [found for found in distances if timedelta() <= found[0] <= within]
         return min(in_reach, default=(None, None))[1]
 
-    joined = asof_join(
-        tuples(spark, COLUMNS, left), tuples(spark, COLUMNS, right), ["key"], within, forward, strict
-    )
+    sides = tuples(spark, COLUMNS, left), tuples(spark, COLUMNS, right)
+    joined = asof_join(*sides, ["key"], within, forward, strict)
     assert_rows(joined.select("tag", "match.tag"), [(tag, nearest(k, t)) for k, t, tag in left])
 
 
@@ -64,7 +63,8 @@ def test_overlapping_spans_join_one_session_up_to_the_gap(spark):
     rows = [("a", moment(minutes=first), moment(minutes=last)) for first, last in spans]
     table = tuples(spark, "key string, first_time timestamp, last_time timestamp", rows)
     sessions = with_session_start(table, "key", timedelta(minutes=30))
-    assert_rows(sessions, [(*row, moment(minutes=start)) for row, start in zip(rows, spans.values())])
+    starts = (moment(minutes=start) for start in spans.values())
+    assert_rows(sessions, [(*row, start) for row, start in zip(rows, starts)])
 
 
 def test_median_is_exact_for_odd_and_even_counts(spark):
