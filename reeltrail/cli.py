@@ -10,19 +10,43 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from reeltrail.jobs import activity, scoring, upkeep
+from reeltrail.jobs.takeover import OffsetLanding
 from reeltrail.operators.csv_files import NothingLanded
+from reeltrail.operators.reports import REPORTS
 from reeltrail.plans.catalog import all_queries
-from reeltrail.schemas import ACTIVITY, INTERACTION, KINDS, EventKind
+from reeltrail.schemas import ACTIVITY, COMMIT_SCHEMA, INTERACTION, KINDS, EventKind
 from reeltrail.session import build_session, object_store_settings
 from reeltrail.sources.csv_folders import read_files
 from reeltrail.sources.database import Database
 from reeltrail.sources.topics import FileTopic, KafkaTopic, Topic
+from reeltrail.streaming.activity import (
+    AdPlayMatches,
+    CampaignWindows,
+    RunningReports,
+    TrendingMovies,
+)
+from reeltrail.streaming.interactions import (
+    LatestOpinions,
+    RetryFilter,
+    RunningScores,
+    UserSessions,
+)
 from reeltrail.streaming.landing import Landing
 
 # The exit code that tells a scheduler to try again later (EX_TEMPFAIL in sysexits.h).
 NOTHING_LANDED = 75
 
 _KINDS = {kind.name: kind for kind in KINDS}
+_LIVE_TABLES = {
+    "reports": RunningReports,
+    "campaign-windows": CampaignWindows,
+    "trending-movies": TrendingMovies,
+    "ad-play-matches": AdPlayMatches,
+    "scores": RunningScores,
+    "user-sessions": UserSessions,
+    "latest-opinions": LatestOpinions,
+    "retry-filter": RetryFilter,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -57,6 +81,28 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     landing.ingest(_topic(options, kind).stream(spark), options.run_time)
 
 
+def _take_over(spark: SparkSession, options: argparse.Namespace) -> None:
+    kind = _KINDS[options.kind]
+    landing = OffsetLanding(spark, options.output, kind)
+    landing.adopt(spark.read.schema(COMMIT_SCHEMA).parquet(options.commits), options.group)
+    landing.run(_topic(options, kind).read(spark), options.run_time).show()
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.table == "scores":
+        table = RunningScores(spark, options.output, Database.configured(spark, options.jdbc_url))
+    else:
+        table = _LIVE_TABLES[options.table](spark, options.output)
+    table.follow(_topic(options, table.kind).stream(spark), options.every).awaitTermination()
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    log = Landing(spark, options.landing, ACTIVITY).log()
+    store = activity.ReportStore(spark, options.output)
+    for report in REPORTS:
+        store.backfill(log, report)
+
+
 def _report_files(spark: SparkSession, options: argparse.Namespace) -> None:
     activity.report_on_files(read_files(spark, options.files), options.output, options.run_time)
 
@@ -118,21 +164,20 @@ def _parser() -> argparse.ArgumentParser:
         for add_options in (*groups, _session_options):
             add_options(subparser)
 
-    land = (_topic_options, _landing_options, _run_time_option)
+    topic = (_topic_options, _run_time_option)
+    landing = (*topic, _landing_option, _strict_option)
     files = (_files_option, _output_option)
-    command("activity", _activity, "land new activity, then report", *land, _output_option)
-    command(
-        "scoring", _scoring, "land new interactions, then score", *land, _output_option, _db_options
-    )
-    command("land", _land, "only land a topic as CSV", _kind_option, *land)
+    serving = (_database_option, _table_option)
+    command("activity", _activity, "land new activity, then report", *landing, _output_option)
+    command("scoring", _scoring, "land, then score", *landing, _output_option, *serving)
+    command("land", _land, "only land a topic as CSV", _kind_option, *landing)
+    command("take-over", _take_over, "land a group's backlog", _kind_option, _group_options, *topic)
+    command("follow", _follow, "keep a table current", _live_options, _topic_options)
+    command("backfill", _backfill, "rebuild all past reports", _landing_option, _output_option)
     command("report-files", _report_files, "report on landed files", *files, _run_time_option)
-    command(
-        "score-files", _score_files, "score landed files", *files, _run_time_option, _db_options
-    )
+    command("score-files", _score_files, "score landed files", *files, _run_time_option, *serving)
     command("compact", _compact, "compact landed files into Parquet", _kind_option, *files)
-    command(
-        "publish", _publish, "send events to a topic", _kind_option, _events_option, _topic_options
-    )
+    command("publish", _publish, "replay events", _kind_option, _events_option, _topic_options)
     command("query", _query, "run a named query on a folder of tables", _query_options)
     return parser
 
@@ -151,14 +196,17 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--kafka-option", help="an option of Spark's Kafka connector", **_SETTINGS)
 
 
-def _landing_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--landing", required=True, help="home of files, quarantine and checkpoint")
-    parser.add_argument("--fail-on-bad", action="store_true", help="stop at a bad message")
+def _group_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--commits", required=True, help="a Parquet table of committed offsets")
+    parser.add_argument("--group", required=True, help="the consumer group to go on from")
+    _output_option(parser)
 
 
-def _db_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--jdbc-url", help="the database; by default spark.reeltrail.jdbc.url")
-    parser.add_argument("--table", default=scoring.SERVING_TABLE, help="the serving table")
+def _live_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", choices=_LIVE_TABLES)
+    parser.add_argument("--every", help='such as "1 minute"; by default stop after the backlog')
+    _output_option(parser)
+    _database_option(parser)
 
 
 def _query_options(parser: argparse.ArgumentParser) -> None:
@@ -176,6 +224,22 @@ def _run_time_option(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _landing_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--landing", required=True, help="home of files, quarantine and checkpoint")
+
+
+def _strict_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--fail-on-bad", action="store_true", help="stop at a bad message")
+
+
+def _database_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", help="where scores go; by default spark.reeltrail.jdbc.url")
+
+
+def _table_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--table", default=scoring.SERVING_TABLE, help="the serving table")
+
+
 def _kind_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("kind", choices=_KINDS)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reeltrail.schemas import LOCAL_OFFSET
 
 SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
@@ -22,9 +23,11 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 # Spark's cast also takes "2025", "2025-3-4" and zone names, so the shape is checked first.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_ISO_TIME = rf"^ *+{_DATE}(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?+(?:Z|[+-]\d\d:\d\d)?+)?+ *+\z"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_ISO_TIME = rf"^ *+{_DATE}(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?+(?:Z|{_OFFSET})?+)?+ *+\z"
 _RUN_LABEL = rf"^{_DATE}_\d\d-\d\d-\d\d\z"
 _DATE_LENGTH = len("yyyy-MM-dd")
+_WIRE_CLOCK = "yyyy-MM-ddTHH:mm:ss.SSSSSS"
 
 
 def micros(span: timedelta) -> int:
@@ -52,13 +55,7 @@ def parse_time(text: Column) -> Column:
     Readable is a real date, alone or followed by ``HH:mm:ss``, an optional fraction (cut to
     microseconds) and an optional ``Z`` or ``±HH:MM``. No offset means UTC.
     """
-    bare = F.trim(text)
-    zoned = (
-        F.when(F.octet_length(bare) == _DATE_LENGTH, F.concat(bare, F.lit("T00:00:00Z")))
-        .when(bare.endswith("Z") | F.substring(bare, -6, 1).isin("+", "-"), bare)
-        .otherwise(F.concat(bare, F.lit("Z")))
-    )
-    return F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp"))
+    return F.coalesce(_parse_wire_form(text), _parse_any_form(text))
 
 
 def parse_run_label(label: Column) -> Column:
@@ -125,6 +122,46 @@ def next_run(time: Column, every: timedelta, at: timedelta) -> Column:
     return shift(period_start(period(shift(time, -at), every) + 1, every), at)
 
 
+def _parse_wire_form(text: Column) -> Column:
+    """Read the two forms that nearly all clients send, without a regex or a zone lookup.
+
+    After the year, the cast takes no field of more than two digits, so the first dash and the
+    point pin every field to its place. A digit just before the ``Z`` rules out any other zone.
+    """
+
+    def part(start: int, length: int = 1) -> Column:
+        return F.substring(text.cast("binary"), start + 1, length).cast("string")
+
+    width, size, suffix = len(_WIRE_CLOCK), F.octet_length(text), _offset_text(LOCAL_OFFSET)
+    is_local = (size == width + len(suffix)) & text.endswith(suffix)
+    offset = F.when(size == width, 0).when(is_local, micros(LOCAL_OFFSET))
+    in_shape = (
+        (text >= "1")
+        & (part(_WIRE_CLOCK.index("-")) == "-")
+        & (part(_WIRE_CLOCK.index(".")) == ".")
+        & part(width - 1).between("0", "9")
+    )
+    clock = F.concat(part(0, width), F.lit("Z")).try_cast("timestamp")
+    return F.when(in_shape, F.timestamp_micros(F.unix_micros(clock) - offset))
+
+
+def _parse_any_form(text: Column) -> Column:
+    """Read the clock as UTC and then subtract the offset, which Spark would limit to 18 hours."""
+    bare = F.btrim(text, F.lit(" Z"))
+    size, sign = F.octet_length(bare), F.substring(bare, -6, 1)
+    is_date, has_offset = size == _DATE_LENGTH, sign.isin("+", "-")
+    clock = (
+        F.when(is_date, F.concat(bare, F.lit("T00:00:00")))
+        .when(has_offset, F.left(bare, size - 6))
+        .otherwise(bare)
+    )
+    hours, minutes = (F.substring(bare, start, 2).try_cast("bigint") for start in (-5, -2))
+    offset = (hours * 60 + minutes) * F.when(sign == "-", -1).otherwise(1) * micros(MINUTE)
+    in_utc = F.unix_micros(F.concat(clock, F.lit("Z")).try_cast("timestamp"))
+    time = F.timestamp_micros(in_utc - F.when(has_offset & ~is_date, offset).otherwise(0))
+    return F.when(text.rlike(_ISO_TIME), time)
+
+
 def _aware(time: datetime) -> datetime:
     if time.utcoffset() is None:
         raise ValueError(f"{time} needs a time zone")
@@ -132,7 +169,7 @@ def _aware(time: datetime) -> datetime:
 
 
 def _offset_text(offset: timedelta) -> str:
-    hours, minutes = divmod(abs(offset) // timedelta(minutes=1), 60)
+    hours, minutes = divmod(abs(offset) // MINUTE, 60)
     return f"{'-' if offset < timedelta() else '+'}{hours:02d}:{minutes:02d}"
 
 

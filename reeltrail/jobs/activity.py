@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltrail.functions.times import date_of_run
 from reeltrail.jobs.shared import show_in_log, usable_events
+from reeltrail.jobs.totals import ReportTotals
 from reeltrail.operators import reports
 from reeltrail.operators.reports import REPORTS, Report
 from reeltrail.schemas import ACTIVITY
@@ -29,14 +30,13 @@ class ReportStore:
             for report in REPORTS
         }
 
-    def publish(self, events: DataFrame, date: str) -> None:
-        """Replace the date's snapshots with reports over ``events``, which are scanned once."""
-        counts = materialize(reports.report_counts(events))
+    def publish(self, counts: DataFrame, date: str) -> None:
+        """Replace the date's snapshots with the reports in a written table of `report_counts`."""
         results = {self.profile: reports.profile_from_counts(counts)}
         for report, snapshots in self.reports.items():
             results[snapshots] = report.ordered(reports.report_from_counts(counts, report))
         writes = [partial(snapshots.write, rows, date) for snapshots, rows in results.items()]
-        run_together(events.sparkSession, writes)
+        run_together(counts.sparkSession, writes)
         show_in_log(self.profile.read(date))
 
     def backfill(self, log: DataFrame, report: Report) -> DataFrame:
@@ -58,7 +58,8 @@ def report_on_files(files: DataFrame, output: str, run_time: datetime) -> DataFr
     """
     date = date_of_run(run_time)
     store = ReportStore(files.sparkSession, output)
-    store.publish(usable_events(files, ACTIVITY, output, date), date)
+    events = usable_events(files, ACTIVITY, output, date)
+    store.publish(materialize(reports.report_counts(events)), date)
     return store.read(date)
 
 
@@ -67,11 +68,14 @@ def land_and_report(
 ) -> DataFrame:
     """Land the new messages of a stream, then report on everything landed so far.
 
+    Only the new files are read, and their counts are added to totals that lie with the landing.
     The reports are made even if nothing was new, so a run that stopped after landing is finished
     by the next one.
     """
     landing.ingest(messages, run_time)
+    totals = ReportTotals(landing.spark, child(landing.root, "totals", "reports"))
+    totals.catch_up(landing)
     date = date_of_run(run_time)
     store = ReportStore(landing.spark, output)
-    store.publish(landing.events(), date)
+    store.publish(totals.counts(), date)
     return store.read(date)

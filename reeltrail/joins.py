@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from reeltrail.functions.columns import all_of, hash_bucket
 
@@ -21,8 +22,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit <= 0:
         return False
-    content = F.octet_length(F.struct(*table.columns).cast("string"))
-    (size,) = table.agg(F.sum(content + _BYTES_PER_FIELD * len(table.columns))).first()
+    contents = (
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    )
+    (size,) = table.agg(F.sum(sum(contents, F.lit(_BYTES_PER_FIELD * len(table.columns))))).first()
     return (size or 0) <= limit
 
 

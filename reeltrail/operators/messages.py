@@ -65,6 +65,12 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull())
 
 
+def events_of(messages: DataFrame, kind: EventKind) -> DataFrame:
+    """The events of the good messages as a landing would give them back: empty text is null."""
+    events = accepted(decode(messages, kind)).select(*kind.columns)
+    return events.replace("", None)
+
+
 def rejected(decoded: DataFrame) -> DataFrame:
     """The bad messages with their position, their reason and their bytes unchanged."""
     bad = decoded.where(filled("reason"))

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltrail.functions.columns import filled, first_match, named
+from reeltrail.functions.columns import filled, first_match, named, sums
 from reeltrail.functions.times import hour_of_day, parse_time, run_date
 from reeltrail.schemas import ACTIVITY
 from reeltrail.storage import materialize
@@ -102,8 +102,7 @@ def category_activity(events: DataFrame) -> DataFrame:
 
 def hourly_activity(events: DataFrame, offset: timedelta = timedelta()) -> DataFrame:
     """Events per type and hour of the day at ``offset`` from UTC. All dates fold together."""
-    hour = hour_of_day(parse_time(F.col("timestamp")), offset)
-    return HOURLY.ordered(HOURLY.count(events.withColumn("hour", hour)))
+    return HOURLY.ordered(HOURLY.count(_with_hour(events, offset)))
 
 
 def campaign_performance(events: DataFrame) -> DataFrame:
@@ -134,6 +133,11 @@ def report_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def add_counts(counts: DataFrame, more: DataFrame) -> DataFrame:
+    """Two results of `report_counts` as one, as if their events had been counted together."""
+    return counts.unionByName(more).groupBy("missing", *_KEYS, "report").agg(*sums(["rows", "n"]))
+
+
 def profile_from_counts(counts: DataFrame) -> DataFrame:
     """The null profile, from the result of `report_counts`."""
     missing = {
@@ -183,7 +187,8 @@ def report_history(log: DataFrame, report: Report) -> DataFrame:
     A ``snapshot_date`` covers everything that landed on it or before, whatever the event time.
     """
     date = run_date(F.col("run_label")).alias("since")
-    daily = materialize(log.groupBy(date, *report.keys).agg(F.count("event_type").alias("added")))
+    groups = _with_hour(log).groupBy(date, *report.keys)
+    daily = materialize(groups.agg(F.count("event_type").alias("added")))
     dates = daily.select("since").distinct().agg(F.collect_list("since")).scalar()
 
     # A group's total holds from a date that adds to it until the next such date.
@@ -198,3 +203,7 @@ def report_history(log: DataFrame, report: Report) -> DataFrame:
     since, until = F.col("since"), F.col("until")
     covered = F.filter("dates", lambda day: (day >= since) & (until.isNull() | (day < until)))
     return totals.select(F.explode(covered).alias("snapshot_date"), *report.keys, report.measure)
+
+
+def _with_hour(events: DataFrame, offset: timedelta = timedelta()) -> DataFrame:
+    return events.withColumn("hour", hour_of_day(parse_time(F.col("timestamp")), offset))

@@ -12,6 +12,7 @@ from reeltrail.operators import reports
 from reeltrail.operators.playback import AD_RESPONSE, VIEWING, viewing_events, with_play_time
 from reeltrail.operators.ranking import top_k
 from reeltrail.operators.timelines import TIME, timed
+from reeltrail.schemas import ACTIVITY
 from reeltrail.sources.versioned import VersionedTable
 from reeltrail.storage import cached, child
 from reeltrail.streaming.live_table import LiveTable
@@ -20,6 +21,7 @@ from reeltrail.streaming.live_table import LiveTable
 class RunningReports(LiveTable):
     """The null profile and the three reports over all history, in the stacked layout."""
 
+    kind = ACTIVITY
     columns = reports.COUNT_COLUMNS
     keys = ()
     output_mode = "complete"
@@ -38,6 +40,7 @@ class RunningReports(LiveTable):
 class CampaignWindows(LiveTable):
     """Clicks and plays per campaign and UTC clock hour. A late event corrects its past hour."""
 
+    kind = ACTIVITY
     columns = (
         "window_start timestamp, utm_campaign string, "
         "events bigint, ad_clicks bigint, play_starts bigint, play_completes bigint"
@@ -58,6 +61,7 @@ class TrendingMovies(LiveTable):
     new ranking thus follows from the old one and the changed counts, without the other movies.
     """
 
+    kind = ACTIVITY
     columns = "window_start timestamp, rank int, movie_id string, plays bigint"
     keys = ("window_start", "rank")
     length, step, top = "24 hours", "6 hours", 10
@@ -89,6 +93,7 @@ class AdPlayMatches(LiveTable):
     and a batch matches again only the clicks in the time slots that it touches.
     """
 
+    kind = ACTIVITY
     columns = (
         "user_id string, movie_id string, slot bigint, utm_campaign string, "
         "event_time timestamp, play_time timestamp"

@@ -2,28 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reeltrail.functions.columns import digest, named, sums
 from reeltrail.functions.signals import points, valid_like, valid_rating
 from reeltrail.operators.audience import SESSION_GAP
 from reeltrail.operators.scoring import PAIR, SCORE_COLUMNS, preference_scores
 from reeltrail.operators.timelines import TIME, session_slots, timed, with_session_start
+from reeltrail.schemas import INTERACTION
+from reeltrail.sources.database import Database
 from reeltrail.sources.versioned import REMOVED
 from reeltrail.storage import cached
 from reeltrail.streaming.live_table import LiveTable
 
 
 class RunningScores(LiveTable):
-    """The preference score of every user and movie over all history."""
+    """The preference score of every user and movie over all history.
 
+    Args:
+        database: If given, each batch's changed scores are also merged into ``serving_table``.
+    """
+
+    kind = INTERACTION
     columns = SCORE_COLUMNS
     keys = PAIR
+    serving_table = "live_preference_scores"
+
+    def __init__(self, spark: SparkSession, root: str, database: Database | None = None) -> None:
+        super().__init__(spark, root)
+        self.database = database
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return preference_scores(stream)
 
+    def publish(self, changes: DataFrame, batch: str) -> None:
+        if self.database is None:
+            self.table.upsert(changes, batch)
+            return
+        # A merge can be repeated, so it comes before the commit that marks the batch as done.
+        with cached(changes):
+            self.database.merge(changes, self.serving_table, PAIR)
+            self.table.upsert(changes, batch)
+
 
 class LatestOpinions(LiveTable):
     """Each user's latest like and rating of each movie, by event time and not by arrival.
@@ -31,6 +53,7 @@ class LatestOpinions(LiveTable):
     Of two opinions at one instant, the greater value wins.
     """
 
+    kind = INTERACTION
     columns = (
         "user_id bigint, movie_id string, "
         "liked int, liked_at timestamp, rating int, rated_at timestamp"
@@ -65,6 +88,7 @@ class UserSessions(LiveTable):
     users, and only the sessions that it touches are replaced.
     """
 
+    kind = INTERACTION
     columns = (
         "user_id bigint, session_start timestamp, session_end timestamp, "
         "events bigint, points bigint"
@@ -112,6 +136,7 @@ class RetryFilter(LiveTable):
     State holds a payload's SHA-256 in place of its bytes. Messages without bytes are left out.
     """
 
+    kind = INTERACTION
     columns = (
         "payload_digest binary, partition_id bigint, msg_offset bigint, broker_time timestamp, "
         "copies bigint, last_broker_time timestamp"
@@ -130,5 +155,8 @@ class RetryFilter(LiveTable):
         )
         return payloads.select("payload_digest", "first.*", "copies", "last_broker_time")
 
+    def follow(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        return self.start(messages, every)
+
     def read(self) -> DataFrame:
         return self.table.read().drop("payload_digest")

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltrail.operators.messages import events_of
+from reeltrail.schemas import EventKind
 from reeltrail.sources.versioned import VersionedTable
 from reeltrail.storage import child
 from reeltrail.streaming.runner import start_stream
@@ -19,6 +21,7 @@ class LiveTable(ABC):
     batch writes only the keys that it changed.
     """
 
+    kind: EventKind
     columns: str
     keys: tuple[str, ...]
     output_mode = "update"
@@ -50,6 +53,10 @@ class LiveTable(ABC):
             self.large_state,
         )
 
+    def follow(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """`start` on the messages of a topic. Bad ones are passed over; the landing keeps them."""
+        return self.start(events_of(messages, self.kind), every)
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off the stream's backlog and return the table."""
         self.start(stream).awaitTermination()

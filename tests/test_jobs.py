@@ -6,13 +6,29 @@ import pyarrow.parquet as pq
 import pytest
 
 from reeltrail import cli
+from reeltrail.functions.signals import Weights
 from reeltrail.jobs.activity import ReportStore
-from reeltrail.jobs.score_totals import ScoreTotals
-from reeltrail.jobs.scoring import SERVING_TABLE, ScorePublisher
+from reeltrail.jobs.scoring import SERVING_TABLE, ScorePublisher, land_and_score
 from reeltrail.jobs.shared import set_aside_files
-from reeltrail.schemas import ACTIVITY, INTERACTION
+from reeltrail.jobs.takeover import OffsetLanding
+from reeltrail.jobs.totals import ScoreTotals
+from reeltrail.operators.reports import HOURLY
+from reeltrail.schemas import ACTIVITY, COMMIT_SCHEMA, INTERACTION
 from reeltrail.sources.database import Database
-from tests.builders import RUN_DATE, RUN_TIME, activity, interactions
+from reeltrail.sources.topics import FileTopic
+from reeltrail.streaming.interactions import RunningScores
+from reeltrail.streaming.landing import Landing
+from tests.builders import (
+    RUN_DATE,
+    RUN_TIME,
+    START,
+    activity,
+    at,
+    full_activity,
+    interactions,
+    messages,
+    table,
+)
 from tests.comparison import assert_rows, assert_same, rows_of
 
 CLICK = {"user_id": 1, "movie_id": "M", "event_type": "movie_click"}
@@ -74,6 +90,60 @@ def test_scoring_flow_is_finished_by_a_rerun_after_a_stop(
     assert_same(snapshots.read(RUN_DATE), database.read(SERVING_TABLE))
 
 
+def test_a_scoring_run_reads_only_new_files_unless_the_weights_change(spark, tmp_path):
+    topic = FileTopic(str(tmp_path / "topic"))
+    landing = Landing(spark, str(tmp_path / "landing"), INTERACTION)
+    publisher = ScorePublisher(spark, str(tmp_path / "out"))
+
+    def score(*weights):
+        return land_and_score(topic.stream(spark), landing, publisher, RUN_TIME, *weights)
+
+    topic.write(messages(spark, [CLICK]))
+    assert_rows(score(), [(1, "M", 1)])
+    for number in (1, 2):
+        landing.write_batch(messages(spark, [CLICK]), number, "2025-05-21_01-00-00")
+    assert_rows(score(Weights(click=10)), [(1, "M", 30)])
+
+    for file in (tmp_path / "landing" / "events" / "batch=0").rglob("*.csv"):
+        file.write_text("a header that fails any read\n")
+    assert_rows(score(), [(1, "M", 3)])
+    assert_rows(score(), [(1, "M", 3)])
+
+
+def test_live_scores_follow_a_topic_into_the_database(spark, tmp_path, run, database):
+    topic = FileTopic(str(tmp_path / "topic"))
+    for payloads in ([CLICK, "not JSON", {**CLICK, "movie_id": ""}], [CLICK, {"user_id": 2}]):
+        topic.write(messages(spark, payloads))
+        run("follow", "scores", f"--jdbc-url={database.url}", topic_folder="topic", output="live")
+
+    expected = [(1, "M", 2), (1, None, 1), (2, None, 0)]
+    assert_rows(database.read(RunningScores.serving_table), expected)
+    assert_rows(RunningScores(spark, str(tmp_path / "live")).read(), expected)
+
+
+def test_past_reports_are_rebuilt_from_the_landing(spark, tmp_path, run):
+    landing = Landing(spark, str(tmp_path / "landing"), ACTIVITY)
+    click = messages(spark, [full_activity(event_type="ad_click", timestamp=at(hours=7))])
+    for number, date in enumerate(["2025-05-18", "2025-05-19"]):
+        landing.write_batch(click, number, f"{date}_10-05-00")
+    assert run("backfill", landing="landing", output="out") == 0
+    assert_rows(
+        ReportStore(spark, str(tmp_path / "out")).reports[HOURLY].read_all(),
+        [("2025-05-18", 7, "ad_click", 1), ("2025-05-19", 7, "ad_click", 2)],
+    )
+
+
+def test_a_topic_is_taken_over_from_a_consumer_group(spark, tmp_path, run):
+    commit = {"group_id": "old", "topic": "interaction", "partition_id": 0, "next_offset": 2}
+    commits = table(spark, COMMIT_SCHEMA, [{**commit, "committed_at": START}])
+    commits.write.parquet(str(tmp_path / "commits"))
+    messages(spark, [{"user_id": n} for n in range(4)]).write.parquet(str(tmp_path / "topic"))
+    folders = {"commits": "commits", "topic_folder": "topic", "output": "out"}
+    assert run("take-over", "interaction", "--group=old", **folders) == 0
+    landed = OffsetLanding(spark, str(tmp_path / "out"), INTERACTION).events()
+    assert_rows(landed.select("user_id"), [(2,), (3,)])
+
+
 def test_files_are_scored_only_once_the_run_date_has_one(spark, tmp_path, run):
     folder, output = tmp_path / "files", tmp_path / "out"
     folder.mkdir()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -56,6 +57,32 @@ def test_reads_iso_times_and_nothing_else(spark):
     assert_rows(texts.select("text", times.parse_time(F.col("text"))), cases)
 
 
+def read_in_python(text: str) -> datetime | None:
+    shape = r" *\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?)? *"
+    if not re.fullmatch(shape, text, re.ASCII):
+        return None
+    try:
+        time = datetime.fromisoformat(text.strip())
+    except ValueError:
+        return None
+    return time.replace(tzinfo=None) - (time.utcoffset() or timedelta())
+
+
+def test_near_misses_of_the_wire_forms_read_as_in_python(spark):
+    # Made up for the test: each text has a piece of a well-formed time overwritten.
+    pieces = [*"019TZ+-:. \té", " N", " UTC", "+09", "Z ", "  ", "-1-", "    -2025-1-1 1:1:1"]
+    pieces += [":1.", "+23:59", "-24:00"]
+    texts = {
+        usual[:place] + piece + usual[place + len(piece) :]
+        for usual in ("2025-02-28T23:10:05.123456", "2025-02-28T23:10:05.123456+09:00")
+        for place in range(len(usual) + 1)
+        for piece in pieces
+    }
+    table = tuples(spark, "text string", [(text,) for text in texts])
+    parsed = table.select("text", times.parse_time(F.col("text")))
+    assert_rows(parsed, [(text, read_in_python(text)) for text in texts])
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.datetimes(datetime(1000, 1, 2), datetime(9999, 12, 30)), min_size=30))
 def test_wire_forms_match_python_and_read_back(spark, instants):
