@@ -34,17 +34,21 @@ def shrunk_cosine(shared, fans, other_fans, prior: int = 5):
 def count_shared_fans(tile: pa.Table, cut: tuple[Likeness, int, int] | None = None) -> pa.Table:
     """Multiply one tile of the user-by-movie matrix with itself, a movie at a time.
 
-    ``tile`` has a row per fan and movie, with flags for the ``left`` and ``right`` block. The
-    result has the non-zero count of each pair of a left and a right movie, once per pair.
+    ``tile`` has a row per fan and movie, with the movie's number of ``fans`` and flags for the
+    ``left`` and ``right`` block. The result has the non-zero count of each pair of a left and a
+    right movie, once per pair.
 
     Args:
-        cut: For a tile with all fans of its movies: a likeness, a least count and a ``k``. Pairs
-            that are not among the ``k`` most alike of either movie are then left out.
+        cut: For a tile whose counts are final: a likeness, a least count and a ``k``. Pairs that
+            are not among the ``k`` most alike of either movie are then left out.
     """
     user = pc.index_in(tile["user_id"], pc.unique(tile["user_id"])).to_numpy()
     left, right = tile["left"].to_numpy(), tile["right"].to_numpy()
     left_names, left_movie = _number(tile["movie_id"].filter(left))
     right_names, right_movie = _number(tile["movie_id"].filter(right))
+    left_fans, right_fans = np.zeros(len(left_names), int), np.zeros(len(right_names), int)
+    left_fans[left_movie] = tile["fans"].to_numpy()[left]
+    right_fans[right_movie] = tile["fans"].to_numpy()[right]
     audiences, audience_bounds = _group(left_movie, user[left], len(left_names))
     baskets, basket_bounds = _group(user[right], right_movie, user.max() + 1)
 
@@ -61,14 +65,15 @@ def count_shared_fans(tile: pa.Table, cut: tuple[Likeness, int, int] | None = No
     if cut:
         likeness, at_least, k = cut
         wanted &= counts >= at_least
-        sizes = np.diff(audience_bounds)[:, None], np.bincount(right_movie)[None, :]
-        scores = np.where(wanted, likeness(counts, *sizes), -np.inf)
+        scores = np.where(wanted, likeness(counts, left_fans[:, None], right_fans), -np.inf)
         wanted &= _leading(scores, k) | _leading(scores.T, k).T
     rows, columns = np.nonzero(np.triu(wanted) if same_block else wanted)
     return pa.table(
         {
             "movie_id": left_names.take(rows),
+            "fans": left_fans[rows],
             "other_id": right_names.take(columns),
+            "other_fans": right_fans[columns],
             "shared_fans": counts[rows, columns],
         }
     )

@@ -35,15 +35,11 @@ def signals(weights: Weights = DEFAULT_WEIGHTS) -> dict[str, Column]:
     A signal is 0 on events of another type. It is null where a rating or review came without its
     value, so that a pair with nothing else ends up with an unknown score and not with 0.
     """
-    liked = F.col("liked")
     earned = {
         "rating": ("rating_submit", F.col("rating") * weights.rating),
         "review": ("review_submit", F.col("review") * weights.review),
         "click": ("movie_click", F.lit(weights.click)),
-        "like": (
-            "like_click",
-            F.when(liked == 1, weights.like).when(liked == 0, weights.dislike).otherwise(0),
-        ),
+        "like": ("like_click", like_points(weights)),
     }
     return {
         name: F.when(is_type(event_type), value).otherwise(0)
@@ -51,6 +47,12 @@ def signals(weights: Weights = DEFAULT_WEIGHTS) -> dict[str, Column]:
     }
 
 
+def like_points(weights: Weights = DEFAULT_WEIGHTS) -> Column:
+    """What the value of ``liked`` earns: a like or a dislike, and otherwise nothing."""
+    liked = F.col("liked")
+    return F.when(liked == 1, weights.like).when(liked == 0, weights.dislike).otherwise(0)
+
+
 def points(weights: Weights = DEFAULT_WEIGHTS) -> Column:
     """An interaction's points, with a missing value counted as 0."""
     first, *others = signals(weights).values()

@@ -7,6 +7,7 @@ the session or the machine.
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,11 +59,17 @@ def parse_time(text: Column) -> Column:
     return F.coalesce(_parse_wire_form(text), _parse_any_form(text))
 
 
+@cache
+def event_time() -> Column:
+    """`parse_time` of an event's ``timestamp``. The expression is long, so it is built once."""
+    return parse_time(F.col("timestamp"))
+
+
 def parse_run_label(label: Column) -> Column:
     """The instant that a run label names, or null if it is not a label."""
     clock = F.replace(F.substring(label, _DATE_LENGTH + 2, 8), F.lit("-"), F.lit(":"))
-    text = F.concat(run_date(label), F.lit("T"), clock, F.lit(_offset_text(LOCAL_OFFSET)))
-    return F.when(label.rlike(_RUN_LABEL), text.try_cast("timestamp"))
+    as_utc = F.concat(run_date(label), F.lit("T"), clock, F.lit("Z")).try_cast("timestamp")
+    return F.when(label.rlike(_RUN_LABEL), shift(as_utc, -LOCAL_OFFSET))
 
 
 def run_date(label: Column) -> Column:
@@ -83,6 +90,14 @@ def iso_text(time: Column, offset: timedelta | None = None) -> Column:
     return F.concat(clock, F.lit("."), fraction, F.lit(suffix))
 
 
+def iso_options(offset: timedelta | None = None) -> dict[str, str]:
+    """The options with which Spark's JSON and CSV writers give the same text as `iso_text`."""
+    return {
+        "timestampFormat": _WIRE_CLOCK.replace("T", "'T'") + ("" if offset is None else "xxx"),
+        "timeZone": _offset_text(offset or timedelta()),
+    }
+
+
 def whole(microseconds: Column, unit: timedelta) -> Column:
     """How many whole ``unit`` fit into a number of microseconds, counting down if negative."""
     size = F.lit(micros(unit))

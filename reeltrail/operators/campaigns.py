@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reeltrail.functions import times
@@ -73,15 +73,8 @@ def campaign_funnel(events: DataFrame, within: timedelta = times.DAY) -> DataFra
     The clock starts at a visitor's first click on the campaign, and both later steps must come
     ``within`` that time of it.
     """
-    entries = (
-        timed(events.where(is_type("ad_click")), "user_id", "utm_campaign")
-        .groupBy("user_id", "utm_campaign")
-        .agg(F.min(TIME).alias(TIME))
-    )
-    starts, completions = (
-        timed(events.where(is_type(step)), "user_id").select("user_id", TIME)
-        for step in ("play_start", "play_complete")
-    )
+    entries = _campaign_clicks(events).agg(F.min(TIME).alias(TIME))
+    starts, completions = _moments(events, "play_start"), _moments(events, "play_complete")
     matched = F.col("match")[TIME]
     started = asof_join(entries, starts, ["user_id"], within, forward=True).select(
         "user_id",
@@ -102,13 +95,44 @@ def campaign_funnel(events: DataFrame, within: timedelta = times.DAY) -> DataFra
     )
 
 
+def creative_comparison(events: DataFrame, within: timedelta = times.DAY) -> DataFrame:
+    """How often each creative of a campaign leads to a play, against the campaign's other ones.
+
+    A visitor counts for the creative of their first click on the campaign (of several at one
+    instant, the smallest), and has ``started`` if they start a play ``within`` that time of it.
+    ``z_score`` is the pooled two-proportion test; beyond ±2, chance is an unlikely explanation.
+    It is null where there is nothing to compare.
+    """
+    first = F.min(F.struct(TIME, "utm_content")).alias("first")
+    entries = _campaign_clicks(events).agg(first).select("user_id", "utm_campaign", "first.*")
+    creatives = (
+        asof_join(entries, _moments(events, "play_start"), ["user_id"], within, forward=True)
+        .groupBy("utm_campaign", "utm_content")
+        .agg(F.count("*").alias("visitors"), F.count("match").alias("started"))
+    )
+    visitors, started = F.col("visitors"), F.col("started")
+    all_visitors, all_started = (
+        F.sum(count).over(Window.partitionBy("utm_campaign")) for count in (visitors, started)
+    )
+    others, pooled = all_visitors - visitors, all_started / all_visitors
+    variance = pooled * (1 - pooled) * (1 / visitors + F.try_divide(F.lit(1), others))
+    return creatives.withColumns(
+        {
+            "start_rate": started / visitors,
+            "others_rate": F.try_divide(all_started - started, others),
+        }
+    ).withColumn(
+        "z_score", F.try_divide(F.col("start_rate") - F.col("others_rate"), F.sqrt(variance))
+    )
+
+
 def last_touch_attribution(events: DataFrame, within: timedelta = times.WEEK) -> DataFrame:
     """Credit each play to the campaign, source and medium of its visitor's last ad click.
 
     Plays without a click ``within`` the time before them share one row with ``attributed`` false.
     """
     tags = TAGS[:3]
-    plays = timed(events.where(is_type("play_start")), "user_id").groupBy("user_id", TIME).count()
+    plays = _moments(events, "play_start").groupBy("user_id", TIME).count()
     clicks = timed(events.where(is_type("ad_click")), "user_id").select("user_id", TIME, *tags)
     credited = asof_join(plays, clicks, ["user_id"], within).select(
         "user_id", "count", filled("match").alias("attributed"), *(f"match.{tag}" for tag in tags)
@@ -116,3 +140,13 @@ def last_touch_attribution(events: DataFrame, within: timedelta = times.WEEK) ->
     return credited.groupBy("attributed", *tags).agg(
         F.sum("count").alias("plays"), F.count_distinct("user_id").alias("visitors")
     )
+
+
+def _campaign_clicks(events: DataFrame) -> GroupedData:
+    """The ad clicks of each visitor on each campaign."""
+    keys = ("user_id", "utm_campaign")
+    return timed(events.where(is_type("ad_click")), *keys).groupBy(*keys)
+
+
+def _moments(events: DataFrame, event_type: str) -> DataFrame:
+    return timed(events.where(is_type(event_type)), "user_id").select("user_id", TIME)

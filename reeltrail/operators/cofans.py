@@ -11,18 +11,20 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltrail.functions.columns import hash_bucket, sums
 from reeltrail.functions.kernels import Likeness, count_shared_fans, jaccard
-from reeltrail.joins import fits_broadcast, lookup_join
+from reeltrail.joins import lookup_join
 from reeltrail.operators.ranking import top_k
+from reeltrail.session import shuffle_partitions
 from reeltrail.storage import materialize
 
 MOVIES_PER_BLOCK = 2048
 FANS_PER_TILE = 6_000_000
 _MIN_BLOCKS = 4
+_PAIR_COLUMNS = "movie_id string, fans bigint, other_id string, other_fans bigint"
 
 
 def nearest_movies(
@@ -31,6 +33,7 @@ def nearest_movies(
     k: int,
     at_least: int = 1,
     fans_per_tile: int = FANS_PER_TILE,
+    movies_per_block: int = MOVIES_PER_BLOCK,
 ) -> DataFrame:
     """For each ``movie_id``, the ``k`` most alike of the movies that share ``at_least`` fans.
 
@@ -38,31 +41,29 @@ def nearest_movies(
     has ``rank``, ``other_id``, ``shared_fans`` and ``likeness``; ties go to the smaller id.
     """
     sizes = materialize(fans.groupBy("movie_id").agg(F.count("*").alias("fans")))
-    movies, rows = sizes.agg(F.count("*"), F.sum("fans")).first()
-    blocks = max(_MIN_BLOCKS, math.ceil(movies / MOVIES_PER_BLOCK))
-    shards = max(1, math.ceil(2 * (rows or 0) / blocks / fans_per_tile))
+    blocks = max(_MIN_BLOCKS, math.ceil(sizes.count() / movies_per_block))
+    per_block = sizes.groupBy(hash_bucket(blocks, "movie_id")).agg(*sums(["fans"]))
+    (fullest,) = per_block.agg(F.max("fans")).first()
+    shards = max(1, math.ceil(2 * (fullest or 0) / fans_per_tile))
     # With a single shard a tile's counts are final, so it can drop the pairs that cannot rank.
     cut = (likeness, at_least, k) if shards == 1 else None
 
     def multiply(tile: pa.Table) -> pa.Table:
         return count_shared_fans(tile, cut)
 
+    sized = lookup_join(fans.select("user_id", "movie_id"), sizes, ["movie_id"])
+    score = likeness(F.col("shared_fans"), F.col("fans"), F.col("other_fans")).alias("likeness")
     flipped = F.struct(F.col("other_id").alias("movie_id"), F.col("movie_id").alias("other_id"))
     pairs = (
-        _tiles(fans, blocks, shards)
+        _tiles(sized, blocks, shards)
         .groupBy("tile")
-        .applyInArrow(multiply, "movie_id string, other_id string, shared_fans bigint")
-        .groupBy("movie_id", "other_id")
+        .applyInArrow(multiply, f"{_PAIR_COLUMNS}, shared_fans bigint")
+        .groupBy("movie_id", "fans", "other_id", "other_fans")
         .agg(*sums(["shared_fans"]))
         .where(F.col("shared_fans") >= at_least)
-        .select(F.inline(F.array(F.struct("movie_id", "other_id"), flipped)), "shared_fans")
+        .select(F.inline(F.array(F.struct("movie_id", "other_id"), flipped)), "shared_fans", score)
     )
-    small = fits_broadcast(sizes)
-    pairs = lookup_join(pairs, sizes, ["movie_id"], small=small)
-    pairs = lookup_join(pairs, sizes.toDF("other_id", "other_fans"), ["other_id"], small=small)
-    score = likeness(F.col("shared_fans"), F.col("fans"), F.col("other_fans")).alias("likeness")
-    scored = pairs.select("movie_id", "other_id", "shared_fans", score)
-    return top_k(scored, ["movie_id"], [F.desc("likeness"), "other_id"], k)
+    return top_k(pairs, ["movie_id"], [F.desc("likeness"), "other_id"], k)
 
 
 def similar_movies(fans: DataFrame, k: int = 10, at_least: int = 2) -> DataFrame:
@@ -108,23 +109,29 @@ def follow_links(links: DataFrame) -> DataFrame:
 def _tiles(fans: DataFrame, blocks: int, shards: int) -> DataFrame:
     """Copy each fan row to the tiles of its user's shard that pair its movie's block with another.
 
-    Each tile gets a partition of its own.
+    Of many blocks, only those in which the user has a movie are partners, so a larger catalogue
+    makes no more copies than the user has movies.
     """
     block, partner = F.col("block"), F.col("partner")
+    if blocks > _MIN_BLOCKS:
+        partners = F.collect_set(block).over(Window.partitionBy("user_id"))
+    else:
+        partners = F.sequence(F.lit(0), F.lit(blocks - 1))
     low, high = F.least(block, partner), F.greatest(block, partner)
     block_pairs = blocks * (blocks + 1) // 2
     tile = hash_bucket(shards, "user_id") * block_pairs + F.shiftright(high * (high + 1), 1) + low
+    tasks = min(shards * block_pairs, 2 * shuffle_partitions(fans.sparkSession))
     return (
         fans.withColumn("block", hash_bucket(blocks, "movie_id"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("partners", partners)
+        .withColumn("partner", F.explode("partners"))
         .select(
             tile.alias("tile"),
-            "user_id",
-            "movie_id",
+            *fans.columns,
             (block <= partner).alias("left"),
             (block >= partner).alias("right"),
         )
-        .repartitionById(shards * block_pairs, "tile")
+        .repartitionById(tasks, "tile")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltrail.functions.times import hour_of_day, iso_text, parse_time
+from reeltrail.functions.times import event_time, hour_of_day, iso_text
 from reeltrail.schemas import ACTIVITY, INTERACTION, LOCAL_OFFSET, EventKind
 
 
@@ -14,7 +14,7 @@ def parsed_times(events: DataFrame, kind: EventKind) -> DataFrame:
     parsed = events.select(
         F.lit(kind.name).alias("kind"),
         F.col("timestamp").alias("raw_text"),
-        parse_time(F.col("timestamp")).alias("event_time"),
+        event_time().alias("event_time"),
     )
     time = F.col("event_time")
     return parsed.withColumns(
@@ -30,7 +30,7 @@ def combine(activity: DataFrame, interactions: DataFrame) -> DataFrame:
             {
                 "kind": F.lit(kind.name),
                 "user_id": F.col("user_id").cast("string"),
-                "timestamp": parse_time(F.col("timestamp")),
+                "timestamp": event_time(),
             }
         )
 

@@ -73,8 +73,8 @@ def similar_users(
 def band_shape(sets: int, similarity: float, recall: float) -> tuple[int, int]:
     """How many bands to use, and how many hashes in each.
 
-    Each further hash makes a chance collision several times rarer, so bands grow by one for each
-    tenfold of sets. That keeps the proposals per set about level.
+    Each further hash makes a chance collision several times rarer, but takes more bands for the
+    same recall. One more hash for each tenfold of sets keeps the two costs about in balance.
     """
     hashes = max(4, math.ceil(math.log10(max(sets, 1))) + 1)
     if similarity >= 1:

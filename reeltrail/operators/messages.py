@@ -10,7 +10,7 @@ from pyspark.sql.types import MapType, StructField, StructType, VariantType
 
 from reeltrail.functions import json_text
 from reeltrail.functions.columns import any_of, filled, first_match, once
-from reeltrail.functions.times import iso_text, parse_time
+from reeltrail.functions.times import event_time, iso_options
 from reeltrail.schemas import TEXT, EventKind
 
 
@@ -19,11 +19,23 @@ def encode(events: DataFrame, kind: EventKind) -> DataFrame:
 
     An unreadable time becomes null. Sparse kinds leave out the keys of null values.
     """
-    wire = events.withColumn("timestamp", once(parse_time(F.col("timestamp")))).withColumn(
-        "timestamp", iso_text(F.col("timestamp"), kind.wire_offset)
+    options = {"ignoreNullFields": str(kind.sparse).lower(), **iso_options(kind.wire_offset)}
+    text = F.to_json(F.struct(*kind.columns), options)
+    return events.withColumn("timestamp", event_time()).select(text.cast("binary").alias("payload"))
+
+
+def spell_out(messages: DataFrame, kind: EventKind) -> DataFrame:
+    """Each payload that `encode` made as text, with its ``key_count`` and its values.
+
+    It parses once and checks nothing. Messages of other senders are for `decode`.
+    """
+    texts = messages.select(F.col("payload").cast("string"))
+    values = F.col("values")
+    return texts.withColumn("values", F.from_json("payload", MapType(TEXT, TEXT))).select(
+        "payload",
+        F.size(values).alias("key_count"),
+        *(values[field.name].cast(field.dataType).alias(field.name) for field in kind.schema),
     )
-    text = F.to_json(F.struct(*kind.columns), {"ignoreNullFields": str(kind.sparse).lower()})
-    return wire.select(text.cast("binary").alias("payload"))
 
 
 def decode(messages: DataFrame, kind: EventKind) -> DataFrame:

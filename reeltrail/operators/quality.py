@@ -86,7 +86,7 @@ def relanded_rows(log: DataFrame, kind: EventKind) -> DataFrame:
 def arrival_delays(log: DataFrame, kind: EventKind) -> DataFrame:
     """Events per run date and bucket of the delay between happening and landing."""
     label, delay = F.col("run_label"), F.col("delay")
-    waited = times.elapsed(times.parse_time(F.col("timestamp")), times.parse_run_label(label))
+    waited = times.elapsed(times.event_time(), times.parse_run_label(label))
     bucket = first_match(
         {
             "unknown": delay.isNull(),

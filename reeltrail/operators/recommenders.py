@@ -50,6 +50,20 @@ def learned_recommendations(pairs: DataFrame, k: int = 10, neighbours: int = 20)
     return ranked.select("user_id", "rank", "movie_id", F.col("strength").alias("affinity"))
 
 
+def backtest(recommendations: DataFrame, later_fans: DataFrame) -> DataFrame:
+    """Per ``rank``, how many recommendations were ``hits``: their user became the movie's fan.
+
+    ``movies`` counts the different movies recommended, which is low if everyone gets the same.
+    """
+    outcomes = recommendations.join(later_fans.select(*PAIR, "points"), list(PAIR), "left")
+    ranks = outcomes.groupBy("rank").agg(
+        F.count("*").alias("recommendations"),
+        F.count_distinct("movie_id").alias("movies"),
+        F.count("points").alias("hits"),
+    )
+    return ranks.withColumn("hit_rate", F.col("hits") / F.col("recommendations"))
+
+
 def _fans(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("points") > 0)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltrail.functions.columns import filled, first_match, named, sums
-from reeltrail.functions.times import hour_of_day, parse_time, run_date
+from reeltrail.functions.times import event_time, hour_of_day, run_date
 from reeltrail.schemas import ACTIVITY
 from reeltrail.storage import materialize
 
@@ -87,7 +87,7 @@ COUNT_COLUMNS = (
 
 def is_missing(name: str) -> Column:
     """Whether a column is null or, for ``timestamp``, unreadable."""
-    return (parse_time(F.col(name)) if name == "timestamp" else F.col(name)).isNull()
+    return (event_time() if name == "timestamp" else F.col(name)).isNull()
 
 
 def null_profile(events: DataFrame, columns: Sequence[str] = tuple(ACTIVITY.columns)) -> DataFrame:
@@ -115,7 +115,7 @@ def report_counts(events: DataFrame) -> DataFrame:
 
     The null profile is kept as a count per pattern of missing columns, a bit for each column.
     """
-    typed = events.withColumn("timestamp", parse_time(F.col("timestamp")))
+    typed = events.withColumn("timestamp", event_time())
     bits = (F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(ACTIVITY.columns))
     prepared = typed.withColumns(
         {
@@ -206,4 +206,4 @@ def report_history(log: DataFrame, report: Report) -> DataFrame:
 
 
 def _with_hour(events: DataFrame, offset: timedelta = timedelta()) -> DataFrame:
-    return events.withColumn("hour", hour_of_day(parse_time(F.col("timestamp")), offset))
+    return events.withColumn("hour", hour_of_day(event_time(), offset))

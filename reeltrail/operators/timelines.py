@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltrail.functions.columns import filled, once
-from reeltrail.functions.times import elapsed, micros, parse_time, period, whole
+from reeltrail.functions.times import elapsed, event_time, micros, period, whole
 
 TIME = "event_time"
 SLICE = timedelta(minutes=10)
@@ -26,7 +26,7 @@ _ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 def timed(events: DataFrame, *required: str) -> DataFrame:
     """The events that have a readable time and the ``required`` columns, with ``event_time``."""
-    parsed = events.where(filled(*required)).withColumn(TIME, once(parse_time(F.col("timestamp"))))
+    parsed = events.where(filled(*required)).withColumn(TIME, once(event_time()))
     return parsed.where(filled(TIME))
 
 

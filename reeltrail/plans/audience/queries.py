@@ -47,6 +47,11 @@ def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_funnel(activity_log(spark, data_dir))
 
 
+def creative_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each creative of a campaign leads to more plays than its other creatives."""
+    return campaigns.creative_comparison(activity_log(spark, data_dir))
+
+
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each play to its visitor's last ad click of the week before."""
     return campaigns.last_touch_attribution(activity_log(spark, data_dir))

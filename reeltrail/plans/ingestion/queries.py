@@ -94,10 +94,7 @@ def _ingest(
 def _publish(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
     topic = FileTopic(scratch_folder(spark, "topic"))
     upkeep.publish(read_table(spark, data_dir, f"{kind.name}_log"), kind, topic)
-    text = F.col("payload").cast("string")
-    return messages.decode(topic.read(spark), kind).select(
-        text.alias("payload"), F.size(F.json_object_keys(text)).alias("key_count"), *kind.columns
-    )
+    return messages.spell_out(topic.read(spark), kind)
 
 
 def _or_now(run_time: datetime | None) -> datetime:

@@ -56,6 +56,16 @@ def learned_recommendations(
     return recommenders.learned_recommendations(materialize(scoring.pair_points(training)))
 
 
+def recommendation_backtest(
+    spark: SparkSession, data_dir: str, hold_out_from: str = HOLD_OUT_FROM
+) -> DataFrame:
+    """Recommend by shared fans as of ``hold_out_from``, and count the hits of the later runs."""
+    log, is_training = interaction_log(spark, data_dir), F.col("run_label") < hold_out_from
+    pairs = materialize(scoring.pair_points(log.where(is_training)))
+    recommended = recommenders.neighbour_recommendations(pairs)
+    return recommenders.backtest(recommended, scoring.fans(log.where(~is_training)))
+
+
 def rating_prediction(
     spark: SparkSession, data_dir: str, hold_out_from: str = HOLD_OUT_FROM
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrail.jobs import scoring as jobs
-from reeltrail.operators import scoring
+from reeltrail.operators import opinions, scoring
 from reeltrail.operators.csv_files import NothingLanded
 from reeltrail.sources.database import Database
 from reeltrail.sources.tables import interaction_log, read_table
@@ -64,6 +64,11 @@ def user_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.user_category_affinity(interaction_log(spark, data_dir))
 
 
+def superseded_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each movie's score comes from likes and ratings that were later replaced."""
+    return opinions.superseded_opinions(interaction_log(spark, data_dir))
+
+
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the upper percentiles of each movie's scores."""
     return scoring.score_quantiles(scoring.preference_scores(interaction_log(spark, data_dir)))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltrail.functions.columns import digest, named, sums
-from reeltrail.functions.signals import points, valid_like, valid_rating
+from reeltrail.functions.signals import points
 from reeltrail.operators.audience import SESSION_GAP
+from reeltrail.operators.opinions import latest_opinions
 from reeltrail.operators.scoring import PAIR, SCORE_COLUMNS, preference_scores
 from reeltrail.operators.timelines import TIME, session_slots, timed, with_session_start
 from reeltrail.schemas import INTERACTION
@@ -48,10 +49,7 @@ class RunningScores(LiveTable):
 
 
 class LatestOpinions(LiveTable):
-    """Each user's latest like and rating of each movie, by event time and not by arrival.
-
-    Of two opinions at one instant, the greater value wins.
-    """
+    """Each user's latest like and rating of each movie, by event time and not by arrival."""
 
     kind = INTERACTION
     columns = (
@@ -61,23 +59,7 @@ class LatestOpinions(LiveTable):
     keys = PAIR
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        liked, rating = F.col("liked"), F.col("rating")
-        valid = stream.withColumns({"liked": valid_like(), "rating": valid_rating()})
-        latest = (
-            timed(valid.where(liked.isNotNull() | rating.isNotNull()), *PAIR)
-            .groupBy(*PAIR)
-            .agg(
-                F.max(F.when(liked.isNotNull(), F.struct(TIME, liked))).alias("like"),
-                F.max(F.when(rating.isNotNull(), F.struct(TIME, rating))).alias("rate"),
-            )
-        )
-        return latest.select(
-            *PAIR,
-            "like.liked",
-            F.col("like")[TIME].alias("liked_at"),
-            "rate.rating",
-            F.col("rate")[TIME].alias("rated_at"),
-        )
+        return latest_opinions(stream)
 
 
 class UserSessions(LiveTable):

@@ -12,10 +12,17 @@ from reeltrail.operators.cofans import follow_links, nearest_movies
 from tests.builders import tuples
 from tests.comparison import assert_rows
 
+TILINGS = {
+    "one shard": {},
+    "several shards": {"fans_per_tile": 150},
+    "many blocks": {"movies_per_block": 5},
+    "many blocks and shards": {"movies_per_block": 5, "fans_per_tile": 150},
+}
 
-@pytest.mark.parametrize("fans_per_tile", [10_000, 150], ids=["one shard", "several shards"])
+
+@pytest.mark.parametrize("tiling", TILINGS)
 @pytest.mark.parametrize("likeness", [kernels.overlap, kernels.jaccard, kernels.shrunk_cosine])
-def test_nearest_movies(spark, likeness, fans_per_tile):
+def test_nearest_movies(spark, likeness, tiling):
     dice = random.Random(3)
     # The last three sort differently by code point than by UTF-16 unit.
     movies = [f"M{number}" for number in range(60)] + ["", "é", "\uffee", "🍿"]
@@ -35,7 +42,7 @@ def test_nearest_movies(spark, likeness, fans_per_tile):
         expected += [(movie, rank, *row[1:]) for rank, row in enumerate(ranked[:3], start=1)]
 
     table = tuples(spark, "user_id bigint, movie_id string", rows)
-    found = nearest_movies(table, likeness, k=3, at_least=2, fans_per_tile=fans_per_tile)
+    found = nearest_movies(table, likeness, k=3, at_least=2, **TILINGS[tiling])
     assert_rows(found.select("movie_id", "rank", "other_id", "shared_fans"), expected)
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reeltrail.jobs import upkeep
-from reeltrail.operators.messages import decode, encode, key_profile
+from reeltrail.operators.messages import accepted, decode, encode, key_profile
 from reeltrail.plans.ingestion.queries import activity_publish, interaction_publish
 from reeltrail.schemas import ACTIVITY, INTERACTION
 from reeltrail.sources.topics import KafkaTopic, from_kafka
@@ -119,6 +119,8 @@ def test_published_payloads_hold_the_log(spark, odd_dir, kind, query, wire_time)
         keys = [name for name in kind.columns if not (kind.sparse and row[name] is None)]
         assert json.loads(row["payload"]) == {name: row[name] for name in keys}
         assert row["key_count"] == len(keys)
+    landable = accepted(decode(messages(spark, published["payload"].to_pylist()), kind))
+    assert_same(landable.select(*kind.columns), published.select(kind.columns))
 
 
 def test_quarantine_keeps_the_bytes_and_a_rerun_replaces(spark, tmp_path):
