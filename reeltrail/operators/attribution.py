@@ -22,7 +22,8 @@ from reeltrail.storage import materialize
 START, WON, LOST = "start", "won", "lost"
 _SOURCE = "via "
 
-_MOVES_PER_TABLE = 5
+_MOVES_PER_TASK = 2_000
+_STEPS_PER_TABLE = 5
 
 
 def journey_moves(events: DataFrame) -> DataFrame:
@@ -117,15 +118,18 @@ def _move(origin: Column, target: Column, moves: Column) -> Column:
 
 def _solve_in_tasks(chain: DataFrame, scenarios: DataFrame, max_moves: int) -> DataFrame:
     """Broadcast a chain that is known to be small, and let tasks share out the blocked states."""
-    shared = chain.sparkSession.sparkContext.broadcast(Chain(chain.toArrow()))
+    moves = chain.toArrow()
+    shared = chain.sparkSession.sparkContext.broadcast(moves)
 
     @F.arrow_udf("double")
     def chance_without(blocked: pa.Array) -> pa.Array:
-        solve = shared.value.chance_to_reach
+        solve = Chain(shared.value).chance_to_reach
         chances = [solve(WON, START, state, max_moves) for state in blocked.to_pylist()]
         return pa.array(chances, pa.float64())
 
-    return scenarios.withColumn("chance_without", chance_without("state"))
+    # Each state costs a pass over all moves, which the size of its row does not show.
+    shared_out = scenarios.repartition(1 + len(moves) // _MOVES_PER_TASK)
+    return shared_out.withColumn("chance_without", chance_without("state"))
 
 
 def _solve_by_joins(chain: DataFrame, scenarios: DataFrame, max_moves: int) -> DataFrame:
@@ -140,7 +144,7 @@ def _solve_by_joins(chain: DataFrame, scenarios: DataFrame, max_moves: int) -> D
             .groupBy("state", F.col("target").alias("origin"))
             .agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
         )
-        if done % _MOVES_PER_TABLE == 0:
+        if done % _STEPS_PER_TABLE == 0:
             mass = materialize(mass)
     won = mass.where(F.col("origin") == WON).select("state", F.col("mass").alias("chance_without"))
     return scenarios.join(won, "state", "left").fillna({"chance_without": 0.0})

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,9 @@ def spark(tmp_path_factory):
     }
     # Tiny tables never repay the JVM's optimizing compiler.
     os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
-    session = build_session("reeltrail tests", "local[4]", settings)
+    # Started elsewhere, Spark's Python workers cannot import the package, as on a plain cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("reeltrail tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
