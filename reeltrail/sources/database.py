@@ -26,6 +26,16 @@ KEY_HASH = "key_hash"
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 _STAGING_ATTEMPTS = 3
 
+# For bulk loads: tasks take turns on a table, and the log is flushed in large pieces.
+_DERBY_SETTINGS = {
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "3600",
+    "derby.storage.logBufferSize": "1000000",
+    "derby.storage.logSwitchInterval": "16000000",
+    "derby.storage.checkpointInterval": "128000000",
+    "derby.storage.pageCacheSize": "4000",
+}
+
 
 class Database:
     """A database that takes and serves whole tables.
@@ -75,12 +85,8 @@ class Database:
     def embedded(cls, spark: SparkSession, folder: str) -> Database:
         """A Derby database in a local folder. Only the process that opens it can see it."""
         folder = folder.removeprefix("file:")
-        # Tasks that take turns on a table load it twice as fast as tasks that lock row by row.
-        for key, value in {
-            "derby.stream.error.file": child(folder, "derby.log"),
-            "derby.storage.rowLocking": "false",
-            "derby.locks.waitTimeout": "3600",
-        }.items():
+        settings = {**_DERBY_SETTINGS, "derby.stream.error.file": child(folder, "derby.log")}
+        for key, value in settings.items():
             spark._jvm.System.setProperty(key, value)
         return cls(spark, f"jdbc:derby:{child(folder, 'serving')};create=true")
 
