@@ -12,6 +12,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltrail.functions.columns import filled, first_match, named, sums
 from reeltrail.functions.times import event_time, hour_of_day, run_date
@@ -68,15 +69,9 @@ NULLS = "nulls"
 _KEYS = list(dict.fromkeys(key for report in REPORTS for key in report.keys))
 
 # The layout of all four reports in one table. Columns that a report does not use are null.
-STACKED_KEYS = (
-    "report",
-    "column_name",
-    "movie_category",
-    "hour",
-    "event_type",
-    "utm_campaign",
-    "utm_source",
-    "utm_medium",
+STACKED_COLUMNS = (
+    "report string, column_name string, movie_category string, hour int, event_type string, "
+    "utm_campaign string, utm_source string, utm_medium string, n bigint"
 )
 # What `report_counts` returns.
 COUNT_COLUMNS = (
@@ -160,7 +155,7 @@ def stack(profile: DataFrame, reports: Mapping[Report, DataFrame]) -> DataFrame:
     for report, rows in reports.items():
         part = rows.withColumnRenamed(report.measure, "n").withColumn("report", F.lit(report.name))
         stacked = stacked.unionByName(part, allowMissingColumns=True)
-    return stacked.select(*STACKED_KEYS, "n")
+    return stacked.select(*StructType.fromDDL(STACKED_COLUMNS).names)
 
 
 def stack_counts(counts: DataFrame) -> DataFrame:

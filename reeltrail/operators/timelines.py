@@ -2,8 +2,8 @@
 
 A window partitioned by visitor would put a bot's or a shared account's whole history into one
 task. These operators cut every timeline into short slices, work inside the slices in parallel,
-and then link the slices through one or two rows from each. What a single task sees of a key
-therefore grows with the time it spans and not with its traffic.
+and then link the slices through one or two rows from each. So a task holds at most one slice of a
+key's distinct events, or a number of rows that the calendar bounds.
 """
 
 from __future__ import annotations

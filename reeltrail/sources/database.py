@@ -41,7 +41,8 @@ class Database:
     """A database that takes and serves whole tables.
 
     Args:
-        properties: JDBC connection properties, such as ``user`` and ``password``.
+        properties: JDBC connection properties, such as ``user`` and ``password``. A connector
+            that comes in through ``spark.jars`` needs its class name under ``driver``.
         connections: The most connections that a read or write opens at once.
         batch_size: Rows per message between Spark and the database.
     """
@@ -56,6 +57,10 @@ class Database:
     ) -> None:
         self.spark, self.url, self.properties = spark, url, dict(properties or {})
         self.connections, self.batch_size = connections, batch_size
+        if "driver" in self.properties:
+            # Spark's own JDBC code does this too, but a transaction may come before it.
+            jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(self.properties["driver"])
 
     @classmethod
     def configured(cls, spark: SparkSession, url: str | None = None) -> Database | None:

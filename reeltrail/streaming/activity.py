@@ -22,7 +22,7 @@ class RunningReports(LiveTable):
     """The null profile and the three reports over all history, in the stacked layout."""
 
     kind = ACTIVITY
-    columns = reports.COUNT_COLUMNS
+    columns = reports.STACKED_COLUMNS
     keys = ()
     output_mode = "complete"
     large_state = False
@@ -31,10 +31,10 @@ class RunningReports(LiveTable):
         return reports.report_counts(stream)
 
     def publish(self, changes: DataFrame, batch: str) -> None:
-        self.table.replace(changes, batch)
-
-    def read(self) -> DataFrame:
-        return reports.stack_counts(self.table.read())
+        with cached(changes) as counts:
+            # Filling the cache first makes the state advance once, and not once per report.
+            counts.count()
+            self.table.replace(reports.stack_counts(counts), batch)
 
 
 class CampaignWindows(LiveTable):

@@ -112,6 +112,12 @@ def test_database_settings_come_from_the_session(spark):
     assert (database.url, database.properties) == ("jdbc:postgresql://db/x", {"user": "me"})
 
 
+def test_database_takes_the_class_of_its_connector(spark, database, rows):
+    named = Database(spark, database.url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    named.append(rows(*ROWS), "history", KEYS, "first")
+    assert_rows(named.read("history"), ROWS)
+
+
 def test_object_store_keys_come_in_pairs():
     # The keys are made up for the test.
     assert object_store_settings("http://store:9000", "id", "secret") == {
