@@ -14,7 +14,7 @@ from reeltrail.operators.offsets import backlog, committed_positions
 from reeltrail.schemas import BIGINT, TEXT, EventKind
 from reeltrail.sources.csv_folders import read_csv, write_csv
 from reeltrail.sources.versioned import VersionedTable
-from reeltrail.storage import cached, child, materialize, partition_folder
+from reeltrail.storage import cached, child, materialize, partition_folder, spread
 
 _FOLDERS = (StructField("run_label", TEXT), StructField("partition_id", BIGINT))
 
@@ -47,7 +47,8 @@ class OffsetLanding:
         events_path = partition_folder(child(self.root, "events"), "batch", number)
         quarantine_path = partition_folder(child(self.root, "quarantine"), "batch", number)
 
-        with cached(triage(backlog(messages, self.positions.read()), self.kind)) as decoded:
+        unread = backlog(spread(messages), self.positions.read())
+        with cached(triage(unread, self.kind)) as decoded:
             progress = materialize(
                 decoded.groupBy("partition_id").agg(
                     F.max("committed_offset").alias("resumed_from"),

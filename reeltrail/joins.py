@@ -56,8 +56,23 @@ def lookup_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``wanted`` in all of its columns. Null equals null."""
-    keys = wanted.distinct().toDF(*(f"_wanted_{name}" for name in wanted.columns))
-    same = all_of(F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns)
-    return rows.join(F.broadcast(keys) if fits_broadcast(wanted) else keys, same, "left_semi")
+def semi_join(rows: DataFrame, wanted: DataFrame, small: bool | None = None) -> DataFrame:
+    """The rows that equal some row of ``wanted`` in all of its columns. Null equals null.
+
+    Args:
+        small: The result of `fits_broadcast`, for callers that join the same table repeatedly.
+    """
+    keys = wanted.distinct()
+    if fits_broadcast(wanted) if small is None else small:
+        keys = F.broadcast(keys)
+    return _null_safe_join(rows, keys, "left_semi")
+
+
+def anti_join(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``unwanted`` in all of its columns. Null equals null."""
+    return _null_safe_join(rows, unwanted, "left_anti")
+
+
+def _null_safe_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = all_of(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns)
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, how)

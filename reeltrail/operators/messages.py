@@ -64,7 +64,7 @@ def decode(messages: DataFrame, kind: EventKind) -> DataFrame:
     faults["bad_integer"] = any_of(
         json_text.has_value(event[name]) & F.col(name).isNull() for name in integers
     )
-    decoded = parsed.withColumns(values).withColumn("reason", first_match(faults))
+    decoded = parsed.withColumns(values).withColumn("reason", once(first_match(faults)))
     return decoded.select(*messages.columns, *kind.columns, "reason")
 
 

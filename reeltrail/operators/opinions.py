@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.functions.columns import filled, sums
-from reeltrail.functions.signals import like_points, points, valid_like, valid_rating
+from reeltrail.functions.signals import MAX_RATING, like_points, points, valid_like, valid_rating
 from reeltrail.operators.scoring import PAIR
 from reeltrail.operators.timelines import TIME, timed
 
+_TIME_OF = {"liked": "liked_at", "rating": "rated_at"}
+_VALUE_BITS = MAX_RATING.bit_length()
+
 
 def latest_opinions(events: DataFrame, *measures: Column) -> DataFrame:
     """Each user's latest like and rating of each movie. Works on a table or a stream.
@@ -20,23 +23,18 @@ def latest_opinions(events: DataFrame, *measures: Column) -> DataFrame:
         measures: Further aggregates over all of a pair's likes and ratings.
     """
     valid = events.withColumns({"liked": valid_like(), "rating": valid_rating()})
+    # Time and value are packed into one number, which keeps the aggregation a hash aggregation.
+    time = F.shiftleft(F.unix_micros(TIME), _VALUE_BITS)
     latest = (
         timed(valid.where(filled("liked") | filled("rating")), *PAIR)
         .groupBy(*PAIR)
-        .agg(
-            F.max(F.when(filled("liked"), F.struct(TIME, "liked"))).alias("like"),
-            F.max(F.when(filled("rating"), F.struct(TIME, "rating"))).alias("rate"),
-            *measures,
-        )
+        .agg(*(F.max(time + F.col(value)).alias(value) for value in _TIME_OF), *measures)
     )
-    return latest.withColumns(
-        {
-            "liked": F.col("like.liked"),
-            "liked_at": F.col("like")[TIME],
-            "rating": F.col("rate.rating"),
-            "rated_at": F.col("rate")[TIME],
-        }
-    ).drop("like", "rate")
+    unpacked = {}
+    for value, time_of_value in _TIME_OF.items():
+        unpacked[value] = F.pmod(value, 2**_VALUE_BITS).cast("int")
+        unpacked[time_of_value] = F.timestamp_micros(F.shiftright(value, _VALUE_BITS))
+    return latest.withColumns(unpacked)
 
 
 def superseded_opinions(events: DataFrame) -> DataFrame:

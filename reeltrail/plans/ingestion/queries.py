@@ -60,7 +60,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which JSON keys each topic carries, so that drift is seen before it breaks a landing."""
-    return read_both(spark, data_dir, "topic", messages.key_profile)
+    return read_both(spark, data_dir, "topic", messages.key_profile, parses=True)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

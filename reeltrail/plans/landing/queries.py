@@ -26,12 +26,12 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the header and the record widths of every landed file of both kinds."""
-    return read_both(spark, data_dir, "files", csv_files.audit)
+    return read_both(spark, data_dir, "files", csv_files.audit, parses=True)
 
 
 def repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed files that repeat records of an earlier upload, which then count twice."""
-    return read_both(spark, data_dir, "files", csv_files.repeated_files)
+    return read_both(spark, data_dir, "files", csv_files.repeated_files, parses=True)
 
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from reeltrail.schemas import (
     MESSAGE_SCHEMA,
     EventKind,
 )
-from reeltrail.storage import child
+from reeltrail.storage import child, spread
 
 SCHEMAS = {
     "activity_log": ACTIVITY.log_schema,
@@ -48,10 +48,16 @@ def read_both(
     data_dir: str,
     form: str,
     step: Callable[[DataFrame, EventKind], DataFrame],
+    parses: bool = False,
 ) -> DataFrame:
-    """Apply ``step`` to each kind's ``log``, ``files`` or ``topic`` table, and stack both."""
+    """Apply ``step`` to each kind's ``log``, ``files`` or ``topic`` table, and stack both.
+
+    Args:
+        parses: Whether the step takes files or messages apart, so that it pays to `spread` them.
+    """
+    tables = {kind: read_table(spark, data_dir, f"{kind.name}_{form}") for kind in KINDS}
     activity, interaction = (
-        step(read_table(spark, data_dir, f"{kind.name}_{form}"), kind) for kind in KINDS
+        step(spread(rows) if parses else rows, kind) for kind, rows in tables.items()
     )
     return activity.unionByName(interaction)
 

@@ -7,7 +7,7 @@ retry that its batch is done. Between full rewrites, a batch costs as much as it
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltrail.joins import semi_join
-from reeltrail.storage import child, create_marker, list_names, no_rows
+from reeltrail.joins import anti_join, fits_broadcast, semi_join
+from reeltrail.storage import cached, child, create_marker, list_names, no_rows
 
 REMOVED = "removed"
 
@@ -66,8 +66,7 @@ class VersionedTable:
         return any(commit.batch == batch for commit in self.commits())
 
     def read(self) -> DataFrame:
-        parts = _current(self.commits())
-        return self._newest(self._scan(parts), len(parts))
+        return self._combine(_current(self.commits()))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``wanted``, whose columns must be key columns.
@@ -75,8 +74,10 @@ class VersionedTable:
         Other rows are dropped during the scan, so they are never combined.
         """
         parts = _current(self.commits())
-        rows = self._scan(parts)
-        return self._newest(semi_join(rows, wanted) if parts else rows, len(parts))
+        if not parts:
+            return self._combine(parts)
+        small = fits_broadcast(wanted)
+        return self._combine(parts, lambda rows: semi_join(rows, wanted, small))
 
     def upsert(self, changes: DataFrame, batch: str) -> None:
         """Insert or replace one row per key. A row whose ``removed`` is true deletes its key."""
@@ -85,12 +86,16 @@ class VersionedTable:
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         changes = changes.select(*self.schema.names, REMOVED)
-        if 0 < len(parts) < self.max_parts:
+        if not parts:
+            self._commit(self._live(changes), batch, commits, full=True)
+        elif len(parts) < self.max_parts:
             self._commit(changes, batch, commits, full=False)
-            return
-        stacked = changes.withColumn("version", F.lit(len(commits)).cast("bigint"))
-        rows = self._newest(stacked.unionByName(self._scan(parts)), len(parts) + 1)
-        self._commit(rows, batch, commits, full=True)
+        else:
+            with cached(changes):
+                # The overlay reads the changes twice, but a stream's batch must run only once.
+                changes.count()
+                rows = self._overlay(self._combine(parts), changes)
+                self._commit(rows, batch, commits, full=True)
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         self._commit(rows.select(*self.schema.names), batch, self.commits(), full=True)
@@ -114,12 +119,26 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", child(self.root, "data"))
         return reader.parquet(*map(self._folder, parts))
 
-    def _newest(self, rows: DataFrame, parts: int) -> DataFrame:
-        if parts > 1:
+    def _combine(
+        self, parts: list[Commit], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The full version with the later changes applied, after ``narrow`` has filtered both."""
+        full = narrow(self._scan(parts[:1])).select(*self.schema.names)
+        if len(parts) < 2:
+            return full
+        changes = narrow(self._scan(parts[1:]))
+        if len(parts) > 2:
             values = [name for name in self.schema.names if name not in self.keys]
             latest = F.max_by(F.struct(*values, REMOVED), "version").alias("latest")
-            rows = rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
-        return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
+            changes = changes.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+        return self._overlay(full, changes)
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Apply one change per key. While changes are few, Spark does not shuffle ``rows``."""
+        return anti_join(rows, changes.select(*self.keys)).unionByName(self._live(changes))
+
+    def _live(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
 
     def _folder(self, commit: Commit) -> str:
         return child(self.root, "data", f"version={commit.version}")

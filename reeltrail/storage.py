@@ -97,13 +97,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan that has far fewer splits than there are cores, ahead of costly parsing.
+    """Share out a scan evenly ahead of costly parsing, unless it has more splits than cores.
 
-    A large input has enough splits, and is then not shuffled.
+    Below that size Spark cuts splits that are smaller than a Parquet row group, so a few tasks may
+    get all the rows. A large input is not shuffled.
     """
-    splits = rows.rdd.getNumPartitions()
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _TASKS_PER_SPLIT * splits)
-    return rows.repartition(tasks) if tasks > 2 * splits else rows
+    splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if 0 < splits <= cores else rows
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
