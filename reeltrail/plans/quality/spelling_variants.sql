@@ -7,6 +7,7 @@ WITH counts AS (
 )
 SELECT *,
     first(value) OVER (
-        PARTITION BY column_name, lower(trim(value, ' ')) ORDER BY events DESC, value) AS usual_value
+        PARTITION BY column_name, lower(trim(value, ' ')) ORDER BY events DESC, value
+    ) AS usual_value
 FROM counts
 QUALIFY value <> usual_value

@@ -5,11 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltrail.operators import messages, reports, scoring
 from reeltrail.plans.catalog import all_queries
 from reeltrail.schemas import ACTIVITY, INTERACTION
+from reeltrail.session import temporary_settings
 from reeltrail.sources.tables import activity_log, interaction_log, read_table
+from reeltrail.sources.versioned import VersionedTable
+from reeltrail.storage import spread
 
 QUERIES = all_queries()
 
@@ -36,6 +40,26 @@ def test_all_four_reports_share_one_scan_and_one_shuffle(spark, odd_dir):
     assert plan_of(counts).count("Exchange") == 1
 
 
+def test_a_few_changes_are_applied_without_shuffling_the_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    table.upsert(spark.range(1000).withColumn("value", F.lit(1)), "all")
+    table.upsert(spark.range(10).withColumn("value", F.lit(2)), "few")
+    assert "hashpartitioning" not in plan_of(table.read())
+    assert table.read().agg(F.sum("value")).first() == (1010,)
+
+
+def test_one_row_group_in_several_splits_is_still_parsed_on_all_cores(spark, odd_dir):
+    with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        log = activity_log(spark, odd_dir)
+        assert log.rdd.getNumPartitions() > 1
+        busy = spread(log).select(F.spark_partition_id()).distinct().count()
+    assert busy == spark.sparkContext.defaultParallelism
+
+
+def test_an_input_with_more_splits_than_cores_is_not_shuffled(spark):
+    assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=50)))
+
+
 def test_the_preview_needs_no_full_sort(spark, odd_dir):
     plan = plan_of(QUERIES["score_preview"](spark, odd_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
