@@ -54,6 +54,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of ``key``, so the same ones at every run."""
+    draw = uniform(column(key))
+    # Thinning first keeps every partition from sending its own ``size`` rows.
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw < share).orderBy(draw).limit(size)
+
+
 def salted_join(
     facts: DataFrame, table: DataFrame, on: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -4,10 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrail.llm import exact_dedup, mixing, packing, simhash, url_filter
+from reeltrail.llm import (
+    edit_embedding,
+    exact_dedup,
+    html_templates,
+    language,
+    mixing,
+    packing,
+    pii,
+    quality,
+    simhash,
+    url_filter,
+)
+from reeltrail.llm.pii_patterns import BASE_KINDS
 from reeltrail.storage import child, spread
 
 SCHEMAS = {
@@ -29,11 +41,79 @@ URL_RULES = """
 
 TOKENIZER = "byte_bpe_50k.json"
 
+TOXIC, POOR, GOOD = range(3)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(child(data_dir, f"{name}.parquet"))
 
 
+def language_model(spark: SparkSession, data_dir: str) -> language.TextModel:
+    """The text model that the ``lang`` labels of a sample of the documents teach."""
+    return language.train(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from its text and the other documents of its source."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return language.identify(docs, language_model(spark, data_dir), host="source")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's language, from its text, its markup, its address and its host's other pages."""
+    pages = spread(read_table(spark, data_dir, "pages"))
+    return language.identify_pages(pages, language_model(spark, data_dir))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without its host's template."""
+    texts = html_templates.extract(spread(read_table(spark, data_dir, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of the base ones."""
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_spans(spread(docs), pii.train_unannotated(docs))
+    base = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def grades(labels: DataFrame) -> DataFrame:
+    """The two labels as one rating: `TOXIC` is below `POOR`, and that below `GOOD`."""
+    grade = (
+        F.when(F.col("toxic") == 1, TOXIC)
+        .when(F.col("quality") == 0, POOR)
+        .when((F.col("quality") == 1) & (F.col("toxic") == 0), GOOD)
+    )
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is more likely good than not."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    model = quality.train(docs, grades(read_table(spark, data_dir, "labels")))
+    return quality.score(docs, model, min_grade=GOOD)
+
+
+def edit_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of documents linked by edits to at most 2% of their characters."""
+    return edit_embedding.near_copy_groups(spread(read_table(spark, data_dir, "documents")))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text apart from white space."""
     groups = exact_dedup.copy_groups(read_table(spark, data_dir, "documents"))

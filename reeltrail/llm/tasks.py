@@ -52,9 +52,13 @@ def map_slices(
 def slices(
     batches: Iterator[pa.RecordBatch], text: str, slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows. A slice exceeds ``slice_bytes`` by one text at most."""
+    """Cut batches between rows. A slice exceeds ``slice_bytes`` by one row at most.
+
+    The column ``text`` holds a text that is not null, or a struct of such texts.
+    """
     for batch in batches:
-        sizes = pc.binary_length(batch[text]).to_numpy().astype(np.int64)
+        texts = batch[text].flatten() if pa.types.is_struct(batch[text].type) else [batch[text]]
+        sizes = sum(pc.binary_length(each).to_numpy().astype(np.int64) for each in texts)
         _, starts = np.unique((np.cumsum(sizes) - sizes) // slice_bytes, return_index=True)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
