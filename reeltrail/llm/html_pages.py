@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter
 from collections.abc import Collection, Mapping
@@ -104,9 +105,10 @@ class Page:
 
     def identity(self) -> int:
         """A hash that copies of one article share, whatever surrounds them."""
-        headline = next((block.text for block in self.blocks if block.element.tag == "h1"), "")
-        longest = max(self.blocks, key=lambda block: block.prose, default=None)
-        return _token(f"{self.title}\n{headline}\n{longest.text[:40] if longest else ''}", 0)
+        prose = [block for block in self.blocks if block.prose]
+        headings = [block for block in prose if block.element.tag in ("h1", "h2")]
+        longest = heapq.nlargest(1 if headings else 3, prose, key=lambda block: block.prose)
+        return _token("\n".join([self.title, *(each.text[:60] for each in headings + longest)]), 0)
 
     def main_text(
         self, fixed: Collection[int], records: Collection[int], slots: Mapping[int, float]
@@ -146,8 +148,8 @@ class Page:
         variable = [block for block in blocks if block.token not in fixed]
         # An article that is nearly all fixed text is one that its host has many copies of.
         size, variable_size = (sum(len(each.text) for each in part) for part in (blocks, variable))
-        copied = variable_size < (1 - _MAX_FIXED_SHARE) * size and headline not in variable[:1]
-        copied = copied and not any(block.element.tag == "h1" for block in variable)
+        has_own_heading = any(block.element.tag in ("h1", "h2") for block in variable)
+        copied = variable_size < (1 - _MAX_FIXED_SHARE) * size and not has_own_heading
         return " ".join(block.text for block in (blocks if copied else variable))
 
     def _main_slot(self, fixed: Collection[int], slots: Mapping[int, float]) -> Element:
@@ -210,7 +212,7 @@ class Page:
             self._linked += len(text) * self._in_link
 
     def _flush(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).lstrip("﻿").split())):
+        if self._parts and (text := " ".join("".join(self._parts).lstrip("\ufeff").split())):
             self.blocks.append(Block(text, _token(text, self._open.token), self._open, self._linked))
         self._parts, self._linked, self._in_link = [], 0, False
 
