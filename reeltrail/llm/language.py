@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reeltrail.llm.frames import column, salted_join, take_copies, text_of, uniform, url_host
@@ -43,7 +43,8 @@ SUFFIXES = {
     "zh": ("cn", "tw"),
 }
 
-MAX_LANGUAGES = 256
+MAX_LANGUAGES = 128
+_HINTS = ("declared", "suffix")
 _BUCKETS = 2**16
 _UNSEEN_SHARE = 0.02
 # Each letter stands in three trigrams, and should count once.
@@ -138,28 +139,21 @@ def identify(
     """
     languages = model.languages
     evidence = materialize(_evidence(docs, model, text, key, host, declared))
-    hosts = materialize(
-        evidence.groupBy("host").agg(
-            _vector_sum("vote", len(languages)).alias("host_votes"),
-            *(F.count(F.when(F.col("has_letters"), F.col(hint))).alias(hint) for hint in _HINTS),
-            *(F.sum(F.get("vote", hint)).alias(f"{hint}_right") for hint in _HINTS),
-        )
-    )
-    corpus = hosts.agg(
-        _vector_sum("host_votes", len(languages)).alias("votes"),
-        *(_reliability(hint).alias(hint) for hint in _HINTS),
-    ).first()
+    tally = _vector_sum("vote", len(languages))
+    hosts = materialize(evidence.groupBy("host").agg(tally.alias("host_votes")))
+    # One row for each pair of hinted languages, so the model's size bounds what is collected.
+    corpus = evidence.groupBy(*_HINTS).agg(tally.alias("votes")).collect()
 
-    votes = np.array(corpus["votes"]) + 1
+    votes = sum((np.array(row.votes) for row in corpus), np.ones(len(languages)))
     prior = F.lit((votes / votes.sum()).tolist())
     for level in ("domain_votes", "host_votes"):
         prior = _smoothed(F.col(level), prior, smoothing)
 
     def log_posterior(probability: Column, place: Column) -> Column:
-        hints = (_hint_likelihood(hint, corpus[hint], place, len(languages)) for hint in _HINTS)
-        return sum(map(F.log, hints), F.log(probability) + F.get("text_scores", place))
+        hints = (_hint_weight(hint, corpus, len(languages), place) for hint in _HINTS)
+        return sum(hints, F.log(probability) + F.get("text_scores", place))
 
-    tallies = _with_domain_votes(hosts.select("host", "host_votes"), len(languages))
+    tallies = _with_domain_votes(hosts, len(languages))
     fused = salted_join(evidence, tallies, ["host"], salt_by="key", how="left").withColumn(
         "scores", F.transform(prior, log_posterior)
     )
@@ -194,9 +188,6 @@ def drop_rejected(docs: DataFrame, model: TextModel, **options) -> DataFrame:
     return take_copies(docs, identify(docs, model, **options), F.col("accepted"))
 
 
-_HINTS = ("declared", "suffix")
-
-
 def _evidence(
     docs: DataFrame, model: TextModel, text: str, key: str, host: str | None, declared: str | None
 ) -> DataFrame:
@@ -283,15 +274,19 @@ def _smoothed(votes: Column, parent: Column, smoothing: float) -> Column:
     return F.zip_with(others, parent, lambda vote, share: (vote + smoothing * share) / total)
 
 
-def _reliability(hint: str) -> Column:
-    """How often a hint names the language of the text; four times in five until measured."""
-    right, given = (F.coalesce(F.sum(name), F.lit(0)) for name in (f"{hint}_right", hint))
-    return (right + 4) / (given + 5)
-
+def _hint_weight(hint: str, corpus: list[Row], languages: int, place: Column) -> Column:
+    """The log of how much likelier a row's hint makes the language at ``place`` than any other.
 
-def _hint_likelihood(hint: str, reliability: float, place: Column, languages: int) -> Column:
-    wrong = (1 - reliability) / max(languages - 1, 1)
-    return F.when(F.col(hint) == place, reliability).otherwise(wrong)
+    Each hinted language is right four times in five until the corpus shows otherwise. A hint that
+    does no better than chance is ignored.
+    """
+    right, wrong = np.full(languages, 4.0), np.ones(languages)
+    for row in corpus:
+        if (hinted := row[hint]) is not None:
+            right[hinted] += row.votes[hinted]
+            wrong[hinted] += sum(row.votes) - row.votes[hinted]
+    weights = np.log(np.maximum(right / wrong * (languages - 1), 1))
+    return F.when(F.col(hint) == place, F.get(F.lit(weights.tolist()), place)).otherwise(0.0)
 
 
 def _best(scores: Column, languages: tuple[str, ...]) -> Column:
