@@ -27,8 +27,6 @@ from reeltrail.storage import materialize
 
 ship_with_tasks(__name__)
 
-_SLICE_BYTES = 4 * 2**20
-
 
 def cut_pieces(
     docs: DataFrame,
@@ -57,19 +55,20 @@ def cut_pieces(
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text", _SLICE_BYTES):
+        for rows in slices(batches, "text"):
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["definition"])
-            ids, bounds = shared.value["encoder"].encode(rows["text"])
-            yield _pieces(rows["doc_id"], np.insert(ids, bounds[1:], end_id), bounds, capacity)
+            ids = list(map(shared.value["encoder"].encode, rows["text"].to_pylist()))
+            yield _pieces(rows["doc_id"], ids, end_id, capacity)
 
-    rows = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
+    rows = docs.select(column(doc_id).alias("doc_id"), text_of(text).cast("binary").alias("text"))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
     return rows.mapInArrow(cut, StructType([rows.schema["doc_id"], *added]))
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:
-    sizes = np.diff(bounds) + 1
+def _pieces(doc_ids: pa.Array, docs: list[np.ndarray], end_id: int, capacity: int) -> pa.RecordBatch:
+    sizes = np.array(list(map(len, docs))) + 1
+    ids = np.insert(np.concatenate(docs).astype("<u4"), np.cumsum(sizes - 1), end_id)
     counts = -(-sizes // capacity)
     owner = np.repeat(np.arange(len(sizes)), counts)
     piece = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
@@ -116,7 +115,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 16_384) ->
 
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     dealt = numbered.withColumn(shard, hash_bucket(shards, shard))
-    return dealt.repartition(shards, shard).groupBy(shard).applyInArrow(place, schema)
+    return dealt.repartitionById(shards, shard).groupBy(shard).applyInArrow(place, schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

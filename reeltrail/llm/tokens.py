@@ -1,91 +1,100 @@
-"""Token ids of many texts, exactly as a ``tokenizers`` model gives them, but a word at a time."""
+"""Token ids of texts, exactly as a ``tokenizers`` model gives them, but several times faster."""
 
 from __future__ import annotations
 
 import json
-from itertools import chain
+import unicodedata
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from reeltrail.llm.tasks import cut_bytes, flat_bytes, ship_with_tasks
+from reeltrail.llm.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_CACHED_WORDS = 500_000
-_LONGEST_CACHED = 48
-_WORDS_PER_CALL = 4096
+# How a byte-level model splits a text before it merges, and the bytes that it spells as themselves.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+_RUN_BLOCK = 512
 
 
 class Encoder:
-    """Encodes texts without adding special tokens, and remembers the ids of the words it has seen.
+    """Encodes texts without adding special tokens.
 
-    A byte-level BPE model never merges across a space that follows a visible character. Texts are
-    cut there, and each distinct word goes through the model once, which is several times faster
-    than passing whole texts. Any other kind of model gets the whole texts.
+    The merges of a plain byte-level BPE model are loaded into ``tiktoken``, which is faster. A
+    text on which the two could differ goes through the model itself: one that spells an added
+    token, has a character that Unicode versions classify differently, or has a very long run.
     """
 
     def __init__(self, definition: str):
-        self.by_word = _splits_at_spaces(json.loads(definition))
         self.model = Tokenizer.from_str(definition)
         self.model.no_truncation()
         self.model.no_padding()
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts end to end, and the offsets that bound each text's."""
-        data, bounds = flat_bytes(texts)
-        starts = _word_starts(data) if self.by_word else np.zeros(len(data) + 1, bool)
-        starts[bounds] = True
-        cuts = np.flatnonzero(starts)
-        words = pc.dictionary_encode(cut_bytes(data, cuts))
-        packed = pa.array(self._lookup(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_bounds = flat_bytes(packed.take(words.indices))
-        return ids.view("<u4"), word_bounds[np.searchsorted(cuts, bounds)] // 4
-
-    def _lookup(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self.known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self.known) + len(missing) > _CACHED_WORDS:
-            self.known.clear()
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._run_model([words[place] for place in places])):
-                found[place] = ids
-                if len(words[place]) <= _LONGEST_CACHED:
-                    self.known[words[place]] = ids
-        return found
-
-    def _run_model(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
-        ids = [each.ids for each in self.model.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), "<u4").view(np.uint8)
-        return cut_bytes(flat, 4 * np.cumsum([0, *map(len, ids)])).to_pylist()
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(
-            " " in token["content"] or token.get("rstrip") or token.get("single_word")
-            for token in definition.get("added_tokens") or ()
-        )
-    )
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Flag each space that follows a character which is surely not white space.
-
-    Those are visible ASCII, and the two-byte characters from U+00C0 on.
-    """
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = visible[:-1] & (data[1:] == 0x20)
-    return starts
+        parts = json.loads(definition)
+        self.added = [token["content"] for token in parts.get("added_tokens") or ()]
+        self.fast = _as_tiktoken(parts) if _is_plain_byte_level(parts) else None
+        self.settled = np.array([_is_settled(chr(code)) for code in range(2**16)])
+
+    def encode(self, utf8: bytes) -> np.ndarray:
+        text = utf8.decode(errors="replace")
+        if self.fast and not _has_long_run(utf8) and self._is_ordinary(text):
+            return self.fast.encode_to_numpy(text, disallowed_special=())
+        return np.array(self.model.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _is_ordinary(self, text: str) -> bool:
+        if any(token in text for token in self.added):
+            return False
+        if text.isascii():
+            return True
+        return self.settled.take(np.frombuffer(text.encode("utf-16-le"), np.uint16)).all()
+
+
+def _is_plain_byte_level(parts: dict) -> bool:
+    """Whether the model only splits and merges, and numbers its tokens in the order of merging."""
+    splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if (
+        (splitter.get("type"), model.get("type", "BPE")) != ("ByteLevel", "BPE")
+        or not splitter.get("use_regex", True)
+        or splitter.get("add_prefix_space")
+        or parts.get("normalizer")
+        or any(map(model.get, options))
+    ):
+        return False
+    ids = [model["vocab"][token] for token in _merged_tokens(model)]
+    return ids == sorted(set(ids)) and all(letter in model["vocab"] for letter in _byte_alphabet())
+
+
+def _as_tiktoken(parts: dict) -> tiktoken.Encoding:
+    alphabet, model = _byte_alphabet(), parts["model"]
+    tokens = (*alphabet, *_merged_tokens(model))
+    ranks = {bytes(map(alphabet.get, token)): model["vocab"][token] for token in tokens}
+    return tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def _merged_tokens(model: dict) -> list[str]:
+    """A merge is written as a pair of tokens, or as the two with a space between them."""
+    return ["".join(merge).replace(" ", "") for merge in model["merges"]]
+
+
+def _byte_alphabet() -> dict[str, int]:
+    """The byte behind each letter of a vocabulary. Invisible bytes are spelt from U+0100 on."""
+    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    letters = {chr(256 + place): byte for place, byte in enumerate(hidden)}
+    return {**{chr(byte): byte for byte in _VISIBLE_BYTES}, **letters}
+
+
+def _is_settled(character: str) -> bool:
+    """Whether a character has had its major category since Unicode 3.2."""
+    then, now = unicodedata.ucd_3_2_0.category(character), unicodedata.category(character)
+    return then[0] == now[0] and then not in ("Cn", "Cs")
+
+
+def _has_long_run(utf8: bytes) -> bool:
+    """Whether some block is all white space or has none. Such runs can overflow ``tiktoken``."""
+    blocks = np.frombuffer(utf8, np.uint8, len(utf8) // _RUN_BLOCK * _RUN_BLOCK)
+    blocks = blocks.reshape(-1, _RUN_BLOCK)
+    spaces = ((blocks == 0x20) | (blocks == 0x0A)).any(axis=1)
+    return not (spaces & (blocks > 0x20).any(axis=1)).all()
