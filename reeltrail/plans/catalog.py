@@ -33,6 +33,8 @@ def all_queries() -> dict[str, Query]:
 def expected_sql(query: Query) -> str | None:
     """The statement that lies beside a query, or None if its result is not fixed."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / f"{query.__name__}.sql"
     return expand(statement.read_text("utf-8")) if statement.is_file() else None
 
