@@ -2,23 +2,36 @@
 
 On its own, ``from_json`` accepts single quotes and ``NaN``, ignores whatever follows the first
 value, and returns partial rows. Here the text is parsed as the first item of a two-item array
-whose second item is a known marker, which turns each of those into a visible failure at no
-extra parse.
+whose second item is a marker, which turns each of those into a visible failure at no extra parse.
+
+Read as text, a number also loses its spelling (``1.10`` becomes ``1.1``), and ``4`` looks like
+``"4"``. In the few texts where that matters, every number is first wrapped in a marked string.
 """
 
 from __future__ import annotations
 
+import re
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-_MARKER = "__end_of_message__"
+# Drawn anew by each process, so that no sender can know it.
+_MARKER = f"m{secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?=\s*+[,\]}])"
+_UP_TO_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})'
+# A value that is nested, or a number that would not be written back as it was sent.
+_UNUSUAL_VALUE = r'"\s*+:\s*+(?:[\[{]|-0|-?+\d++[.eE]|-?+\d{20})'
+
 
 def utf8_text(payload: Column) -> Column:
     """The text that bytes spell, or null if they are not valid UTF-8."""
@@ -26,6 +39,30 @@ def utf8_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def needs_marks(text: Column, integer_keys: Sequence[str]) -> Column:
+    """Whether parsing could change a number of ``text``, or take a string for an integer."""
+    if not integer_keys:
+        return text.rlike(_UNUSUAL_VALUE)
+    # A key may also be spelt with escapes.
+    keys = "|".join(map(re.escape, integer_keys))
+    return text.rlike(rf'{_UNUSUAL_VALUE}|"(?:{keys})"\s*+:\s*+"|\\u00[5-7]')
+
+
+def mark_numbers(text: Column) -> Column:
+    """``text`` with each number as a marked string. It is standard JSON only if it was before."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARKER}$2{_MARKER}"')
+
+
+def unmarked(value: Column) -> Column:
+    """A parsed value of a marked text, with its numbers as they were sent."""
+    return F.regexp_replace(value, f'"{_MARKER}([^"]*){_MARKER}"|{_MARKER}([^"]*){_MARKER}', "$1$2")
+
+
+def marked_integer(value: Column, data_type: DataType) -> Column:
+    """A parsed value of a marked text, if it was a JSON integer that fits ``data_type``."""
+    return F.regexp_extract(value, rf"\A{_MARKER}(-?\d+){_MARKER}\z", 1).try_cast(data_type)
+
+
 def parse_framed(text: Column, shape: StructType | MapType) -> Column:
     """Parse ``text`` as ``shape``. Select the result as a column and pass it to `framed_object`."""
     if isinstance(shape, StructType):
@@ -40,14 +77,3 @@ def framed_object(frame: Column) -> Column:
     items = frame["items"]
     intact = frame["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_MARKER].isNotNull()
     return F.when(intact, F.get(items, 0))
-
-
-def json_integer(value: Column, data_type: DataType) -> Column:
-    """A variant's value if it is a JSON integer that fits ``data_type``, otherwise null."""
-    fitted = F.try_variant_get(value, "$", data_type.simpleString())
-    return F.when(F.schema_of_variant(value) == "BIGINT", fitted)
-
-
-def has_value(value: Column) -> Column:
-    """Whether a variant is neither absent nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructField, StructType, VariantType
+from pyspark.sql.types import MapType, StructField, StructType
 
 from reeltrail.functions import json_text
 from reeltrail.functions.columns import any_of, filled, first_match, once
@@ -44,16 +44,24 @@ def decode(messages: DataFrame, kind: EventKind) -> DataFrame:
     Unknown keys are dropped, and a non-string value for a text column gives its JSON text. The
     reason is the first of ``no_payload``, ``bad_encoding``, ``not_object``, ``missing_key`` (for
     kinds that are not sparse) and ``bad_integer`` that applies, or null for a good message.
+    Spark's parser stops at about 1000 levels of nesting, so a deeper message is ``not_object``.
     """
     integers = {field.name: field.dataType for field in kind.integer_fields}
-    shape = StructType(
-        [StructField(name, VariantType() if name in integers else TEXT) for name in kind.columns]
+    marked, text = F.col("_marked"), F.col("_text")
+    parsed = _with_object(
+        _with_text(messages).withColumn("_marked", json_text.needs_marks(text, list(integers))),
+        F.when(marked, json_text.mark_numbers(text)).otherwise(text),
+        StructType([StructField(name, TEXT) for name in kind.columns]),
     )
-    parsed = _with_object(messages, shape)
     event = F.col("_object")
-    values = {name: event[name] for name in kind.columns}
-    values.update({name: json_text.json_integer(event[name], integers[name]) for name in integers})
 
+    def value_of(name: str) -> Column:
+        if name not in integers:
+            return F.when(marked, json_text.unmarked(event[name])).otherwise(event[name])
+        exact = json_text.marked_integer(event[name], integers[name])
+        return F.when(marked, exact).otherwise(event[name].try_cast(integers[name]))
+
+    values = {name: value_of(name) for name in kind.columns}
     faults = {
         "no_payload": F.coalesce(F.octet_length("payload"), F.lit(0)) == 0,
         "bad_encoding": F.col("_text").isNull(),
@@ -62,7 +70,7 @@ def decode(messages: DataFrame, kind: EventKind) -> DataFrame:
     if not kind.sparse:
         faults["missing_key"] = _lacks_key(F.col("_text"), kind.columns)
     faults["bad_integer"] = any_of(
-        json_text.has_value(event[name]) & F.col(name).isNull() for name in integers
+        event[name].isNotNull() & F.col(name).isNull() for name in integers
     )
     decoded = parsed.withColumns(values).withColumn("reason", once(first_match(faults)))
     return decoded.select(*messages.columns, *kind.columns, "reason")
@@ -91,7 +99,8 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def key_profile(messages: DataFrame, kind: EventKind) -> DataFrame:
     """Count per top-level key the JSON objects that give it a value, give it null, or lack it."""
-    objects = _with_object(messages.select("payload"), MapType(TEXT, TEXT)).where(filled("_object"))
+    texts = _with_text(messages.select("payload"))
+    objects = _with_object(texts, F.col("_text"), MapType(TEXT, TEXT)).where(filled("_object"))
     # Messages come in few shapes, so keys are unpacked per shape and not per message. Reversing
     # makes the first hit of a repeated key its last value.
     nulls = F.transform(F.map_values("_object"), lambda value: value.isNull())
@@ -123,13 +132,14 @@ def key_profile(messages: DataFrame, kind: EventKind) -> DataFrame:
     )
 
 
-def _with_object(messages: DataFrame, shape: StructType | MapType) -> DataFrame:
-    """Add the payload's ``_text`` and the ``_object`` that it holds, each null if there is none."""
-    return (
-        messages.withColumn("_text", json_text.utf8_text(F.col("payload")))
-        .withColumn("_object", once(json_text.parse_framed(F.col("_text"), shape)))
-        .withColumn("_object", json_text.framed_object(F.col("_object")))
-    )
+def _with_text(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("_text", json_text.utf8_text(F.col("payload")))
+
+
+def _with_object(messages: DataFrame, text: Column, shape: StructType | MapType) -> DataFrame:
+    """Add the ``_object`` that ``text`` holds, or null if it holds none."""
+    framed = messages.withColumn("_object", once(json_text.parse_framed(text, shape)))
+    return framed.withColumn("_object", json_text.framed_object(F.col("_object")))
 
 
 def _lacks_key(text: Column, names: Sequence[str]) -> Column:

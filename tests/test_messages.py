@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -43,6 +44,12 @@ FAULTS = {
     "{}]}": "not_object",
     '{}],"more":[{}': "not_object",
     "﻿{}": "not_object",
+    '{"user_id":2},{"__end_of_message__":""}]} junk': "not_object",
+    '{"page": 1.5, 2.5: 1}': "not_object",
+    '{"page": 1.5, "other": 01.5}': "not_object",
+    '{"user_id":5,"rating":{"a":1,"a":2}}': "bad_integer",
+    '{"r\\u0061ting": "4"}': "bad_integer",
+    '{"rating": {"a":1,"a":2}, "rating": -0}': None,
     '{"rating": 4.0}': "bad_integer",
     '{"rating": 1e0}': "bad_integer",
     '{"rating": "4"}': "bad_integer",
@@ -77,6 +84,69 @@ def test_text_columns_take_json_text_and_the_last_of_a_repeated_key(spark):
     assert_rows(decoded.select("movie_id", "page", "event_type"), [("420", '{"a":[1,true]}', "")])
 
 
+def test_numbers_in_text_columns_keep_their_spelling(spark):
+    tokens = ["1e400", "12345678901234567890.123456789", "1.10", "-0", "9" * 2000, '[1.10,{"a":2E0}]']
+    payloads = [f'{{"movie_id": "1.10", "page": {token}, "rating": 4}}' for token in tokens]
+    decoded = decode(messages(spark, payloads), INTERACTION).select("movie_id", "page", "rating")
+    assert_rows(decoded, [("1.10", token, 4) for token in tokens])
+
+
+class Number(str):
+    """A JSON number, as it was spelt."""
+
+
+def json_text(value) -> str:
+    if isinstance(value, tuple):
+        return "{" + ",".join(f"{json_text(key)}:{json_text(each)}" for key, each in value) + "}"
+    if isinstance(value, list):
+        return f"[{','.join(map(json_text, value))}]"
+    return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
+def strictly_decoded(text: str) -> tuple:
+    """The reason, page and rating of a message, by Python's own parser."""
+    hooks = {"parse_int": Number, "parse_float": Number, "parse_constant": int}
+    try:
+        pairs = json.loads(text, object_pairs_hook=tuple, **hooks)
+    except ValueError:
+        pairs = None
+    if not isinstance(pairs, tuple):
+        return "not_object", None, None
+    page, rating = dict(pairs).get("page"), dict(pairs).get("rating")
+    is_integer = isinstance(rating, Number) and rating.lstrip("-").isdigit()
+    if rating is not None and not (is_integer and -(2**31) <= int(rating) < 2**31):
+        return "bad_integer", None, None
+    page = page if page is None or isinstance(page, str) else json_text(page)
+    return None, page, rating and int(rating)
+
+
+def test_decoding_agrees_with_a_strict_parser_on_mangled_messages(spark):
+    dice = random.Random(7)
+    keys = ['"page"', '"rating"', '"other"', '"r\\u0061ting"']
+    scalars = ["4", "-0", "1.10", "2e3", "2147483648", "true", "null", '"4"', '"a\\"b: 1.0,"', '"é"']
+
+    def value(depth: int) -> str:
+        if depth > 2 or dice.random() < 0.7:
+            return dice.choice(scalars)
+        return dice.choice([members(depth + 1), f"[{value(depth + 1)} , {value(depth + 1)}]"])
+
+    def members(depth: int) -> str:
+        pairs = (f"{dice.choice(keys)} :{value(depth)}" for _ in range(dice.randrange(4)))
+        return "{" + ", ".join(pairs) + "}"
+
+    def mangled(text: str) -> str:
+        at = dice.randrange(len(text))
+        return text[:at] + dice.choice([*'"\\,:{}[]0.-e ', ""]) + text[at + dice.randrange(2) :]
+
+    texts = [dice.choice([str, mangled])(members(0)) for _ in range(5000)]
+    good = F.col("reason").isNull()
+    decoded = decode(messages(spark, texts), INTERACTION).select(
+        "msg_offset", "reason", F.when(good, F.col("page")), F.when(good, F.col("rating"))
+    )
+    for offset, *found in decoded.collect():
+        assert tuple(found) == strictly_decoded(texts[offset]), texts[offset]
+
+
 def test_key_profile_tells_absent_from_null(spark):
     payloads = ['{"page": "a", "page": null}', '{"page": "", "x": {"y": 1}}', "{}", "{}", "[1]"]
     assert_rows(
