@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,52 +32,89 @@ def shrunk_cosine(shared, fans, other_fans, prior: int = 5):
     return shared / ((fans + prior) * (other_fans + prior)) ** 0.5
 
 
-def count_shared_fans(tile: pa.Table, cut: tuple[Likeness, int, int] | None = None) -> pa.Table:
-    """Multiply one tile of the user-by-movie matrix with itself, a movie at a time.
+def rank_shared_fans(
+    batches: Iterable[pa.RecordBatch], width: int, cut: tuple[Likeness, int, int], rows_at_once: int
+) -> Iterator[pa.RecordBatch]:
+    """For each tile, the pairs of its movies that can rank, with their numbers of shared fans.
 
-    ``tile`` has a row per fan and movie, with the movie's number of ``fans`` and flags for the
-    ``left`` and ``right`` block. The result has the non-zero count of each pair of a left and a
-    right movie, once per pair.
+    The rows are sorted by ``tile`` and ``user_id``. Each has a ``movie_id``, its number of
+    ``fans``, its ``slot`` below ``width`` in its block, and flags for the ``left`` and ``right``
+    block. A tile of any length is added up in one matrix, about ``rows_at_once`` rows at a time.
 
     Args:
-        cut: For a tile whose counts are final: a likeness, a least count and a ``k``. Pairs that
-            are not among the ``k`` most alike of either movie are then left out.
+        cut: A likeness, a least count and a ``k``. Pairs that are not among the ``k`` most alike
+            of either movie in this tile are left out.
     """
-    user = pc.index_in(tile["user_id"], pc.unique(tile["user_id"])).to_numpy()
-    left, right = tile["left"].to_numpy(), tile["right"].to_numpy()
-    left_names, left_movie = _number(tile["movie_id"].filter(left))
-    right_names, right_movie = _number(tile["movie_id"].filter(right))
-    left_fans, right_fans = np.zeros(len(left_names), int), np.zeros(len(right_names), int)
-    left_fans[left_movie] = tile["fans"].to_numpy()[left]
-    right_fans[right_movie] = tile["fans"].to_numpy()[right]
-    audiences, audience_bounds = _group(left_movie, user[left], len(left_names))
-    baskets, basket_bounds = _group(user[right], right_movie, user.max() + 1)
-
-    counts = np.zeros((len(left_names), len(right_names)), dtype=np.int64)
-    for row, start, end in zip(counts, audience_bounds, audience_bounds[1:]):
-        fans = audiences[start:end]
-        also_liked = baskets[_spans(basket_bounds[fans], basket_bounds[fans + 1])]
-        row[:] = np.bincount(also_liked, minlength=len(row))
-
-    same_block = bool(np.any(left & right))
-    if same_block:
-        np.fill_diagonal(counts, 0)
-    wanted = counts > 0
-    if cut:
-        likeness, at_least, k = cut
-        wanted &= counts >= at_least
+    for _, parts in groupby(_split_by_tile(batches), key=lambda part: part["tile"][0].as_py()):
+        overlap = _Overlap(width)
+        for rows in _whole_users(parts, rows_at_once):
+            overlap.add(rows)
+        yield overlap.best_pairs(*cut)
+
+
+class _Overlap:
+    """How many fans each movie of a left block shares with each of a right block, so far."""
+
+    def __init__(self, width: int) -> None:
+        self.counts = np.zeros((width, width), np.int64)
+        self.names, self.fans = np.empty((2, width), object), np.zeros((2, width), np.int64)
+        self.same_block = False
+
+    def add(self, rows: pa.Table) -> None:
+        user = pc.index_in(rows["user_id"], pc.unique(rows["user_id"])).to_numpy()
+        slot, left, right = (rows[name].to_numpy() for name in ("slot", "left", "right"))
+        self.same_block = bool(left[0] & right[0])
+        for side, members in enumerate((np.flatnonzero(left), np.flatnonzero(right))):
+            slots, first = np.unique(slot[members], return_index=True)
+            self.names[side, slots] = rows["movie_id"].take(members[first]).to_pylist()
+            self.fans[side, slots] = rows["fans"].to_numpy()[members[first]]
+
+        width = len(self.counts)
+        audiences, audience_bounds = _group(slot[left], user[left], width)
+        baskets, basket_bounds = _group(user[right], slot[right], user.max() + 1)
+        for movie in np.flatnonzero(np.diff(audience_bounds)):
+            fans = audiences[audience_bounds[movie] : audience_bounds[movie + 1]]
+            also_liked = baskets[_spans(basket_bounds[fans], basket_bounds[fans + 1])]
+            self.counts[movie] += np.bincount(also_liked, minlength=width)
+
+    def best_pairs(self, likeness: Likeness, at_least: int, k: int) -> pa.RecordBatch:
+        counts, (left_fans, right_fans) = self.counts, np.maximum(self.fans, 1)
+        if self.same_block:
+            np.fill_diagonal(counts, 0)
+        wanted = counts >= max(at_least, 1)
         scores = np.where(wanted, likeness(counts, left_fans[:, None], right_fans), -np.inf)
         wanted &= _leading(scores, k) | _leading(scores.T, k).T
-    rows, columns = np.nonzero(np.triu(wanted) if same_block else wanted)
-    return pa.table(
-        {
-            "movie_id": left_names.take(rows),
-            "fans": left_fans[rows],
-            "other_id": right_names.take(columns),
-            "other_fans": right_fans[columns],
-            "shared_fans": counts[rows, columns],
-        }
-    )
+        rows, columns = np.nonzero(np.triu(wanted) if self.same_block else wanted)
+        return pa.record_batch(
+            {
+                "movie_id": pa.array(self.names[0, rows], pa.string()),
+                "fans": left_fans[rows],
+                "other_id": pa.array(self.names[1, columns], pa.string()),
+                "other_fans": right_fans[columns],
+                "shared_fans": counts[rows, columns],
+            }
+        )
+
+
+def _split_by_tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, starts = np.unique(batch["tile"].to_numpy(), return_index=True)
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def _whole_users(parts: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by user into tables of about ``size`` that split no user."""
+    held: list[pa.RecordBatch] = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) >= size:
+            rows = pa.Table.from_batches(held)
+            last = pc.index(rows["user_id"], rows["user_id"][-1]).as_py()
+            if last:
+                yield rows.slice(0, last)
+                held = rows.slice(last).to_batches()
+    yield pa.Table.from_batches(held)
 
 
 def minhash_bands(sets: pa.ListArray, bands: int, hashes_per_band: int) -> pa.ListArray:

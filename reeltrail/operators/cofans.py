@@ -2,27 +2,28 @@
 
 The overlap is the product of the user-by-movie matrix with itself. Joining fans on the user would
 emit every pair of movies that a user likes, and a shared account would do so in a single task.
-The matrix is cut into tiles by user and by movie instead. Tasks multiply tiles of a bounded size
-in NumPy and emit only counts, which Spark adds up.
+The movies are cut into blocks instead, and every two blocks form a tile. A task streams a tile's
+fans, user by user, into one matrix of a bounded size. Its counts are then final, so it emits only
+the pairs that can rank: about ``k`` per movie and block, at any size of input.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltrail.functions.columns import hash_bucket, sums
-from reeltrail.functions.kernels import Likeness, count_shared_fans, jaccard
+from reeltrail.functions.columns import hash_bucket
+from reeltrail.functions.kernels import Likeness, jaccard, rank_shared_fans
 from reeltrail.joins import lookup_join
 from reeltrail.operators.ranking import top_k
 from reeltrail.session import shuffle_partitions
 from reeltrail.storage import materialize
 
 MOVIES_PER_BLOCK = 2048
-FANS_PER_TILE = 6_000_000
+FANS_PER_TILE = 2_000_000
 _MIN_BLOCKS = 4
 _PAIR_COLUMNS = "movie_id string, fans bigint, other_id string, other_fans bigint"
 
@@ -40,30 +41,45 @@ def nearest_movies(
     ``fans`` has one row per user and movie. It is read twice, so pass a written table. The result
     has ``rank``, ``other_id``, ``shared_fans`` and ``likeness``; ties go to the smaller id.
     """
-    sizes = materialize(fans.groupBy("movie_id").agg(F.count("*").alias("fans")))
-    blocks = max(_MIN_BLOCKS, math.ceil(sizes.count() / movies_per_block))
-    per_block = sizes.groupBy(hash_bucket(blocks, "movie_id")).agg(*sums(["fans"]))
-    (fullest,) = per_block.agg(F.max("fans")).first()
-    shards = max(1, math.ceil(2 * (fullest or 0) / fans_per_tile))
-    # With a single shard a tile's counts are final, so it can drop the pairs that cannot rank.
-    cut = (likeness, at_least, k) if shards == 1 else None
-
-    def multiply(tile: pa.Table) -> pa.Table:
-        return count_shared_fans(tile, cut)
-
-    sized = lookup_join(fans.select("user_id", "movie_id"), sizes, ["movie_id"])
+    pairs = rankable_pairs(fans, likeness, k, at_least, fans_per_tile, movies_per_block)
     score = likeness(F.col("shared_fans"), F.col("fans"), F.col("other_fans")).alias("likeness")
     flipped = F.struct(F.col("other_id").alias("movie_id"), F.col("movie_id").alias("other_id"))
-    pairs = (
-        _tiles(sized, blocks, shards)
-        .groupBy("tile")
-        .applyInArrow(multiply, f"{_PAIR_COLUMNS}, shared_fans bigint")
-        .groupBy("movie_id", "fans", "other_id", "other_fans")
-        .agg(*sums(["shared_fans"]))
-        .where(F.col("shared_fans") >= at_least)
-        .select(F.inline(F.array(F.struct("movie_id", "other_id"), flipped)), "shared_fans", score)
+    both_ways = F.inline(F.array(F.struct("movie_id", "other_id"), flipped))
+    ranked = pairs.select(both_ways, "shared_fans", score)
+    return top_k(ranked, ["movie_id"], [F.desc("likeness"), "other_id"], k)
+
+
+def rankable_pairs(
+    fans: DataFrame,
+    likeness: Likeness,
+    k: int,
+    at_least: int,
+    fans_per_tile: int,
+    movies_per_block: int,
+) -> DataFrame:
+    """Once each, the pairs that are among the ``k`` most alike of either movie in their tile.
+
+    There are enough blocks for a block to have about ``movies_per_block``, which bounds a task's
+    matrix, and for a tile to have about ``fans_per_tile`` on average before fans are copied.
+    """
+    sizes = materialize(fans.groupBy("movie_id").agg(F.count("*").alias("fans")))
+    movies, total = sizes.agg(F.count("*"), F.coalesce(F.sum("fans"), F.lit(0))).first()
+    for_fans = min(movies, math.ceil(math.sqrt(2 * total / fans_per_tile)))
+    blocks = max(_MIN_BLOCKS, math.ceil(movies / movies_per_block), for_fans)
+    # Slots follow the ids, so that a tile breaks ties as the final ranking does.
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
+    placed = materialize(
+        sizes.withColumn("block", hash_bucket(blocks, "movie_id")).withColumn("slot", slot)
+    )
+    (last_slot,) = placed.agg(F.max("slot")).first()
+    rank = partial(
+        rank_shared_fans,
+        width=(last_slot or 0) + 1,
+        cut=(likeness, at_least, k),
+        rows_at_once=fans_per_tile // 2,
     )
-    return top_k(pairs, ["movie_id"], [F.desc("likeness"), "other_id"], k)
+    tiles = _tiles(lookup_join(fans.select("user_id", "movie_id"), placed, ["movie_id"]), blocks)
+    return tiles.mapInArrow(rank, f"{_PAIR_COLUMNS}, shared_fans bigint")
 
 
 def similar_movies(fans: DataFrame, k: int = 10, at_least: int = 2) -> DataFrame:
@@ -106,11 +122,11 @@ def follow_links(links: DataFrame) -> DataFrame:
             return links.withColumnRenamed("parent", "root")
 
 
-def _tiles(fans: DataFrame, blocks: int, shards: int) -> DataFrame:
-    """Copy each fan row to the tiles of its user's shard that pair its movie's block with another.
+def _tiles(fans: DataFrame, blocks: int) -> DataFrame:
+    """Copy each fan row to the tiles that pair its movie's block with another, in user order.
 
-    Of many blocks, only those in which the user has a movie are partners, so a larger catalogue
-    makes no more copies than the user has movies.
+    Of many blocks, only those in which the user has a movie are partners. So a fan row is copied
+    no more often than its user has movies, and a hit movie's tiles get only the fans it shares.
     """
     block, partner = F.col("block"), F.col("partner")
     if blocks > _MIN_BLOCKS:
@@ -118,20 +134,19 @@ def _tiles(fans: DataFrame, blocks: int, shards: int) -> DataFrame:
     else:
         partners = F.sequence(F.lit(0), F.lit(blocks - 1))
     low, high = F.least(block, partner), F.greatest(block, partner)
-    block_pairs = blocks * (blocks + 1) // 2
-    tile = hash_bucket(shards, "user_id") * block_pairs + F.shiftright(high * (high + 1), 1) + low
-    tasks = min(shards * block_pairs, 2 * shuffle_partitions(fans.sparkSession))
+    tile = F.shiftright(high.cast("bigint") * (high + 1), 1) + low
+    tasks = min(blocks * (blocks + 1) // 2, 2 * shuffle_partitions(fans.sparkSession))
     return (
-        fans.withColumn("block", hash_bucket(blocks, "movie_id"))
-        .withColumn("partners", partners)
+        fans.withColumn("partners", partners)
         .withColumn("partner", F.explode("partners"))
         .select(
             tile.alias("tile"),
-            *fans.columns,
+            *(name for name in fans.columns if name != "block"),
             (block <= partner).alias("left"),
             (block >= partner).alias("right"),
         )
-        .repartitionById(tasks, "tile")
+        .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+        .sortWithinPartitions("tile", "user_id")
     )
 
 

@@ -6,17 +6,19 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltrail.functions import kernels
-from reeltrail.operators.cofans import follow_links, nearest_movies
+from reeltrail.operators.cofans import follow_links, nearest_movies, rankable_pairs
+from reeltrail.session import temporary_settings
 from tests.builders import tuples
 from tests.comparison import assert_rows
 
 TILINGS = {
-    "one shard": {},
-    "several shards": {"fans_per_tile": 150},
+    "few blocks": {},
+    "more blocks for many fans": {"fans_per_tile": 150},
     "many blocks": {"movies_per_block": 5},
-    "many blocks and shards": {"movies_per_block": 5, "fans_per_tile": 150},
+    "many blocks and fans": {"movies_per_block": 5, "fans_per_tile": 150},
 }
 
 
@@ -42,8 +44,21 @@ def test_nearest_movies(spark, likeness, tiling):
         expected += [(movie, rank, *row[1:]) for rank, row in enumerate(ranked[:3], start=1)]
 
     table = tuples(spark, "user_id bigint, movie_id string", rows)
-    found = nearest_movies(table, likeness, k=3, at_least=2, **TILINGS[tiling])
-    assert_rows(found.select("movie_id", "rank", "other_id", "shared_fans"), expected)
+    # Small batches end inside tiles and inside a user's rows.
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        found = nearest_movies(table, likeness, k=3, at_least=2, **TILINGS[tiling])
+        assert_rows(found.select("movie_id", "rank", "other_id", "shared_fans"), expected)
+
+
+def test_an_account_that_likes_every_movie_does_not_make_every_pair_leave_its_task(spark):
+    movies, k = 600, 2
+    user = F.when(F.col("id") < movies, -1).otherwise(F.col("id") % 1009)
+    fans = spark.range(10 * movies).select(
+        user.alias("user_id"), (F.col("id") % movies).cast("string").alias("movie_id")
+    )
+    # 6000 fans at 200 a tile make 8 blocks. All pairs would be 179,700.
+    pairs = rankable_pairs(fans, kernels.jaccard, k, 1, fans_per_tile=200, movies_per_block=2048)
+    assert pairs.count() <= movies * k * 8
 
 
 def test_links_are_followed_through_a_long_chain(spark):
