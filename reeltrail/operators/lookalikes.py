@@ -10,11 +10,12 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.functions.columns import digest
 from reeltrail.functions.kernels import minhash_bands
+from reeltrail.joins import lookup_join
 from reeltrail.session import shuffle_partitions
 from reeltrail.storage import materialize
 
@@ -22,13 +23,23 @@ _CHUNK = 256
 
 
 def similar_users(
-    fans: DataFrame, similarity: float = 0.6, min_movies: int = 10, recall: float = 0.99
+    fans: DataFrame,
+    similarity: float = 0.6,
+    min_movies: int = 10,
+    recall: float = 0.99,
+    hashes_per_band: int = 5,
 ) -> DataFrame:
     """Pairs of users whose sets of fan movies have at least the given Jaccard ``similarity``.
 
     Every returned pair is exact. A pair right at the threshold is found with probability
-    ``recall``, and a closer pair more surely. Users with fewer than ``min_movies`` take no part.
-    ``fans`` has one row per user and movie, so the catalogue bounds the size of a set.
+    ``recall``, and a closer pair more surely; whether it is found does not depend on the other
+    users. Users with fewer than ``min_movies`` take no part. ``fans`` has one row per user and
+    movie, so the catalogue bounds the size of a set.
+
+    Args:
+        hashes_per_band: Each further hash makes a chance collision several times rarer, and takes
+            more bands for the same recall. Five suit up to about a million users; add one for
+            each tenfold beyond that.
     """
     users = materialize(
         fans.groupBy("user_id")
@@ -43,72 +54,56 @@ def similar_users(
             F.count("*").alias("owners"),
         )
     )
-    candidates = _candidates(sets, *band_shape(sets.count(), similarity, recall))
+    bands = bands_for(similarity, recall, hashes_per_band)
+    candidates = _candidates(sets, similarity, bands, hashes_per_band)
     itself = sets.where(F.col("owners") > 1).select("id", F.col("id").alias("other"))
+    known = sets.select("id", "set_id", "movies", _chunks(F.col("owners")))
     shared = F.col("shared_movies")
     matches = (
         candidates.unionByName(itself)
-        .join(sets.select("id", "set_id", "movies"), "id")
-        .join(sets.select("id", "set_id", "movies").toDF("other", "other_set", "theirs"), "other")
+        .join(known.toDF("id", "set_id", "movies", "chunks"), "id")
+        .join(known.toDF("other", "other_set", "theirs", "other_chunks"), "other")
         .withColumn("shared_movies", F.size(F.array_intersect("movies", "theirs")).cast("bigint"))
         .withColumn("similarity", shared / (F.size("movies") + F.size("theirs") - shared))
         .where(F.col("similarity") >= similarity)
+        .drop("movies", "theirs")
     )
+    return _owner_pairs(matches, users, sets)
 
-    owners = users.select("set_id", "user_id")
-    mine, theirs = F.col("user_id"), F.col("other_user")
-    return (
-        matches.join(owners, "set_id")
-        .join(owners.toDF("other_set", "other_user"), "other_set")
-        .where((F.col("set_id") != F.col("other_set")) | (mine < theirs))
-        .select(
-            F.least(mine, theirs).alias("user_a"),
-            F.greatest(mine, theirs).alias("user_b"),
-            "shared_movies",
-            "similarity",
-        )
-    )
-
-
-def band_shape(sets: int, similarity: float, recall: float) -> tuple[int, int]:
-    """How many bands to use, and how many hashes in each.
 
-    Each further hash makes a chance collision several times rarer, but takes more bands for the
-    same recall. One more hash for each tenfold of sets keeps the two costs about in balance.
-    """
-    hashes = max(4, math.ceil(math.log10(max(sets, 1))) + 1)
+def bands_for(similarity: float, recall: float, hashes_per_band: int) -> int:
+    """How many bands it takes to find a pair of this ``similarity`` with probability ``recall``."""
     if similarity >= 1:
-        return 1, hashes
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**hashes)), hashes
+        return 1
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**hashes_per_band))
 
 
-def _candidates(sets: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """The distinct pairs of sets that agree on all hashes of some band."""
+def _candidates(sets: DataFrame, similarity: float, bands: int, hashes: int) -> DataFrame:
+    """The distinct pairs of sets that agree on some band, and whose sizes allow a match."""
 
     @F.arrow_udf("array<bigint>")
     def band_keys(members: pa.Array) -> pa.Array:
         return minhash_bands(members, bands, hashes)
 
     keys = band_keys(F.transform("movies", lambda movie: F.xxhash64(movie)))
-    spread = sets.repartition(shuffle_partitions(sets.sparkSession))
-    return _bucket_mates(spread.select("id", F.explode(keys).alias("bucket"))).distinct()
+    signed = sets.repartition(shuffle_partitions(sets.sparkSession)).select(
+        F.struct("id", F.size("movies").alias("size")).alias("member"), keys.alias("keys")
+    )
+    mates = _bucket_mates(materialize(signed).select("member", F.explode("keys").alias("bucket")))
+    sizes = F.col("one.size"), F.col("other.size")
+    possible = mates.where(F.least(*sizes) / F.greatest(*sizes) >= similarity)
+    return possible.select(F.col("one.id").alias("id"), F.col("other.id").alias("other")).distinct()
 
 
 def _bucket_mates(members: DataFrame) -> DataFrame:
-    """Pair up the members of each bucket, sharing out a crowded bucket over tasks in chunks."""
-    ordered = Window.partitionBy("bucket").orderBy("id")
-    everyone = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    chunk, partner = F.col("chunk"), F.col("partner")
-    last_chunk = F.floor((F.col("size") - 1) / _CHUNK)
+    """Pair up the members of each bucket. A crowded one is dealt into chunks by hash first."""
+    sizes = members.groupBy("bucket").count().where(F.col("count") > _CHUNK)
+    crowded = materialize(sizes.select("bucket", _chunks(F.col("count"))))
+    chunks = F.coalesce("chunks", F.lit(1))
+    chunk, partner = F.pmod(F.xxhash64("member.id"), chunks), F.col("partner")
     tiled = (
-        members.withColumns(
-            {
-                "chunk": F.floor((F.row_number().over(ordered) - 1) / _CHUNK),
-                "size": F.count("*").over(everyone),
-            }
-        )
-        .where(F.col("size") > 1)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), last_chunk)))
+        lookup_join(members, crowded, ["bucket"], "left")
+        .withColumn("partner", _each_below(chunks))
         .withColumns({"low": F.least(chunk, partner), "high": F.greatest(chunk, partner)})
     )
     tile = ("bucket", "low", "high")
@@ -116,10 +111,48 @@ def _bucket_mates(members: DataFrame) -> DataFrame:
         tiled.repartition(shuffle_partitions(members.sparkSession), *tile)
         .groupBy(*tile)
         .agg(
-            F.collect_list(F.when(chunk <= partner, F.col("id"))).alias("ids"),
-            F.collect_list(F.when(chunk >= partner, F.col("id"))).alias("others"),
+            F.collect_list(F.when(chunk <= partner, F.col("member"))).alias("ones"),
+            F.collect_list(F.when(chunk >= partner, F.col("member"))).alias("others"),
+        )
+        .select("*", F.explode("ones").alias("first"))
+        .select("low", "high", "first", F.explode("others").alias("second"))
+        .where((F.col("low") < F.col("high")) | (F.col("first.id") < F.col("second.id")))
+        .select(F.least("first", "second").alias("one"), F.greatest("first", "second").alias("other"))
+    )
+
+
+def _owner_pairs(matches: DataFrame, users: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each owner of a matched set with each of the other's, two chunks of owners at a time."""
+    crowded = sets.where(F.col("owners") > _CHUNK).select("set_id", _chunks(F.col("owners")))
+    chunk = F.pmod(F.xxhash64("user_id"), F.coalesce("chunks", F.lit(1))).alias("chunk")
+    owners = (
+        lookup_join(users.select("set_id", "user_id"), crowded, ["set_id"], "left")
+        .groupBy("set_id", chunk)
+        .agg(F.collect_list("user_id").alias("users"))
+    )
+    tile = ("set_id", "chunk", "other_set", "other_chunk")
+    mine, theirs = F.col("user_id"), F.col("other_user")
+    return (
+        matches.withColumn("chunk", _each_below(F.col("chunks")))
+        .join(owners, ["set_id", "chunk"])
+        .withColumn("other_chunk", _each_below(F.col("other_chunks")))
+        .join(owners.toDF("other_set", "other_chunk", "others"), ["other_set", "other_chunk"])
+        .repartition(shuffle_partitions(matches.sparkSession), *tile)
+        .withColumn("user_id", F.explode("users"))
+        .withColumn("other_user", F.explode("others"))
+        .where((F.col("set_id") != F.col("other_set")) | (mine < theirs))
+        .select(
+            F.least(mine, theirs).alias("user_a"),
+            F.greatest(mine, theirs).alias("user_b"),
+            "shared_movies",
+            "similarity",
         )
-        .select(F.explode("ids").alias("id"), "others")
-        .select("id", F.explode("others").alias("other"))
-        .where(F.col("id") < F.col("other"))
     )
+
+
+def _chunks(members: Column) -> Column:
+    return F.ceil(members / _CHUNK).alias("chunks")
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))

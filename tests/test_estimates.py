@@ -14,6 +14,7 @@ from reeltrail.plans.audience.queries import approx_campaign_reach
 from reeltrail.plans.quality.queries import approx_heavy_hitters
 from reeltrail.plans.recommendations.queries import approx_similar_users
 from reeltrail.plans.scoring.queries import approx_score_quantiles
+from reeltrail.session import temporary_settings
 from tests.builders import tuples
 from tests.comparison import assert_rows, rows_of, run_sql
 
@@ -141,3 +142,12 @@ def test_identical_sets_are_found_at_full_similarity(spark):
     rows = [(user, f"M{movie}") for user in (1, 2, 3) for movie in range(10 + user // 3)]
     fans = tuples(spark, "user_id long, movie_id string", rows)
     assert_rows(lookalikes.similar_users(fans, similarity=1.0), [(1, 2, 10, 1.0)])
+
+
+def test_the_pairs_of_a_crowd_of_identical_users_are_spread_over_tasks(spark):
+    fans = spark.range(5000 * 10).selectExpr("id div 10 AS user_id", "string(id % 10) AS movie_id")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        pairs = lookalikes.similar_users(fans).selectExpr("spark_partition_id() AS task")
+        per_task = [count for _, count in pairs.groupBy("task").count().collect()]
+    assert sum(per_task) == 5000 * 4999 // 2
+    assert max(per_task) < sum(per_task) / 8
