@@ -2,7 +2,8 @@
 
 Each batch writes its rows to a new folder and then creates an empty marker file. Only folders
 with a marker are read, so a stop halfway through a write changes nothing, and the marker tells a
-retry that its batch is done. Between full rewrites, a batch costs as much as its own rows.
+retry that its batch is done. Between full rewrites, a batch writes only its own rows. A table that
+is looked up by key keeps its full versions in buckets, and a lookup reads only those it touches.
 """
 
 from __future__ import annotations
@@ -11,14 +12,20 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reeltrail.functions.columns import hash_bucket
 from reeltrail.joins import anti_join, fits_broadcast, semi_join
-from reeltrail.storage import cached, child, create_marker, list_names, no_rows
+from reeltrail.storage import cached, child, create_marker, exists, list_names, no_rows
 
 REMOVED = "removed"
+BUCKET = "bucket"
+BUCKETS = 16
+
+# Markers lie in pages of this many, so that finding the newest lists two pages and not all history.
+_COMMITS_PER_PAGE = 100
 
 
 class Commit(NamedTuple):
@@ -45,6 +52,9 @@ class VersionedTable:
         keys: The columns that identify a row. Null equals null.
         max_parts: The most folders that a read has to combine. The batch that would exceed it
             rewrites the table in full.
+        bucket_by: A value computed from the key columns that every `read_matching` gives. Rows
+            that are looked up together should share it, as those of one day do.
+        buckets: Over how many folders those values are hashed. It is fixed for a table's life.
     """
 
     def __init__(
@@ -54,16 +64,24 @@ class VersionedTable:
         columns: str,
         keys: Sequence[str],
         max_parts: int = 16,
+        bucket_by: Column | str | None = None,
+        buckets: int = BUCKETS,
     ) -> None:
+        if max_parts > _COMMITS_PER_PAGE:
+            raise ValueError(f"max_parts must not exceed {_COMMITS_PER_PAGE}")
         self.spark, self.root, self.keys, self.max_parts = spark, root, list(keys), max_parts
         self.schema = StructType.fromDDL(columns)
+        self.bucket = None if bucket_by is None else hash_bucket(buckets, bucket_by)
 
     def commits(self) -> list[Commit]:
-        names = list_names(self.spark, child(self.root, "commits"))
+        """The latest commits, oldest first. They reach back beyond the last full version."""
+        folder = child(self.root, "commits")
+        pages = list_names(self.spark, folder)[-2:]
+        names = (name for page in pages for name in list_names(self.spark, child(folder, page)))
         return [Commit.from_marker(name) for name in names if name[0].isdigit()]
 
     def has_batch(self, batch: str) -> bool:
-        return any(commit.batch == batch for commit in self.commits())
+        return self._is_done(batch, self.commits())
 
     def read(self) -> DataFrame:
         return self._combine(_current(self.commits()))
@@ -71,13 +89,17 @@ class VersionedTable:
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``wanted``, whose columns must be key columns.
 
-        Other rows are dropped during the scan, so they are never combined.
+        Buckets that no wanted row falls into are not read. Other rows are dropped during the scan,
+        so they are never combined.
         """
         parts = _current(self.commits())
         if not parts:
             return self._combine(parts)
-        small = fits_broadcast(wanted)
-        return self._combine(parts, lambda rows: semi_join(rows, wanted, small))
+        small, full = fits_broadcast(wanted), None
+        if self.bucket is not None:
+            touched = [bucket for (bucket,) in wanted.select(self.bucket).distinct().collect()]
+            full = self._scan(parts[:1], self._bucket_folders(parts[0], touched))
+        return self._combine(parts, lambda rows: semi_join(rows, wanted, small), full)
 
     def upsert(self, changes: DataFrame, batch: str) -> None:
         """Insert or replace one row per key. A row whose ``removed`` is true deletes its key."""
@@ -102,28 +124,49 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer use, for a retention job to expire."""
-        commits = self.commits()
-        return [self._folder(commit) for commit in commits[: -len(_current(commits)) or None]]
+        current = _current(self.commits())
+        return [self._folder(version) for version in range(current[0].version if current else 0)]
+
+    def _is_done(self, batch: str, commits: list[Commit]) -> bool:
+        recent = any(commit.batch == batch for commit in commits)
+        return recent or exists(self.spark, self._receipt(batch))
 
     def _commit(self, rows: DataFrame, batch: str, commits: list[Commit], full: bool) -> None:
-        if any(commit.batch == batch for commit in commits):
+        if self._is_done(batch, commits):
             return
-        commit = Commit(len(commits), full, batch)
-        rows.write.mode("overwrite").parquet(self._folder(commit))
-        create_marker(self.spark, child(self.root, "commits", commit.marker))
-
-    def _scan(self, parts: list[Commit]) -> DataFrame:
+        # A receipt outlives its marker's page. Each commit writes that of the one before it.
+        if commits and not exists(self.spark, self._receipt(commits[-1].batch)):
+            create_marker(self.spark, self._receipt(commits[-1].batch))
+        commit = Commit(commits[-1].version + 1 if commits else 0, full, batch)
+        writer = rows.write
+        if full and self.bucket is not None:
+            bucketed = rows.withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET)
+            writer = bucketed.write.partitionBy(BUCKET).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self._folder(commit.version))
+        page = f"{commit.version // _COMMITS_PER_PAGE:010d}"
+        create_marker(self.spark, child(self.root, "commits", page, commit.marker))
+
+    def _bucket_folders(self, commit: Commit, buckets: Sequence[int]) -> list[str]:
+        folder = self._folder(commit.version)
+        names = {f"{BUCKET}={bucket}" for bucket in buckets} & set(list_names(self.spark, folder))
+        return [child(folder, name) for name in sorted(names)]
+
+    def _scan(self, parts: list[Commit], only: list[str] | None = None) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add(REMOVED, "boolean").add("version", "long")
-        if not parts:
+        folders = [self._folder(commit.version) for commit in parts] if only is None else only
+        if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", child(self.root, "data"))
-        return reader.parquet(*map(self._folder, parts))
+        return reader.parquet(*folders)
 
     def _combine(
-        self, parts: list[Commit], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        parts: list[Commit],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        full: DataFrame | None = None,
     ) -> DataFrame:
         """The full version with the later changes applied, after ``narrow`` has filtered both."""
-        full = narrow(self._scan(parts[:1])).select(*self.schema.names)
+        full = narrow(self._scan(parts[:1]) if full is None else full).select(*self.schema.names)
         if len(parts) < 2:
             return full
         changes = narrow(self._scan(parts[1:]))
@@ -140,10 +183,13 @@ class VersionedTable:
     def _live(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
 
-    def _folder(self, commit: Commit) -> str:
-        return child(self.root, "data", f"version={commit.version}")
+    def _folder(self, version: int) -> str:
+        return child(self.root, "data", f"version={version}")
+
+    def _receipt(self, batch: str) -> str:
+        return child(self.root, "receipts", f"batch={quote(batch, safe='')}")
 
 
 def _current(commits: list[Commit]) -> list[Commit]:
     """The last full version and the changes after it."""
-    return commits[max((commit.version for commit in commits if commit.full), default=0) :]
+    return commits[max((place for place, commit in enumerate(commits) if commit.full), default=0) :]

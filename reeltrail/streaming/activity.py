@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrail.functions import times
@@ -66,6 +66,9 @@ class TrendingMovies(LiveTable):
     keys = ("window_start", "rank")
     length, step, top = "24 hours", "6 hours", 10
 
+    def bucket_by(self) -> Column:
+        return times.period(F.col("window_start"), times.WEEK)
+
     def changes(self, stream: DataFrame) -> DataFrame:
         plays = timed(stream.where(is_type("play_start")), "movie_id")
         counts = plays.groupBy(F.window(TIME, self.length, self.step), "movie_id").count()
@@ -109,8 +112,13 @@ class AdPlayMatches(LiveTable):
             child(root, "plays"),
             "user_id string, movie_id string, slot bigint, event_time timestamp",
             (*VIEWING, "slot", TIME),
+            bucket_by=self.bucket_by(),
         )
 
+    def bucket_by(self) -> Column:
+        """The day of a slot: a batch mostly touches the latest one or two."""
+        return F.floor(F.col("slot") / (times.DAY // AD_RESPONSE))
+
     def changes(self, stream: DataFrame) -> DataFrame:
         is_click = is_type("ad_click")
         return viewing_events(stream, "ad_click", "play_start").select(

@@ -79,6 +79,9 @@ class UserSessions(LiveTable):
     output_mode = "append"
     large_state = False
 
+    def bucket_by(self) -> str:
+        return "user_id"
+
     def changes(self, stream: DataFrame) -> DataFrame:
         return timed(stream, "user_id").select("user_id", TIME, points().alias("points"))
 

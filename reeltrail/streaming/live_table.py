@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltrail.operators.messages import events_of
@@ -29,7 +29,13 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
-        self.table = VersionedTable(spark, child(root, "table"), self.columns, self.keys)
+        self.table = VersionedTable(
+            spark, child(root, "table"), self.columns, self.keys, bucket_by=self.bucket_by()
+        )
+
+    def bucket_by(self) -> Column | str | None:
+        """What the table's files are grouped by, if `publish` looks rows up."""
+        return None
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
