@@ -11,6 +11,7 @@ from reeltrail.functions import times
 from reeltrail.functions.columns import filled, holds, named, sums
 from reeltrail.functions.signals import activity_counts, is_type
 from reeltrail.operators.timelines import TIME, asof_join, timed
+from reeltrail.storage import materialize
 
 TAGS = ("utm_campaign", "utm_source", "utm_medium", "utm_content")
 
@@ -71,10 +72,21 @@ def campaign_funnel(events: DataFrame, within: timedelta = times.DAY) -> DataFra
     """Visitors per campaign who clicked its ad, then started a play, then completed one.
 
     The clock starts at a visitor's first click on the campaign, and both later steps must come
-    ``within`` that time of it.
+    ``within`` that time of it. The log is read and parsed once, into the steps that matter.
     """
-    entries = _campaign_clicks(events).agg(F.min(TIME).alias(TIME))
-    starts, completions = _moments(events, "play_start"), _moments(events, "play_complete")
+    is_click = is_type("ad_click")
+    campaign = F.when(is_click, F.col("utm_campaign")).alias("utm_campaign")
+    steps = materialize(
+        timed(events.where(is_type("ad_click", "play_start", "play_complete")), "user_id")
+        .groupBy("user_id", "event_type", campaign, F.when(~is_click, F.col(TIME)))
+        .agg(F.min(TIME).alias(TIME))
+        .select("user_id", "event_type", "utm_campaign", TIME)
+    )
+    entries = steps.where(filled("utm_campaign")).drop("event_type")
+    starts, completions = (
+        steps.where(is_type(step)).select("user_id", TIME)
+        for step in ("play_start", "play_complete")
+    )
     matched = F.col("match")[TIME]
     started = asof_join(entries, starts, ["user_id"], within, forward=True).select(
         "user_id",

@@ -18,7 +18,8 @@ from reeltrail.functions.columns import filled, once
 from reeltrail.functions.times import elapsed, event_time, micros, period, whole
 
 TIME = "event_time"
-SLICE = timedelta(minutes=10)
+# A burst of a few minutes spans dozens of slices, and a year has only three million to link.
+SLICE = timedelta(seconds=10)
 
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)

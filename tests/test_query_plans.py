@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltrail.operators import messages, reports, scoring
+from reeltrail.operators.timelines import TIME, with_next
 from reeltrail.plans.catalog import all_queries
 from reeltrail.schemas import ACTIVITY, INTERACTION
 from reeltrail.session import temporary_settings
@@ -95,3 +96,21 @@ def test_a_filter_on_the_reason_does_not_parse_again(spark, odd_dir, kind):
 def test_no_python_no_cross_join_and_no_single_partition(spark, odd_dir, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))
     assert not re.search(r"EvalPython|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_the_funnel_reads_the_log_once(spark, odd_dir):
+    # Its one scan fills a table of steps, and the plan that follows reads only that.
+    files = QUERIES["campaign_funnel"](spark, odd_dir).inputFiles()
+    assert files and not any("activity_log" in path for path in files)
+
+
+def test_one_visitors_burst_is_shared_out_over_tasks(spark):
+    burst = spark.range(60_000).select(
+        F.lit("bot").alias("user_id"), F.timestamp_millis(F.col("id") * 10).alias(TIME)
+    )
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, settings):
+        linked = with_next(burst, ["user_id"], ties=[], carry=[])
+        per_task = linked.groupBy(F.spark_partition_id()).agg(F.count("next")).collect()
+    assert sum(count for _, count in per_task) == 59_999
+    assert max(count for _, count in per_task) < 60_000 / 5
