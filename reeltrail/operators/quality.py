@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,18 +108,24 @@ def arrival_delays(log: DataFrame, kind: EventKind) -> DataFrame:
     )
 
 
-def missed_runs(log: DataFrame, kind: EventKind) -> DataFrame:
-    """The stretches of scheduled runs that landed nothing, between runs that landed something."""
+def missed_runs(log: DataFrame, kind: EventKind, as_of: datetime) -> DataFrame:
+    """The stretches of scheduled runs that landed nothing, from the first landing to ``as_of``.
+
+    A stretch is ``ongoing`` if no run has landed since. A run at ``as_of`` itself is not yet due.
+    """
     started = times.shift(times.parse_run_label(F.col("run_label")), -kind.run_at)
-    run, following = F.col("run"), F.col("following")
+    not_due = times.period(
+        times.shift(times.instant(as_of), -kind.run_at - timedelta.resolution), kind.run_every
+    ) + 1
+    run, following = F.col("run"), F.coalesce("landed_next", not_due)
     runs = (
         log.select("run_label")
         .distinct()
         .select(F.lit(kind.name).alias("kind"), times.period(started, kind.run_every).alias("run"))
-        .where(run.isNotNull())
+        .where(run < not_due)
     )
     # The window holds one row per run, however many events there are.
-    gaps = runs.withColumn("following", F.lead(run).over(Window.partitionBy("kind").orderBy(run)))
+    gaps = runs.withColumn("landed_next", F.lead(run).over(Window.partitionBy("kind").orderBy(run)))
 
     def scheduled(number: Column) -> Column:
         return times.shift(times.period_start(number, kind.run_every), kind.run_at)
@@ -128,6 +135,7 @@ def missed_runs(log: DataFrame, kind: EventKind) -> DataFrame:
         scheduled(run + 1).alias("first_missed"),
         scheduled(following - 1).alias("last_missed"),
         (following - run - 1).alias("missed_runs"),
+        F.col("landed_next").isNull().alias("ongoing"),
     )
 
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltrail.operators import campaigns, quality
 from reeltrail.schemas import ACTIVITY
 from reeltrail.sources.tables import activity_log, interaction_log, read_both
 
+END_OF_LOGS = datetime(2025, 4, 14, tzinfo=timezone.utc)
+
 
 def null_ratio_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the share of missing values in each activity column per run date."""
@@ -39,9 +44,9 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.heavy_hitters(interaction_log(spark, data_dir), ["user_id", "movie_id"])
 
 
-def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches in which scheduled runs of either kind landed nothing."""
-    return read_both(spark, data_dir, "log", quality.missed_runs)
+def missed_runs(spark: SparkSession, data_dir: str, as_of: datetime = END_OF_LOGS) -> DataFrame:
+    """List the stretches up to ``as_of`` in which scheduled runs of either kind landed nothing."""
+    return read_both(spark, data_dir, "log", partial(quality.missed_runs, as_of=as_of))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
