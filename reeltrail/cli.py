@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from reeltrail.jobs import activity, scoring, upkeep
+from reeltrail.jobs import activity, erasure, loading, scoring, upkeep
 from reeltrail.jobs.takeover import OffsetLanding
 from reeltrail.operators.csv_files import NothingLanded
 from reeltrail.operators.reports import REPORTS
@@ -72,7 +72,8 @@ def _activity(spark: SparkSession, options: argparse.Namespace) -> None:
 def _scoring(spark: SparkSession, options: argparse.Namespace) -> None:
     landing = Landing(spark, options.landing, INTERACTION, options.fail_on_bad)
     messages = _topic(options, INTERACTION).stream(spark)
-    scoring.land_and_score(messages, landing, _publisher(spark, options), options.run_time)
+    publisher = _publisher(spark, options)
+    scoring.land_and_score(messages, landing, publisher, options.run_time, strict=options.strict)
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,8 +109,21 @@ def _report_files(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _score_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    files = read_files(spark, options.files)
-    scoring.score_files(files, _publisher(spark, options), options.run_time)
+    scoring.score_folder(options.files, _publisher(spark, options), options.run_time, strict=True)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    scoring.save_history(Landing(spark, options.landing, INTERACTION).log(), options.output)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    columns = loading.load_without_schema(read_files(spark, options.files), options.output)
+    columns.orderBy("position").show(1000, truncate=False)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    rewritten = erasure.erase_users(spark, options.files, spark.read.parquet(options.users))
+    rewritten.selectExpr("count(*) AS files", "sum(erased_records) AS erased_records").show()
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -138,7 +152,7 @@ def _topic(options: argparse.Namespace, kind: EventKind) -> Topic:
 
 def _publisher(spark: SparkSession, options: argparse.Namespace) -> scoring.ScorePublisher:
     database = Database.configured(spark, options.jdbc_url)
-    return scoring.ScorePublisher(spark, options.output, database, options.table)
+    return scoring.ScorePublisher(spark, options.output, database, options.table, options.keep_table)
 
 
 def _run_time(text: str) -> datetime:
@@ -169,13 +183,16 @@ def _parser() -> argparse.ArgumentParser:
     files = (_files_option, _output_option)
     serving = (_database_option, _table_option)
     command("activity", _activity, "land new activity, then report", *landing, _output_option)
-    command("scoring", _scoring, "land, then score", *landing, _output_option, *serving)
+    command("scoring", _scoring, "land, then score", *landing, _output_option, *serving, _gate_option)
     command("land", _land, "only land a topic as CSV", _kind_option, *landing)
     command("take-over", _take_over, "land a group's backlog", _kind_option, _group_options, *topic)
     command("follow", _follow, "keep a table current", _live_options, _topic_options)
     command("backfill", _backfill, "rebuild all past reports", _landing_option, _output_option)
     command("report-files", _report_files, "report on landed files", *files, _run_time_option)
     command("score-files", _score_files, "score landed files", *files, _run_time_option, *serving)
+    command("history", _history, "rebuild the score history", _landing_option, _output_option)
+    command("load", _load, "load CSV files of any layout as a typed table", *files)
+    command("erase", _erase, "erase users from landed files", _files_option, _users_option)
     command("compact", _compact, "compact landed files into Parquet", _kind_option, *files)
     command("publish", _publish, "replay events", _kind_option, _events_option, _topic_options)
     command("query", _query, "run a named query on a folder of tables", _query_options)
@@ -238,6 +255,19 @@ def _database_option(parser: argparse.ArgumentParser) -> None:
 
 def _table_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--table", default=scoring.SERVING_TABLE, help="the serving table")
+    parser.add_argument(
+        "--keep-table", action="store_true", help="replace only its rows, keeping indexes and views"
+    )
+
+
+def _gate_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--strict", action="store_true", help="publish nothing unless the run date landed events"
+    )
+
+
+def _users_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--users", required=True, help="a Parquet table with a column user_id")
 
 
 def _kind_option(parser: argparse.ArgumentParser) -> None:

@@ -26,9 +26,21 @@ def header(body: Column) -> Column:
 
 def records(body: Column) -> Column:
     """The text of each record after the header. Blank lines hold no record."""
-    lines = F.regexp_extract_all(body, F.lit(_RECORD), 0)
+    found = F.regexp_extract_all(body, F.lit(_RECORD), 0)
     # The byte count bounds the number of records without a second pass over the text.
-    return F.slice(lines, 2, F.octet_length(body))
+    return F.slice(found, 2, F.octet_length(body))
+
+
+def lines(body: Column) -> Column:
+    """The ``record`` on each line, empty if it is blank, and the line's ``text`` with its end.
+
+    The texts add up to the body, and the first record is the header.
+    """
+    pattern = F.lit(rf"({_RECORD})(?:\r\n?+|\n)?+|[\r\n]")
+    return F.arrays_zip(
+        F.regexp_extract_all(body, pattern, 1).alias("record"),
+        F.regexp_extract_all(body, pattern, 0).alias("text"),
+    )
 
 
 def cells(record: Column) -> Column:

@@ -7,11 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltrail.functions import times
-from reeltrail.functions.columns import filled
+from reeltrail.functions.columns import filled, sums
 from reeltrail.functions.signals import is_type
 from reeltrail.operators.ranking import median_duration
 from reeltrail.operators.timelines import TIME, asof_join, timed, with_next
@@ -48,6 +48,66 @@ def play_durations(events: DataFrame, longest: timedelta = LONGEST_PLAY) -> Data
     )
 
 
+def play_spans(events: DataFrame, longest: timedelta = LONGEST_PLAY) -> DataFrame:
+    """Each distinct play's ``start`` and exclusive ``end``, in microseconds since the epoch.
+
+    It ends at the visitor's next later start or completion of the movie, or after ``longest``.
+    """
+    instants = (
+        viewing_events(events, "play_start", "play_complete")
+        .groupBy(*VIEWING, TIME)
+        .agg(F.bool_or(is_type("play_start")).alias("is_start"))
+    )
+    start = F.unix_micros(TIME)
+    end = F.least(F.unix_micros(F.col("next")[TIME]), start + times.micros(longest))
+    plays = with_next(instants, VIEWING, ties=[], carry=[]).where("is_start")
+    return plays.select(start.alias("start"), end.alias("end"))
+
+
+def peak_concurrency(spans: DataFrame) -> DataFrame:
+    """Per UTC hour: the spans that run in it, the most that run at once, and when that first is.
+
+    A span counts in each of its hours on its own, so no running sum crosses an hour. Inside one,
+    each second is summed apart and then offset by the seconds before it, so the busiest hour is
+    still shared out over tasks.
+    """
+    hour, at, change = F.col("hour"), F.col("at"), F.col("change")
+    start, end, width = F.col("start"), F.col("end"), times.micros(times.HOUR)
+    hours = F.sequence(times.whole(start, times.HOUR), times.whole(end - 1, times.HOUR))
+    ends = F.array(
+        F.struct(F.greatest(start, hour * width).alias("at"), F.lit(1).alias("change")),
+        F.struct(end.alias("at"), F.lit(-1).alias("change")),
+    )
+    changes = (
+        spans.withColumn("hour", F.explode(hours))
+        .select("hour", F.inline(ends))
+        .where(at < (hour + 1) * width)
+        .groupBy("at")
+        .agg(F.sum(change).alias("change"), F.count_if(change > 0).alias("plays"))
+        .withColumn("second", times.whole(at, times.SECOND))
+    )
+    running = F.sum(change).over(Window.partitionBy("second").orderBy(at))
+    seconds = (
+        changes.withColumn("peak", F.struct(running.alias("level"), (-at).alias("earliness")))
+        .groupBy("second")
+        .agg(F.max("peak").alias("peak"), *sums(["change", "plays"]))
+        .withColumn("hour", times.whole(F.col("second") * times.micros(times.SECOND), times.HOUR))
+    )
+    before = F.sum(change).over(Window.partitionBy("hour").orderBy("second")) - change
+    peak = F.struct((before + F.col("peak.level")).alias("level"), "peak.earliness")
+    return (
+        seconds.withColumn("peak", peak)
+        .groupBy("hour")
+        .agg(F.max("peak").alias("peak"), *sums(["plays"]))
+        .select(
+            times.period_start(hour, times.HOUR).alias("hour_start"),
+            "plays",
+            F.col("peak.level").alias("peak_plays"),
+            F.timestamp_micros(-F.col("peak.earliness")).alias("peak_at"),
+        )
+    )
+
+
 def movie_play_completion(events: DataFrame) -> DataFrame:
     """Each movie's plays, completion rate and exact median viewing time."""
     plays = materialize(play_durations(events).select("movie_id", "duration"))

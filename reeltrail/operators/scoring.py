@@ -81,6 +81,28 @@ def score_changes(scores: DataFrame, previous: DataFrame) -> DataFrame:
     return changes.where(filled("action"))
 
 
+def score_history(log: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+    """Each version of a pair's score, from the run date that made it to the one that changed it.
+
+    ``valid_to`` is exclusive, and null for the current score. A pair is one row per date before
+    it is ordered, so the calendar bounds what a task holds of it.
+    """
+    date = times.run_date(F.col("run_label")).alias("valid_from")
+    by_date = Window.partitionBy(*PAIR).orderBy("valid_from")
+    scores = (
+        log.groupBy(*PAIR, date)
+        .agg(*component_sums(weights))
+        .withColumns({name: F.sum(name).over(by_date) for name in COMPONENTS})
+        .select(*PAIR, "valid_from", total_score())
+    )
+    # In a struct, a null score differs from having no score yet.
+    score = F.struct("total_score")
+    changed = ~score.eqNullSafe(F.lag(score).over(by_date))
+    versions = scores.withColumn("changed", changed).where("changed")
+    valid_to = F.lead("valid_from").over(by_date).alias("valid_to")
+    return versions.select(*PAIR, "valid_from", valid_to, "total_score")
+
+
 def run_totals(log: DataFrame) -> DataFrame:
     """The events and points that each run added to each movie."""
     return log.groupBy("run_label", "movie_id").agg(

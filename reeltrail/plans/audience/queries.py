@@ -72,3 +72,8 @@ def play_completion_model(
 ) -> DataFrame:
     """Learn which plays get finished before ``cutoff``, and give each later play its chance."""
     return playback.completion_chances(activity_log(spark, data_dir), cutoff)
+
+
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each hour the most plays that ran at once, which is what streaming must carry."""
+    return playback.peak_concurrency(playback.play_spans(activity_log(spark, data_dir)))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reeltrail.jobs import upkeep
+from reeltrail.jobs import loading, upkeep
 from reeltrail.operators import csv_files, event_log
-from reeltrail.schemas import ACTIVITY, INTERACTION
+from reeltrail.schemas import ACTIVITY, INTERACTION, EventKind
 from reeltrail.sources.tables import read_both, read_table
 from reeltrail.storage import scratch_folder, spread
 
@@ -24,6 +25,16 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.infer_types(files, INTERACTION)
 
 
+def schemaless_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each kind's files as a typed table without being told its columns, and describe them."""
+
+    def load(files: DataFrame, kind: EventKind) -> DataFrame:
+        columns = loading.load_without_schema(files, scratch_folder(spark, kind.name))
+        return columns.select(F.lit(kind.name).alias("kind"), "*")
+
+    return read_both(spark, data_dir, "files", load)
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the header and the record widths of every landed file of both kinds."""
     return read_both(spark, data_dir, "files", csv_files.audit, parses=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reeltrail.jobs import scoring as jobs
 from reeltrail.operators import opinions, scoring
 from reeltrail.operators.csv_files import NothingLanded
-from reeltrail.sources.database import Database
+from reeltrail.sources.database import Database, unique_name
 from reeltrail.sources.tables import interaction_log, read_table
 from reeltrail.storage import materialize, no_rows, scratch_folder
 
@@ -90,23 +90,55 @@ def preference_scores_job(
         return no_rows(spark, scoring.SCORE_COLUMNS)
 
 
+def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of every score with the run dates on which it held, and return them."""
+    return jobs.save_history(interaction_log(spark, data_dir), scratch_folder(spark, "history"))
+
+
 def serving_table_append(
-    spark: SparkSession, data_dir: str, since: str = LAST_LOGGED_DATE
+    spark: SparkSession, data_dir: str, since: str = LAST_LOGGED_DATE, table: str | None = None
 ) -> DataFrame:
-    """Load the totals per run and movie into a history table: before ``since``, then from it on."""
+    """Load the totals per run and movie into a history table: before ``since``, then from it on.
+
+    Unless ``table`` names one, the table is new.
+    """
     log, database = interaction_log(spark, data_dir), Database.from_session(spark)
-    earlier = F.col("run_label") < since
-    jobs.append_run_totals(log.where(earlier), database, load=f"before {since}")
-    jobs.append_run_totals(log.where(~earlier), database, load=f"from {since}")
-    return database.read(jobs.HISTORY_TABLE)
+    table, earlier = table or unique_name(jobs.HISTORY_TABLE), F.col("run_label") < since
+    jobs.append_run_totals(log.where(earlier), database, f"before {since}", table)
+    jobs.append_run_totals(log.where(~earlier), database, f"from {since}", table)
+    return database.read(table)
 
 
 def serving_table_upsert(
-    spark: SparkSession, data_dir: str, since: str = LAST_LOGGED_DATE
+    spark: SparkSession, data_dir: str, since: str = LAST_LOGGED_DATE, table: str | None = None
 ) -> DataFrame:
-    """Serve the scores of the runs before ``since``, then merge in only what later runs change."""
+    """Serve the scores of the runs before ``since``, then merge in only what later runs change.
+
+    Unless ``table`` names one, the table is new.
+    """
     log, database = interaction_log(spark, data_dir), Database.from_session(spark)
+    table = table or unique_name(jobs.TRACKED_TABLE)
     previous = materialize(scoring.preference_scores(log.where(F.col("run_label") < since)))
-    jobs.load_tracked_scores(previous, database)
-    jobs.merge_tracked_scores(scoring.preference_scores(log), previous, database)
-    return database.read(jobs.TRACKED_TABLE)
+    jobs.load_tracked_scores(previous, database, table)
+    jobs.merge_tracked_scores(scoring.preference_scores(log), previous, database, table)
+    return database.read(table)
+
+
+def serving_table_reload(
+    spark: SparkSession, data_dir: str, before: str = LAST_LOGGED_DATE, table: str | None = None
+) -> DataFrame:
+    """Serve all scores behind an index and a view, then withdraw the runs from ``before`` on.
+
+    The table, its index and the view all stay, and the result is what the view then shows. Unless
+    ``table`` names one, the table is new.
+    """
+    log, database = interaction_log(spark, data_dir), Database.from_session(spark)
+    table, view = table or unique_name(jobs.SERVING_TABLE), unique_name("shown_scores")
+    scores = scoring.preference_scores(log)
+    database.replace(scores, table, scoring.PAIR, keep_table=True)
+    if "user_id" not in database.indexed_columns(table):
+        database.create_index(table, ["user_id"])
+    database.create_view(view, table, scores.columns)
+    remaining = scoring.preference_scores(log.where(F.col("run_label") < before))
+    database.replace(remaining, table, scoring.PAIR, keep_table=True)
+    return database.read_view(view, split_by="user_id")

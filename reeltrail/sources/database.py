@@ -3,13 +3,14 @@
 Executors write a staging table in parallel, and one transaction then moves it into place. Readers
 never see a half-written table, and any write can be repeated after a stop.
 
-Every table has one extra column, ``key_hash``. It splits a read evenly over tasks whatever the
+Every table has one extra, indexed column, ``key_hash``. It splits a read evenly over tasks whatever the
 keys look like, and gives a merge something to index even where keys are null.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -37,6 +38,11 @@ _DERBY_SETTINGS = {
 }
 
 
+def unique_name(prefix: str) -> str:
+    """A name for a table, index or view that no other run has used."""
+    return f"{_checked(prefix)}_{uuid.uuid4().hex[:10]}"
+
+
 class Database:
     """A database that takes and serves whole tables.
 
@@ -96,24 +102,49 @@ class Database:
         return cls(spark, f"jdbc:derby:{child(folder, 'serving')};create=true")
 
     def read(self, table: str) -> DataFrame:
-        rows = self.spark.read.jdbc(
-            self.url,
-            _checked(table),
-            column=KEY_HASH,
-            lowerBound=0,
-            upperBound=2**62,
-            numPartitions=self.connections,
-            properties={**self.properties, "fetchsize": str(self.batch_size)},
-        )
-        return rows.drop(KEY_HASH)
+        return self._read(table, KEY_HASH, 0, 2**62).drop(KEY_HASH)
 
-    def replace(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-        """Make ``rows`` the whole content of ``table``."""
-        staging = self._stage(rows, table, keys)
+    def read_view(self, view: str, split_by: str) -> DataFrame:
+        """Read a view in parallel, by equal ranges of an indexed integer column."""
         with self._transaction() as database:
-            if database.has_table(table):
+            low, high = (
+                database.number(f"SELECT {end}({_quoted(split_by)}) FROM {_checked(view)}")
+                for end in ("MIN", "MAX")
+            )
+        # Spark subtracts the bounds, and leaves the first and the last range open.
+        return self._read(view, split_by, max(low, -(2**61)), min(max(high, low), 2**61))
+
+    def create_index(self, table: str, columns: Sequence[str]) -> None:
+        with self._transaction() as database:
+            database.create_index(_checked(table), columns)
+
+    def indexed_columns(self, table: str) -> list[str]:
+        with self._transaction() as database:
+            return sorted(database.indexed_columns(table))
+
+    def create_view(self, view: str, table: str, columns: Sequence[str]) -> None:
+        shown = ", ".join(map(_quoted, columns))
+        with self._transaction() as database:
+            database.execute(f"CREATE VIEW {_checked(view)} AS SELECT {shown} FROM {_checked(table)}")
+
+    def replace(
+        self, rows: DataFrame, table: str, keys: Sequence[str], keep_table: bool = False
+    ) -> None:
+        """Make ``rows`` the whole content of ``table``, creating it if need be.
+
+        Args:
+            keep_table: Empty and refill the table, so that its grants, indexes and views stay.
+                Otherwise a new table takes its place, which is quicker and may change its columns.
+        """
+        with self._staged(rows, table, keys) as staging, self._transaction() as database:
+            if not database.has_table(table):
+                database.put_in_place(staging, table)
+            elif keep_table:
+                database.execute(f"TRUNCATE TABLE {table}")
+                database.copy(staging, table, [*rows.columns, KEY_HASH])
+            else:
                 database.execute(f"DROP TABLE {table}")
-            database.rename(staging, table)
+                database.put_in_place(staging, table)
 
     def append(self, rows: DataFrame, table: str, keys: Sequence[str], load: str) -> None:
         """Add ``rows`` to ``table``, creating it if need be, unless ``load`` was added before."""
@@ -123,44 +154,59 @@ class Database:
                 database.execute(f"CREATE TABLE {ledger} (load_name VARCHAR(255) PRIMARY KEY)")
             if database.number(f"SELECT COUNT(*) FROM {ledger} WHERE load_name = ?", load):
                 return
-        staging = self._stage(rows, table, keys)
-        with self._transaction() as database:
+        with self._staged(rows, table, keys) as staging, self._transaction() as database:
             database.execute(f"INSERT INTO {ledger} VALUES (?)", load)
-            if not database.has_table(table):
-                database.rename(staging, table)
-                return
-            columns = ", ".join(map(_quoted, [*rows.columns, KEY_HASH]))
-            database.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-            database.execute(f"DROP TABLE {staging}")
+            if database.has_table(table):
+                database.copy(staging, table, [*rows.columns, KEY_HASH])
+            else:
+                database.put_in_place(staging, table)
 
     def merge(self, changes: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Update the rows of ``table`` that share their keys with a change, and insert the rest."""
-        staging = self._stage(changes, table, keys)
-        with self._transaction() as database:
-            if not database.has_table(table):
-                database.rename(staging, table)
-                return
-            if not database.has_index(table):
-                database.execute(f"CREATE INDEX {table}_key ON {table} ({_quoted(KEY_HASH)})")
-            database.execute(_merge_statement(table, staging, changes.schema.fields, keys))
-            database.execute(f"DROP TABLE {staging}")
-
-    def _stage(self, rows: DataFrame, table: str, keys: Sequence[str]) -> str:
-        """Write ``rows`` to the staging table exactly once each, and return its name."""
-        staging = f"{_checked(table)}_staging"
+        with self._staged(changes, table, keys) as staging, self._transaction() as database:
+            if database.has_table(table):
+                database.execute(_merge_statement(table, staging, changes.schema.fields, keys))
+            else:
+                database.put_in_place(staging, table)
+
+    def _read(self, table: str, column: str, low: int, high: int) -> DataFrame:
+        return self.spark.read.jdbc(
+            self.url,
+            _checked(table),
+            column=column,
+            lowerBound=min(low, high),
+            upperBound=high,
+            numPartitions=self.connections,
+            properties={**self.properties, "fetchsize": str(self.batch_size)},
+        )
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, table: str, keys: Sequence[str]) -> Iterator[str]:
+        """The name of a new table that holds ``rows``. It is dropped unless the block renames it."""
+        staging = unique_name(f"{table}_new")
+        try:
+            self._fill(rows.withColumn(KEY_HASH, F.shiftrightunsigned(F.xxhash64(*keys), 2)), staging)
+            yield staging
+        finally:
+            with self._transaction() as database:
+                if database.has_table(staging):
+                    database.execute(f"DROP TABLE {staging}")
+
+    def _fill(self, rows: DataFrame, staging: str) -> None:
+        """Write ``rows`` to the staging table exactly once each."""
         options = {
             **self.properties,
             "numPartitions": str(self.connections),
             "batchsize": str(self.batch_size),
         }
-        with cached(rows.withColumn(KEY_HASH, F.shiftrightunsigned(F.xxhash64(*keys), 2))) as keyed:
-            expected = keyed.count()
+        with cached(rows):
+            expected = rows.count()
             # A task that is lost right after its commit runs again and writes its rows twice.
             for _ in range(_STAGING_ATTEMPTS):
-                keyed.write.jdbc(self.url, staging, "overwrite", options)
+                rows.write.jdbc(self.url, staging, "overwrite", options)
                 with self._transaction() as database:
                     if database.number(f"SELECT COUNT(*) FROM {staging}") == expected:
-                        return staging
+                        return
         raise RuntimeError(f"{staging} did not end up with the {expected} rows written to it")
 
     @contextmanager
@@ -196,19 +242,28 @@ class _Transaction:
             result.next()
             return result.getLong(1)
 
-    def rename(self, table: str, name: str) -> None:
+    def create_index(self, table: str, columns: Sequence[str]) -> None:
+        listed = ", ".join(map(_quoted, columns))
+        self.execute(f"CREATE INDEX {unique_name('by_key')} ON {table} ({listed})")
+
+    def put_in_place(self, staging: str, table: str) -> None:
+        self.create_index(staging, [KEY_HASH])
         template = "RENAME TABLE {} TO {}" if self._derby else "ALTER TABLE {} RENAME TO {}"
-        self.execute(template.format(table, name))
+        self.execute(template.format(staging, table))
+
+    def copy(self, staging: str, table: str, columns: Sequence[str]) -> None:
+        listed = ", ".join(map(_quoted, columns))
+        self.execute(f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {staging}")
 
     def has_table(self, table: str) -> bool:
         name = self._stored_name(table)
         found = self._connection.getMetaData().getTables(None, self._schema(), name, None)
         return name in _column(found, "TABLE_NAME")
 
-    def has_index(self, table: str) -> bool:
+    def indexed_columns(self, table: str) -> list[str]:
         catalog = self._connection.getMetaData()
         found = catalog.getIndexInfo(None, self._schema(), self._stored_name(table), False, True)
-        return KEY_HASH in _column(found, "COLUMN_NAME")
+        return _column(found, "COLUMN_NAME")
 
     def _schema(self) -> str:
         return self._connection.getSchema()

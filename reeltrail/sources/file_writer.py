@@ -1,0 +1,56 @@
+"""Writing single files under given names from inside tasks, which Spark's writers cannot do."""
+
+from __future__ import annotations
+
+import posixpath
+import re
+import struct
+import sys
+import uuid
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+
+# Ship these functions with the tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_CHECKSUM_BLOCK = 512
+
+
+def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the file at each ``path`` its ``content``, and yield the paths."""
+    systems: dict[str, fs.FileSystem] = {}
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
+            scheme, host, place = re.fullmatch(r"(?s)(?:(\w+):)?(?://([^/]*))?(/.*)", path).groups("")
+            root = f"{'s3' if scheme == 's3a' else scheme or 'file'}://{host}/"
+            if root not in systems:
+                systems[root] = fs.FileSystem.from_uri(root)[0]
+            in_bucket = systems[root].type_name not in ("local", "hdfs")
+            _replace(systems[root], host + place if in_bucket else place, content)
+        yield batch.select(["path"])
+
+
+def _replace(system: fs.FileSystem, path: str, content: bytes) -> None:
+    """Readers see the old content or the new, wherever this stops."""
+    folder, name = posixpath.split(path)
+    draft, sidecar = f"{folder}/.{uuid.uuid4().hex}.draft", f"{folder}/.{name}.crc"
+    # Hadoop checks a local file against its sidecar, and skips the check while that is empty.
+    has_sidecar = system.get_file_info(sidecar).is_file
+    _write(system, draft, content)
+    if has_sidecar:
+        _write(system, sidecar, b"")
+    system.move(draft, path)
+    if has_sidecar:
+        blocks = (content[at : at + _CHECKSUM_BLOCK] for at in range(0, len(content), _CHECKSUM_BLOCK))
+        sums = [_CHECKSUM_BLOCK, *map(zlib.crc32, blocks)]
+        _write(system, draft, b"crc\0" + struct.pack(f">{len(sums)}I", *sums))
+        system.move(draft, sidecar)
+
+
+def _write(system: fs.FileSystem, path: str, content: bytes) -> None:
+    with system.open_output_stream(path, compression=None) as stream:
+        stream.write(content)

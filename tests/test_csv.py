@@ -11,10 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reeltrail.functions import csv_text
-from reeltrail.jobs import upkeep
+from reeltrail.jobs import loading, upkeep
 from reeltrail.operators import csv_files
 from reeltrail.schemas import INTERACTION
-from reeltrail.sources.csv_folders import RunFolders, read_csv, read_files, read_inferred, write_csv
+from reeltrail.sources.csv_folders import RunFolders, read_csv, read_files, write_csv
 from tests.builders import files, interactions
 from tests.comparison import assert_rows, rows_of
 from tests.odd_tables import ODD_TEXT
@@ -103,9 +103,27 @@ def test_a_reordered_header_fails_the_read(spark, tmp_path):
         read_csv(spark, str(tmp_path), INTERACTION).collect()
 
 
-def test_folders_can_be_read_without_a_schema(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,page\r\n1,"a ""b"""\r\n')
-    inferred = read_inferred(spark, str(tmp_path))
+def test_folders_can_be_loaded_without_a_schema(spark, tmp_path):
+    header = "id,page,ID,,at\r\n"
+    bodies = {
+        "b": f'{header}1,"a ""b""",0.0,,2025-01-01\r\n2,,-0,,2025-01-01T09:00:00+09:00,extra\r\n',
+        "c": f"{header}+2,x,3000000000.5\r\n",
+        "a": "other\r\n1\r\n",
+        "d": "",
+    }
+    described = loading.load_without_schema(files(spark, bodies), str(tmp_path))
+    assert_rows(
+        described,
+        [
+            (1, "id", "int", 3, 0, 2, 5.0),
+            (2, "page", "string", 3, 1, 2, None),
+            (3, "ID", "double", 3, 0, 2, 3000000000.5),
+            (4, "", "string", 3, 3, 0, None),
+            (5, "at", "timestamp", 3, 1, 1, None),
+        ],
+    )
+    assert_rows(spark.read.parquet(str(tmp_path / "set_aside")), [("a", ["other"]), ("d", None)])
+    inferred = spark.read.parquet(str(tmp_path / "records")).where("id = 1").select("id", "page")
     assert inferred.dtypes == [("id", "int"), ("page", "string")]
     assert_rows(inferred, [(1, 'a "b"')])
 
@@ -134,3 +152,15 @@ def test_compaction_recovers_swapped_columns_and_replaces_its_table(spark, tmp_p
         [(1, "main", "2025-03-31", "a.csv"), (2, "main", None, "b.csv")],
     )
     assert (path / "interaction_events" / "event_date=2025-03-31").is_dir()
+
+
+def test_files_of_zero_bytes_pass_the_gate_and_audit_as_empty(spark, tmp_path):
+    (tmp_path / "run_label=2025-05-20_01-00-00").mkdir()
+    (tmp_path / "run_label=2025-05-20_01-00-00" / "a b+%41.csv").touch()
+    (tmp_path / "c d+%41.csv").write_text(",".join(INTERACTION.columns))
+    landed = read_files(spark, str(tmp_path))
+    csv_files.require_files(landed, "2025-05-20_*.csv")
+    assert_rows(
+        csv_files.audit(landed, INTERACTION).select("file_name", "status"),
+        [("2025-05-20_01-00-00_a b+%41.csv", "empty"), ("c d+%41.csv", "header_only")],
+    )

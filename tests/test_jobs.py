@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 
 from reeltrail import cli
 from reeltrail.functions.signals import Weights
 from reeltrail.jobs.activity import ReportStore
+from reeltrail.jobs.erasure import erase_users
 from reeltrail.jobs.scoring import SERVING_TABLE, ScorePublisher, land_and_score
 from reeltrail.jobs.shared import set_aside_files
 from reeltrail.jobs.takeover import OffsetLanding
 from reeltrail.jobs.totals import ScoreTotals
 from reeltrail.operators.reports import HOURLY
 from reeltrail.schemas import ACTIVITY, COMMIT_SCHEMA, INTERACTION
+from reeltrail.sources.csv_folders import read_csv, write_csv
 from reeltrail.sources.database import Database
 from reeltrail.sources.topics import FileTopic
 from reeltrail.streaming.interactions import RunningScores
@@ -191,3 +195,51 @@ def test_totals_take_each_batch_once_and_a_null_can_become_a_number(spark, tmp_p
     assert totals.merge(late, "second")
     assert not totals.merge(late, "second")
     assert_rows(totals.scores(), [(None, "M", 0, 2, "2"), (1, "M", 1, 1, "1")])
+
+
+def test_what_one_command_lands_another_scores_on_that_date_only(spark, tmp_path, run):
+    messages(spark, [CLICK, CLICK]).write.parquet(str(tmp_path / "topic"))
+    today, tomorrow = (f"--run-time={RUN_TIME + timedelta(days=n)}" for n in range(2))
+    run("land", "interaction", today, topic_folder="topic", landing="landing")
+    assert run("score-files", tomorrow, files="landing/events", output="out") == cli.NOTHING_LANDED
+    assert run("score-files", today, files="landing/events", output="out") == 0
+    snapshots = ScorePublisher(spark, str(tmp_path / "out")).snapshots
+    assert_rows(snapshots.read_all(), [(RUN_DATE, 1, "M", 2)])
+    assert run("history", landing="landing", output="out") == 0
+    history = spark.read.parquet(str(tmp_path / "out" / "score_history"))
+    assert_rows(history, [(1, "M", RUN_DATE, None, 2)])
+
+
+def test_the_scoring_flow_says_when_its_date_landed_nothing(spark, tmp_path, run, caplog):
+    messages(spark, [CLICK]).write.parquet(str(tmp_path / "topic"))
+    folders = {"topic_folder": "topic", "landing": "landing", "output": "out"}
+    today, tomorrow = (f"--run-time={RUN_TIME + timedelta(days=n)}" for n in range(2))
+    assert run("scoring", today, "--strict", **folders) == 0
+    assert run("scoring", tomorrow, "--strict", **folders) == cli.NOTHING_LANDED
+    assert "landed anything" not in caplog.text
+    assert run("scoring", tomorrow, **folders) == 0
+    assert "no run of 2025-05-21 has landed anything" in caplog.text
+
+
+def test_erasure_changes_only_the_users_records(spark, tmp_path, run):
+    # The stray byte, the ragged record and the ids are made up for the test.
+    bodies = {
+        "mixed.csv": b'\r\npage,user_id\r\n77,1\r\n"a\r\n77","77"\r\n\r\n\xff,177,x\nb\r\nc,77',
+        "all.csv": "user_id,user_id\n77,1\né,2\n".encode(),
+        "none.csv": b"user_id,page\r\n7,77\r\n",
+        "foreign.csv": b"page\r\n77\r\n",
+    }
+    folder = tmp_path / "files"
+    write_csv(interactions(spark, [CLICK, {"user_id": 77}]).coalesce(1), str(folder / "own"), INTERACTION)
+    for name, body in bodies.items():
+        (folder / name).write_bytes(body)
+    untouched = (folder / "none.csv").stat().st_mtime_ns
+    table(spark, "user_id string", [{"user_id": each} for each in ("77", "é", None)]).write.parquet(str(tmp_path / "users"))
+
+    assert run("erase", files="files", users="users") == 0
+    bodies["mixed.csv"] = b"\r\npage,user_id\r\n77,1\r\n\r\n\xff,177,x\nb\r\n"
+    bodies["all.csv"] = b"user_id,user_id\n"
+    assert {path.name: path.read_bytes() for path in folder.iterdir() if path.is_file()} == bodies
+    assert (folder / "none.csv").stat().st_mtime_ns == untouched
+    assert_rows(read_csv(spark, str(folder / "own"), INTERACTION).select("user_id"), [(1,)])
+    assert erase_users(spark, str(folder), spark.read.parquet(str(tmp_path / "users"))).isEmpty()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from reeltrail import storage
 from reeltrail.joins import fits_broadcast, lookup_join
+from reeltrail.plans.scoring.queries import serving_table_append
 from reeltrail.session import object_store_settings, temporary_settings
 from reeltrail.sources import versioned
 from reeltrail.sources.database import SETTINGS_PREFIX, Database
@@ -64,6 +65,41 @@ def test_a_write_without_its_marker_changes_nothing(spark, tmp_path, rows, monke
     assert_rows(table.read(), [(1, "a", 3)])
 
 
+def test_a_lookup_reads_only_the_buckets_that_it_touches(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), COLUMNS, KEYS, bucket_by="id")
+    table.upsert(rows(*((n, "a", n) for n in range(200)), (None, "a", 0)), "first")
+    table.upsert(rows((7, "a", -7), (500, "a", 5)), "second")
+    found = table.read_matching(tuples(spark, "id bigint", [(7,), (None,)]))
+    assert_rows(found, [(7, "a", -7), (None, "a", 0)])
+    assert sum("version=0" in path for path in found.inputFiles()) <= 2
+    assert sum("version=0" in path for path in table.read().inputFiles()) == versioned.BUCKETS
+
+
+def test_old_commits_are_not_listed_but_their_batches_stay_done(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "_COMMITS_PER_PAGE", 2)
+    table = VersionedTable(spark, str(tmp_path), COLUMNS, KEYS, max_parts=2)
+    for number in (*range(7), 0):
+        table.upsert(rows((1, "a", number)), str(number))
+    assert [commit.batch for commit in table.commits()] == ["4", "5", "6"]
+    assert_rows(table.read(), [(1, "a", 6)])
+
+
+def test_database_reload_keeps_the_table_with_its_index_and_view(database, rows):
+    database.replace(rows(*ROWS), "scores", KEYS)
+    database.create_index("scores", ["id"])
+    database.create_view("shown", "scores", ["id", "name", "score"])
+    for values in ([], [(-(2**63), "a", 1), (2**63 - 1, "b", 2), *ROWS]):
+        database.replace(rows(*values), "scores", KEYS, keep_table=True)
+        assert_rows(database.read_view("shown", split_by="id"), values)
+    assert database.indexed_columns("scores") == ["id", "key_hash"]
+
+
+def test_two_inputs_on_one_database_do_not_see_each_other(spark, database, odd_dir, empty_dir):
+    with temporary_settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+        first, second = (serving_table_append(spark, each) for each in (odd_dir, empty_dir))
+    assert first.count() > 0 and second.isEmpty()
+
+
 def test_database_replace_leaves_only_the_last_rows(database, rows):
     database.replace(rows((9, "gone", 9)), "scores", KEYS)
     database.replace(rows(*ROWS), "scores", KEYS)
