@@ -53,6 +53,7 @@ def text_features(text: bytes) -> np.ndarray:
         b"repetition": 10 * (1 - len(distinct) / max(len(words), 1)),
         b"stutter": 10 * sum(map(bytes.__eq__, words, words[1:])) / max(len(words), 1),
         b"punctuation": 30 * (1 - len(text.translate(None, _PUNCTUATION)) / size),
+        b"bare symbols": 10 * (1 - len(words) / max(len(text.split()), 1)),
         b"capitals": 10 * (1 - len(text.translate(None, _UPPER_CASE)) / size),
     }
     levels = (b"%s %d" % (name, n) for name, value in measures.items() for n in range(int(value)))
@@ -67,7 +68,7 @@ def train(
     text: str = "text",
     doc_id: str = "doc_id",
     max_examples: int = 10_000,
-    penalty: float = 0.3,
+    penalty: float = 0.05,
 ) -> OrdinalModel:
     """Fit the model to the whole texts of at most ``max_examples`` rated documents.
 
