@@ -48,7 +48,8 @@ class Field:
 
     def _propagate(self, graph: Graph, messages: np.ndarray, rounds: int) -> np.ndarray:
         """Update in place the log-messages that reach each edge's two ends; return log-beliefs."""
-        local = np.where(graph.allowed, sum(self.unary[each] for each in graph.features.T), _RULED_OUT)
+        scores = sum(self.unary[feature] for feature in graph.features.T)
+        local = np.where(graph.allowed, scores, _RULED_OUT)
         ends = graph.edges.T[:2]
         by_type = [np.flatnonzero(graph.edges[:, 2] == kind) for kind in range(len(self.pairwise))]
         beliefs = local + _add_up(ends, messages, len(local))

@@ -123,17 +123,18 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(equal) / FINGERPRINT_BYTES
 
 
-def band_keys(print_: Column, bands: int, band_samples: int) -> Column:
+def band_keys(samples: Column, bands: int, band_samples: int) -> Column:
     """A hash of each band: a few samples, drawn at random from one walk."""
     chance = random.Random(2)
     places = [
         [band % WALKS * SAMPLES + at + 1 for at in chance.sample(range(SAMPLES), band_samples)]
         for band in range(bands)
     ]
-    return F.transform(
-        F.array(*map(F.lit, places)),
-        lambda band, number: F.xxhash64(number, F.transform(band, lambda at: F.substring(print_, at, 1))),
-    )
+
+    def key(band: Column, number: Column) -> Column:
+        return F.xxhash64(number, F.transform(band, lambda at: F.substring(samples, at, 1)))
+
+    return F.transform(F.array(*map(F.lit, places)), key)
 
 
 def near_copy_groups(
@@ -170,9 +171,9 @@ def near_copy_groups(
 
     roots = alike.select(F.col("parent").alias("node"), "parent").distinct()
     candidates = alike.unionByName(roots).withColumnRenamed("parent", "bucket")
-    texts = materialize(rows.withColumnRenamed("doc_id", "node").join(candidates, "node").distinct())
-    links = bucket_links(texts, partial(_few_edits, max_edit_share), chunk_size=64)
-    return label_rows(prints.drop("print"), "digest", classes, links).select("doc_id", "component_id")
+    texts = rows.withColumnRenamed("doc_id", "node").join(candidates, "node").distinct()
+    links = bucket_links(materialize(texts), partial(_few_edits, max_edit_share), chunk_size=64)
+    return label_rows(prints.drop("print"), "digest", classes, links).drop("digest")
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -183,9 +184,11 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     goal, reach = len(other) - len(one), {}
     for edits in range(limit + 1):
         left, before, reach = limit - edits, reach, {}
-        for shift in range(max(-edits, goal - left, -len(one)), min(edits, goal + left, len(other)) + 1):
-            at = max(before.get(shift, -1) + 1, before.get(shift + 1, -1) + 1, before.get(shift - 1, 0))
-            at = min(max(at, -shift), len(one), len(other) - shift)
+        lowest, highest = max(-edits, goal - left, -len(one)), min(edits, goal + left, len(other))
+        for shift in range(lowest, highest + 1):
+            substituted, deleted = (before.get(each, -1) + 1 for each in (shift, shift + 1))
+            at = max(substituted, deleted, before.get(shift - 1, 0), -shift)
+            at = min(at, len(one), len(other) - shift)
             reach[shift] = at + _common_length(one, at, other, at + shift)
         if reach.get(goal) == len(one):
             return True
@@ -211,7 +214,8 @@ def _alike(min_likeness: float, members: pa.Table):
 def _few_edits(max_share: float, members: pa.Table):
     texts = members["text"].to_pylist()
 
-    def close(one: str, other: str) -> bool:
+    def close(left: int, right: int) -> bool:
+        one, other = texts[left], texts[right]
         return within_edits(one, other, int(max_share * max(len(one), len(other))))
 
-    return lambda left, right: np.array([close(texts[a], texts[b]) for a, b in zip(left, right)], bool)
+    return lambda left, right: np.fromiter(map(close, left, right), bool)

@@ -213,7 +213,9 @@ class Page:
 
     def _flush(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).lstrip("\ufeff").split())):
-            self.blocks.append(Block(text, _token(text, self._open.token), self._open, self._linked))
+            self.blocks.append(
+                Block(text, _token(text, self._open.token), self._open, self._linked)
+            )
         self._parts, self._linked, self._in_link = [], 0, False
 
     def _start_tag(self, tag: str, attributes: str) -> None:

@@ -94,7 +94,9 @@ def deduce_templates(
         top), its ``pages``, the tokens of its ``elements`` and ``fixed_texts``, the usual prose of
         its ``slots``, and whether it ``is_record``: several elements that repeat together.
     """
-    rows = pages.select(url_host(column(url)).alias("host"), text_of(html).cast("binary").alias("html"))
+    rows = pages.select(
+        url_host(column(url)).alias("host"), text_of(html).cast("binary").alias("html")
+    )
     outlines = materialize(
         map_slices(rows, "html", _outlines, _OUTLINE, keep=["host"])
         .groupBy("host", "identity")
@@ -107,7 +109,7 @@ def deduce_templates(
 
 
 def _frequent_tokens(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """The frequent tokens of each host, with the hash of their occurrence vector as ``class_id``."""
+    """Each host's frequent tokens, with the hash of their occurrence vector as ``class_id``."""
     tokens = (
         outlines.select("host", "identity", F.inline("tokens"))
         .groupBy("host", "token", "is_element", "slot")
@@ -193,11 +195,14 @@ def _placings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         classes: dict[str, dict[int, int]] = {}
         placings = []
-        for host, elements, members in zip(rows["host"].to_pylist(), rows["elements"], rows["members"]):
+        hosts = rows["host"].to_pylist()
+        for host, elements, members in zip(hosts, rows["elements"], rows["members"]):
             if host not in classes:
                 classes[host] = {each["token"]: each["class_id"] for each in members.as_py()}
             placings.append(place_classes(elements.as_py(), classes[host]))
-        yield pa.record_batch({"host": rows["host"], "placings": pa.array(placings, pa.list_(placing))})
+        yield pa.record_batch(
+            {"host": rows["host"], "placings": pa.array(placings, pa.list_(placing))}
+        )
 
 
 def place_classes(

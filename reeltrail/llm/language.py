@@ -102,7 +102,8 @@ def train(
     table = np.zeros((len(languages) + 1, _BUCKETS))
     table[places, counts["bucket"].to_numpy()] = counts["count"].to_numpy()
     table[-1] = 1
-    table = (1 - _UNSEEN_SHARE) * table / table.sum(axis=1, keepdims=True) + _UNSEEN_SHARE / _BUCKETS
+    table /= table.sum(axis=1, keepdims=True)
+    table = (1 - _UNSEEN_SHARE) * table + _UNSEEN_SHARE / _BUCKETS
     weights = (_TRIGRAM_WEIGHT * np.log(table)).astype(np.float32)
     weights[:, 0] = 0
     return TextModel((*languages.tolist(), UNDETERMINED), weights)

@@ -86,7 +86,9 @@ def _weighed(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFr
 
     # Sources are numbered range by range. Only the ranges' counts pass through a single task.
     order = F.col("group.source").asc_nulls_last()
-    ranges = materialize(sources.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
+    ranges = materialize(
+        sources.repartitionByRange(order).withColumn("part", F.spark_partition_id())
+    )
     before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     starts = ranges.groupBy("part").count().select("part", before.alias("before"))
     place = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
@@ -183,9 +185,9 @@ def _round(rated: DataFrame, seed: int) -> DataFrame:
     dealt = rated.groupBy("group", "source_size", "target", lane).agg(
         F.sort_array(F.collect_list(member), asc=False).alias("docs")
     )
-    decided = dealt.select(
-        "*", F.inline(F.arrays_zip(F.col("docs").alias("doc"), _round_ups(F.col("docs")).alias("up")))
-    )
+    docs = F.col("docs")
+    decisions = F.arrays_zip(docs.alias("doc"), _round_ups(docs).alias("up"))
+    decided = dealt.select("*", F.inline(decisions))
     return decided.select(
         "doc.doc_id",
         "group.source",

@@ -66,7 +66,9 @@ def cut_pieces(
     return rows.mapInArrow(cut, StructType([rows.schema["doc_id"], *added]))
 
 
-def _pieces(doc_ids: pa.Array, docs: list[np.ndarray], end_id: int, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, docs: list[np.ndarray], end_id: int, capacity: int
+) -> pa.RecordBatch:
     sizes = np.array(list(map(len, docs))) + 1
     ids = np.insert(np.concatenate(docs).astype("<u4"), np.cumsum(sizes - 1), end_id)
     counts = -(-sizes // capacity)
@@ -123,7 +125,9 @@ def sequences(packed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     grouped = packed.groupBy("sequence_id").agg(parts)
-    return grouped.select("sequence_id", joined.alias("ids"), F.col("parts.length").alias("lengths"))
+    return grouped.select(
+        "sequence_id", joined.alias("ids"), F.col("parts.length").alias("lengths")
+    )
 
 
 def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:

@@ -60,11 +60,15 @@ _PLAIN_LINES = (
     "{thing}: {place} and {code}",
 )
 _PHONE_FORMS = ("###-###-####", "###) ###-####", "0## ### ####", "0# ## ## ## ##", "0###/#######")
-_KINDS = {"first": "name", "last": "name", "phone": "phone", "secret": "secret", "access_key": "secret"}
+_KINDS = {
+    "first": "name", "last": "name", "phone": "phone", "secret": "secret", "access_key": "secret"
+}
 
 
-def made_up_examples(background: Sequence[str], count: int = 400, seed: int = 0) -> Iterator[Example]:
-    """``count`` annotated texts. Each of the ``background`` texts is used in one, while they last."""
+def made_up_examples(
+    background: Sequence[str], count: int = 400, seed: int = 0
+) -> Iterator[Example]:
+    """``count`` annotated texts, each around one of the ``background`` texts while those last."""
     chance = random.Random(seed)
     for number in range(count):
         values = _values(chance)

@@ -80,8 +80,8 @@ class Mentions:
         spans: list[Span] = []
         for node in np.flatnonzero((labels != PLAIN) & self.graph.allowed[:, PLAIN]):
             span = Span(LABELS[labels[node]], int(self.starts[node]), int(self.ends[node]))
-            last = spans[-1] if spans else None
-            if last and last.kind == span.kind and _JOINERS.fullmatch(self.text, last.end, span.start):
+            same_kind = spans and spans[-1].kind == span.kind
+            if same_kind and _JOINERS.fullmatch(self.text, spans[-1].end, span.start):
                 span = span._replace(start=spans.pop().start)
             spans.append(span)
         return spans
@@ -132,13 +132,13 @@ class Mentions:
                 earlier = {first.setdefault(word, node), last.get(word, node)} - {node}
                 edges += [(other, node, SKIP_EDGE) for other in sorted(earlier)]
                 last[word] = node
-        known = self._known[words]
-        allowed = np.where((known == PLAIN)[:, None], _FREE_LABELS, np.eye(len(LABELS), dtype=bool)[known])
+        known = self._known[words, None]
+        allowed = np.where(known == PLAIN, _FREE_LABELS, known == np.arange(len(LABELS)))
         return Graph(np.array(features), allowed, np.array(edges, int).reshape(-1, 3))
 
     def _features(self, place: int, word: str, gap: str, number_shape: str) -> list[int]:
-        classes = self._classes[self._word_starts[place] : self._word_ends[place]].tobytes().hex()[1::2]
-        shape = _RUNS.sub(r"\1", classes)
+        classes = self._classes[self._word_starts[place] : self._word_ends[place]]
+        shape = _RUNS.sub(r"\1", (classes + ord("0")).tobytes().decode())
         shape = shape if len(shape) < 4 else "".join(sorted(set(shape))) + "mixed"
         size = len(word).bit_length()
         cues = [_CUE_OF.get(self._word(place - back), "") for back in range(4)]

@@ -23,7 +23,9 @@ class Span(NamedTuple):
 # Group 1 is the match. Where it fails at the start of a run it fails all along it, so the second
 # branch skips the run, which keeps the search linear.
 _PATTERNS = {
-    "email": re.compile(r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+"),
+    "email": re.compile(
+        r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+"
+    ),
     "ip": re.compile(r"([0-9]++(?:\.[0-9]++){3})|[0-9]+"),
     "card": re.compile(r"([0-9](?:[ -]?[0-9])++)"),
     "phone": re.compile(r"(\+[0-9][ ().0-9-]+[0-9])"),

@@ -95,7 +95,9 @@ def train(
     return fit(features.flatten().to_numpy(), sizes, examples["grade"].to_numpy(), penalty)
 
 
-def fit(buckets: np.ndarray, sizes: np.ndarray, ratings: np.ndarray, penalty: float) -> OrdinalModel:
+def fit(
+    buckets: np.ndarray, sizes: np.ndarray, ratings: np.ndarray, penalty: float
+) -> OrdinalModel:
     """Maximise the likelihood of ``ratings``; ``sizes`` says how many ``buckets`` each text has.
 
     The ridge ``penalty`` is looser for a feature the more it tells about the grade on its own, so
@@ -156,7 +158,9 @@ def score(
     def compute(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
         if not len(grades):
             nulls = [None] * len(rows)
-            return {"expected_grade": nulls, "tail_probability": nulls, "selected": [False] * len(rows)}
+            return {
+                "expected_grade": nulls, "tail_probability": nulls, "selected": [False] * len(rows)
+            }
         features = _feature_lists(rows)["features"]
         sizes = np.array(list(map(len, features)))
         scores = segment_sums(shared.value[np.concatenate(features)], np.cumsum([0, *sizes]))

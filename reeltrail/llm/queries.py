@@ -130,7 +130,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document for a mix of 1.5 times the corpus, none more than twice."""
     mixed = mixing.mix(read_table(spark, data_dir, "documents"), **MIX)
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "rate", "source")
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", taken, "copies", "rate", "source"
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

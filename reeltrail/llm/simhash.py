@@ -75,7 +75,9 @@ def fingerprints(
     return map_slices(rows, "text", compute, "fingerprint long", keep=["doc_id"])
 
 
-def group_fingerprints(prints: DataFrame, max_distance: int = 4, chunk_size: int = 512) -> DataFrame:
+def group_fingerprints(
+    prints: DataFrame, max_distance: int = 4, chunk_size: int = 512
+) -> DataFrame:
     """Add to each ``doc_id`` and ``fingerprint`` the smallest id it reaches, as ``component_id``.
 
     Equal fingerprints are one node of the search, so copies cost nothing. ``chunk_size`` only
