@@ -15,7 +15,7 @@ from reeltrail.storage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's labelled languages, or have no letters."""
+    """Drop the documents that have no letters, or are in none of the labelled languages."""
     return language.drop_rejected(docs, queries.language_model(spark, sf_dir), host="source")
 
 
@@ -25,7 +25,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents linked by SimHashes at most 4 bits apart, keep the one of the smallest id."""
+    """Of the documents linked by SimHashes at most 4 bits apart, keep the smallest id."""
     return simhash.drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
