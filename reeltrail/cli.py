@@ -152,7 +152,9 @@ def _topic(options: argparse.Namespace, kind: EventKind) -> Topic:
 
 def _publisher(spark: SparkSession, options: argparse.Namespace) -> scoring.ScorePublisher:
     database = Database.configured(spark, options.jdbc_url)
-    return scoring.ScorePublisher(spark, options.output, database, options.table, options.keep_table)
+    return scoring.ScorePublisher(
+        spark, options.output, database, options.table, options.keep_table
+    )
 
 
 def _run_time(text: str) -> datetime:
@@ -182,8 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     landing = (*topic, _landing_option, _strict_option)
     files = (_files_option, _output_option)
     serving = (_database_option, _table_option)
+    published = (_output_option, *serving)
     command("activity", _activity, "land new activity, then report", *landing, _output_option)
-    command("scoring", _scoring, "land, then score", *landing, _output_option, *serving, _gate_option)
+    command("scoring", _scoring, "land, then score", *landing, *published, _gate_option)
     command("land", _land, "only land a topic as CSV", _kind_option, *landing)
     command("take-over", _take_over, "land a group's backlog", _kind_option, _group_options, *topic)
     command("follow", _follow, "keep a table current", _live_options, _topic_options)

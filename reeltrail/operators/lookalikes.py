@@ -117,7 +117,9 @@ def _bucket_mates(members: DataFrame) -> DataFrame:
         .select("*", F.explode("ones").alias("first"))
         .select("low", "high", "first", F.explode("others").alias("second"))
         .where((F.col("low") < F.col("high")) | (F.col("first.id") < F.col("second.id")))
-        .select(F.least("first", "second").alias("one"), F.greatest("first", "second").alias("other"))
+        .select(
+            F.least("first", "second").alias("one"), F.greatest("first", "second").alias("other")
+        )
     )
 
 

@@ -3,8 +3,8 @@
 Executors write a staging table in parallel, and one transaction then moves it into place. Readers
 never see a half-written table, and any write can be repeated after a stop.
 
-Every table has one extra, indexed column, ``key_hash``. It splits a read evenly over tasks whatever the
-keys look like, and gives a merge something to index even where keys are null.
+Every table has one extra, indexed column, ``key_hash``. It splits a read evenly over tasks
+whatever the keys look like, and lets a merge find its rows even where keys are null.
 """
 
 from __future__ import annotations
@@ -125,7 +125,9 @@ class Database:
     def create_view(self, view: str, table: str, columns: Sequence[str]) -> None:
         shown = ", ".join(map(_quoted, columns))
         with self._transaction() as database:
-            database.execute(f"CREATE VIEW {_checked(view)} AS SELECT {shown} FROM {_checked(table)}")
+            database.execute(
+                f"CREATE VIEW {_checked(view)} AS SELECT {shown} FROM {_checked(table)}"
+            )
 
     def replace(
         self, rows: DataFrame, table: str, keys: Sequence[str], keep_table: bool = False
@@ -182,10 +184,11 @@ class Database:
 
     @contextmanager
     def _staged(self, rows: DataFrame, table: str, keys: Sequence[str]) -> Iterator[str]:
-        """The name of a new table that holds ``rows``. It is dropped unless the block renames it."""
+        """Name a new table that holds ``rows``. It is dropped unless the block renames it."""
         staging = unique_name(f"{table}_new")
+        keyed = rows.withColumn(KEY_HASH, F.shiftrightunsigned(F.xxhash64(*keys), 2))
         try:
-            self._fill(rows.withColumn(KEY_HASH, F.shiftrightunsigned(F.xxhash64(*keys), 2)), staging)
+            self._fill(keyed, staging)
             yield staging
         finally:
             with self._transaction() as database:

@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 # Ship these functions with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_URI = re.compile(r"(?:(\w+):)?(?://([^/]*))?(/.*)", re.DOTALL)
 _CHECKSUM_BLOCK = 512
 
 
@@ -25,7 +26,7 @@ def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     systems: dict[str, fs.FileSystem] = {}
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-            scheme, host, place = re.fullmatch(r"(?s)(?:(\w+):)?(?://([^/]*))?(/.*)", path).groups("")
+            scheme, host, place = _URI.fullmatch(path).groups("")
             root = f"{'s3' if scheme == 's3a' else scheme or 'file'}://{host}/"
             if root not in systems:
                 systems[root] = fs.FileSystem.from_uri(root)[0]
@@ -45,8 +46,8 @@ def _replace(system: fs.FileSystem, path: str, content: bytes) -> None:
         _write(system, sidecar, b"")
     system.move(draft, path)
     if has_sidecar:
-        blocks = (content[at : at + _CHECKSUM_BLOCK] for at in range(0, len(content), _CHECKSUM_BLOCK))
-        sums = [_CHECKSUM_BLOCK, *map(zlib.crc32, blocks)]
+        starts = range(0, len(content), _CHECKSUM_BLOCK)
+        sums = [_CHECKSUM_BLOCK, *(zlib.crc32(content[at : at + _CHECKSUM_BLOCK]) for at in starts)]
         _write(system, draft, b"crc\0" + struct.pack(f">{len(sums)}I", *sums))
         system.move(draft, sidecar)
 

@@ -230,11 +230,15 @@ def test_erasure_changes_only_the_users_records(spark, tmp_path, run):
         "foreign.csv": b"page\r\n77\r\n",
     }
     folder = tmp_path / "files"
-    write_csv(interactions(spark, [CLICK, {"user_id": 77}]).coalesce(1), str(folder / "own"), INTERACTION)
+    write_csv(
+        interactions(spark, [CLICK, {"user_id": 77}]).coalesce(1), str(folder / "own"), INTERACTION
+    )
     for name, body in bodies.items():
         (folder / name).write_bytes(body)
     untouched = (folder / "none.csv").stat().st_mtime_ns
-    table(spark, "user_id string", [{"user_id": each} for each in ("77", "é", None)]).write.parquet(str(tmp_path / "users"))
+    table(
+        spark, "user_id string", [{"user_id": each} for each in ("77", "é", None)]
+    ).write.parquet(str(tmp_path / "users"))
 
     assert run("erase", files="files", users="users") == 0
     bodies["mixed.csv"] = b"\r\npage,user_id\r\n77,1\r\n\r\n\xff,177,x\nb\r\n"

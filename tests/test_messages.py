@@ -85,7 +85,9 @@ def test_text_columns_take_json_text_and_the_last_of_a_repeated_key(spark):
 
 
 def test_numbers_in_text_columns_keep_their_spelling(spark):
-    tokens = ["1e400", "12345678901234567890.123456789", "1.10", "-0", "9" * 2000, '[1.10,{"a":2E0}]']
+    tokens = [
+        "1e400", "12345678901234567890.123456789", "1.10", "-0", "9" * 2000, '[1.10,{"a":2E0}]'
+    ]
     payloads = [f'{{"movie_id": "1.10", "page": {token}, "rating": 4}}' for token in tokens]
     decoded = decode(messages(spark, payloads), INTERACTION).select("movie_id", "page", "rating")
     assert_rows(decoded, [("1.10", token, 4) for token in tokens])
@@ -123,7 +125,9 @@ def strictly_decoded(text: str) -> tuple:
 def test_decoding_agrees_with_a_strict_parser_on_mangled_messages(spark):
     dice = random.Random(7)
     keys = ['"page"', '"rating"', '"other"', '"r\\u0061ting"']
-    scalars = ["4", "-0", "1.10", "2e3", "2147483648", "true", "null", '"4"', '"a\\"b: 1.0,"', '"é"']
+    scalars = [
+        "4", "-0", "1.10", "2e3", "2147483648", "true", "null", '"4"', '"a\\"b: 1.0,"', '"é"'
+    ]
 
     def value(depth: int) -> str:
         if depth > 2 or dice.random() < 0.7:

@@ -32,7 +32,9 @@ def query(spark, tmp_path):
 
 
 def event(user, event_type=None, time=None, **values):
-    return {"user_id": user, "event_type": event_type, "timestamp": time, "run_label": RUN, **values}
+    return {
+        "user_id": user, "event_type": event_type, "timestamp": time, "run_label": RUN, **values
+    }
 
 
 def ad(user, time, campaign="c", **values):
@@ -101,7 +103,9 @@ def test_weekly_retention(query):
 def test_campaign_rollup(query):
     log = [ad("a", None), ad("a", None, utm_source="s"), event(None, None, utm_campaign="c")]
     rows = query("campaign_rollup", activity_log=log).where("depth <= 2")
-    expected = [(0, None, None, 2, 1), (1, "c", None, 2, 1), (2, "c", None, 1, 1), (2, "c", "s", 1, 1)]
+    expected = [
+        (0, None, None, 2, 1), (1, "c", None, 2, 1), (2, "c", None, 1, 1), (2, "c", "s", 1, 1)
+    ]
     assert_rows(rows.select("depth", "utm_campaign", "utm_source", "events", "visitors"), expected)
 
 
@@ -115,7 +119,9 @@ def test_campaign_funnel(query):
         *(complete("early end", at(hours=1)), start("early end", at(hours=2))),
         *(ad(None, at()), ad("untagged", at(), None), ad("late", at(hours=1), "d")),
     ]
-    assert_rows(query("campaign_funnel", activity_log=log), [("c", 5, 4, 2, 0.4), ("d", 1, 1, 0, 0.0)])
+    assert_rows(
+        query("campaign_funnel", activity_log=log), [("c", 5, 4, 2, 0.4), ("d", 1, 1, 0, 0.0)]
+    )
 
 
 def test_creative_comparison(query):
@@ -189,7 +195,9 @@ def test_offset_rewinds(query):
 
 
 def test_repeated_files(query):
-    bodies = [("b", 0, "h\n1\n1\n2\n"), ("a", 1, "h\n1\n1\n3\n"), ("c", 1, "h\n3\n"), ("d", 2, "h\n")]
+    bodies = [
+        ("b", 0, "h\n1\n1\n2\n"), ("a", 1, "h\n1\n1\n3\n"), ("c", 1, "h\n3\n"), ("d", 2, "h\n")
+    ]
     files = [
         {"file_name": name, "modified_at": moment(hours=hour), "body": body}
         for name, hour, body in bodies
@@ -229,7 +237,9 @@ def test_hourly_volume_alerts(query):
     # Hours 0 to 3 have three events on each of four days, so their baseline is then 3.
     last_day = {0: 10, 1: 9, 2: 1, 4: 1}
     log = [event("a", None, at(days=day, hours=hour)) for day in range(4) for hour in range(4)] * 3
-    log += [event("a", None, at(days=7, hours=hour)) for hour in last_day for _ in range(last_day[hour])]
+    log += [
+        event("a", None, at(days=7, hours=hour)) for hour in last_day for _ in range(last_day[hour])
+    ]
     alerts = query("hourly_volume_alerts", activity_log=log)
     expected = [(10, 3, "spike"), (9, 3, "ok"), (1, 3, "ok"), (0, 3, "drop"), (1, 0, "no_baseline")]
     expected += [(0, 0, "no_baseline")] * 19
@@ -242,7 +252,9 @@ def test_hourly_volume_alerts(query):
 def test_relanded_rows_audit(query):
     rows = [(None, "1"), (None, "1"), (None, "2"), (None, "2"), ("a", "2")]
     log = [event(user, run_label=label) for user, label in rows]
-    assert_rows(query("relanded_rows_audit", activity_log=log), [("1", 2, 1, 0, 1), ("2", 3, 1, 2, 0)])
+    assert_rows(
+        query("relanded_rows_audit", activity_log=log), [("1", 2, 1, 0, 1), ("2", 3, 1, 2, 0)]
+    )
 
 
 def test_late_arrival_profile(query):
@@ -253,7 +265,10 @@ def test_late_arrival_profile(query):
     buckets = [("hour", 2, 3600), ("day", 2, 86_400), ("week", 2, 604_800), ("older", 1, 604_800)]
     assert_rows(
         query("late_arrival_profile", activity_log=log),
-        [("activity", "2025-04-02", *row) for row in [*buckets, ("ahead", 1, -1), ("unknown", 1, None)]],
+        [
+            ("activity", "2025-04-02", *row)
+            for row in [*buckets, ("ahead", 1, -1), ("unknown", 1, None)]
+        ],
     )
 
 
