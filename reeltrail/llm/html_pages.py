@@ -18,10 +18,10 @@ ship_with_tasks(__name__)
 # Elements of HTML, by what they mean for a page's text.
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-CONTAINERS = frozenset("article body center div html main section".split())
+CONTAINERS = frozenset("article body center div html main section td".split())
 TEXT_BLOCKS = frozenset(
     """address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
-    hgroup li ol p pre summary table tbody td tfoot th thead tr ul""".split()
+    hgroup li ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
 FURNITURE = frozenset(
     "aside button dialog footer form header menu nav object select svg template".split()
@@ -57,6 +57,8 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 _ARTICLE_BONUS = 5
 _MAX_FIXED_SHARE = 0.8
+_MAX_LINK_SHARE = 0.7
+_MIN_SIBLING_SHARE = 0.25
 
 
 @dataclass(slots=True, eq=False)
@@ -87,6 +89,12 @@ class Block:
         """How many of its characters are neither link nor furniture."""
         return 0 if self.element.furniture else max(len(self.text) - self.linked, 0)
 
+    @property
+    def is_menu(self) -> bool:
+        """Whether it is mostly links, and not marked up as a paragraph or a heading."""
+        listed = self.element.tag == "li" or self.element.tag in CONTAINERS
+        return listed and self.linked > _MAX_LINK_SHARE * len(self.text)
+
 
 class Page:
     """The elements and text blocks of some HTML, in page order. Any text is valid input."""
@@ -121,26 +129,12 @@ class Page:
             slots: The usual amount of prose in each container of the template.
         """
         main = self._main_slot(fixed, slots)
-        own = [element for element in (self.root, *self.elements) if element.token == main.token]
-        start, end = self._extent(main, own)
-        prose = [
-            place
-            for place, block in enumerate(self.blocks)
-            if block.element.slot.token == main.token and block.prose
-        ]
-        trailing = set()
-        for element in self.elements:
-            nested = element.tag == "article" and element.parent.in_article
-            if (element.token in records or nested) and prose and element.start > prose[-1]:
-                trailing.add(element)
-            elif element.parent in trailing:
-                trailing.add(element)
+        start, end = self._extent(main, fixed)
+        trailing = self._trailing_records(main, start, end, records)
         blocks = [
             block
             for block in self.blocks[start:end]
-            if not block.element.furniture
-            and block.element not in trailing
-            and (block.prose or block.element.tag != "li")
+            if not (block.element.furniture or block.is_menu or block.element in trailing)
         ]
         headline = self._headline(start)
         if headline and not any(block.element.tag == "h1" for block in blocks):
@@ -168,13 +162,40 @@ class Page:
 
         return max(holders, key=weight)
 
-    def _extent(self, main: Element, own: list[Element]) -> tuple[int, int]:
+    def _extent(self, main: Element, fixed: Collection[int]) -> tuple[int, int]:
         """The blocks of the ``article`` around the main slot, or else of the slot's elements."""
-        article = main
+        own = {each: [] for each in (self.root, *self.elements) if each.token == main.token}
+        for block in self.blocks:
+            if block.element.slot in own and block.prose and block.token not in fixed:
+                own[block.element.slot].append(block.prose)
+        heaviest = max(own, key=lambda element: sum(own[element]))
+        # Unnamed containers share a path. Beside one of several paragraphs, a light one is layout.
+        least = _MIN_SIBLING_SHARE * sum(own[heaviest]) * (len(own[heaviest]) > 1)
+        parts = [element for element in own if sum(own[element]) >= least]
+        article = heaviest
         while article and article.tag != "article":
             article = article.parent
-        start, end = own[0].start, own[-1].end
-        return (min(article.start, start), max(article.end, end)) if article else (start, end)
+        return (article.start, article.end) if article else (parts[0].start, parts[-1].end)
+
+    def _trailing_records(
+        self, main: Element, start: int, end: int, records: Collection[int]
+    ) -> set[Element]:
+        """The records and nested articles after the main slot's last prose, with all they hold."""
+        last = max(
+            (
+                place
+                for place, block in enumerate(self.blocks[start:end], start)
+                if block.element.slot.token == main.token and block.prose
+            ),
+            default=end,
+        )
+        trailing = set()
+        for element in self.elements:
+            nested = element.tag == "article" and element.parent.in_article
+            opens = (element.token in records or nested) and element.tag != "td"
+            if (opens and element.start > last) or element.parent in trailing:
+                trailing.add(element)
+        return trailing
 
     def _headline(self, before: int) -> Block | None:
         headlines = (block for block in reversed(self.blocks[:before]) if block.element.tag == "h1")

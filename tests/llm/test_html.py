@@ -29,6 +29,11 @@ ALONE = {
     "<form><h1>T</h1><p>all of the page is one form</p></form>": "T all of the page is one form",
     "<article><p>story</p><ul><li><a href=x>more links</a></ul>"
     "<article>reply</article></article>": "story",
+    "<div><a href=x>Home</a> | <a href=y>Archive</a></div><div><p>one part of the story</p>"
+    "<p>and more</p></div><div>(c) me</div>": "one part of the story and more",
+    "<table><tr><td><a href=x>Home</a><td><p>the whole story</p><table><tr><td>1<td>2</table>"
+    "<p>ends here</p><tr><td>foot</table>": "the whole story 1 2 ends here",
+    "<div><div>a</div><div>paragraph in a container</div></div>": "a paragraph in a container",
     "<div>" * 5000 + "deep": "deep",
 }
 
