@@ -18,7 +18,8 @@ def erase_users(spark: SparkSession, folder: str, user_ids: DataFrame) -> DataFr
 
     Only files that hold such a record are rewritten, each in one step and under its own name, so
     a run that stops is completed by the next. The stored totals of the flows are sums over these
-    files: remove them afterwards, and the next run rebuilds them.
+    files: remove them afterwards, and the next run rebuilds them. Like every reader of the
+    folder, this passes over hidden names, which start with a dot or an underscore.
 
     Returns:
         The ``file_name`` and the number of ``erased_records`` of each file that was rewritten.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltrail.functions.times import whole
+from reeltrail.storage import materialize
 
 
 def top_k(
@@ -29,6 +30,22 @@ def head(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
+def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """All rows, numbered from 1 in ``position`` by ``order``.
+
+    Each range of the order is numbered in a task of its own. Only the ranges' sizes, one row for
+    each partition, meet in a single task and are broadcast.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    starts = ranges.groupBy("_range").count().select("_range", before.alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    position = (F.col("_before") + inside).alias("position")
+    return ranges.join(F.broadcast(starts), "_range").select(position, *rows.columns)
+
+
 def median_duration(rows: DataFrame, key: str, duration: str, step: timedelta) -> DataFrame:
     """The exact ``median`` of a column of microseconds per key, ignoring nulls.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reeltrail.functions import kernels
 from reeltrail.joins import lookup_join, semi_join
 from reeltrail.operators.cofans import nearest_movies
-from reeltrail.operators.ranking import head, top_k
+from reeltrail.operators.ranking import numbered, top_k
 from reeltrail.operators.scoring import PAIR
 from reeltrail.session import shuffle_partitions
 from reeltrail.storage import materialize
@@ -102,11 +102,9 @@ def _popular_fillers(pairs: DataFrame, learned: DataFrame, k: int) -> DataFrame:
         (F.count("points") + k).alias("depth"),
     )
     short = materialize(users.where(F.col("is_fan") & (F.col("found") < k)))
-    (depth,) = short.agg(F.max("depth")).first()
-
     movies = pairs.groupBy("movie_id").agg(F.count_if(F.col("points") > 0).alias("fans"))
-    popular = materialize(head(movies, [F.desc("fans"), "movie_id"], depth or 0))
-    places = F.explode(F.sequence(F.lit(1), F.col("depth").cast("int"))).alias("position")
+    popular = materialize(numbered(movies, [F.desc("fans"), "movie_id"]))
+    places = F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("position")
     offers = lookup_join(short.select("user_id", places), popular, ["position"])
     return offers.join(semi_join(taken, short.select("user_id")), list(PAIR), "left_anti").select(
         *PAIR, (-F.col("position")).cast("double").alias("strength")

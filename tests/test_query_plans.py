@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltrail.operators import messages, reports, scoring
+from reeltrail.operators.ranking import numbered
 from reeltrail.operators.timelines import TIME, with_next
 from reeltrail.plans.catalog import all_queries
 from reeltrail.schemas import ACTIVITY, INTERACTION
@@ -114,3 +115,10 @@ def test_one_visitors_burst_is_shared_out_over_tasks(spark):
         per_task = linked.groupBy(F.spark_partition_id()).agg(F.count("next")).collect()
     assert sum(count for _, count in per_task) == 59_999
     assert max(count for _, count in per_task) < 60_000 / 5
+
+
+def test_all_rows_are_numbered_across_many_ranges(spark):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = numbered(spark.range(1000), [F.desc("id")])
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+        assert rows.where(F.col("position") == 1000 - F.col("id")).count() == 1000
