@@ -12,11 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.joins import fits_broadcast, lookup_join
 from reeltrail.llm.frames import WORD, column, take_copies, text_of, uniform
+from reeltrail.operators.ranking import numbered
 from reeltrail.storage import materialize
 
 _DOCS_PER_LANE = 128
@@ -84,16 +85,10 @@ def _weighed(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFr
         )
         return sources.join(given, "group", "left").fillna(0.0, "weight")
 
-    # Sources are numbered range by range. Only the ranges' counts pass through a single task.
-    order = F.col("group.source").asc_nulls_last()
-    ranges = materialize(
-        sources.repartitionByRange(order).withColumn("part", F.spark_partition_id())
-    )
-    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-    starts = ranges.groupBy("part").count().select("part", before.alias("before"))
-    place = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
-    weight = F.get(F.lit([float(each) for each in weights]), (place % len(weights)).cast("int"))
-    return ranges.join(F.broadcast(starts), "part").select(*sources.columns, weight.alias("weight"))
+    ranked = numbered(sources, [F.col("group.source").asc_nulls_last()])
+    turn = ((F.col("position") - 1) % len(weights)).cast("int")
+    weight = F.get(F.lit([float(each) for each in weights]), turn)
+    return ranked.select(*sources.columns, weight.alias("weight"))
 
 
 def _targets(sources: DataFrame, volume: float, cap: int) -> DataFrame:
