@@ -41,19 +41,19 @@ class Field:
     unary: np.ndarray
     pairwise: np.ndarray
 
-    def marginals(self, graph: Graph, rounds: int = 12) -> np.ndarray:
-        """Each node's probability of each label, after ``rounds`` of loopy belief propagation."""
+    def marginals(self, graph: Graph, sweeps: int = 12) -> np.ndarray:
+        """Each node's probability of each label, after ``sweeps`` of loopy belief propagation."""
         messages = np.zeros((2, len(graph.edges), self.unary.shape[1]))
-        return _softmax(self._propagate(graph, messages, rounds))
+        return _softmax(self._propagate(graph, messages, sweeps))
 
-    def _propagate(self, graph: Graph, messages: np.ndarray, rounds: int) -> np.ndarray:
+    def _propagate(self, graph: Graph, messages: np.ndarray, sweeps: int) -> np.ndarray:
         """Update in place the log-messages that reach each edge's two ends; return log-beliefs."""
         scores = sum(self.unary[feature] for feature in graph.features.T)
         local = np.where(graph.allowed, scores, _RULED_OUT)
         ends = graph.edges.T[:2]
         by_type = [np.flatnonzero(graph.edges[:, 2] == kind) for kind in range(len(self.pairwise))]
         beliefs = local + _add_up(ends, messages, len(local))
-        for _ in range(rounds):
+        for _ in range(sweeps):
             cavities = _softmax(beliefs[ends] - messages)
             fresh = np.empty_like(messages)
             for edges, potential in zip(by_type, np.exp(self.pairwise)):
@@ -84,8 +84,8 @@ def fit_field(
     messages = np.zeros((2, len(types), count))
     squares = [np.full_like(field.unary, 1e-6), np.full_like(field.pairwise, 1e-6)]
     for _ in range(steps):
-        # The messages of the last step are a good start, so two rounds keep up with the weights.
-        beliefs = field._propagate(graph, messages, rounds=2)
+        # The messages of the last step are a good start, so two sweeps keep up with the weights.
+        beliefs = field._propagate(graph, messages, sweeps=2)
         errors = truth - _softmax(beliefs)
         by_feature = np.broadcast_to(errors, (graph.features.shape[1], *errors.shape))
         cavities, expected = _softmax(beliefs[ends] - messages), np.zeros_like(observed)

@@ -73,7 +73,7 @@ def test_message_passing_is_exact_on_a_tree():
         pairs = sum(field.pairwise[kind, labels[a], labels[b]] for a, b, kind in edges)
         expected[range(4), labels] += np.exp(field.unary[range(4), labels].sum() + pairs)
     graph = Graph(np.arange(4)[:, None], np.ones((4, 3), bool), edges)
-    assert field.marginals(graph, rounds=40) == pytest.approx(expected / expected[0].sum())
+    assert field.marginals(graph, sweeps=40) == pytest.approx(expected / expected[0].sum())
 
 
 def test_skip_edges_carry_a_name_to_its_distant_mentions(field):
