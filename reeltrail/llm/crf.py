@@ -12,7 +12,7 @@ from reeltrail.llm.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 _RULED_OUT = -1e3
-_DAMPING = 0.3
+_SWEEPS = 4
 
 
 @dataclass(frozen=True)
@@ -41,27 +41,24 @@ class Field:
     unary: np.ndarray
     pairwise: np.ndarray
 
-    def marginals(self, graph: Graph, sweeps: int = 12) -> np.ndarray:
+    def marginals(self, graph: Graph, sweeps: int = _SWEEPS) -> np.ndarray:
         """Each node's probability of each label, after ``sweeps`` of loopy belief propagation."""
-        messages = np.zeros((2, len(graph.edges), self.unary.shape[1]))
-        return _softmax(self._propagate(graph, messages, sweeps))
+        return _softmax(self._propagate(graph, sweeps)[0])
 
-    def _propagate(self, graph: Graph, messages: np.ndarray, sweeps: int) -> np.ndarray:
-        """Update in place the log-messages that reach each edge's two ends; return log-beliefs."""
+    def _propagate(self, graph: Graph, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes' log-beliefs, and the log-messages that reach each edge's two ends."""
         scores = sum(self.unary[feature] for feature in graph.features.T)
         local = np.where(graph.allowed, scores, _RULED_OUT)
         ends = graph.edges.T[:2]
         by_type = [np.flatnonzero(graph.edges[:, 2] == kind) for kind in range(len(self.pairwise))]
-        beliefs = local + _add_up(ends, messages, len(local))
+        beliefs, messages = local, np.zeros((2, len(graph.edges), local.shape[1]))
         for _ in range(sweeps):
             cavities = _softmax(beliefs[ends] - messages)
-            fresh = np.empty_like(messages)
             for edges, potential in zip(by_type, np.exp(self.pairwise)):
-                fresh[0, edges] = cavities[1, edges] @ potential.T
-                fresh[1, edges] = cavities[0, edges] @ potential
-            messages += (1 - _DAMPING) * (np.log(fresh) - messages)
+                messages[0, edges] = np.log(cavities[1, edges] @ potential.T)
+                messages[1, edges] = np.log(cavities[0, edges] @ potential)
             beliefs = local + _add_up(ends, messages, len(local))
-        return beliefs
+        return beliefs, messages
 
 
 def fit_field(
@@ -69,23 +66,24 @@ def fit_field(
     labels: np.ndarray,
     features: int,
     edge_types: int,
-    steps: int = 120,
-    penalty: float = 0.3,
+    steps: int = 50,
+    penalty: float = 0.1,
 ) -> Field:
     """Maximise the likelihood of ``labels`` under a ridge ``penalty``, by AdaGrad.
 
     The gradient is the observed less the expected counts, and message passing supplies the latter.
+    The last label is the background, and no pair of labels may score above two of those. So edges
+    only pass evidence on: many of them among idle nodes cannot vouch for each other.
     """
     count = graph.allowed.shape[1]
     field = Field(np.zeros((features, count)), np.zeros((edge_types, count, count)))
     truth, ends, types = np.eye(count)[labels], graph.edges.T[:2], graph.edges[:, 2]
     observed = np.zeros_like(field.pairwise)
     np.add.at(observed, (types, *labels[ends]), 1)
-    messages = np.zeros((2, len(types), count))
     squares = [np.full_like(field.unary, 1e-6), np.full_like(field.pairwise, 1e-6)]
     for _ in range(steps):
-        # The messages of the last step are a good start, so two sweeps keep up with the weights.
-        beliefs = field._propagate(graph, messages, sweeps=2)
+        # Messages start afresh, as they will in use. Carried over, they would hide errors in loops.
+        beliefs, messages = field._propagate(graph, _SWEEPS)
         errors = truth - _softmax(beliefs)
         by_feature = np.broadcast_to(errors, (graph.features.shape[1], *errors.shape))
         cavities, expected = _softmax(beliefs[ends] - messages), np.zeros_like(observed)
@@ -97,7 +95,8 @@ def fit_field(
         for weights, gradient, square in zip((field.unary, field.pairwise), gradients, squares):
             gradient -= penalty * weights
             square += gradient**2
-            weights += 0.5 * gradient / np.sqrt(square)
+            weights += 0.8 * gradient / np.sqrt(square)
+        np.minimum(field.pairwise, field.pairwise[:, -1:, -1:], out=field.pairwise)
     return field
 
 

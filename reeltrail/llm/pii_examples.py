@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 import string
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from reeltrail.llm.pii_mentions import CUES
 from reeltrail.llm.pii_patterns import Span
@@ -23,8 +24,8 @@ _INTRODUCTIONS = (
     "{name_cue} {first} {last},",
     "{name_cue} {first},",
     "{name_cue}: {first} {last}",
-    "My name is {first} {last} and I live here.",
-    "Please contact {first} {last} for more.",
+    "My {name_cue} is {first} {last} and I live here.",
+    "Please {name_cue} {first} {last} for more.",
     "{first} {last} can be reached at {address} all day.",
 )
 _LATER_MENTIONS = (
@@ -56,9 +57,24 @@ _PLAIN_LINES = (
     "Write to {mailbox} about {thing}.",
     "{thing} {mailbox} {place} is it.",
     "{thing} {number} {place} it is.",
+    "{thing} +1 555 010 {year} it is.",
     "The {secret_cue} to {place} is its {name_cue} alone.",
     "{thing}: {place} and {code}",
+    "both{mark}{thing}{mark}{place}{mark}and so on",
+    "{thing}{mark}then{mark}{place}{mark}or{mark}{thing}",
+    "and {thing}{mark}{thing}{mark}{thing}{mark}{thing}{mark}{thing} again",
+    "of {place} {place} {place} {place} {place} {place} only",
+    "a {thing} {place} is on the {place} side",
 )
+# The same sentences about things and without a cue, so that nothing but cues and repeats tell.
+_MENTIONS = (*_INTRODUCTIONS, *_LATER_MENTIONS, *_LATER_MENTIONS)
+_AS_PLAIN = {
+    "first": "{thing}",
+    "last": "{place}",
+    "title": "it",
+    "name_cue": "the",
+    "address": "{mailbox}",
+}
 _PHONE_FORMS = ("###-###-####", "###) ###-####", "0## ### ####", "0# ## ## ## ##", "0###/#######")
 _KINDS = {
     "first": "name", "last": "name", "phone": "phone", "secret": "secret", "access_key": "secret"
@@ -66,7 +82,7 @@ _KINDS = {
 
 
 def made_up_examples(
-    background: Sequence[str], count: int = 400, seed: int = 0
+    background: Sequence[str], count: int = 250, seed: int = 0
 ) -> Iterator[Example]:
     """``count`` annotated texts, each around one of the ``background`` texts while those last."""
     chance = random.Random(seed)
@@ -77,11 +93,15 @@ def made_up_examples(
             *chance.sample(_LATER_MENTIONS, chance.randint(0, 3)),
             *chance.sample(_OTHER_DATA, 2),
             *chance.sample(_PLAIN_LINES, 3),
+            *(form.format(**_AS_PLAIN) for form in chance.sample(_MENTIONS, 6)),
         ]
         chance.shuffle(forms)
         text, spans = background[number] if number < len(background) else "", []
         for form in forms:
             text += "\n"
+            # Most things are named only once, so that their own context has to speak for them.
+            if chance.random() < 0.8:
+                values.update(thing=_word(chance).title(), place=_word(chance).title())
             for literal, field, _, _ in string.Formatter().parse(form):
                 text += literal
                 if field in _KINDS:
@@ -90,10 +110,13 @@ def made_up_examples(
         yield text, spans
 
 
+def _word(chance: random.Random) -> str:
+    syllables = range(chance.randint(2, 4))
+    return "".join(chance.choice("bdfklmnprstvz") + chance.choice("aeiou") for _ in syllables)
+
+
 def _values(chance: random.Random) -> dict[str, str]:
-    def word() -> str:
-        syllables = range(chance.randint(2, 4))
-        return "".join(chance.choice("bdfklmnprstvz") + chance.choice("aeiou") for _ in syllables)
+    word = partial(_word, chance)
 
     def drawn(alphabet: str, length: int) -> str:
         return "".join(chance.choices(alphabet, k=length))
@@ -109,7 +132,7 @@ def _values(chance: random.Random) -> dict[str, str]:
         "address": f"{first}.{last}@{word()}.example",
         "mailbox": f"{word()}@{word()}.example",
         "title": cue("title").title(),
-        "name_cue": cue("name").title(),
+        "name_cue": chance.choice((str.lower, str.title))(cue("name")),
         "phone_cue": cue("phone"),
         "secret_cue": cue("secret"),
         "phone": "".join(
@@ -119,7 +142,8 @@ def _values(chance: random.Random) -> dict[str, str]:
         "access_key": "AKIA" + drawn(string.ascii_uppercase + "234567", 16),
         "thing": word().title(),
         "place": word().title(),
+        "mark": chance.choice((" ", ", ", "; ", " | ", " - ", " / ", "!! ", " (", ") ", "** ")),
         "year": str(chance.randint(1900, 2030)),
-        "number": drawn(string.digits, chance.randint(1, 10)),
+        "number": drawn(string.digits, chance.randint(1, 18)),
         "code": drawn(string.ascii_uppercase, 2) + drawn(string.digits, chance.randint(1, 4)),
     }

@@ -154,6 +154,7 @@ class Mentions:
             f"cue {cues[1]} {mark}",
             f"near cue {cues[1] or cues[2] or cues[3]} {shape}",
             f"number {number_shape}",
+            f"stutter {word in (self._word(place - 1), self._word(place + 1))}",
             f"opening {word[:4] if size > 4 else ''}",
         )
         return [zlib.crc32(each.encode(errors="replace")) % FEATURES for each in described]

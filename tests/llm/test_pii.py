@@ -96,6 +96,11 @@ def test_other_kinds_and_plain_text(field):
     assert found(field, "In 1999 the North Sea rose by 12 cm. See Table 3, order 48213.") == []
 
 
+def test_capitals_alone_make_no_name_however_often_they_repeat(field):
+    assert found(field, "It is under the Sample License, as the Sample Society, Ltd says.") == []
+    assert found(field, "so " + "Echo " * 300 + "and " + "Reed, " * 300) == []
+
+
 def test_held_out_accuracy(field):
     texts, spans = zip(*made_up_examples([], count=200, seed=1))
     right = predicted = wanted = 0
