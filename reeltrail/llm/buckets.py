@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.joins import lookup_join
-from reeltrail.llm.components import LINK_SCHEMA, Forest
+from reeltrail.llm.components import LINK_SCHEMA, Forest, smallest_reachable
 from reeltrail.llm.tasks import ship_with_tasks
 from reeltrail.storage import materialize
 
@@ -23,29 +23,79 @@ Comparison = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]
 def bucket_links(members: DataFrame, comparison: Comparison, chunk_size: int) -> DataFrame:
     """Links that connect every two similar members of a ``bucket``, directly or through others.
 
-    ``members`` has a ``bucket`` and a ``node``, both long, and what the comparison reads. A bucket
-    beyond ``chunk_size`` is dealt into chunks, and every two chunks meet in a tile of their own.
-    So no task holds a whole large bucket and no pair is missed. Only a spanning forest leaves a
-    tile, never its pairs, and members that are already connected are not compared.
+    ``members`` has a ``bucket`` and a ``node``, both long, and what the comparison reads. No task
+    holds a whole large bucket, no pair is missed, and only spanning forests leave a task.
+
+    A bucket beyond ``chunk_size`` is first dealt into chunks twice over. The two deals overlap at
+    random, so they connect a crowd of similar members at a cost in proportion to its size. Only
+    the members left outside the bucket's largest component then meet all the others.
     """
     sizes = members.groupBy("bucket").count().where(F.col("count") > chunk_size)
     crowded = materialize(
         sizes.select("bucket", F.ceil(F.col("count") / chunk_size).alias("chunks"))
     )
-    chunks = F.coalesce("chunks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), chunks), F.col("other")
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    tiled = (
-        lookup_join(members, crowded, ["bucket"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .select(tile.alias("tile"), *(name for name in members.columns if name != "bucket"))
+    sized, is_crowded = lookup_join(members, crowded, ["bucket"], "left"), F.isnotnull("chunks")
+    chunk = F.pmod(F.xxhash64("bucket", "deal", "node"), F.coalesce("chunks", F.lit(1)))
+    dealt = sized.withColumn("deal", _each_below(F.when(is_crowded, 2).otherwise(1))).withColumns(
+        {"tile": F.xxhash64("bucket", "deal", chunk), "side": F.lit(0)}
+    )
+    links = _tile_links(dealt, members.columns, comparison)
+    if crowded.isEmpty():
+        return links
+
+    known = smallest_reachable(links)
+    crowds = sized.where(is_crowded).join(known, "node", "left")
+    crowds = materialize(crowds.withColumn("parent", F.coalesce("parent", "node")))
+    rest = _open_tiles(crowds, chunk_size)
+    return known.unionByName(_tile_links(rest, members.columns, comparison))
+
+
+def _open_tiles(crowds: DataFrame, chunk_size: int) -> DataFrame:
+    """A tile for every two chunks of a bucket, unless both lie in its core, the largest component.
+
+    Each member's ``node`` becomes its component's, so that connected members are not compared.
+    """
+    components = crowds.groupBy("bucket", "parent").count()
+    cores = materialize(
+        components.groupBy("bucket")
+        .agg(F.max(F.struct("count", "parent")).alias("core"), F.sum("count").alias("size"))
+        .select(
+            "bucket",
+            F.col("core.parent").alias("core"),
+            F.ceil(F.col("core.count") / chunk_size).alias("core_chunks"),
+            F.ceil((F.col("size") - F.col("core.count")) / chunk_size).alias("open_chunks"),
+        )
+        .where(F.col("open_chunks") > 0)
+    )
+    in_core, draw = F.col("parent") == F.col("core"), F.xxhash64("node")
+    opened, closed, other = F.col("open_chunks"), F.col("core_chunks"), F.col("other")
+    own = F.when(in_core, opened + F.pmod(draw, closed)).otherwise(F.pmod(draw, opened))
+    return (
+        lookup_join(crowds, cores, ["bucket"])
+        .withColumn("other", _each_below(F.when(in_core, opened).otherwise(opened + closed)))
+        .withColumns(
+            {
+                "tile": F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)),
+                "side": F.signum(own - other).cast("int"),
+            }
+        )
+        .withColumn("node", F.col("parent"))
     )
 
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _tile_links(tiled: DataFrame, columns: list[str], comparison: Comparison) -> DataFrame:
+    """Link the similar members of each ``tile``: ``side`` 0 among itself, and side -1 with 1."""
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
             yield _link_tiles(tiles, comparison)
 
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, LINK_SCHEMA)
+    rows = tiled.select("tile", "side", *(name for name in columns if name != "bucket"))
+    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, LINK_SCHEMA)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -65,11 +115,12 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _link_tiles(rows: pa.Table, comparison: Comparison) -> pa.RecordBatch:
     """Compare each row with the one ``step`` further on in its tile, in all tiles at once."""
-    tiles, similar = rows["tile"].to_numpy(), comparison(rows)
+    tiles, sides, similar = rows["tile"].to_numpy(), rows["side"].to_numpy(), comparison(rows)
     ends = np.searchsorted(tiles, tiles, side="right")
     forest, left, step = Forest(rows["node"].to_numpy()), np.arange(len(tiles)), 1
     while len(left := left[left + step < ends[left]]):
-        undecided = left[forest.apart(left, left + step)]
+        facing = left[sides[left] == -sides[left + step]]
+        undecided = facing[forest.apart(facing, facing + step)]
         linked = undecided[similar(undecided, undecided + step)]
         forest.join(linked, linked + step)
         step += 1

@@ -12,20 +12,23 @@ near copies, and the true edit distance verifies them.
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.functions.columns import digest
+from reeltrail.joins import lookup_join
 from reeltrail.llm.buckets import bucket_links
 from reeltrail.llm.components import label_rows, smallest_reachable
-from reeltrail.llm.frames import column, salted_join, text_of
+from reeltrail.llm.frames import column, text_of
 from reeltrail.llm.tasks import map_slices, ship_with_tasks
 from reeltrail.storage import materialize
 
@@ -40,6 +43,11 @@ _COIN_PERIOD = 4096
 _STEPS_PER_SWEEP = 128
 _LONGEST_WALK = 2**34
 
+# A band's ranges of length are this many times as wide as two near copies can differ in length.
+_RANGE_WIDTH = 8
+_GRAM, _GRAM_BITS = 3, 10
+_ARRAY_STEPS = 3
+
 
 def embed(texts: Sequence[bytes]) -> np.ndarray:
     """The fingerprint of each UTF-8 text, as a row of `FINGERPRINT_BYTES` bytes."""
@@ -65,10 +73,14 @@ def embed(texts: Sequence[bytes]) -> np.ndarray:
 
 def _symbols(text: bytes) -> np.ndarray:
     """A byte from 1 to 255 for each code point, and a 0 on which the walk comes to rest."""
-    codes = np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), np.uint32)
+    codes = _code_points(text.decode(errors="replace"))
     return np.append((codes % 255 + 1).astype(np.uint8), np.uint8(0))
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
 def _coins() -> list[np.ndarray]:
     """For each step, whether each walk moves on from each symbol."""
     bits = np.frombuffer(random.Random(0).randbytes(_COIN_PERIOD * WALKS * 32), np.uint8)
@@ -123,16 +135,24 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(equal) / FINGERPRINT_BYTES
 
 
-def band_keys(samples: Column, bands: int, band_samples: int) -> Column:
-    """A hash of each band: a few samples, drawn at random from one walk."""
+def band_keys(
+    samples: Column, length: Column, bands: int, band_samples: int, max_edit_share: float
+) -> Column:
+    """A hash of each band: a few samples, drawn at random from one walk, and a range of lengths.
+
+    Each band cuts the lengths at other places, so near copies fall into one range in nearly all
+    bands, while texts that only open with the same passage mostly share no bucket.
+    """
     chance = random.Random(2)
     places = [
         [band % WALKS * SAMPLES + at + 1 for at in chance.sample(range(SAMPLES), band_samples)]
         for band in range(bands)
     ]
+    scaled = F.log1p(length) / (_RANGE_WIDTH * -math.log1p(-max_edit_share))
 
     def key(band: Column, number: Column) -> Column:
-        return F.xxhash64(number, F.transform(band, lambda at: F.substring(samples, at, 1)))
+        sampled = F.transform(band, lambda at: F.substring(samples, at, 1))
+        return F.xxhash64(number, F.floor(scaled + number / bands), sampled)
 
     return F.transform(F.array(*map(F.lit, places)), key)
 
@@ -148,10 +168,10 @@ def near_copy_groups(
 ) -> DataFrame:
     """Group the documents that are linked by few character edits.
 
-    Texts that share a band, and whose fingerprints have ``min_likeness``, form a group of
-    candidates. Within it, two texts link if their edit distance is at most ``max_edit_share`` of
-    the longer one. So every link is true, but one may be missed: more ``bands`` miss fewer, and
-    more ``band_samples`` keep the buckets of a larger corpus small.
+    Texts of near lengths that share a band, and whose fingerprints have ``min_likeness``, form a
+    group of candidates. Within it, two texts link if their edit distance is at most
+    ``max_edit_share`` of the longer one. So every link is true, but one may be missed: more
+    ``bands`` miss fewer, and more ``band_samples`` keep the buckets of a larger corpus small.
 
     Equal texts always share a group, null and empty ones among them. Repeated rows are each
     returned, and a row without an id follows its equals. Other columns are ignored, and an empty
@@ -160,37 +180,65 @@ def near_copy_groups(
     Returns:
         For each row: ``doc_id`` and ``component_id``, the smallest id of its group.
     """
+    if not 0 < max_edit_share < 1:
+        raise ValueError("max_edit_share must be above 0 and below 1")
     rows = docs.select(column(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
-    hashed = rows.withColumn("digest", digest(F.col("text")))
-    prints = materialize(fingerprint(hashed, {"print": "text"}, keep=["doc_id", "digest"]))
-    classes = materialize(prints.groupBy("digest", "print").agg(F.min("doc_id").alias("node")))
-    members = classes.dropna().select(
-        "node", "print", F.explode(band_keys(F.col("print"), bands, band_samples)).alias("bucket")
+    measured = rows.withColumns({"digest": digest(F.col("text")), "length": F.length("text")})
+    prints = materialize(fingerprint(measured, {"print": "text"}, ["doc_id", "digest", "length"]))
+    classes = materialize(
+        prints.groupBy("digest", "length", "print").agg(F.min("doc_id").alias("node"))
     )
-    alike = smallest_reachable(bucket_links(members, partial(_alike, min_likeness), chunk_size=256))
+    # A text that is too short for one edit can link only with one that is a character longer.
+    nodes = classes.dropna().where((F.col("length") + 1) * max_edit_share >= 1).drop("digest")
+    keys = band_keys(F.col("print"), F.col("length"), bands, band_samples, max_edit_share)
+    members = _shared_buckets(nodes.select("node", F.explode(keys).alias("bucket")))
+    members = members.join(nodes, "node").select("*", F.explode("buckets").alias("bucket"))
+    could_link = partial(_alike, min_likeness, max_edit_share)
+    alike = smallest_reachable(bucket_links(members.drop("buckets"), could_link, chunk_size=256))
 
     roots = alike.select(F.col("parent").alias("node"), "parent").distinct()
     candidates = alike.unionByName(roots).withColumnRenamed("parent", "bucket")
     texts = rows.withColumnRenamed("doc_id", "node").join(candidates, "node").distinct()
-    links = bucket_links(materialize(texts), partial(_few_edits, max_edit_share), chunk_size=64)
-    return label_rows(prints.drop("print"), "digest", classes, links).drop("digest")
+    links = bucket_links(materialize(texts), partial(_few_edits, max_edit_share), chunk_size=128)
+    return label_rows(prints.select("doc_id", "digest"), "digest", classes, links).drop("digest")
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """Each ``node`` with those of its ``buckets`` that hold another node too.
+
+    Most buckets hold one, so finding the others first saves sending a fingerprint to every band.
+    """
+    members = materialize(members)
+    shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
+    kept = lookup_join(members, shared, ["bucket"])
+    return materialize(kept.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one into the other.
 
-    For each number of edits, it tracks how far into ``one`` each diagonal of the table can reach.
+    For each number of edits, it tracks how far into ``one`` each diagonal of the table can reach,
+    all diagonals at once. Only the few that match for some characters are followed one by one.
     """
-    goal, reach = len(other) - len(one), {}
+    goal = len(other) - len(one)
+    if abs(goal) > limit:
+        return False
+    mine, theirs = np.append(_code_points(one), -1), np.append(_code_points(other), -2)
+    reach, middle = np.full(2 * limit + 3, -1), limit + 1
     for edits in range(limit + 1):
-        left, before, reach = limit - edits, reach, {}
+        left = limit - edits
         lowest, highest = max(-edits, goal - left, -len(one)), min(edits, goal + left, len(other))
-        for shift in range(lowest, highest + 1):
-            substituted, deleted = (before.get(each, -1) + 1 for each in (shift, shift + 1))
-            at = max(substituted, deleted, before.get(shift - 1, 0), -shift)
-            at = min(at, len(one), len(other) - shift)
-            reach[shift] = at + _common_length(one, at, other, at + shift)
-        if reach.get(goal) == len(one):
+        shifts = np.arange(lowest, highest + 1)
+        before = reach[middle + lowest - 1 : middle + highest + 2]
+        at = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, np.maximum(before[:-2], -shifts))
+        at = np.minimum(at, np.minimum(len(one), len(other) - shifts))
+        for _ in range(_ARRAY_STEPS):
+            at += (matching := mine[at] == theirs[at + shifts])
+        for place in np.flatnonzero(matching).tolist():
+            start = int(at[place])
+            at[place] += _common_length(one, start, other, start + lowest + place)
+        before[1:-1] = at
+        if reach[middle + goal] == len(one):
             return True
     return False
 
@@ -205,17 +253,50 @@ def _common_length(one: str, start: int, other: str, other_start: int) -> int:
     return length
 
 
-def _alike(min_likeness: float, members: pa.Table):
+def gram_counts(text: str) -> np.ndarray:
+    """How often the text's runs of `_GRAM` characters fall into each of some hash buckets."""
+    codes = _code_points(text)
+    hashes = np.zeros(max(len(codes) - _GRAM + 1, 0), np.uint32)
+    for start in range(_GRAM):
+        hashes = (hashes + codes[start : start + len(hashes)]) * np.uint32(0x9E3779B1)
+    return np.bincount(hashes >> (32 - _GRAM_BITS), minlength=2**_GRAM_BITS).astype(np.int32)
+
+
+def fewest_edits(one: np.ndarray, other: np.ndarray) -> float:
+    """A lower bound from two `gram_counts`: an edit removes and adds at most `_GRAM` runs each."""
+    return np.abs(one - other).sum() / (2 * _GRAM)
+
+
+def _edit_limits(max_share: float, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The edits allowed between texts of these lengths; -1 where the lengths differ by more."""
+    limits = (max_share * np.maximum(one, other)).astype(np.int64)
+    return np.where(np.abs(one - other) <= limits, limits, -1)
+
+
+def _alike(min_likeness: float, max_share: float, members: pa.Table):
     prints = np.frombuffer(b"".join(members["print"].to_pylist()), np.uint8)
-    prints = prints.reshape(-1, FINGERPRINT_BYTES)
-    return lambda left, right: (prints[left] == prints[right]).mean(axis=1) >= min_likeness
+    prints, lengths = prints.reshape(-1, FINGERPRINT_BYTES), members["length"].to_numpy()
+
+    def alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        near = _edit_limits(max_share, lengths[left], lengths[right]) > 0
+        near[near] = (prints[left[near]] == prints[right[near]]).mean(axis=1) >= min_likeness
+        return near
+
+    return alike
 
 
 def _few_edits(max_share: float, members: pa.Table):
-    texts = members["text"].to_pylist()
+    texts, lengths = members["text"].to_pylist(), pc.utf8_length(members["text"]).to_numpy()
+    grams = cache(lambda place: gram_counts(texts[place]))
+
+    def close(one: int, other: int, limit: int) -> bool:
+        possible = fewest_edits(grams(one), grams(other)) <= limit
+        return possible and within_edits(texts[one], texts[other], limit)
 
-    def close(left: int, right: int) -> bool:
-        one, other = texts[left], texts[right]
-        return within_edits(one, other, int(max_share * max(len(one), len(other))))
+    def few_edits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        limits = _edit_limits(max_share, lengths[left], lengths[right])
+        near = limits > 0
+        near[near] = list(map(close, *(each[near].tolist() for each in (left, right, limits))))
+        return near
 
-    return lambda left, right: np.fromiter(map(close, left, right), bool)
+    return few_edits

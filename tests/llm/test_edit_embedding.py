@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from reeltrail.llm import edit_embedding
 from reeltrail.llm.edit_embedding import (
     embed,
+    fewest_edits,
     fingerprint,
+    gram_counts,
     likeness,
     near_copy_groups,
     within_edits,
@@ -75,6 +77,25 @@ def test_bounded_edit_distance():
         assert within_edits(one, other, limit) == (edit_distance(one, other) <= limit)
 
 
+def test_the_limit_is_exact_on_longer_texts_and_the_gram_bound_never_exceeds_it():
+    for seed in range(60):
+        one = prose(seed, 30) if seed % 3 else "ab" * 60
+        other = edited(one, seed % 25, seed)
+        distance = edit_distance(one, other)
+        assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
+        assert fewest_edits(gram_counts(one), gram_counts(other)) <= distance
+    assert fewest_edits(gram_counts(prose(1, 300)), gram_counts(prose(2, 300))) > 50
+    assert not gram_counts("").any() and gram_counts("abc").sum() == 1
+
+
+def test_a_thousand_edits_of_a_very_long_text_are_verified():
+    text = prose(0, 20_000)
+    marked = "".join("#" if at % 100 == 0 and at < 100_000 else c for at, c in enumerate(text))
+    edits = marked.count("#")
+    assert edits > 900
+    assert within_edits(text, marked, edits) and not within_edits(text, marked, edits - 1)
+
+
 def test_near_copies_are_found_and_verified(spark):
     originals = [prose(n, 300) for n in range(60)]
     near = [edited(text, 1 + n % 12, n) for n, text in enumerate(originals)]
