@@ -3,13 +3,14 @@
 The nodes are the words that could be personal data: those with a digit, those capitalised inside
 a sentence, values after ``:`` or ``=``, the parts of pattern matches, and capitalised words that
 stand next to or repeat one of these. Every other word is plain by definition. Chain edges join
-neighbouring nodes. Skip edges join each node to the last and to the first one that reads the same
-apart from case, however distant, so a word repeated n times has 2n edges and not n squared.
+neighbouring nodes. Skip edges join each node to the last and to the first one with the same `stem`,
+however distant, so a word repeated n times has 2n edges and not n squared.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from collections.abc import Sequence
 
@@ -42,6 +43,8 @@ _SENTENCE_END, _ASSIGNMENT = 1, 2
 _JOINERS = re.compile(r"[-.()'/ ]{1,2}|[@+%_]")
 _RUNS = re.compile(r"(.)\1+")
 _NUMBER = re.compile(r"[0-9](?:[-. ()/]{0,2}[0-9])*+")
+_ACCENTS = re.compile(r"[\u0300-\u036f]")
+_WITH_ENDING = re.compile(r"([^\W\d_]{4,}?)s?[0-9]{0,4}")
 
 
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +60,13 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
 _CLASSES, _MARKS = _character_tables()
 
 
+def stem(word: str) -> str:
+    """What similar spellings of a case-folded word share: ``muñoz``, ``munozs`` and ``munoz84``."""
+    if not word.isascii():
+        word = _ACCENTS.sub("", unicodedata.normalize("NFD", word))
+    return match[1] if (match := _WITH_ENDING.fullmatch(word)) else word
+
+
 class Mentions:
     """The nodes of one text, at ``starts`` and ``ends``, and their ``graph`` if there are any."""
 
@@ -109,9 +119,9 @@ class Mentions:
             chosen[place + 1] = _CUE_OF.get(self._word(place)) == "title"
         if chosen.any():
             chosen[:-1] |= capital[:-1] & chosen[1:] & (self._marks[1:] == 0)
-            seen = set(map(self._word, np.flatnonzero(chosen)))
+            seen = {stem(self._word(place)) for place in np.flatnonzero(chosen)}
             for place in np.flatnonzero(capital & ~chosen):
-                chosen[place] = self._word(place) in seen
+                chosen[place] = stem(self._word(place)) in seen
         return np.flatnonzero(chosen)
 
     def _build_graph(self, words: np.ndarray) -> Graph:
@@ -129,9 +139,10 @@ class Mentions:
             # The host of an e-mail address says nothing about a person, and nor do short words.
             in_host = LABELS[self._known[place]] == "email" and (in_host or gap == "@")
             if len(word) > 2 and not in_host:
-                earlier = {first.setdefault(word, node), last.get(word, node)} - {node}
+                key = stem(word)
+                earlier = {first.setdefault(key, node), last.get(key, node)} - {node}
                 edges += [(other, node, SKIP_EDGE) for other in sorted(earlier)]
-                last[word] = node
+                last[key] = node
         known = self._known[words, None]
         allowed = np.where(known == PLAIN, _FREE_LABELS, known == np.arange(len(LABELS)))
         return Graph(np.array(features), allowed, np.array(edges, int).reshape(-1, 3))

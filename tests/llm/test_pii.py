@@ -13,7 +13,7 @@ import pytest
 from reeltrail.llm import pii
 from reeltrail.llm.crf import Field, Graph
 from reeltrail.llm.pii_examples import made_up_examples
-from reeltrail.llm.pii_mentions import SKIP_EDGE
+from reeltrail.llm.pii_mentions import SKIP_EDGE, stem
 from reeltrail.llm.pii_patterns import BASE_KINDS, base_spans
 from reeltrail.llm.queries import personal_data, read_table
 from tests.comparison import assert_rows
@@ -85,6 +85,14 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions(field):
     assert found(Field(field.unary, pairwise), text) == [("name", "Okonkwo")]
 
 
+def test_skip_edges_join_similar_spellings_too(field):
+    # The person is made up for the test.
+    text = f"I wrote to Dr. Muñoz once. {prose(1, 300)}.\nMunoz never replied. Munich is far."
+    assert found(field, text) == [("name", "Muñoz"), ("name", "Munoz")]
+    assert {stem(word) for word in ("muñoz", "munoz", "munozs", "munoz84")} == {"munoz"}
+    assert [stem(word) for word in ("has", "4711", "ab12", "")] == ["has", "4711", "ab12", ""]
+
+
 def test_an_address_names_its_owner(field):
     text = "Replies go to ines.varga@mail.example for now. We saw Ines Varga there."
     assert found(field, text) == [("email", "ines.varga@mail.example"), ("name", "Ines Varga")]
@@ -109,9 +117,9 @@ def test_held_out_accuracy(field):
             n for _, start, end, by_pattern in labelled if not by_pattern for n in range(start, end)
         }
         theirs = {n for span in expected for n in range(span.start, span.end)}
-        right, predicted, wanted = right + len(
-            mine & theirs
-        ), predicted + len(mine), wanted + len(theirs)
+        right += len(mine & theirs)
+        predicted += len(mine)
+        wanted += len(theirs)
     assert right > 0.9 * predicted and right > 0.9 * wanted
 
 
