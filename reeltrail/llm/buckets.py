@@ -20,31 +20,40 @@ ship_with_tasks(__name__)
 Comparison = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def bucket_links(members: DataFrame, comparison: Comparison, chunk_size: int) -> DataFrame:
+def bucket_links(
+    members: DataFrame, comparison: Comparison, chunk_size: int, direct_chunks: int = 16
+) -> DataFrame:
     """Links that connect every two similar members of a ``bucket``, directly or through others.
 
-    ``members`` has a ``bucket`` and a ``node``, both long, and what the comparison reads. No task
-    holds a whole large bucket, no pair is missed, and only spanning forests leave a task.
+    ``members`` has a ``bucket`` and a ``node``, both long, and what the comparison reads. A bucket
+    beyond ``chunk_size`` is dealt into chunks, and every two chunks meet in a tile of their own.
+    So no task holds a whole large bucket and no pair is missed. Only spanning forests leave a task.
 
-    A bucket beyond ``chunk_size`` is first dealt into chunks twice over. The two deals overlap at
-    random, so they connect a crowd of similar members at a cost in proportion to its size. Only
-    the members left outside the bucket's largest component then meet all the others.
+    Tiles copy a member once per chunk, so a bucket of more than ``direct_chunks`` is first dealt
+    twice over. The two deals overlap at random, and connect a crowd of similar members at a cost in
+    proportion to its size. Only those left outside its largest component then meet all the others.
+    That takes more passes and gives the same components; it pays sooner if comparisons are costly.
     """
     sizes = members.groupBy("bucket").count().where(F.col("count") > chunk_size)
     crowded = materialize(
         sizes.select("bucket", F.ceil(F.col("count") / chunk_size).alias("chunks"))
     )
-    sized, is_crowded = lookup_join(members, crowded, ["bucket"], "left"), F.isnotnull("chunks")
-    chunk = F.pmod(F.xxhash64("bucket", "deal", "node"), F.coalesce("chunks", F.lit(1)))
-    dealt = sized.withColumn("deal", _each_below(F.when(is_crowded, 2).otherwise(1))).withColumns(
-        {"tile": F.xxhash64("bucket", "deal", chunk), "side": F.lit(0)}
+    sized = lookup_join(members, crowded, ["bucket"], "left")
+    chunks, other = F.coalesce("chunks", F.lit(1)), F.col("other")
+    own, huge = F.pmod(F.xxhash64("node"), chunks), chunks > direct_chunks
+    deal = F.xxhash64("bucket", other, F.pmod(F.xxhash64("bucket", other, "node"), chunks))
+    tiled = sized.withColumn("other", _each_below(F.when(huge, 2).otherwise(chunks))).withColumns(
+        {
+            "tile": F.when(huge, deal).otherwise(_tile(own, other)),
+            "side": F.when(huge, 0).otherwise(_side(own, other)),
+        }
     )
-    links = _tile_links(dealt, members.columns, comparison)
-    if crowded.isEmpty():
+    links = _tile_links(tiled, members.columns, comparison)
+    if crowded.where(huge).isEmpty():
         return links
 
     known = smallest_reachable(links)
-    crowds = sized.where(is_crowded).join(known, "node", "left")
+    crowds = sized.where(huge).join(known, "node", "left")
     crowds = materialize(crowds.withColumn("parent", F.coalesce("parent", "node")))
     rest = _open_tiles(crowds, chunk_size)
     return known.unionByName(_tile_links(rest, members.columns, comparison))
@@ -73,16 +82,19 @@ def _open_tiles(crowds: DataFrame, chunk_size: int) -> DataFrame:
     return (
         lookup_join(crowds, cores, ["bucket"])
         .withColumn("other", _each_below(F.when(in_core, opened).otherwise(opened + closed)))
-        .withColumns(
-            {
-                "tile": F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)),
-                "side": F.signum(own - other).cast("int"),
-            }
-        )
+        .withColumns({"tile": _tile(own, other), "side": _side(own, other)})
         .withColumn("node", F.col("parent"))
     )
 
 
+def _tile(own: Column, other: Column) -> Column:
+    return F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+
+
+def _side(own: Column, other: Column) -> Column:
+    return F.signum(own - other).cast("int")
+
+
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 

@@ -194,12 +194,14 @@ def near_copy_groups(
     members = _shared_buckets(nodes.select("node", F.explode(keys).alias("bucket")))
     members = members.join(nodes, "node").select("*", F.explode("buckets").alias("bucket"))
     could_link = partial(_alike, min_likeness, max_edit_share)
-    alike = smallest_reachable(bucket_links(members.drop("buckets"), could_link, chunk_size=256))
+    proposed = bucket_links(members.drop("buckets"), could_link, chunk_size=256, direct_chunks=1)
+    alike = smallest_reachable(proposed)
 
     roots = alike.select(F.col("parent").alias("node"), "parent").distinct()
     candidates = alike.unionByName(roots).withColumnRenamed("parent", "bucket")
     texts = rows.withColumnRenamed("doc_id", "node").join(candidates, "node").distinct()
-    links = bucket_links(materialize(texts), partial(_few_edits, max_edit_share), chunk_size=128)
+    verify = partial(_few_edits, max_edit_share)
+    links = bucket_links(materialize(texts), verify, chunk_size=128, direct_chunks=1)
     return label_rows(prints.select("doc_id", "digest"), "digest", classes, links).drop("digest")
 
 

@@ -61,7 +61,7 @@ _CLASSES, _MARKS = _character_tables()
 
 
 def stem(word: str) -> str:
-    """What similar spellings of a case-folded word share: ``muñoz``, ``munozs`` and ``munoz84``."""
+    """What similar spellings of a case-folded word share, such as ``muñoz`` and ``munoz84``."""
     if not word.isascii():
         word = _ACCENTS.sub("", unicodedata.normalize("NFD", word))
     return match[1] if (match := _WITH_ENDING.fullmatch(word)) else word

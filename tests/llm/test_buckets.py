@@ -38,7 +38,7 @@ def brute_force(values: list[int]) -> list[int]:
     return [runs.index(run) for run in runs]
 
 
-@pytest.mark.parametrize("chunk_size", [8, 1000])
+@pytest.mark.parametrize("chunk_size", [8, 32, 1000], ids=["dealt", "tiled", "whole"])
 def test_sparse_links_in_a_large_bucket_are_all_found(spark, chunk_size):
     values = random.Random(0).sample(range(400), 250) + [200] * 50
     assert linked(spark, values, chunk_size)[0] == brute_force(values)
