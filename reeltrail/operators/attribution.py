@@ -16,7 +16,7 @@ from reeltrail.functions.signals import is_type
 from reeltrail.functions.times import period
 from reeltrail.joins import fits_broadcast
 from reeltrail.operators.timelines import EARLIER_ROWS, SLICE, TIME, timed
-from reeltrail.storage import materialize
+from reeltrail.storage import Passes, materialize
 
 # Sources get a prefix as states, so that no source can be mistaken for one of the other three.
 START, WON, LOST = "start", "won", "lost"
@@ -137,6 +137,7 @@ def _solve_by_joins(chain: DataFrame, scenarios: DataFrame, max_moves: int) -> D
     stay_won = chain.sparkSession.createDataFrame([(WON, WON, 1.0)], ["origin", "target", "chance"])
     moves = chain.where(F.col("target") != LOST).drop("moves").unionByName(stay_won)
     mass = scenarios.select("state", F.lit(START).alias("origin"), F.lit(1.0).alias("mass"))
+    passes = Passes()
     for done in range(1, max_moves + 1):
         mass = (
             mass.join(moves, "origin")
@@ -145,6 +146,6 @@ def _solve_by_joins(chain: DataFrame, scenarios: DataFrame, max_moves: int) -> D
             .agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
         )
         if done % _STEPS_PER_TABLE == 0:
-            mass = materialize(mass)
+            mass = passes.write(mass)
     won = mass.where(F.col("origin") == WON).select("state", F.col("mass").alias("chance_without"))
     return scenarios.join(won, "state", "left").fillna({"chance_without": 0.0})

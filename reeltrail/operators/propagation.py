@@ -16,7 +16,7 @@ from reeltrail.functions.columns import filled, named, sums
 from reeltrail.functions.signals import MAX_RATING, MIN_RATING, valid_rating
 from reeltrail.joins import fits_broadcast, lookup_join
 from reeltrail.operators.scoring import PAIR
-from reeltrail.storage import cached, materialize
+from reeltrail.storage import Passes, cached, materialize
 
 
 def movie_graph_rank(fans: DataFrame, passes: int = 10, damping: float = 0.85) -> DataFrame:
@@ -91,7 +91,7 @@ class _Graph:
     """Cached edges, and the two halves of a pass over them."""
 
     def __init__(self, edges: DataFrame) -> None:
-        self.edges = edges
+        self.edges, self.passes = edges, Passes()
         # The movies' table has the same rows in every pass, so it is measured only once.
         self.small: bool | None = None
 
@@ -105,13 +105,14 @@ class _Graph:
     def to_movies(self, users: DataFrame | None, aggregates: Sequence[Column]) -> DataFrame:
         """Aggregate per movie the edges joined with their users' values, and write the result.
 
-        Every pass then runs the same short plan, and a lost executor costs at most one pass.
+        Every pass then runs the same short plan, and a lost executor costs at most one pass. The
+        result replaces that of the call before.
         """
         joined = self.edges
         if users is not None:
             # Both sides are partitioned by user already, so this join moves nothing.
             joined = joined.join(users.hint("shuffle_hash"), "user_id")
-        return materialize(joined.groupBy("movie_id").agg(*aggregates))
+        return self.passes.write(joined.groupBy("movie_id").agg(*aggregates))
 
 
 @contextmanager

@@ -80,10 +80,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result has no lineage, outlives any executor, and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = child(scratch_folder(spark, "table"), "rows")
+    return _write_table(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+class Passes:
+    """The tables of an iteration, of which only the newest stays in the shared folder."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the next pass. The one before may feed it, and is removed afterwards."""
+        folder = scratch_folder(rows.sparkSession, "pass")
+        table = _write_table(rows, folder)
+        if self._folder:
+            file_system, location = _locate(rows.sparkSession, self._folder)
+            file_system.delete(location, True)
+        self._folder = folder
+        return table
+
+
+def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+    path = child(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
