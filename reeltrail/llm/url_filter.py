@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltrail.functions.columns import all_of, holds
+from reeltrail.functions.columns import holds
 from reeltrail.llm.frames import ascii_lower, column, url_host, url_path
 from reeltrail.storage import materialize
 
@@ -31,11 +31,11 @@ class _Level:
     words: tuple[int, ...]
 
     def lets_through(self, key: Column) -> Column:
-        # The optimizer folds this into one constant, however many words there are.
+        # The optimizer folds this into a constant. It is named once, so a plan holds one copy.
         words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
-        return all_of(
-            F.getbit(F.get(words, F.shiftright(bit, 6)), bit % 64) == 1
-            for bit in _bits(key, self.number, self.probes, len(self.words))
+        return F.forall(
+            _bits(key, self.number, self.probes, len(self.words)),
+            lambda bit: F.getbit(F.get(words, F.shiftright(bit, 6)), bit % 64) == 1,
         )
 
 
@@ -75,11 +75,9 @@ class Cascade:
         return found
 
 
-def _bits(key: Column, level: int, probes: int, words: int) -> list[Column]:
-    return [
-        F.pmod(F.xxhash64(F.lit(level), F.lit(probe), key), F.lit(64 * words)).cast("int")
-        for probe in range(probes)
-    ]
+def _bits(key: Column, level: int, probes: int, words: int) -> Column:
+    hashes = (F.xxhash64(F.lit(level), F.lit(probe), key) for probe in range(probes))
+    return F.array(*(F.pmod(each, F.lit(64 * words)).cast("int") for each in hashes))
 
 
 def _fill(keys: DataFrame, count: int, error_rate: float, number: int, max_bits: int) -> _Level:
@@ -88,7 +86,7 @@ def _fill(keys: DataFrame, count: int, error_rate: float, number: int, max_bits:
     if 64 * size > max_bits:
         raise ValueError(f"{count} keys need {64 * size} bits, more than max_bits={max_bits}")
     filled = (
-        keys.select(F.explode(F.array(*_bits(F.col("key"), number, probes, size))).alias("bit"))
+        keys.select(F.explode(_bits(F.col("key"), number, probes, size)).alias("bit"))
         .groupBy(F.shiftright("bit", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, bit % 64)")))
     )
