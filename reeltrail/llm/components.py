@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reeltrail.llm.frames import salted_join
 from reeltrail.llm.tasks import ship_with_tasks
-from reeltrail.storage import materialize
+from reeltrail.storage import Passes, materialize
 
 ship_with_tasks(__name__)
 
@@ -50,15 +50,16 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
 
     Each pass contracts ``links_per_task`` links at a time to stars, then points every link at the
     smallest id known for its ends. Paths halve or better, so the passes are logarithmically many.
-    Every pass is written to the shared folder.
+    Every pass is written to the shared folder, in place of the one before.
     """
-    links = materialize(links)
+    passes = Passes()
+    links = passes.write(links)
     while count := links.count():
         tasks = math.ceil(count / links_per_task)
-        stars = materialize(links.repartition(tasks).mapInArrow(_contract, LINK_SCHEMA))
+        stars = passes.write(links.repartition(tasks).mapInArrow(_contract, LINK_SCHEMA))
         if _all_stars(stars):
             return stars
-        links = materialize(_shortcut(stars))
+        links = passes.write(_shortcut(stars))
     return links
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.functions.columns import digest
-from reeltrail.llm.frames import WHITE_SPACE, column, take_copies, text_of
+from reeltrail.llm.frames import WHITE_SPACE, column, take_copies, text_of, with_row_key
 
 
 def without_white_space(text: Column) -> Column:
@@ -81,6 +81,10 @@ def copy_groups(
     )
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows that `copy_groups` keeps, with all their columns."""
-    return take_copies(docs, copy_groups(docs), F.col("kept"))
+def drop_copies(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options
+) -> DataFrame:
+    """The rows that `copy_groups` keeps, with all their columns. Ids may be null or shared."""
+    keyed, key = with_row_key(docs, doc_id, text)
+    kept = copy_groups(keyed, text, key, **options).where("kept")
+    return take_copies(keyed, key, kept.select("doc_id", F.lit(1)))

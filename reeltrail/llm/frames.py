@@ -77,26 +77,39 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def take_copies(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as often as its decision says.
+def with_row_key(
+    docs: DataFrame, doc_id: str, text: str, *evidence: str | None
+) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells rows apart even where ids are null or shared, and its name.
 
-    ``decisions`` has a ``doc_id`` for each row of ``docs``, and ``copies`` is a number or a flag
-    over its columns. Rows that share an id, null included, share its copies evenly, the longest
-    text first. The texts are shuffled once, and nothing is broadcast.
+    The key sorts by ``id`` first. Rows share one only if they agree in id, text and the columns of
+    ``evidence``, so that whatever is decided from those holds for each of them.
     """
-    key, total, rows, place = (
-        unused_name(docs, name) for name in ("key", "total", "rows", "place")
-    )
-    wanted = decisions.groupBy(F.struct("doc_id").alias(key)).agg(
-        F.sum(copies.cast("long")).alias(total), F.count("*").alias(rows)
-    )
-    same_id = Window.partitionBy(key).orderBy(F.octet_length("text").desc(), "text")
-    numbered = docs.withColumn(key, F.struct("doc_id")).withColumn(
-        place, F.row_number().over(same_id)
+    key = unused_name(docs, "key")
+    parts = [column(doc_id).alias("id"), F.xxhash64(text_of(text)).alias("text")]
+    parts += [column(name).alias(f"evidence_{n}") for n, name in enumerate(evidence) if name]
+    return docs.withColumn(key, F.struct(*parts)), key
+
+
+def take_copies(keyed: DataFrame, key: str, decisions: DataFrame) -> DataFrame:
+    """Each row of a table `with_row_key`, less that key, as often as its decision says.
+
+    ``decisions`` has two columns, a key and a number of copies. Each decision goes to one row of
+    its key, and a row that gets none is dropped. The texts are shuffled once, and nothing is
+    broadcast.
+    """
+    total, rows, place = (unused_name(keyed, name) for name in ("total", "rows", "place"))
+    wanted = (
+        decisions.toDF(key, total)
+        .where(F.col(total) > 0)
+        .groupBy(key)
+        .agg(F.sum(total).alias(total), F.count("*").alias(rows))
     )
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     share = F.floor((F.col(total) + F.col(rows) - F.col(place)) / F.col(rows)).cast("int")
     return (
-        numbered.join(wanted.where(F.col(total) > 0).hint("merge"), key)
+        numbered.join(wanted.hint("merge"), key)
+        .where(F.col(place) <= F.col(rows))
         .withColumn(place, F.explode(F.array_repeat(F.lit(0), share)))
         .drop(key, total, rows, place)
     )

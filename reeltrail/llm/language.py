@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reeltrail.llm.frames import column, salted_join, take_copies, text_of, uniform, url_host
+from reeltrail.llm.frames import (
+    column,
+    salted_join,
+    take_copies,
+    text_of,
+    uniform,
+    url_host,
+    with_row_key,
+)
 from reeltrail.llm.tasks import flat_bytes, map_slices, segment_sums, ship_with_tasks, slices
 from reeltrail.storage import materialize
 
@@ -184,9 +192,19 @@ def identify_pages(pages: DataFrame, model: TextModel, **options) -> DataFrame:
     return identify(rows, model, key="page_id", host="host", declared="declared", **options)
 
 
-def drop_rejected(docs: DataFrame, model: TextModel, **options) -> DataFrame:
-    """The rows that `identify` accepts, with all their columns."""
-    return take_copies(docs, identify(docs, model, **options), F.col("accepted"))
+def drop_rejected(
+    docs: DataFrame,
+    model: TextModel,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    host: str | None = None,
+    declared: str | None = None,
+    **options,
+) -> DataFrame:
+    """The rows that `identify` accepts, with all their columns. Ids may be null or shared."""
+    keyed, key = with_row_key(docs, doc_id, text, host, declared)
+    accepted = identify(keyed, model, text, key, host, declared, **options).where("accepted")
+    return take_copies(keyed, key, accepted.select(key, F.lit(1)))
 
 
 def _evidence(

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.joins import fits_broadcast, lookup_join
-from reeltrail.llm.frames import WORD, column, take_copies, text_of, uniform
+from reeltrail.llm.frames import WORD, column, take_copies, text_of, uniform, with_row_key
 from reeltrail.operators.ranking import numbered
-from reeltrail.storage import materialize
+from reeltrail.storage import Passes, materialize
 
 _DOCS_PER_LANE = 128
 _TOLERANCE = 1e-4
@@ -42,7 +42,7 @@ def mix(
 
     A null source is a source of its own. A null or blank text has size 0 and is not taken. A
     document is taken whole, so a source of a few very long ones comes only as near as they allow.
-    Ties are broken by a hash of the id and ``seed``, so reruns agree; repeated rows are separate
+    Ties are broken by a hash of ``seed``, id and text, so reruns agree; repeated rows are separate
     documents. Other columns are ignored, and an empty table gives no rows.
 
     Args:
@@ -61,6 +61,7 @@ def mix(
             column(doc_id).alias("doc_id"),
             F.struct(column(source).alias("source")).alias("group"),
             F.regexp_count(text_of(text), F.lit(WORD)).cast("long").alias("size"),
+            F.xxhash64(F.lit(seed), column(doc_id), text_of(text)).alias("ticket"),
         )
     )
     cells = materialize(sized.groupBy("group", "size").agg(F.count("*").alias("docs")))
@@ -70,12 +71,24 @@ def mix(
     targets = _targets(materialize(_weighed(sources, weights)), volume, max_copies)
     tilts = _balance(cells, targets, max_copies)
     rated = lookup_join(sized, tilts, ["group"]).withColumn("rate", _rate(max_copies))
-    return _round(rated, seed)
+    return _round(rated)
 
 
-def resample(docs: DataFrame, weights: DataFrame | Sequence[float], **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as `mix` takes it. Copies keep their id."""
-    return take_copies(docs, mix(docs, weights, **options), F.col("copies"))
+def resample(
+    docs: DataFrame,
+    weights: DataFrame | Sequence[float],
+    text: str = "text",
+    source: str = "source",
+    doc_id: str = "doc_id",
+    **options,
+) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as `mix` takes it.
+
+    Copies keep their id, and ids may be null or shared.
+    """
+    keyed, key = with_row_key(docs, doc_id, text, source)
+    mixed = mix(keyed, weights, text=text, source=source, doc_id=key, **options)
+    return take_copies(keyed, key, mixed.select("doc_id", "copies"))
 
 
 def _weighed(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
@@ -131,7 +144,8 @@ def _balance(cells: DataFrame, targets: DataFrame, cap: int) -> DataFrame:
     words = F.col("docs") * F.col("size") * _rate(cap)
     # No size is below 1, so these tilts take too little and too much.
     lowest = F.least(F.lit(0.0), F.log(F.try_divide(target, F.col("source_size")))) - 1
-    state = materialize(
+    passes = Passes()
+    state = passes.write(
         targets.withColumns({"tilt": F.lit(0.0), "low": lowest, "high": F.lit(math.log(cap) + 1)})
     )
     names, small = state.columns, fits_broadcast(state)
@@ -155,13 +169,13 @@ def _balance(cells: DataFrame, targets: DataFrame, cap: int) -> DataFrame:
             }
         )
         step = F.when(settled, tilt).when((low < newton) & (newton < high), newton)
-        state = materialize(narrowed.withColumn("tilt", step.otherwise((low + high) / 2)))
+        state = passes.write(narrowed.withColumn("tilt", step.otherwise((low + high) / 2)))
         if state.where(~settled).isEmpty():
             return state.select(*targets.columns, "tilt")
     raise RuntimeError(f"the rates did not settle in {_MAX_ITERATIONS} iterations")
 
 
-def _round(rated: DataFrame, seed: int) -> DataFrame:
+def _round(rated: DataFrame) -> DataFrame:
     """Round the rates into copies, so that the errors of a source's documents cancel.
 
     Each source is dealt into lanes of about `_DOCS_PER_LANE` documents, so a large source is as
@@ -171,12 +185,12 @@ def _round(rated: DataFrame, seed: int) -> DataFrame:
     lanes = F.ceil(F.col("members") / _DOCS_PER_LANE)
     member = F.struct(
         "size",
-        uniform(F.lit(seed), "doc_id").alias("draw"),
+        uniform("ticket").alias("draw"),
         "doc_id",
         "rate",
         (F.col("rate") - F.floor("rate")).alias("chance"),
     )
-    lane = F.pmod(F.xxhash64("doc_id"), lanes).alias("lane")
+    lane = F.pmod("ticket", lanes).alias("lane")
     dealt = rated.groupBy("group", "source_size", "target", lane).agg(
         F.sort_array(F.collect_list(member), asc=False).alias("docs")
     )

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.llm.buckets import bucket_links
-from reeltrail.llm.components import label_rows
-from reeltrail.llm.frames import column, take_copies, text_of
+from reeltrail.llm.components import label_rows, smallest_reachable
+from reeltrail.llm.frames import column, take_copies, text_of, with_row_key
 from reeltrail.llm.tasks import map_slices, ship_with_tasks
 from reeltrail.storage import materialize
 
@@ -31,6 +31,7 @@ ship_with_tasks(__name__)
 _BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_536
+_CHUNK_SIZE = 512
 
 
 def simhash(text: bytes, shingle_words: int = 4) -> int:
@@ -69,28 +70,21 @@ def fingerprints(
     def compute(rows: pa.RecordBatch) -> dict[str, list[int]]:
         return {"fingerprint": [simhash(each, shingle_words) for each in rows["text"].to_pylist()]}
 
-    rows = docs.select(
-        column(doc_id).cast("long").alias("doc_id"), text_of(text).cast("binary").alias("text")
-    )
+    rows = docs.select(column(doc_id).alias("doc_id"), text_of(text).cast("binary").alias("text"))
     return map_slices(rows, "text", compute, "fingerprint long", keep=["doc_id"])
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = 4, chunk_size: int = 512
+    prints: DataFrame, max_distance: int = 4, chunk_size: int = _CHUNK_SIZE
 ) -> DataFrame:
     """Add to each ``doc_id`` and ``fingerprint`` the smallest id it reaches, as ``component_id``.
 
     Equal fingerprints are one node of the search, so copies cost nothing. ``chunk_size`` only
     shapes the tasks; no link is lost to it.
     """
-    prints = materialize(prints)
+    prints = materialize(prints.withColumn("doc_id", F.col("doc_id").cast("long")))
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    buckets = [
-        F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")))
-        for table, mask in enumerate(covering_masks(max_distance))
-    ]
-    members = classes.dropna().withColumn("bucket", F.explode(F.array(*buckets)))
-    links = bucket_links(members, partial(_within, max_distance), chunk_size)
+    links = _links(classes.dropna(), max_distance, chunk_size)
     return label_rows(prints, "fingerprint", classes, links).select(*prints.columns, "component_id")
 
 
@@ -116,12 +110,40 @@ def near_copy_groups(
     return group_fingerprints(fingerprints(docs, text, doc_id, shingle_words), max_distance)
 
 
-def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
-    """One row of each of the `near_copy_groups`, that of the smallest id, with all its columns."""
-    leaders = near_copy_groups(docs, **options).groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads")
+def drop_near_copies(
+    docs: DataFrame,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    shingle_words: int = 4,
+    max_distance: int = 4,
+) -> DataFrame:
+    """Of each group of linked fingerprints, the row of the smallest id, with all its columns.
+
+    Texts are read as in `near_copy_groups`. Here the fingerprints themselves are the nodes, so ids
+    may be null, shared or of any ordered type. A null id comes last.
+    """
+    keyed, key = with_row_key(docs, doc_id, text)
+    rank = F.struct(F.col("doc_id.id").isNull().alias("nameless"), "doc_id")
+    prints = fingerprints(keyed, text, key, shingle_words)
+    classes = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
+    classes = classes.withColumn("node", F.col("fingerprint"))
+    links = _links(classes.drop("first"), max_distance, _CHUNK_SIZE)
+    leaders = (
+        classes.join(smallest_reachable(links), "node", "left")
+        .groupBy(F.coalesce("parent", "node"))
+        .agg(F.min("first").alias("first"))
     )
-    return take_copies(docs, leaders, F.col("leads"))
+    return take_copies(keyed, key, leaders.select("first.doc_id", F.lit(1)))
+
+
+def _links(classes: DataFrame, max_distance: int, chunk_size: int) -> DataFrame:
+    """Links that connect each ``node`` with all those of a ``fingerprint`` within the distance."""
+    buckets = [
+        F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")))
+        for table, mask in enumerate(covering_masks(max_distance))
+    ]
+    members = classes.withColumn("bucket", F.explode(F.array(*buckets)))
+    return bucket_links(members, partial(_within, max_distance), chunk_size)
 
 
 def _within(max_distance: int, members: pa.Table):
