@@ -8,6 +8,10 @@ embedding and computing edit distance in the low distance regime", 2016).
 
 A fingerprint samples what several walks wrote, evenly over the whole text. Bands of it propose
 near copies, and the true edit distance verifies them.
+
+Walks that are shifted by k characters take about k squared steps to meet again, so they lose the
+near copies of long texts. Bands of a `sketch` propose those. Its samples are placed by content, so
+their agreement depends on the share of edits alone, and not on the length or on where they fall.
 """
 
 from __future__ import annotations
@@ -48,6 +52,13 @@ _RANGE_WIDTH = 8
 _GRAM, _GRAM_BITS = 3, 10
 _ARRAY_STEPS = 3
 
+# A sketch's runs are so short that the edits allowed spoil at most this share of them.
+_SPOILT_SHARE = 0.16
+_LONGEST_RUN = 16
+_RUNS_PER_SWEEP = 2048
+# Five standard deviations of the share of samples on which two sketches agree.
+_SKETCH_MARGIN = 2.5 / math.sqrt(FINGERPRINT_BYTES)
+
 
 def embed(texts: Sequence[bytes]) -> np.ndarray:
     """The fingerprint of each UTF-8 text, as a row of `FINGERPRINT_BYTES` bytes."""
@@ -105,6 +116,41 @@ def _sampled_steps() -> dict[int, list[tuple[int, int, int]]]:
     return dict(steps)
 
 
+def sketch(texts: Sequence[bytes], run: int) -> np.ndarray:
+    """A MinHash of each UTF-8 text's runs of ``run`` characters, in the shape of a fingerprint.
+
+    An edit spoils at most ``run`` runs. So if a share s of the characters is edited, each sample
+    agrees with a chance of at least ``(1 - run * s) / (1 + run * s)``.
+    """
+    draws = np.frombuffer(random.Random(3).randbytes(4 * FINGERPRINT_BYTES), np.uint32)
+    factors = (draws | 1)[:, None]
+    lowest = np.full((len(texts), FINGERPRINT_BYTES), 2**32 - 1, np.uint32)
+    for least, text in zip(lowest, texts):
+        runs = _numbered_runs(_code_points(text.decode(errors="replace")), run)
+        for start in range(0, len(runs), _RUNS_PER_SWEEP):
+            shuffled = factors * runs[start : start + _RUNS_PER_SWEEP]
+            np.minimum(least, shuffled.min(axis=1), out=least)
+    return (_scrambled(lowest) >> 24).astype(np.uint8)
+
+
+def _numbered_runs(codes: np.ndarray, run: int) -> np.ndarray:
+    """A hash of the run at each character, read in a ring. A run's repeats each get their own."""
+    ring, hashes = np.resize(codes, len(codes) + run), np.zeros(len(codes), np.uint32)
+    for start in range(run):
+        hashes = (hashes + ring[start : start + len(codes)]) * np.uint32(0x9E3779B1)
+    hashes.sort()
+    places = np.arange(len(hashes), dtype=np.uint32)
+    firsts = places.copy()
+    firsts[1:] *= hashes[1:] != hashes[:-1]
+    return _scrambled(_scrambled(hashes) + places - np.maximum.accumulate(firsts))
+
+
+def _scrambled(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ hashes >> 16) * np.uint32(0x85EBCA6B)
+    hashes = (hashes ^ hashes >> 13) * np.uint32(0xC2B2AE35)
+    return hashes ^ hashes >> 16
+
+
 def fingerprint(rows: DataFrame, texts: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, and under each name in ``texts`` the fingerprint of that text column.
 
@@ -168,10 +214,12 @@ def near_copy_groups(
 ) -> DataFrame:
     """Group the documents that are linked by few character edits.
 
-    Texts of near lengths that share a band, and whose fingerprints have ``min_likeness``, form a
-    group of candidates. Within it, two texts link if their edit distance is at most
-    ``max_edit_share`` of the longer one. So every link is true, but one may be missed: more
-    ``bands`` miss fewer, and more ``band_samples`` keep the buckets of a larger corpus small.
+    Fingerprints and sketches are each cut into ``bands``. Texts of near lengths that share a band
+    form a group of candidates, if their fingerprints have ``min_likeness`` or their sketches agree
+    as those of near copies do. Within it, two texts link if their edit distance is at most
+    ``max_edit_share`` of the longer one. So every link is true. One may be missed by chance, which
+    does not grow with the length: more ``bands`` miss fewer, and more ``band_samples`` keep the
+    buckets of a larger corpus small.
 
     Equal texts always share a group, null and empty ones among them. Repeated rows are each
     returned, and a row without an id follows its equals. Other columns are ignored, and an empty
@@ -184,16 +232,21 @@ def near_copy_groups(
         raise ValueError("max_edit_share must be above 0 and below 1")
     rows = docs.select(column(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
     measured = rows.withColumns({"digest": digest(F.col("text")), "length": F.length("text")})
-    prints = materialize(fingerprint(measured, {"print": "text"}, ["doc_id", "digest", "length"]))
+    run = max(1, min(int(_SPOILT_SHARE / max_edit_share), _LONGEST_RUN))
+    prints = materialize(_prints_and_sketches(measured, run, ["doc_id", "digest", "length"]))
     classes = materialize(
-        prints.groupBy("digest", "length", "print").agg(F.min("doc_id").alias("node"))
+        prints.groupBy("digest", "length", "print", "sketch").agg(F.min("doc_id").alias("node"))
     )
     # A text that is too short for one edit can link only with one that is a character longer.
     nodes = classes.dropna().where((F.col("length") + 1) * max_edit_share >= 1).drop("digest")
-    keys = band_keys(F.col("print"), F.col("length"), bands, band_samples, max_edit_share)
-    members = _shared_buckets(nodes.select("node", F.explode(keys).alias("bucket")))
+    keys = (
+        band_keys(F.col(samples), F.col("length"), bands, band_samples, max_edit_share)
+        for samples in ("print", "sketch")
+    )
+    members = _shared_buckets(nodes.select("node", F.explode(F.concat(*keys)).alias("bucket")))
     members = members.join(nodes, "node").select("*", F.explode("buckets").alias("bucket"))
-    could_link = partial(_alike, min_likeness, max_edit_share)
+    min_overlap = (1 - run * max_edit_share) / (1 + run * max_edit_share) - _SKETCH_MARGIN
+    could_link = partial(_alike, min_likeness, min_overlap, max_edit_share)
     proposed = bucket_links(members.drop("buckets"), could_link, chunk_size=256, direct_chunks=1)
     alike = smallest_reachable(proposed)
 
@@ -205,6 +258,19 @@ def near_copy_groups(
     return label_rows(prints.select("doc_id", "digest"), "digest", classes, links).drop("digest")
 
 
+def _prints_and_sketches(rows: DataFrame, run: int, keep: Sequence[str]) -> DataFrame:
+    def compute(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
+        encoded = batch["text"].dictionary_encode()
+        distinct, places = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+        return {
+            "print": list(map(bytes, embed(distinct)[places])),
+            "sketch": list(map(bytes, sketch(distinct, run)[places])),
+        }
+
+    selected = rows.select(*keep, F.col("text").cast("binary").alias("text"))
+    return map_slices(selected, "text", compute, "print binary, sketch binary", keep, _SLICE_BYTES)
+
+
 def _shared_buckets(members: DataFrame) -> DataFrame:
     """Each ``node`` with those of its ``buckets`` that hold another node too.
 
@@ -275,13 +341,18 @@ def _edit_limits(max_share: float, one: np.ndarray, other: np.ndarray) -> np.nda
     return np.where(np.abs(one - other) <= limits, limits, -1)
 
 
-def _alike(min_likeness: float, max_share: float, members: pa.Table):
-    prints = np.frombuffer(b"".join(members["print"].to_pylist()), np.uint8)
-    prints, lengths = prints.reshape(-1, FINGERPRINT_BYTES), members["length"].to_numpy()
+def _alike(min_likeness: float, min_overlap: float, max_share: float, members: pa.Table):
+    prints, sketches = (
+        np.frombuffer(b"".join(members[name].to_pylist()), np.uint8).reshape(-1, FINGERPRINT_BYTES)
+        for name in ("print", "sketch")
+    )
+    lengths = members["length"].to_numpy()
 
     def alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         near = _edit_limits(max_share, lengths[left], lengths[right]) > 0
-        near[near] = (prints[left[near]] == prints[right[near]]).mean(axis=1) >= min_likeness
+        one, other = left[near], right[near]
+        in_step = (prints[one] == prints[other]).mean(axis=1) >= min_likeness
+        near[near] = in_step | ((sketches[one] == sketches[other]).mean(axis=1) >= min_overlap)
         return near
 
     return alike

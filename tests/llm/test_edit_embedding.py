@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -16,7 +17,7 @@ from reeltrail.llm.edit_embedding import (
     within_edits,
 )
 from tests.comparison import assert_rows
-from tests.llm.corpora import by_id, documents, odd_documents, prose
+from tests.llm.corpora import by_id, components, documents, odd_documents, prose
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -109,6 +110,42 @@ def test_near_copies_are_found_and_verified(spark):
     assert set(groups[180:]) == {0}
 
 
+def long_near_copies() -> list[tuple[str, str]]:
+    """Made-up texts, each with a copy that is deliberately corrupted in up to 2% of its length."""
+    pairs = []
+    cases = itertools.product((5000, 15_000, 50_000, 100_000), range(7))
+    for seed, (size, kind) in enumerate(cases):
+        text = prose(seed, size // 4)[:size] if kind < 6 else (prose(seed, 3) * size)[:size]
+        limit, passage = size // 50, prose(-1 - seed, size // 50)[: size // 50]
+        thinned = "".join(each for at, each in enumerate(text) if at % 50)
+        copies = (
+            passage + text,
+            text[: size // 4] + text[size // 4 + limit :],
+            passage[: limit // 2] + text[: -(limit // 2)],
+            edited(text, limit, seed),
+            "".join(each if at % 50 else "#" for at, each in enumerate(text)),
+            thinned,
+            thinned,
+        )
+        pairs.append((text, copies[kind]))
+    return pairs
+
+
+def test_long_texts_are_grouped_as_by_comparing_every_pair(spark):
+    pairs = long_near_copies()
+    too_far = [text[:-300] + "#" * 300 for text, _ in pairs[:7]]
+    texts = [*itertools.chain(*pairs), *too_far]
+    grams, links = list(map(gram_counts, texts)), []
+    for one, other in itertools.combinations(range(len(texts)), 2):
+        limit = max(len(texts[one]), len(texts[other])) // 50
+        possible = fewest_edits(grams[one], grams[other]) <= limit
+        if possible and within_edits(texts[one], texts[other], limit):
+            links.append((one, other))
+    assert links == [(2 * n, 2 * n + 1) for n in range(len(pairs))]
+    expected = components(range(len(texts)), links)
+    assert_rows(near_copy_groups(documents(spark, texts)), list(expected.items()))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     prints = fingerprint(docs, {"mine": "text", "theirs": "a.b"}, keep=["doc_id"])
