@@ -154,8 +154,15 @@ class Page:
         for block in self.blocks:
             prose[block.element.slot.token] += block.prose * (block.token not in fixed)
         headed = {block.element.slot.token for block in self.blocks if block.element.tag == "h1"}
+        has_own_heading = any(
+            block.element.tag in ("h1", "h2") and block.prose and block.token not in fixed
+            for block in self.blocks
+        )
 
         def weight(element: Element) -> float:
+            # What holds the article in one of a host's layouts may be all template in another.
+            if has_own_heading and not prose[element.token]:
+                return 0
             usual = slots.get(element.token, prose[element.token] / counts[element.token])
             likely = element.in_article + (element.token in headed and element.tag != "body")
             return usual * _ARTICLE_BONUS**likely

@@ -2,9 +2,10 @@
 
 A token is an element or a text, together with its path. Its occurrence vector counts it on each
 page of a host, and tokens with equal vectors form a class: one piece of the template emits them
-together. A class is valid if it is frequent, holds markup, keeps one order, and nests with the
-other classes without crossing them. The valid classes are the template, and what lies between
-their tokens is data (Arasu and Garcia-Molina, "Extracting structured data from web pages", 2003).
+together. A class is valid if a few pages have it, it holds markup and keeps one order, and, if it
+repeats on a page, it nests with the others that do without crossing them. The valid classes are the
+template of all the host's layouts, and what lies between their tokens is data (Arasu and
+Garcia-Molina, "Extracting structured data from web pages", 2003).
 
 Vectors are never built. Each is summed into a hash by a grouped aggregate, so a host with a third
 of all pages costs no more than any other, and all of its pages count.
@@ -13,12 +14,13 @@ of all pages costs no more than any other, and all of its pages count.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltrail.functions.columns import digest
 from reeltrail.joins import lookup_join
 from reeltrail.llm.frames import column, text_of, url_host
 from reeltrail.llm.html_pages import Page
@@ -33,6 +35,9 @@ _OUTLINE = """identity long, elements array<long>,
     tokens array<struct<token: long, count: int, is_element: boolean, slot: long, prose: long>>"""
 _PLACINGS = "placings array<struct<class_id: long, order: long, parent: long>>"
 
+# Up to this many tokens, a host's template travels whole with each page. Beyond, it is looked up.
+_LISTED_TOKENS = 2000
+
 
 def extract(
     pages: DataFrame,
@@ -61,15 +66,22 @@ def extract(
     """
     if templates is None:
         templates = deduce_templates(pages, html, url)
-    classes = F.collect_list(F.struct("fixed_texts", "slots", "is_record")).alias("template")
-    by_host = materialize(templates.groupBy("host").agg(classes))
+    texts = F.transform(
+        "fixed_texts",
+        lambda each: F.struct(each.alias("token"), F.lit(None).cast("double").alias("usual_prose")),
+    )
+    entries = templates.select("host", "is_record", F.inline(F.concat(texts, "slots")))
     rows = pages.select(
         column(page_id).alias("page_id"),
         column(url).alias("url"),
         url_host(column(url)).alias("host"),
         text_of(html).cast("binary").alias("html"),
     )
-    joined = lookup_join(rows, by_host, ["host"], "left")
+
+    def tokens_of(some: DataFrame) -> DataFrame:
+        return map_slices(some, "html", _page_tokens, "tokens array<long>", keep=["host", "page"])
+
+    joined = _with_entries(rows, entries, digest(F.col("html")), tokens_of)
     return map_slices(joined, "html", _main_texts, "text string", keep=["page_id", "url"])
 
 
@@ -78,21 +90,19 @@ def deduce_templates(
     html: str = "html",
     url: str = "url",
     min_pages: int = 3,
-    min_share: float = 0.5,
     min_agreement: float = 0.9,
 ) -> DataFrame:
     """The valid classes of each host. Copies of one article count as one page.
 
     Args:
-        min_pages: On how many pages a class must occur.
-        min_share: On what share of its host's pages it must occur. This bounds a template at
-            ``1 / min_share`` times the tokens of an average page.
+        min_pages: On how many pages a class must occur, however many others its host has.
         min_agreement: On what share of its pages it must have the same order and parent.
 
     Returns:
-        For each class: ``host``, ``class_id``, the ``parent`` class that it nests in (null at the
-        top), its ``pages``, the tokens of its ``elements`` and ``fixed_texts``, the usual prose of
-        its ``slots``, and whether it ``is_record``: several elements that repeat together.
+        For each class: ``host``, ``class_id``, its ``parent`` (null unless it repeats within a
+        class that repeats), its ``pages``, the tokens of its ``elements`` and ``fixed_texts``, the
+        usual prose of its ``slots``, and whether it ``is_record``: several elements that repeat
+        together.
     """
     rows = pages.select(
         url_host(column(url)).alias("host"), text_of(html).cast("binary").alias("html")
@@ -103,14 +113,40 @@ def deduce_templates(
         .agg(F.min(F.struct("elements", "tokens")).alias("page"))
         .select("host", "identity", "page.*")
     )
-    tokens = materialize(_frequent_tokens(outlines, min_pages, min_share))
+    tokens = materialize(_frequent_tokens(outlines, min_pages))
     valid = _valid_classes(outlines, tokens.where("is_element"), min_agreement)
     return _describe_classes(tokens.join(valid, ["host", "class_id"]))
 
 
-def _frequent_tokens(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _with_entries(
+    pages: DataFrame, entries: DataFrame, key: Column, tokens_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give each page a list of its host's ``entries`` that holds all those of its own tokens.
+
+    The pages of a host with few entries get them all, and a null ``page``. The others get ``key``
+    as their ``page``, and look up the ``tokens`` that ``tokens_of`` finds for that host and page.
+    """
+    entries = materialize(entries)
+    entry = F.struct(*(name for name in entries.columns if name != "host"))
+    sizes = entries.groupBy("host").count()
+    large = materialize(sizes.where(F.col("count") > _LISTED_TOKENS).select("host"))
+    few = entries.join(large, "host", "left_anti")
+    lists = materialize(few.groupBy("host").agg(F.collect_list(entry).alias("entries")))
+    listed = lookup_join(pages, lists, ["host"], "left")
+    listed = listed.withColumn("page", F.lit(None).cast("binary"))
+    if large.isEmpty():
+        return listed
+    rest = lookup_join(pages, large, ["host"]).withColumn("page", key.cast("binary"))
+    wanted = tokens_of(rest).select("host", "page", F.explode("tokens").alias("token"))
+    found = lookup_join(wanted, entries, ["host", "token"])
+    own = found.groupBy("host", "page").agg(F.collect_set(entry).alias("entries"))
+    looked_up = lookup_join(rest, materialize(own), ["host", "page"], "left")
+    return listed.join(large, "host", "left_anti").unionByName(looked_up)
+
+
+def _frequent_tokens(outlines: DataFrame, min_pages: int) -> DataFrame:
     """Each host's frequent tokens, with the hash of their occurrence vector as ``class_id``."""
-    tokens = (
+    return (
         outlines.select("host", "identity", F.inline("tokens"))
         .groupBy("host", "token", "is_element", "slot")
         .agg(
@@ -121,16 +157,17 @@ def _frequent_tokens(outlines: DataFrame, min_pages: int, min_share: float) -> D
         )
         .where(F.col("pages") >= min_pages)
     )
-    hosts = materialize(outlines.groupBy("host").agg(F.count("*").alias("host_pages")))
-    frequent = F.col("pages") >= min_share * F.col("host_pages")
-    return lookup_join(tokens, hosts, ["host"]).where(frequent).drop("host_pages")
 
 
 def _valid_classes(outlines: DataFrame, elements: DataFrame, min_agreement: float) -> DataFrame:
     """The classes that nearly all of their pages place alike, each with its ``parent``."""
-    members = F.collect_list(F.struct("token", "class_id")).alias("members")
-    candidates = materialize(elements.groupBy("host").agg(members))
-    pages = lookup_join(outlines.select("host", "elements"), candidates, ["host"])
+    repeats = (F.col("count") > F.col("pages")).alias("repeats")
+    pages = _with_entries(
+        outlines.select("host", "identity", "elements"),
+        elements.select("host", "token", "class_id", repeats),
+        F.col("identity").cast("string"),
+        lambda some: some.select("host", "page", F.array_distinct("elements").alias("tokens")),
+    )
     votes = (
         pages.mapInArrow(_placings, f"host string, {_PLACINGS}")
         .select("host", F.inline("placings"))
@@ -190,16 +227,51 @@ def _outlines(rows: pa.RecordBatch) -> dict[str, list]:
     return columns
 
 
+def _page_tokens(rows: pa.RecordBatch) -> dict[str, list]:
+    parts = ((page.root, *page.elements, *page.blocks) for page in _parse(rows))
+    return {"tokens": [list({each.token for each in part}) for part in parts]}
+
+
+def _read_entries(rows: pa.RecordBatch, read: Callable[[list[dict]], tuple]) -> Iterator[tuple]:
+    """What ``read`` makes of each row's entries. A list that a host's pages share is read once."""
+    shared: dict[str, tuple] = {}
+    hosts, pages = rows["host"].to_pylist(), rows["page"].to_pylist()
+    for host, page, entries in zip(hosts, pages, rows["entries"]):
+        if page is None and host not in shared:
+            shared[host] = read(entries.as_py() or [])
+        yield shared[host] if page is None else read(entries.as_py() or [])
+
+
+def _split_classes(entries: list[dict]) -> tuple[dict[int, int], ...]:
+    return tuple(
+        {each["token"]: each["class_id"] for each in entries if each["repeats"] == repeats}
+        for repeats in (False, True)
+    )
+
+
+def _place_page(
+    tokens: Sequence[int], single: Mapping[int, int], repeating: Mapping[int, int]
+) -> list[tuple[int, int | None, int | None]]:
+    """`place_classes` for the classes that repeat, and only the order of the ``single`` ones.
+
+    Those make up the page's frame together, in which a layout's own parts and those that it shares
+    with other layouts alternate freely.
+    """
+    orders = defaultdict(list)
+    for token in tokens:
+        if token in single:
+            orders[single[token]].append(token)
+    frame = [(class_id, hash(tuple(order)), None) for class_id, order in orders.items()]
+    return frame + place_classes(tokens, repeating)
+
+
 def _placings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     placing = pa.struct(dict.fromkeys(("class_id", "order", "parent"), pa.int64()))
     for rows in batches:
-        classes: dict[str, dict[int, int]] = {}
-        placings = []
-        hosts = rows["host"].to_pylist()
-        for host, elements, members in zip(hosts, rows["elements"], rows["members"]):
-            if host not in classes:
-                classes[host] = {each["token"]: each["class_id"] for each in members.as_py()}
-            placings.append(place_classes(elements.as_py(), classes[host]))
+        placings = [
+            _place_page(elements.as_py(), *classes)
+            for elements, classes in zip(rows["elements"], _read_entries(rows, _split_classes))
+        ]
         yield pa.record_batch(
             {"host": rows["host"], "placings": pa.array(placings, pa.list_(placing))}
         )
@@ -237,16 +309,16 @@ def place_classes(
     ]
 
 
+def _split_template(entries: list[dict]) -> tuple[set[int], set[int], dict[int, float]]:
+    """The arguments of `Page.main_text`. An entry without usual prose is a fixed text."""
+    slots = [each for each in entries if each["usual_prose"] is not None]
+    return (
+        {each["token"] for each in entries if each["usual_prose"] is None},
+        {each["token"] for each in slots if each["is_record"]},
+        {each["token"]: each["usual_prose"] for each in slots},
+    )
+
+
 def _main_texts(rows: pa.RecordBatch) -> dict[str, list[str]]:
-    known: dict[str, tuple] = {}
-    texts = []
-    for page, host, template in zip(_parse(rows), rows["host"].to_pylist(), rows["template"]):
-        if host not in known:
-            classes = template.as_py() or []
-            known[host] = (
-                {token for each in classes for token in each["fixed_texts"]},
-                {slot["token"] for each in classes if each["is_record"] for slot in each["slots"]},
-                {slot["token"]: slot["usual_prose"] for each in classes for slot in each["slots"]},
-            )
-        texts.append(page.main_text(*known[host]))
-    return {"text": texts}
+    templates = _read_entries(rows, _split_template)
+    return {"text": [page.main_text(*each) for page, each in zip(_parse(rows), templates)]}

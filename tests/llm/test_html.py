@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from reeltrail.llm import html_templates
 from reeltrail.llm.html_pages import Page
 from reeltrail.llm.html_templates import deduce_templates, extract, place_classes
 from reeltrail.llm.queries import SCHEMAS, main_texts, read_table
@@ -94,6 +95,29 @@ def test_the_template_is_learnt_from_the_hosts_other_pages(spark):
     assert Page(page_of_site(1, articles[1])).main_text((), (), {}) != " ".join(articles[1])
 
 
+@pytest.mark.parametrize("looked_up", [False, True])
+def test_each_layout_of_a_host_gets_its_template(spark, monkeypatch, looked_up):
+    if looked_up:
+        monkeypatch.setattr(html_templates, "_LISTED_TOKENS", 0, raising=False)
+    # The layouts share some containers, and the last swaps the roles of two of them.
+    layouts = [
+        {"left": "aa", "right": "ab"},
+        {"left": "ba", "right": "bb", "mid": "bc"},
+        {"left": "mid", "mid": "aa", "right": "cb"},
+    ]
+    rows, expected = [], []
+    for n, layout in enumerate([0] * 12 + [1] * 10 + [2] * 4):
+        article = [prose(10 * n + m, 40 if m else 4) for m in range(2 + n % 4)]
+        source = page_of_site(n, article).replace(prose(-1, 300), prose(-1 - layout, 300))
+        names = layouts[layout]
+        source = re.sub(r'(?<=class=")\w+', lambda name: names.get(name[0], name[0]), source)
+        rows.append((n, "http://site.example/", source))
+        expected.append((n, " ".join(article)))
+    rows += [(99, "http://other.example/", "<p>alone"), rows[0]]
+    expected += [(99, "alone"), expected[0]]
+    assert_rows(extract(pages(spark, rows)).select("page_id", "text"), expected)
+
+
 @pytest.mark.usefixtures("without_broadcast")
 def test_odd_rows_when_nothing_fits_a_broadcast(spark):
     long = prose(1, 50_000)
