@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections import Counter
 from collections.abc import Collection, Mapping
@@ -112,11 +111,11 @@ class Page:
         self._settle_furniture()
 
     def identity(self) -> int:
-        """A hash that copies of one article share, whatever surrounds them."""
+        """A hash of all the page's prose, or of its ``article`` if that holds the headline."""
         prose = [block for block in self.blocks if block.prose]
-        headings = [block for block in prose if block.element.tag in ("h1", "h2")]
-        longest = heapq.nlargest(1 if headings else 3, prose, key=lambda block: block.prose)
-        return _token("\n".join([self.title, *(each.text[:60] for each in headings + longest)]), 0)
+        marked = [block for block in prose if block.element.in_article]
+        own = marked if any(block.element.tag == "h1" for block in marked) else prose
+        return _token("\n".join([self.title, *(block.text for block in own)]), 0)
 
     def main_text(
         self, fixed: Collection[int], records: Collection[int], slots: Mapping[int, float]

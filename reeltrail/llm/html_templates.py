@@ -92,7 +92,7 @@ def deduce_templates(
     min_pages: int = 3,
     min_agreement: float = 0.9,
 ) -> DataFrame:
-    """The valid classes of each host. Copies of one article count as one page.
+    """The valid classes of each host. Pages with one `Page.identity` count as one page.
 
     Args:
         min_pages: On how many pages a class must occur, however many others its host has.

@@ -118,6 +118,20 @@ def test_each_layout_of_a_host_gets_its_template(spark, monkeypatch, looked_up):
     assert_rows(extract(pages(spark, rows)).select("page_id", "text"), expected)
 
 
+def test_articles_under_one_title_and_heading_count_as_different_pages(spark):
+    articles = [f"{prose(0, 20)} {prose(n, 40)}" for n in range(1, 6)]
+    sources = [
+        f'<title>Site</title><div class="top"><h1>Site</h1></div><div class="left">'
+        f'<p>{prose(-1, 300)}</p></div><div class="mid"><p>{article}</p></div>'
+        for article in articles
+    ]
+    assert len({Page(source).identity() for source in sources}) == len(sources)
+    copies = (f"<p>{prose(n, 200)}</p><article><h1>T</h1><p>story</p></article>" for n in (1, 2))
+    assert len({Page(source).identity() for source in copies}) == 1
+    table = pages(spark, [(n, "http://site.example/", each) for n, each in enumerate(sources)])
+    assert_rows(extract(table).select("page_id", "text"), list(enumerate(articles)))
+
+
 @pytest.mark.usefixtures("without_broadcast")
 def test_odd_rows_when_nothing_fits_a_broadcast(spark):
     long = prose(1, 50_000)
