@@ -35,6 +35,11 @@ _LATER_MENTIONS = (
     "It belongs to {first} {last} now.",
     "{first} said so.",
 )
+_CASUAL_MENTIONS = (
+    "and then {last_lower} wrote back",
+    "we asked {first_lower} {last_lower} about it",
+    "so thanks to {first_lower}, as ever",
+)
 _OTHER_DATA = (
     "{phone_cue}: {phone}",
     "You can {phone_cue} us at {phone} today.",
@@ -77,7 +82,9 @@ _AS_PLAIN = {
 }
 _PHONE_FORMS = ("###-###-####", "###) ###-####", "0## ### ####", "0# ## ## ## ##", "0###/#######")
 _KINDS = {
-    "first": "name", "last": "name", "phone": "phone", "secret": "secret", "access_key": "secret"
+    **dict.fromkeys(("first", "last", "first_lower", "last_lower"), "name"),
+    **dict.fromkeys(("secret", "access_key"), "secret"),
+    "phone": "phone",
 }
 
 
@@ -91,6 +98,7 @@ def made_up_examples(
         forms = [
             chance.choice(_INTRODUCTIONS),
             *chance.sample(_LATER_MENTIONS, chance.randint(0, 3)),
+            *chance.sample(_CASUAL_MENTIONS, chance.randint(0, 1)),
             *chance.sample(_OTHER_DATA, 2),
             *chance.sample(_PLAIN_LINES, 3),
             *(form.format(**_AS_PLAIN) for form in chance.sample(_MENTIONS, 6)),
@@ -124,11 +132,13 @@ def _values(chance: random.Random) -> dict[str, str]:
     def cue(kind: str) -> str:
         return chance.choice(CUES[kind].split())
 
-    first, last = word(), word()
+    first, last = word(), word()[: 2 if chance.random() < 0.15 else None]
     secret_alphabet = chance.choice(("0123456789abcdef", string.ascii_letters + string.digits))
     return {
         "first": first.title(),
         "last": last.title(),
+        "first_lower": first,
+        "last_lower": last,
         "address": f"{first}.{last}@{word()}.example",
         "mailbox": f"{word()}@{word()}.example",
         "title": cue("title").title(),

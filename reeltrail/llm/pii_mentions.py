@@ -2,9 +2,10 @@
 
 The nodes are the words that could be personal data: those with a digit, those capitalised inside
 a sentence, values after ``:`` or ``=``, the parts of pattern matches, and capitalised words that
-stand next to or repeat one of these. Every other word is plain by definition. Chain edges join
-neighbouring nodes. Skip edges join each node to the last and to the first one with the same `stem`,
-however distant, so a word repeated n times has 2n edges and not n squared.
+stand next to or repeat one of these. So is every repeat of a mention that a cue announces or a
+pattern matches, whatever its case or length. Every other word is plain by definition. Chain edges
+join neighbouring nodes. Skip edges join each node to the last and to the first one with the same
+`stem`, however distant, so a word repeated n times has 2n edges and not n squared.
 """
 
 from __future__ import annotations
@@ -81,7 +82,9 @@ class Mentions:
             marks = np.maximum.reduceat(_MARKS.take(codes, mode="clip"), self._word_starts)
             self._marks = np.append(_SENTENCE_END, marks[:-1])
             self._known = labels_at(self._word_starts, base)
-            if len(words := self._possible_mentions()):
+            chosen = self._possible_mentions()
+            self._evident = self._evident_stems(np.flatnonzero(chosen))
+            if len(words := np.flatnonzero(chosen | self._repeats())):
                 self.starts, self.ends = self._word_starts[words], self._word_ends[words]
                 self.graph = self._build_graph(words)
 
@@ -122,7 +125,28 @@ class Mentions:
             seen = {stem(self._word(place)) for place in np.flatnonzero(chosen)}
             for place in np.flatnonzero(capital & ~chosen):
                 chosen[place] = stem(self._word(place)) in seen
-        return np.flatnonzero(chosen)
+        return chosen
+
+    def _evident_stems(self, places: np.ndarray) -> set[str]:
+        """The stems of the mentions that a cue announces or a pattern matches, hosts aside."""
+        stems, last, cued, in_host = set(), -1, False, False
+        for place in places.tolist():
+            word, gap = self._word(place), self._gap(place)
+            goes_on = cued and last == place - 1 and bool(_JOINERS.fullmatch(gap))
+            cued, last = goes_on or self._word(place - 1) in _CUE_OF, place
+            in_host = LABELS[self._known[place]] == "email" and (in_host or gap == "@")
+            if (cued or self._known[place] != PLAIN) and not in_host:
+                stems.add(stem(word))
+        return stems
+
+    def _repeats(self) -> np.ndarray:
+        """Whether each word has one of the evident stems."""
+        if not self._evident:
+            return np.zeros(len(self._word_starts), bool)
+        bounds = map(slice, self._word_starts.tolist(), self._word_ends.tolist())
+        words = list(map(self.text.__getitem__, bounds))
+        repeated = {word for word in set(words) if stem(word.casefold()) in self._evident}
+        return np.fromiter(map(repeated.__contains__, words), bool, len(words))
 
     def _build_graph(self, words: np.ndarray) -> Graph:
         features, edges, first, last = [], [], {}, {}
@@ -136,10 +160,10 @@ class Mentions:
             features.append(self._features(place, word, gap, number_shape))
             if node and words[node - 1] == place - 1 and _JOINERS.fullmatch(gap):
                 edges.append((node - 1, node, SPACE_EDGE if gap == " " else JOINED_EDGE))
-            # The host of an e-mail address says nothing about a person, and nor do short words.
+            # An e-mail address's host says nothing about a person, nor do short words on their own.
             in_host = LABELS[self._known[place]] == "email" and (in_host or gap == "@")
-            if len(word) > 2 and not in_host:
-                key = stem(word)
+            key = stem(word)
+            if (len(word) > 2 or key in self._evident) and not in_host:
                 earlier = {first.setdefault(key, node), last.get(key, node)} - {node}
                 edges += [(other, node, SKIP_EDGE) for other in sorted(earlier)]
                 last[key] = node

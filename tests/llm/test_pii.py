@@ -13,7 +13,7 @@ import pytest
 from reeltrail.llm import pii
 from reeltrail.llm.crf import Field, Graph
 from reeltrail.llm.pii_examples import made_up_examples
-from reeltrail.llm.pii_mentions import SKIP_EDGE, stem
+from reeltrail.llm.pii_mentions import SKIP_EDGE, Mentions, stem
 from reeltrail.llm.pii_patterns import BASE_KINDS, base_spans
 from reeltrail.llm.queries import personal_data, read_table
 from tests.comparison import assert_rows
@@ -98,6 +98,18 @@ def test_an_address_names_its_owner(field):
     assert found(field, text) == [("email", "ines.varga@mail.example"), ("name", "Ines Varga")]
 
 
+def test_repeats_are_found_whatever_their_case_or_length(field):
+    # The people are made up for the test.
+    text = "I wrote to Dr. Okonkwo once, but okonkwo never replied."
+    assert found(field, text) == [("name", "Okonkwo"), ("name", "okonkwo")]
+    assert found(field, text.replace("Dr. ", "")) == []
+    text = "I wrote to Dr. Li once.\nLi never replied. It is far."
+    assert found(field, text) == [("name", "Li")] * 2
+    assert SKIP_EDGE in Mentions(text, []).graph.edges[:, 2]
+    text = "Replies go to ines.varga@mail.example for now. We saw ines varga read her mail there."
+    assert found(field, text) == [("email", "ines.varga@mail.example"), ("name", "ines varga")]
+
+
 def test_other_kinds_and_plain_text(field):
     assert found(field, "our phone: 555-010-4477 here") == [("phone", "555-010-4477")]
     assert found(field, "set password=9f2c41d07be3 now") == [("secret", "9f2c41d07be3")]
