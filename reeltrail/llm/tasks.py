@@ -85,3 +85,15 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     if len(filled):
         sums[filled] = np.add.reduceat(values, bounds[filled], dtype=np.float64)
     return sums
+
+
+def byte_words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place and from the end, filled up with zeros, as one number."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ``lengths`` whole numbers from each of the ``starts``, end to end."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
