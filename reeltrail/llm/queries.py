@@ -12,8 +12,10 @@ from reeltrail.llm import (
     exact_dedup,
     html_templates,
     language,
+    lexical_search,
     mixing,
     packing,
+    passage_dedup,
     pii,
     quality,
     simhash,
@@ -26,6 +28,8 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
     "labels": "doc_id long, quality int, toxic int",
+    "embeddings": "vec_id long, embedding array<float>, label int",
+    "benchmark": "item_id long, text string",
 }
 
 MIX = {"weights": (3, 1, 2), "volume": 1.5, "max_copies": 2}
@@ -140,6 +144,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), spark.sql(URL_RULES))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to strings of 50 bytes that an earlier one has, and what is left."""
+    cut = passage_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, and so may have leaked it."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return lexical_search.rank_documents(docs, read_table(spark, data_dir, "benchmark"), k=50)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2048 tokens."""
     return packing_plan(spread(read_table(spark, data_dir, "documents")))
