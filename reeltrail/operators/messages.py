@@ -10,8 +10,9 @@ from pyspark.sql.types import MapType, StructField, StructType
 
 from reeltrail.functions import json_text
 from reeltrail.functions.columns import any_of, filled, first_match, once
+from reeltrail.functions.json_limits import within_limits
 from reeltrail.functions.times import event_time, iso_options
-from reeltrail.schemas import TEXT, EventKind
+from reeltrail.schemas import QUARANTINE_SCHEMA, TEXT, EventKind
 
 
 def encode(events: DataFrame, kind: EventKind) -> DataFrame:
@@ -44,12 +45,13 @@ def decode(messages: DataFrame, kind: EventKind) -> DataFrame:
     Unknown keys are dropped, and a non-string value for a text column gives its JSON text. The
     reason is the first of ``no_payload``, ``bad_encoding``, ``not_object``, ``missing_key`` (for
     kinds that are not sparse) and ``bad_integer`` that applies, or null for a good message.
-    Spark's parser stops at about 1000 levels of nesting, so a deeper message is ``not_object``.
+    Nesting, keys and values may have any size.
     """
     integers = {field.name: field.dataType for field in kind.integer_fields}
     marked, text = F.col("_marked"), F.col("_text")
+    texts = _with_text(messages).withColumn("_text", within_limits("_text", tuple(kind.columns)))
     parsed = _with_object(
-        _with_text(messages).withColumn("_marked", json_text.needs_marks(text, list(integers))),
+        texts.withColumn("_marked", json_text.needs_marks(text, list(integers))),
         F.when(marked, json_text.mark_numbers(text)).otherwise(text),
         StructType([StructField(name, TEXT) for name in kind.columns]),
     )
@@ -91,10 +93,10 @@ def events_of(messages: DataFrame, kind: EventKind) -> DataFrame:
     return events.replace("", None)
 
 
-def rejected(decoded: DataFrame) -> DataFrame:
+def rejected(decoded: DataFrame, *keep: str) -> DataFrame:
     """The bad messages with their position, their reason and their bytes unchanged."""
     bad = decoded.where(filled("reason"))
-    return bad.select("partition_id", "msg_offset", "broker_time", "payload", "reason")
+    return bad.select(*QUARANTINE_SCHEMA.names, *keep)
 
 
 def key_profile(messages: DataFrame, kind: EventKind) -> DataFrame:

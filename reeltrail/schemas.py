@@ -113,6 +113,7 @@ MOVIE_CATEGORIES = ("Action", "Drama", "Comedy", "Sci-Fi", "Horror", "Romance")
 MESSAGE_SCHEMA = _schema(
     partition_id=BIGINT, msg_offset=BIGINT, broker_time=TIME, payload=BinaryType()
 )
+QUARANTINE_SCHEMA = StructType([*MESSAGE_SCHEMA, StructField("reason", TEXT)])
 FILE_SCHEMA = _schema(file_name=TEXT, modified_at=TIME, body=TEXT)
 COMMIT_SCHEMA = _schema(
     group_id=TEXT, topic=TEXT, partition_id=BIGINT, next_offset=BIGINT, committed_at=TIME

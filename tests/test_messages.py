@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reeltrail.functions.json_limits import flattened
 from reeltrail.jobs import upkeep
 from reeltrail.operators.messages import accepted, decode, encode, key_profile
 from reeltrail.plans.ingestion.queries import activity_publish, interaction_publish
@@ -66,6 +67,7 @@ FAULTS = {
 }
 
 
+@pytest.mark.usefixtures("either_parser")
 def test_each_bad_message_gets_its_reason(spark):
     decoded = decode(messages(spark, FAULTS), INTERACTION)
     assert_rows(decoded.select("msg_offset", "reason"), enumerate(FAULTS.values()))
@@ -122,6 +124,32 @@ def strictly_decoded(text: str) -> tuple:
     return None, page, rating and int(rating)
 
 
+@pytest.fixture(params=["built-in parser", "second parse"])
+def either_parser(request, monkeypatch):
+    if request.param == "second parse":
+        path = "reeltrail.operators.messages.within_limits"
+        monkeypatch.setattr(path, lambda column, keys: flattened(F.col(column), keys))
+
+
+def test_messages_beyond_the_parsers_limits_land(spark):
+    deep = '[{"a":' * 3000 + "1.50" + "}]" * 3000
+    cases = {
+        f'{{"{"k" * 60_000}": 1, "page": "main", "rating": 4}}': (None, "main", 4),
+        f'{{"other": {deep}, "rating": 4}}': (None, None, 4),
+        f'{{"page": "x", "page" : {deep}}}': (None, deep, None),
+        f'{{"other": "{"x" * 21_000_000}", "page": 1.10}}': (None, "1.10", None),
+        f'{{"rating": {deep}}}': ("bad_integer", None, None),
+        f'{{"other": {deep[:-2]}]}}}}': ("not_object", None, None),
+        deep: ("not_object", None, None),
+    }
+    decoded = decode(messages(spark, cases), INTERACTION).orderBy("msg_offset")
+    assert rows_of(decoded.select("reason", "page", "rating")) == list(cases.values())
+    padded = [{"k" * 60_000: 1} | keys for keys in (full_activity(), {"page": None})]
+    reasons = decode(messages(spark, padded), ACTIVITY).select("msg_offset", "reason")
+    assert_rows(reasons, enumerate([None, "missing_key"]))
+
+
+@pytest.mark.usefixtures("either_parser")
 def test_decoding_agrees_with_a_strict_parser_on_mangled_messages(spark):
     dice = random.Random(7)
     keys = ['"page"', '"rating"', '"other"', '"r\\u0061ting"']
