@@ -9,15 +9,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from reeltrail.jobs import activity, erasure, loading, scoring, upkeep
-from reeltrail.jobs.takeover import OffsetLanding
+from reeltrail.jobs import activity, erasure, loading, redrive, scoring, upkeep
+from reeltrail.jobs.consumers import EventStore, OffsetLanding
+from reeltrail.jobs.folder_load import FolderLoad
 from reeltrail.operators.csv_files import NothingLanded
 from reeltrail.operators.reports import REPORTS
 from reeltrail.plans.catalog import all_queries
 from reeltrail.schemas import ACTIVITY, COMMIT_SCHEMA, INTERACTION, KINDS, EventKind
 from reeltrail.session import build_session, object_store_settings
-from reeltrail.sources.csv_folders import read_files
 from reeltrail.sources.database import Database
+from reeltrail.sources.landed_files import CsvFolder
 from reeltrail.sources.topics import FileTopic, KafkaTopic, Topic
 from reeltrail.streaming.activity import (
     AdPlayMatches,
@@ -82,11 +83,26 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     landing.ingest(_topic(options, kind).stream(spark), options.run_time)
 
 
+def _redrive(spark: SparkSession, options: argparse.Namespace) -> None:
+    recovered = redrive.redrive(Landing(spark, options.landing, ACTIVITY), options.run_time)
+    print(f"{recovered} messages left the quarantine")
+
+
 def _take_over(spark: SparkSession, options: argparse.Namespace) -> None:
-    kind = _KINDS[options.kind]
-    landing = OffsetLanding(spark, options.output, kind)
-    landing.adopt(spark.read.schema(COMMIT_SCHEMA).parquet(options.commits), options.group)
-    landing.run(_topic(options, kind).read(spark), options.run_time).show()
+    landing = _group_landing(spark, options)
+    runs = landing.run(_topic(options, landing.kind), options.run_time, options.limit)
+    landing.account(runs).drop("remaining").show()
+
+
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    landing = _group_landing(spark, options)
+    runs = landing.catch_up(options.topic_folder, options.run_time, options.limit)
+    landing.account(runs).orderBy("run", "partition_id").show()
+
+
+def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = EventStore(spark, options.output, _KINDS[options.kind])
+    store.run(_topic(options, store.kind), options.run_time, options.limit)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,11 +121,26 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    activity.report_on_files(read_files(spark, options.files), options.output, options.run_time)
+    activity.report_on_files(CsvFolder(spark, options.files), options.output, options.run_time)
 
 
 def _score_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    scoring.score_folder(options.files, _publisher(spark, options), options.run_time, strict=True)
+    files = CsvFolder(spark, options.files)
+    scoring.score_files(files, _publisher(spark, options), options.run_time)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    publisher = _publisher(spark, options)
+    scoring.score_landing(options.landing, publisher, options.run_time, strict=True)
+
+
+def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
+    scoring.rescore_folder(options.files, _publisher(spark, options), options.run_time)
+
+
+def _load_new(spark: SparkSession, options: argparse.Namespace) -> None:
+    files = FolderLoad(spark, options.output, _KINDS[options.kind]).run(dict(options.folder))
+    print(f"{files} files were new")
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,7 +148,7 @@ def _history(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    columns = loading.load_without_schema(read_files(spark, options.files), options.output)
+    columns = loading.load_without_schema(CsvFolder(spark, options.files), options.output)
     columns.orderBy("position").show(1000, truncate=False)
 
 
@@ -127,7 +158,7 @@ def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    upkeep.compact(read_files(spark, options.files), _KINDS[options.kind], options.output)
+    upkeep.compact(CsvFolder(spark, options.files), _KINDS[options.kind], options.output)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,6 +167,12 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     upkeep.publish(events, kind, _topic(options, kind))
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    kind = _KINDS[options.kind]
+    reader = spark.readStream.schema(kind.schema).option("maxFilesPerTrigger", options.batch_files)
+    upkeep.replay(reader.parquet(options.events), kind, _topic(options, kind), options.checkpoint)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = all_queries()[options.name](spark, options.data)
     if options.save:
@@ -150,6 +187,12 @@ def _topic(options: argparse.Namespace, kind: EventKind) -> Topic:
     return KafkaTopic(options.kafka, options.topic or kind.name, dict(options.kafka_option))
 
 
+def _group_landing(spark: SparkSession, options: argparse.Namespace) -> OffsetLanding:
+    landing = OffsetLanding(spark, options.output, _KINDS[options.kind])
+    landing.adopt(spark.read.schema(COMMIT_SCHEMA).parquet(options.commits), options.group)
+    return landing
+
+
 def _publisher(spark: SparkSession, options: argparse.Namespace) -> scoring.ScorePublisher:
     database = Database.configured(spark, options.jdbc_url)
     return scoring.ScorePublisher(
@@ -185,19 +228,30 @@ def _parser() -> argparse.ArgumentParser:
     files = (_files_option, _output_option)
     serving = (_database_option, _table_option)
     published = (_output_option, *serving)
+    landed = (_landing_option, _run_time_option)
+    group = (_kind_option, _group_options)
+    bounded = (*topic, _limit_option)
+    sending = (_kind_option, _events_option, _topic_options)
     command("activity", _activity, "land new activity, then report", *landing, _output_option)
     command("scoring", _scoring, "land, then score", *landing, *published, _gate_option)
     command("land", _land, "only land a topic as CSV", _kind_option, *landing)
-    command("take-over", _take_over, "land a group's backlog", _kind_option, _group_options, *topic)
+    command("score", _score, "only score what a landing holds", *landed, *published)
+    command("redrive", _redrive, "land quarantined activity that only lacks keys", *landed)
+    command("take-over", _take_over, "land a group's backlog", *group, *bounded)
+    command("catch-up", _catch_up, "land an archived backlog in steps", *group, _archive_options)
+    command("consume", _consume, "store events as sent", _kind_option, _output_option, *bounded)
     command("follow", _follow, "keep a table current", _live_options, _topic_options)
     command("backfill", _backfill, "rebuild all past reports", _landing_option, _output_option)
     command("report-files", _report_files, "report on landed files", *files, _run_time_option)
     command("score-files", _score_files, "score landed files", *files, _run_time_option, *serving)
+    command("rescore", _rescore, "score a folder's changes", *files, _run_time_option, *serving)
     command("history", _history, "rebuild the score history", _landing_option, _output_option)
     command("load", _load, "load CSV files of any layout as a typed table", *files)
+    command("load-new", _load_new, "load each new CSV file once", _kind_option, _folder_options)
     command("erase", _erase, "erase users from landed files", _files_option, _users_option)
     command("compact", _compact, "compact landed files into Parquet", _kind_option, *files)
-    command("publish", _publish, "replay events", _kind_option, _events_option, _topic_options)
+    command("publish", _publish, "send all events of a table", *sending)
+    command("replay", _replay, "send the events not yet sent", *sending, _replay_options)
     command("query", _query, "run a named query on a folder of tables", _query_options)
     return parser
 
@@ -222,6 +276,27 @@ def _group_options(parser: argparse.ArgumentParser) -> None:
     _output_option(parser)
 
 
+def _limit_option(parser: argparse.ArgumentParser, required: bool = False) -> None:
+    text = "the most messages that a run takes of a partition"
+    parser.add_argument("--limit", type=int, required=required, help=text)
+
+
+def _archive_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--topic-folder", required=True, help="the messages as Parquet")
+    _limit_option(parser, required=True)
+    _run_time_option(parser)
+
+
+def _folder_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--folder", required=True, help="a name and its folder", **_SETTINGS)
+    _output_option(parser)
+
+
+def _replay_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="where the replay keeps its progress")
+    parser.add_argument("--batch-files", type=int, default=1000, help="the most files in a batch")
+
+
 def _live_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("table", choices=_LIVE_TABLES)
     parser.add_argument("--every", help='such as "1 minute"; by default stop after the backlog')

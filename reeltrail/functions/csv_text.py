@@ -31,18 +31,6 @@ def records(body: Column) -> Column:
     return F.slice(found, 2, F.octet_length(body))
 
 
-def lines(body: Column) -> Column:
-    """The ``record`` on each line, empty if it is blank, and the line's ``text`` with its end.
-
-    The texts add up to the body, and the first record is the header.
-    """
-    pattern = F.lit(rf"({_RECORD})(?:\r\n?+|\n)?+|[\r\n]")
-    return F.arrays_zip(
-        F.regexp_extract_all(body, pattern, 1).alias("record"),
-        F.regexp_extract_all(body, pattern, 0).alias("text"),
-    )
-
-
 def cells(record: Column) -> Column:
     """The cells of one record, with their quoting removed."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)

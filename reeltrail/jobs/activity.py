@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltrail.functions.times import date_of_run
 from reeltrail.jobs.shared import show_in_log, usable_events
-from reeltrail.jobs.totals import ReportTotals
+from reeltrail.jobs.totals import FolderReports
 from reeltrail.operators import reports
 from reeltrail.operators.reports import REPORTS, Report
 from reeltrail.schemas import ACTIVITY
 from reeltrail.session import run_together
+from reeltrail.sources.landed_files import LandedFiles
 from reeltrail.sources.snapshots import Snapshots
 from reeltrail.storage import child, materialize
 from reeltrail.streaming.landing import Landing
@@ -50,14 +51,13 @@ class ReportStore:
         return reports.stack(self.profile.read(date), saved)
 
 
-def report_on_files(files: DataFrame, output: str, run_time: datetime) -> DataFrame:
+def report_on_files(files: LandedFiles, output: str, run_time: datetime) -> DataFrame:
     """Report on all landed activity files, and return the reports as saved for the run's date.
 
-    ``files`` is a landing folder as `read_files` gives it. A later run on the same UTC+9 date
-    replaces that date's snapshots.
+    A later run on the same UTC+9 date replaces that date's snapshots.
     """
     date = date_of_run(run_time)
-    store = ReportStore(files.sparkSession, output)
+    store = ReportStore(files.spark, output)
     events = usable_events(files, ACTIVITY, output, date)
     store.publish(materialize(reports.report_counts(events)), date)
     return store.read(date)
@@ -68,14 +68,14 @@ def land_and_report(
 ) -> DataFrame:
     """Land the new messages of a stream, then report on everything landed so far.
 
-    Only the new files are read, and their counts are added to totals that lie with the landing.
-    The reports are made even if nothing was new, so a run that stopped after landing is finished
-    by the next one.
+    Only new and changed files are read. They correct the totals that lie with the landing, so
+    erased visitors and deleted runs drop out. The reports are made even if nothing was new, so a
+    run that stopped after landing is finished by the next one.
     """
     landing.ingest(messages, run_time)
-    totals = ReportTotals(landing.spark, child(landing.root, "totals", "reports"))
-    totals.catch_up(landing)
+    totals = FolderReports(landing.spark, child(landing.root, "totals", "reports"))
+    totals.refresh(landing.events_path)
     date = date_of_run(run_time)
     store = ReportStore(landing.spark, output)
-    store.publish(totals.counts(), date)
+    store.publish(materialize(totals.counts()), date)
     return store.read(date)

@@ -2,33 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrail.operators.csv_files import without_records
-from reeltrail.sources.csv_folders import put_files, read_contents
-from reeltrail.storage import materialize, spread
+from reeltrail.joins import semi_join
+from reeltrail.sources.csv_scan import by_name, deal, scan_cells
+from reeltrail.sources.csv_streams import CsvStream
+from reeltrail.sources.landed_files import file_name
+from reeltrail.sources.listing import list_files
+from reeltrail.sources.task_files import TaskFiles
+from reeltrail.storage import materialize
 
-# One character for each byte, so that whatever is kept stays the same, valid UTF-8 or not.
-_BYTEWISE = "ISO-8859-1"
+_USER = "user_id"
 
 
 def erase_users(spark: SparkSession, folder: str, user_ids: DataFrame) -> DataFrame:
     """Take the records of each ``user_id`` out of the files under ``folder``, in place.
 
-    Only files that hold such a record are rewritten, each in one step and under its own name, so
-    a run that stops is completed by the next. The stored totals of the flows are sums over these
-    files: remove them afterwards, and the next run rebuilds them. Like every reader of the
-    folder, this passes over hidden names, which start with a dot or an underscore.
+    Files of any name and size count, also what writers have left unfinished. Only those that hold
+    such a record are rewritten, each in one step and under its own name, so a run that stops is
+    completed by the next. The flows see that the files have changed, and their next run corrects
+    the stored totals.
 
     Returns:
         The ``file_name`` and the number of ``erased_records`` of each file that was rewritten.
     """
-    files = spread(read_contents(spark, folder)).select(
-        "path", "file_name", F.decode("content", _BYTEWISE).alias("body")
-    )
-    ids = user_ids.select(F.decode(F.col("user_id").cast("string").cast("binary"), _BYTEWISE))
+    file = ["path", "size_bytes"]
+    files = deal(list_files(spark, folder, unfinished=True))
+    users = scan_cells(files, by_name([_USER]), 1, file).toDF(_USER, *file)
+    unwanted = user_ids.select(F.col(_USER).cast("string").cast("binary").alias(_USER)).dropna()
     # Written down first, so that a task that is run again does not depend on what it has changed.
-    rewritten = materialize(without_records(files, "path", "user_id", ids))
-    put_files(rewritten.select("path", F.encode("body", _BYTEWISE).alias("content")))
-    return rewritten.select("file_name", "erased_records")
+    touched = materialize(
+        semi_join(users, unwanted)
+        .groupBy(*file)
+        .agg(F.collect_set(_USER).alias("users"), F.count("*").alias("erased_records"))
+    )
+    access = TaskFiles.of(spark)
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, held in zip(batch["path"].to_pylist(), batch["users"].to_pylist()):
+                with access.open(path) as stream:
+                    old = CsvStream(stream)
+                    access.replace(path, old.without(old.header.index(_USER), held))
+            yield batch.select(["path"])
+
+    deal(touched).mapInArrow(rewrite, "path string").write.format("noop").mode("overwrite").save()
+    return touched.select(file_name(F.col("path")).alias("file_name"), "erased_records")

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampType
 
+from reeltrail.functions.columns import holds
 from reeltrail.operators import csv_files
-from reeltrail.storage import child, materialize, no_rows, spread
+from reeltrail.sources.landed_files import LandedFiles
+from reeltrail.storage import child, materialize, no_rows
 
 DESCRIPTION = (
     "position int, column_name string, stored_type string, "
@@ -15,19 +17,20 @@ DESCRIPTION = (
 )
 
 
-def load_without_schema(files: DataFrame, output: str) -> DataFrame:
+def load_without_schema(files: LandedFiles, output: str) -> DataFrame:
     """Rewrite the Parquet table ``records`` under ``output`` from the files, and describe it.
 
     Its columns are the header that most files share, each with the narrowest type that fits all
     its cells. Files with another header, or none, are listed in the table ``set_aside``.
     """
-    spark, path = files.sparkSession, child(output, "records")
-    header = csv_files.usual_header(files)
-    others = csv_files.files_without_header(files, header)
+    spark, path = files.spark, child(output, "records")
+    headers = files.headers()
+    header = csv_files.usual_header(headers)
+    others = headers.where(~holds(F.col("header") == F.lit(header)))
     others.hint("rebalance").write.mode("overwrite").parquet(child(output, "set_aside"))
     if header is None:
         return no_rows(spark, DESCRIPTION)
-    cells = materialize(csv_files.cells_under(spread(files), header))
+    cells = materialize(files.cells_under(header))
     records = csv_files.with_inferred_types(cells, header)
     records.write.mode("overwrite").parquet(path)
     return describe(spark.read.schema(records.schema).parquet(path), header)

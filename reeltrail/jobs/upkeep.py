@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from reeltrail.operators.csv_files import typed_events
 from reeltrail.operators.messages import decode, encode, rejected
 from reeltrail.schemas import EventKind
+from reeltrail.sources.landed_files import LandedFiles
 from reeltrail.sources.topics import Topic
 from reeltrail.storage import child, spread
 
 
-def compact(files: DataFrame, kind: EventKind, output: str) -> DataFrame:
+def compact(files: LandedFiles, kind: EventKind, output: str) -> DataFrame:
     """Rewrite the kind's table under ``output`` from all landed files, as Parquet by event date."""
-    events, path = typed_events(spread(files), kind), child(output, f"{kind.name}_events")
+    events = typed_events(files.events_by_name(kind), kind)
+    path = child(output, f"{kind.name}_events")
     # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
     writer = events.hint("rebalance", "event_date").write.partitionBy("event_date")
     writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
-    return files.sparkSession.read.schema(events.schema).parquet(path).select(*events.columns)
+    return files.spark.read.schema(events.schema).parquet(path).select(*events.columns)
 
 
 def quarantine(topics: Mapping[EventKind, DataFrame], output: str) -> DataFrame:
@@ -39,3 +41,12 @@ def quarantine(topics: Mapping[EventKind, DataFrame], output: str) -> DataFrame:
 def publish(events: DataFrame, kind: EventKind, topic: Topic) -> None:
     """Send each event to ``topic`` as one keyless JSON message, for a replay or a backfill."""
     topic.write(encode(spread(events), kind))
+
+
+def replay(events: DataFrame, kind: EventKind, topic: Topic, checkpoint: str) -> None:
+    """`publish` what a stream of stored events has beyond ``checkpoint``, and stop.
+
+    However often it is stopped and restarted, a folder gets each event exactly once. Kafka may get
+    the last batch before a stop twice.
+    """
+    topic.write_stream(encode(events, kind), checkpoint).awaitTermination()

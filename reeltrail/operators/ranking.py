@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltrail.functions.times import whole
-from reeltrail.storage import materialize
+from reeltrail.storage import materialize, small_table
 
 
 def top_k(
@@ -46,6 +47,22 @@ def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranges.join(F.broadcast(starts), "_range").select(position, *rows.columns)
 
 
+def numbered_as_read(rows: DataFrame) -> tuple[DataFrame, int]:
+    """All rows, numbered from 0 in ``number`` without a shuffle, and how many there are.
+
+    The rows are written down first, so a retry gives each the same number. Only the partitions'
+    sizes come to the driver and are broadcast.
+    """
+    task, place = F.spark_partition_id(), F.monotonically_increasing_id()
+    written = materialize(rows.withColumns({"_task": task, "_place": place}))
+    tasks = sorted(written.groupBy("_task").agg(F.min("_place"), F.count("*")).collect())
+    before = list(accumulate((size for *_, size in tasks), initial=0))
+    shifts = [(number, start - least) for (number, least, _), start in zip(tasks, before)]
+    table = F.broadcast(small_table(rows.sparkSession, shifts, "_task int, _shift bigint"))
+    number = (F.col("_place") + F.col("_shift")).alias("number")
+    return written.join(table, "_task").select(number, *rows.columns), before[-1]
+
+
 def median_duration(rows: DataFrame, key: str, duration: str, step: timedelta) -> DataFrame:
     """The exact ``median`` of a column of microseconds per key, ignoring nulls.
 

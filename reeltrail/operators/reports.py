@@ -105,10 +105,11 @@ def campaign_performance(events: DataFrame) -> DataFrame:
     return CAMPAIGN.ordered(CAMPAIGN.count(events))
 
 
-def report_counts(events: DataFrame) -> DataFrame:
+def report_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The counts behind all four reports from one scan and one aggregation, also of a stream.
 
     The null profile is kept as a count per pattern of missing columns, a bit for each column.
+    Events that differ in the columns ``by`` are counted apart.
     """
     typed = events.withColumn("timestamp", event_time())
     bits = (F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(ACTIVITY.columns))
@@ -119,18 +120,18 @@ def report_counts(events: DataFrame) -> DataFrame:
             "has_type": F.col("event_type").isNotNull(),
         }
     )
-    sets = [["missing"], *(list(report.keys) for report in REPORTS)]
+    sets = [[*by, "missing"], *([*by, *report.keys] for report in REPORTS)]
     report = first_match(
         {report.name: F.grouping(report.keys[0]) == 0 for report in REPORTS}, otherwise=NULLS
     )
-    return prepared.groupingSets(sets, "missing", *_KEYS).agg(
+    return prepared.groupingSets(sets, *by, "missing", *_KEYS).agg(
         report.alias("report"), F.count("*").alias("rows"), F.count_if("has_type").alias("n")
     )
 
 
-def add_counts(counts: DataFrame, more: DataFrame) -> DataFrame:
-    """Two results of `report_counts` as one, as if their events had been counted together."""
-    return counts.unionByName(more).groupBy("missing", *_KEYS, "report").agg(*sums(["rows", "n"]))
+def add_counts(counts: DataFrame) -> DataFrame:
+    """Results of `report_counts` as one, as if their events had been counted together."""
+    return counts.groupBy("missing", *_KEYS, "report").agg(*sums(["rows", "n"]))
 
 
 def profile_from_counts(counts: DataFrame) -> DataFrame:

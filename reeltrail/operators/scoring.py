@@ -18,6 +18,8 @@ from reeltrail.operators.ranking import head, top_k
 from reeltrail.operators.timelines import TIME, timed
 
 PAIR = ("user_id", "movie_id")
+# The columns of an interaction that its points depend on, with its pair.
+INPUTS = (*PAIR, "event_type", "rating", "review", "liked")
 COMPONENTS = ("rating_sum", "review_sum", "click_sum", "like_sum")
 SCORE_COLUMNS = "user_id bigint, movie_id string, total_score bigint"
 

@@ -7,11 +7,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrail.jobs import upkeep
-from reeltrail.jobs.takeover import OffsetLanding
+from reeltrail.jobs import redrive, upkeep
+from reeltrail.jobs.consumers import OffsetLanding
 from reeltrail.operators import messages, offsets
 from reeltrail.schemas import ACTIVITY, INTERACTION, KINDS, EventKind
-from reeltrail.sources.tables import read_both, read_table, stream_table
+from reeltrail.sources.tables import read_both, read_table, stream_table, table_path
 from reeltrail.sources.topics import FileTopic
 from reeltrail.storage import scratch_folder
 from reeltrail.streaming.landing import Landing
@@ -47,7 +47,39 @@ def ingest_from_committed_offsets(
     """Land the activity backlog of a consumer group, and account for it per partition."""
     landing = OffsetLanding(spark, scratch_folder(spark, "landing"), ACTIVITY)
     landing.adopt(read_table(spark, data_dir, "offset_commits"), group)
-    return landing.run(read_table(spark, data_dir, "activity_topic"), _or_now(run_time))
+    runs = landing.run(FileTopic(table_path(data_dir, "activity_topic")), _or_now(run_time))
+    return landing.account(runs).drop("run", "remaining")
+
+
+def throttled_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    group: str = "landing",
+    runs: int = 5,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Land a group's interaction backlog in bounded runs, and account for each per partition.
+
+    A run takes as many messages of each partition as let the largest backlog finish in ``runs``.
+    """
+    landing = OffsetLanding(spark, scratch_folder(spark, "landing"), INTERACTION)
+    landing.adopt(read_table(spark, data_dir, "offset_commits"), group)
+    archive = table_path(data_dir, "interaction_topic")
+    backlogs = FileTopic(archive).read(spark, landing.positions()).groupBy("partition_id").count()
+    (largest,) = backlogs.agg(F.max("count")).first()
+    done = landing.catch_up(archive, _or_now(run_time), limit=-(-(largest or 1) // runs))
+    return landing.account(done).drop("resumed_from")
+
+
+def quarantine_redrive(
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
+) -> DataFrame:
+    """Land the activity topic, recover the messages that only lack keys, and say where all are."""
+    run_time = _or_now(run_time)
+    landing = Landing(spark, scratch_folder(spark, "landing"), ACTIVITY)
+    landing.ingest(stream_table(spark, data_dir, "activity_topic"), run_time)
+    redrive.redrive(landing, run_time + ACTIVITY.run_every)
+    return redrive.outcomes(landing)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltrail.jobs import loading, upkeep
 from reeltrail.operators import csv_files, event_log
 from reeltrail.schemas import ACTIVITY, INTERACTION, EventKind
+from reeltrail.sources.landed_files import FileTable
 from reeltrail.sources.tables import read_both, read_table
 from reeltrail.storage import scratch_folder, spread
 
@@ -16,7 +17,8 @@ def landed_file_check(
     spark: SparkSession, data_dir: str, pattern: str = "2025-04-21_*.csv"
 ) -> DataFrame:
     """List the landed interaction files that match ``pattern``: what the scoring job waits for."""
-    return csv_files.matching_files(read_table(spark, data_dir, "interaction_files"), pattern)
+    files = FileTable(read_table(spark, data_dir, "interaction_files"))
+    return csv_files.matching_files(files.listing, pattern)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def schemaless_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each kind's files as a typed table without being told its columns, and describe them."""
 
     def load(files: DataFrame, kind: EventKind) -> DataFrame:
-        columns = loading.load_without_schema(files, scratch_folder(spark, kind.name))
+        columns = loading.load_without_schema(FileTable(files), scratch_folder(spark, kind.name))
         return columns.select(F.lit(kind.name).alias("kind"), "*")
 
     return read_both(spark, data_dir, "files", load)
@@ -47,7 +49,7 @@ def repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the activity files into a typed Parquet table by event date, and return it."""
-    files = read_table(spark, data_dir, "activity_files")
+    files = FileTable(read_table(spark, data_dir, "activity_files"))
     return upkeep.compact(files, ACTIVITY, scratch_folder(spark, "compaction"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltrail.jobs.activity import ReportStore, report_on_files
 from reeltrail.operators import reports
+from reeltrail.sources.landed_files import FileTable
 from reeltrail.sources.tables import activity_log, read_table
 from reeltrail.storage import scratch_folder
 
@@ -43,7 +44,7 @@ def activity_reports_job(
     spark: SparkSession, data_dir: str, run_time: datetime = REPORT_RUN
 ) -> DataFrame:
     """Run the report job on the landed activity files, and return what it saved, stacked."""
-    files = read_table(spark, data_dir, "activity_files")
+    files = FileTable(read_table(spark, data_dir, "activity_files"))
     return report_on_files(files, scratch_folder(spark, "reports"), run_time)
 
 

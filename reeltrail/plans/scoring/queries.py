@@ -12,6 +12,7 @@ from reeltrail.jobs import scoring as jobs
 from reeltrail.operators import opinions, scoring
 from reeltrail.operators.csv_files import NothingLanded
 from reeltrail.sources.database import Database, unique_name
+from reeltrail.sources.landed_files import FileTable
 from reeltrail.sources.tables import interaction_log, read_table
 from reeltrail.storage import materialize, no_rows, scratch_folder
 
@@ -82,7 +83,7 @@ def preference_scores_job(
     If the run's date has no file, that is logged and there are no rows.
     """
     output, database = scratch_folder(spark, "scores"), Database.from_session(spark)
-    files = read_table(spark, data_dir, "interaction_files")
+    files = FileTable(read_table(spark, data_dir, "interaction_files"))
     try:
         return jobs.score_files(files, jobs.ScorePublisher(spark, output, database), run_time)
     except NothingLanded as missing:

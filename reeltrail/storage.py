@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reeltrail.session import is_local
@@ -48,10 +50,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it exists."""
+def resolved(spark: SparkSession, path: str) -> str:
+    """The full URI of an existing path, with mount points followed."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    return file_system.resolvePath(location).toString()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, root: str) -> Iterator[str]:
+    """A new hidden path under ``root`` to write to. What the block leaves there is removed."""
+    draft = child(root, f"_draft-{uuid.uuid4().hex}")
+    try:
+        yield draft
+    finally:
+        file_system, location = _locate(spark, draft)
+        file_system.delete(location, True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,6 +111,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_table(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """`materialize`, with the values of some aggregates over ``rows`` from the same job."""
+    seen = Observation()
+    numbered = (measure.alias(str(number)) for number, measure in enumerate(measures))
+    return materialize(rows.observe(seen, *numbered)), list(seen.get.values())
+
+
 class Passes:
     """The tables of an iteration, of which only the newest stays in the shared folder."""
 
@@ -126,6 +161,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if 0 < splits <= cores else rows
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows from the driver as one partition, which no Python worker has to unpack."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

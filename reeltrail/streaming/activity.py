@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.functions import times
 from reeltrail.functions.columns import named
 from reeltrail.functions.signals import activity_counts, is_type
 from reeltrail.operators import reports
-from reeltrail.operators.playback import AD_RESPONSE, VIEWING, viewing_events, with_play_time
+from reeltrail.operators.playback import AD_RESPONSE, VIEWING, viewing_events
 from reeltrail.operators.ranking import top_k
 from reeltrail.operators.timelines import TIME, timed
 from reeltrail.schemas import ACTIVITY
-from reeltrail.sources.versioned import VersionedTable
-from reeltrail.storage import cached, child
+from reeltrail.storage import cached
+from reeltrail.streaming.keyed_state import changed_matches
 from reeltrail.streaming.live_table import LiveTable
 
 
@@ -23,18 +23,20 @@ class RunningReports(LiveTable):
 
     kind = ACTIVITY
     columns = reports.STACKED_COLUMNS
-    keys = ()
     output_mode = "complete"
     large_state = False
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return reports.report_counts(stream)
 
-    def publish(self, changes: DataFrame, batch: str) -> None:
+    def publish(self, changes: DataFrame, batch: int) -> None:
         with cached(changes) as counts:
             # Filling the cache first makes the state advance once, and not once per report.
             counts.count()
-            self.table.replace(reports.stack_counts(counts), batch)
+            self.table.write(reports.stack_counts(counts), batch)
+
+    def read(self) -> DataFrame:
+        return self.table.newest()
 
 
 class CampaignWindows(LiveTable):
@@ -57,18 +59,14 @@ class CampaignWindows(LiveTable):
 class TrendingMovies(LiveTable):
     """The most played movies of each 24-hour window, with a new window every six hours.
 
-    Counts only grow, so a movie can enter a ranking only in a batch that changes its count. The
-    new ranking thus follows from the old one and the changed counts, without the other movies.
+    Counts only grow, so a movie that ranks now also ranked among the counts of the batch that last
+    changed its own. A batch therefore publishes only the top of the counts that it changed.
     """
 
     kind = ACTIVITY
     columns = "window_start timestamp, rank int, movie_id string, plays bigint"
-    keys = ("window_start", "rank")
     length, step, top = "24 hours", "6 hours", 10
 
-    def bucket_by(self) -> Column:
-        return times.period(F.col("window_start"), times.WEEK)
-
     def changes(self, stream: DataFrame) -> DataFrame:
         plays = timed(stream.where(is_type("play_start")), "movie_id")
         counts = plays.groupBy(F.window(TIME, self.length, self.step), "movie_id").count()
@@ -76,74 +74,38 @@ class TrendingMovies(LiveTable):
             F.col("window.start").alias("window_start"), "movie_id", F.col("count").alias("plays")
         )
 
-    def publish(self, changes: DataFrame, batch: str) -> None:
-        with cached(changes):
-            ranked = self.table.read_matching(changes.select("window_start")).drop("rank")
-            counts = (
-                changes.unionByName(ranked)
-                .groupBy("window_start", "movie_id")
-                .agg(F.max("plays").alias("plays"))
-            )
-            order = [F.desc("plays"), "movie_id"]
-            self.table.upsert(top_k(counts, ["window_start"], order, self.top), batch)
+    def publish(self, changes: DataFrame, batch: int) -> None:
+        self.table.write(self._ranked(changes), batch)
+
+    def read(self) -> DataFrame:
+        leaders = self.table.read().groupBy("window_start", "movie_id")
+        return self._ranked(leaders.agg(F.max("plays").alias("plays")))
+
+    def _ranked(self, counts: DataFrame) -> DataFrame:
+        ranked = top_k(counts, ["window_start"], [F.desc("plays"), "movie_id"], self.top)
+        return ranked.select(*self.table.schema.names)
 
 
 class AdPlayMatches(LiveTable):
     """Each distinct ad click with the first play of its movie in the 30 minutes after it, if any.
 
     A stream-to-stream join would pair every click of a busy visitor with every play, and could
-    not correct a click when an earlier play turns up. Plays are kept in a second table instead,
-    and a batch matches again only the clicks in the time slots that it touches.
+    not correct a click when an earlier play turns up. See `changed_matches` for what is kept per
+    ``period``, which is fixed for a table's life.
     """
 
     kind = ACTIVITY
     columns = (
-        "user_id string, movie_id string, slot bigint, utm_campaign string, "
-        "event_time timestamp, play_time timestamp"
+        "user_id string, movie_id string, period bigint, utm_campaign string, "
+        "click_time timestamp, play_time timestamp"
     )
-    keys = (*VIEWING, "slot", "utm_campaign", TIME)
-    output_mode = "append"
-    large_state = False
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.plays = VersionedTable(
-            spark,
-            child(root, "plays"),
-            "user_id string, movie_id string, slot bigint, event_time timestamp",
-            (*VIEWING, "slot", TIME),
-            bucket_by=self.bucket_by(),
-        )
-
-    def bucket_by(self) -> Column:
-        """The day of a slot: a batch mostly touches the latest one or two."""
-        return F.floor(F.col("slot") / (times.DAY // AD_RESPONSE))
+    keys = (*VIEWING, "period")
+    period = times.HOUR
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        is_click = is_type("ad_click")
-        return viewing_events(stream, "ad_click", "play_start").select(
-            *VIEWING,
-            times.period(F.col(TIME), AD_RESPONSE).alias("slot"),
-            F.when(is_click, F.col("utm_campaign")).alias("utm_campaign"),
-            TIME,
-            is_click.alias("is_click"),
-        )
-
-    def publish(self, changes: DataFrame, batch: str) -> None:
-        with cached(changes.distinct()) as events:
-            new_clicks = events.where("is_click").select(*self.keys)
-            new_plays = events.where(~F.col("is_click")).select(*self.plays.keys)
-            old_clicks = self.table.read_matching(_slots(new_plays, -1, 0)).select(*self.keys)
-            old_plays = self.plays.read_matching(_slots(events, -1, 0, 1))
-            clicks = new_clicks.unionByName(old_clicks).distinct()
-            self.plays.upsert(new_plays, batch)
-            self.table.upsert(with_play_time(clicks, new_plays.unionByName(old_plays)), batch)
+        events = viewing_events(stream, "ad_click", "play_start")
+        events = events.withColumn("is_click", is_type("ad_click"))
+        return changed_matches(events, AD_RESPONSE, self.period)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("slot").withColumnRenamed(TIME, "click_time")
-
-
-def _slots(events: DataFrame, *distances: int) -> DataFrame:
-    """The slots at these distances from each event's own, for the same visitor and movie."""
-    near = F.array(*(F.col("slot") + distance for distance in distances))
-    return events.select(*VIEWING, F.explode(near).alias("slot"))
+        return super().read().drop("period")

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltrail.functions.columns import digest, named, sums
+from reeltrail.functions import times
+from reeltrail.functions.columns import digest, sums
 from reeltrail.functions.signals import points
 from reeltrail.operators.audience import SESSION_GAP
 from reeltrail.operators.opinions import latest_opinions
 from reeltrail.operators.scoring import PAIR, SCORE_COLUMNS, preference_scores
-from reeltrail.operators.timelines import TIME, session_slots, timed, with_session_start
+from reeltrail.operators.timelines import TIME, timed, with_session_start
 from reeltrail.schemas import INTERACTION
 from reeltrail.sources.database import Database
-from reeltrail.sources.versioned import REMOVED
 from reeltrail.storage import cached
+from reeltrail.streaming.keyed_state import changed_sessions
 from reeltrail.streaming.live_table import LiveTable
 
 
@@ -38,14 +39,14 @@ class RunningScores(LiveTable):
     def changes(self, stream: DataFrame) -> DataFrame:
         return preference_scores(stream)
 
-    def publish(self, changes: DataFrame, batch: str) -> None:
+    def publish(self, changes: DataFrame, batch: int) -> None:
         if self.database is None:
-            self.table.upsert(changes, batch)
+            self.table.write(changes, batch)
             return
-        # A merge can be repeated, so it comes before the commit that marks the batch as done.
+        # A merge can be repeated, so it comes before the write that marks the batch as done.
         with cached(changes):
             self.database.merge(changes, self.serving_table, PAIR)
-            self.table.upsert(changes, batch)
+            self.table.write(changes, batch)
 
 
 class LatestOpinions(LiveTable):
@@ -65,54 +66,27 @@ class LatestOpinions(LiveTable):
 class UserSessions(LiveTable):
     """Each user's sessions with their events and points. A late event may extend or join them.
 
-    Spark's session windows need a watermark or a full rewrite in every batch. Here the published
-    sessions are the state: a batch is summed up per time slot and merged with the sessions of its
-    users, and only the sessions that it touches are replaced.
+    Sessions are kept and published per user and ``period``, which is fixed for a table's life; see
+    `changed_sessions`. Reading joins the parts of the few that run on into the next period.
     """
 
     kind = INTERACTION
     columns = (
-        "user_id bigint, session_start timestamp, session_end timestamp, "
+        "user_id bigint, period bigint, first_time timestamp, last_time timestamp, "
         "events bigint, points bigint"
     )
-    keys = ("user_id", "session_start")
-    output_mode = "append"
-    large_state = False
-
-    def bucket_by(self) -> str:
-        return "user_id"
+    keys = ("user_id", "period")
+    period = times.WEEK
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return timed(stream, "user_id").select("user_id", TIME, points().alias("points"))
-
-    def publish(self, changes: DataFrame, batch: str) -> None:
-        measures = named({"events": F.count("*"), "points": F.sum("points")})
-        with cached(session_slots(changes, "user_id", SESSION_GAP, measures)) as slots:
-            published = self.table.read_matching(slots.select("user_id")).select(
-                "user_id",
-                F.col("session_start").alias("first_time"),
-                F.col("session_end").alias("last_time"),
-                "events",
-                "points",
-                F.col("session_start").alias("old_start"),
-            )
-            spans = slots.unionByName(published, allowMissingColumns=True)
-            touched = (
-                with_session_start(spans, "user_id", SESSION_GAP)
-                .groupBy(*self.keys)
-                .agg(
-                    F.max("last_time").alias("session_end"),
-                    *sums(["events", "points"]),
-                    F.collect_list("old_start").alias("old_starts"),
-                    F.count_if(F.isnull("old_start")).alias("new_slots"),
-                )
-                .where(F.col("new_slots") > 0)
-            )
-            # A session that was swallowed, or now starts earlier, is deleted under its old start.
-            start = F.col("session_start")
-            rows = touched.withColumn("key", F.explode(F.array_union(F.array(start), "old_starts")))
-            rows = rows.withColumns({REMOVED: F.col("key") != start, "session_start": F.col("key")})
-            self.table.upsert(rows, batch)
+        events = timed(stream, "user_id").select("user_id", TIME, points().alias("points"))
+        return changed_sessions(events, SESSION_GAP, self.period)
+
+    def read(self) -> DataFrame:
+        parts = with_session_start(super().read(), "user_id", SESSION_GAP)
+        return parts.groupBy("user_id", "session_start").agg(
+            F.max("last_time").alias("session_end"), *sums(["events", "points"])
+        )
 
 
 class RetryFilter(LiveTable):
@@ -144,4 +118,4 @@ class RetryFilter(LiveTable):
         return self.start(messages, every)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("payload_digest")
+        return super().read().drop("payload_digest")

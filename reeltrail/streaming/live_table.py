@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reeltrail.operators.messages import events_of
 from reeltrail.schemas import EventKind
-from reeltrail.sources.versioned import VersionedTable
+from reeltrail.sources.batches import BatchTable
 from reeltrail.storage import child
 from reeltrail.streaming.runner import start_stream
 
@@ -17,8 +17,9 @@ from reeltrail.streaming.runner import start_stream
 class LiveTable(ABC):
     """A Parquet table under ``root`` that follows a stream, with its checkpoint beside it.
 
-    A subclass says what the stream yields in `changes`. By default those rows are upserted, so a
-    batch writes only the keys that it changed.
+    All running state lies in Spark's state store, and no batch reads what was published. A
+    subclass says in `changes` what the stream yields. Each batch writes that to a partition of its
+    own, and by default the table is what each of the ``keys`` was last given.
     """
 
     kind: EventKind
@@ -28,32 +29,26 @@ class LiveTable(ABC):
     large_state = True
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root
-        self.table = VersionedTable(
-            spark, child(root, "table"), self.columns, self.keys, bucket_by=self.bucket_by()
-        )
-
-    def bucket_by(self) -> Column | str | None:
-        """What the table's files are grouped by, if `publish` looks rows up."""
-        return None
+        self.spark, self.checkpoint_path = spark, child(root, "checkpoint")
+        self.table = BatchTable(spark, child(root, "table"), self.columns)
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming query whose output goes to `publish`."""
 
-    def publish(self, changes: DataFrame, batch: str) -> None:
-        self.table.upsert(changes, batch)
+    def publish(self, changes: DataFrame, batch: int) -> None:
+        self.table.write(changes, batch)
 
     def read(self) -> DataFrame:
         """The table as last published."""
-        return self.table.read()
+        return self.table.latest(self.keys)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream with a batch ``every`` so often, or else until its backlog is done."""
         return start_stream(
             self.changes(stream),
             self._handle,
-            child(self.root, "checkpoint"),
+            self.checkpoint_path,
             self.output_mode,
             every,
             self.large_state,
@@ -69,8 +64,8 @@ class LiveTable(ABC):
         return self.read()
 
     def _handle(self, changes: DataFrame, number: int) -> None:
-        if self.table.has_batch(str(number)):
+        if self.table.has(number):
             # The batch was published just before a stop. Running it again commits its state.
             changes.write.format("noop").mode("overwrite").save()
         else:
-            self.publish(changes, str(number))
+            self.publish(changes, number)

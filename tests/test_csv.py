@@ -14,7 +14,8 @@ from reeltrail.functions import csv_text
 from reeltrail.jobs import loading, upkeep
 from reeltrail.operators import csv_files
 from reeltrail.schemas import INTERACTION
-from reeltrail.sources.csv_folders import RunFolders, read_csv, read_files, write_csv
+from reeltrail.sources.csv_folders import RunFolders, read_csv, write_csv
+from reeltrail.sources.landed_files import CsvFolder, FileTable
 from tests.builders import files, interactions
 from tests.comparison import assert_rows, rows_of
 from tests.odd_tables import ODD_TEXT
@@ -75,7 +76,7 @@ def test_inference_takes_the_narrowest_type_that_fits_all_cells(spark):
 
 def test_file_patterns_match_whole_names_and_only_star_is_special(spark):
     names = ["a_.csv", "a_\n1.csv", "ab1.csv", "a_1.csv.tmp", "a_1.CSV", "xa_1.csv", "a_1xcsv"]
-    landed = files(spark, dict.fromkeys(names, "별"))
+    landed = FileTable(files(spark, dict.fromkeys(names, "별"))).listing
     matches = csv_files.matching_files(landed, "a_*.csv").select("file_name", "size_bytes")
     assert_rows(matches, [("a_.csv", 3), ("a_\n1.csv", 3)])
     csv_files.require_files(landed, "a_*.csv")
@@ -111,7 +112,7 @@ def test_folders_can_be_loaded_without_a_schema(spark, tmp_path):
         "a": "other\r\n1\r\n",
         "d": "",
     }
-    described = loading.load_without_schema(files(spark, bodies), str(tmp_path))
+    described = loading.load_without_schema(FileTable(files(spark, bodies)), str(tmp_path))
     assert_rows(
         described,
         [
@@ -146,7 +147,7 @@ def test_compaction_recovers_swapped_columns_and_replaces_its_table(spark, tmp_p
     (folder / "a.csv").write_text(f"{HEADER}\r\n1,,2025-04-01T08:00:00+09:00,,Drama,main,,,\r\n")
     (folder / "b.csv").write_text(f"{SWAPPED}\r\n2,,soon,,main,Drama,,,\r\n")
     for _ in range(2):
-        compacted = upkeep.compact(read_files(spark, str(folder)), INTERACTION, str(path))
+        compacted = upkeep.compact(CsvFolder(spark, str(folder)), INTERACTION, str(path))
     assert_rows(
         compacted.select("user_id", "page", F.col("event_date").cast("string"), "file_name"),
         [(1, "main", "2025-03-31", "a.csv"), (2, "main", None, "b.csv")],
@@ -154,13 +155,13 @@ def test_compaction_recovers_swapped_columns_and_replaces_its_table(spark, tmp_p
     assert (path / "interaction_events" / "event_date=2025-03-31").is_dir()
 
 
-def test_files_of_zero_bytes_pass_the_gate_and_audit_as_empty(spark, tmp_path):
+def test_files_of_zero_bytes_pass_the_gate_and_have_no_header(spark, tmp_path):
     (tmp_path / "run_label=2025-05-20_01-00-00").mkdir()
     (tmp_path / "run_label=2025-05-20_01-00-00" / "a b+%41.csv").touch()
     (tmp_path / "c d+%41.csv").write_text(",".join(INTERACTION.columns))
-    landed = read_files(spark, str(tmp_path))
-    csv_files.require_files(landed, "2025-05-20_*.csv")
+    landed = CsvFolder(spark, str(tmp_path))
+    csv_files.require_files(landed.listing, "2025-05-20_*.csv")
     assert_rows(
-        csv_files.audit(landed, INTERACTION).select("file_name", "status"),
-        [("2025-05-20_01-00-00_a b+%41.csv", "empty"), ("c d+%41.csv", "header_only")],
+        landed.headers(),
+        [("2025-05-20_01-00-00_a b+%41.csv", None), ("c d+%41.csv", INTERACTION.columns)],
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -10,10 +11,10 @@ import pytest
 from reeltrail import cli
 from reeltrail.functions.signals import Weights
 from reeltrail.jobs.activity import ReportStore
+from reeltrail.jobs.consumers import EventStore, OffsetLanding
 from reeltrail.jobs.erasure import erase_users
 from reeltrail.jobs.scoring import SERVING_TABLE, ScorePublisher, land_and_score
 from reeltrail.jobs.shared import set_aside_files
-from reeltrail.jobs.takeover import OffsetLanding
 from reeltrail.jobs.totals import ScoreTotals
 from reeltrail.operators.reports import HOURLY
 from reeltrail.schemas import ACTIVITY, COMMIT_SCHEMA, INTERACTION
@@ -109,7 +110,10 @@ def test_a_scoring_run_reads_only_new_files_unless_the_weights_change(spark, tmp
     assert_rows(score(Weights(click=10)), [(1, "M", 30)])
 
     for file in (tmp_path / "landing" / "events" / "batch=0").rglob("*.csv"):
-        file.write_text("a header that fails any read\n")
+        # With its size and time unchanged, only a run that read the file would notice.
+        before = file.stat()
+        file.write_text("x" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
     assert_rows(score(), [(1, "M", 3)])
     assert_rows(score(), [(1, "M", 3)])
 
@@ -143,9 +147,48 @@ def test_a_topic_is_taken_over_from_a_consumer_group(spark, tmp_path, run):
     commits.write.parquet(str(tmp_path / "commits"))
     messages(spark, [{"user_id": n} for n in range(4)]).write.parquet(str(tmp_path / "topic"))
     folders = {"commits": "commits", "topic_folder": "topic", "output": "out"}
-    assert run("take-over", "interaction", "--group=old", **folders) == 0
-    landed = OffsetLanding(spark, str(tmp_path / "out"), INTERACTION).events()
-    assert_rows(landed.select("user_id"), [(2,), (3,)])
+    landing = OffsetLanding(spark, str(tmp_path / "out"), INTERACTION)
+    assert run("take-over", "interaction", "--group=old", "--limit=1", **folders) == 0
+    assert_rows(landing.events().select("user_id"), [(2,)])
+    assert run("catch-up", "interaction", "--group=old", "--limit=1", **folders) == 0
+    assert_rows(landing.events().select("user_id"), [(2,), (3,)])
+
+
+def test_a_replay_sends_each_event_once_to_a_consumer(spark, tmp_path, run):
+    interactions(spark, [CLICK, CLICK]).write.parquet(str(tmp_path / "events"))
+    for _ in range(2):
+        run("replay", "interaction", events="events", topic_folder="topic", checkpoint="progress")
+        run("consume", "interaction", topic_folder="topic", output="out")
+    assert EventStore(spark, str(tmp_path / "out"), INTERACTION).events().count() == 2
+
+
+def test_the_next_reports_follow_a_redrive_and_an_erasure(spark, tmp_path, run):
+    click = {"event_type": "ad_click", "movie_category": "drama"}
+    payloads = [full_activity(**click, user_id="gone"), {**click, "movie_category": "action"}]
+    messages(spark, payloads).write.parquet(str(tmp_path / "topic"))
+    table(spark, "user_id string", [{"user_id": "gone"}]).write.parquet(str(tmp_path / "users"))
+
+    def categories():
+        folders = {"topic_folder": "topic", "landing": "landing", "output": "out"}
+        run("activity", f"--run-time={RUN_TIME}", **folders)
+        saved = ReportStore(spark, str(tmp_path / "out")).read(RUN_DATE)
+        return saved.where("report = 'category'").select("movie_category", "n")
+
+    assert_rows(categories(), [("drama", 1)])
+    run("redrive", landing="landing")
+    run("erase", files="landing/events", users="users")
+    assert_rows(categories(), [("action", 1)])
+
+
+def test_a_folder_is_rescored_and_loaded_by_its_new_files(spark, tmp_path, run):
+    (tmp_path / "files").mkdir()
+    for name in ("_a", ".b"):
+        (tmp_path / "files" / name).write_text(f"{HEADER}\r\n1,M,,movie_click\r\n")
+        run("rescore", f"--run-time={RUN_TIME}", files="files", output="out")
+        run("load-new", "interaction", f"--folder=uploads={tmp_path / 'files'}", output="table")
+    assert_rows(ScorePublisher(spark, str(tmp_path / "out")).snapshots.read(RUN_DATE), [(1, "M", 2)])
+    records = spark.read.parquet(str(tmp_path / "table" / "records"))
+    assert_rows(records.select("folder", "file_name"), [("uploads", "_a"), ("uploads", ".b")])
 
 
 def test_files_are_scored_only_once_the_run_date_has_one(spark, tmp_path, run):
@@ -202,7 +245,9 @@ def test_what_one_command_lands_another_scores_on_that_date_only(spark, tmp_path
     today, tomorrow = (f"--run-time={RUN_TIME + timedelta(days=n)}" for n in range(2))
     run("land", "interaction", today, topic_folder="topic", landing="landing")
     assert run("score-files", tomorrow, files="landing/events", output="out") == cli.NOTHING_LANDED
+    assert run("score", tomorrow, landing="landing", output="out") == cli.NOTHING_LANDED
     assert run("score-files", today, files="landing/events", output="out") == 0
+    assert run("score", today, landing="landing", output="out") == 0
     snapshots = ScorePublisher(spark, str(tmp_path / "out")).snapshots
     assert_rows(snapshots.read_all(), [(RUN_DATE, 1, "M", 2)])
     assert run("history", landing="landing", output="out") == 0
@@ -225,7 +270,7 @@ def test_erasure_changes_only_the_users_records(spark, tmp_path, run):
     # The stray byte, the ragged record and the ids are made up for the test.
     bodies = {
         "mixed.csv": b'\r\npage,user_id\r\n77,1\r\n"a\r\n77","77"\r\n\r\n\xff,177,x\nb\r\nc,77',
-        "all.csv": "user_id,user_id\n77,1\né,2\n".encode(),
+        "_all.csv": "user_id,user_id\n77,1\né,2\n".encode(),
         "none.csv": b"user_id,page\r\n7,77\r\n",
         "foreign.csv": b"page\r\n77\r\n",
     }
@@ -242,7 +287,7 @@ def test_erasure_changes_only_the_users_records(spark, tmp_path, run):
 
     assert run("erase", files="files", users="users") == 0
     bodies["mixed.csv"] = b"\r\npage,user_id\r\n77,1\r\n\r\n\xff,177,x\nb\r\n"
-    bodies["all.csv"] = b"user_id,user_id\n"
+    bodies["_all.csv"] = b"user_id,user_id\n"
     assert {path.name: path.read_bytes() for path in folder.iterdir() if path.is_file()} == bodies
     assert (folder / "none.csv").stat().st_mtime_ns == untouched
     assert_rows(read_csv(spark, str(folder / "own"), INTERACTION).select("user_id"), [(1,)])

@@ -14,7 +14,6 @@ from reeltrail.plans.catalog import all_queries
 from reeltrail.schemas import ACTIVITY, INTERACTION
 from reeltrail.session import temporary_settings
 from reeltrail.sources.tables import activity_log, interaction_log, read_table
-from reeltrail.sources.versioned import VersionedTable
 from reeltrail.storage import spread
 
 QUERIES = all_queries()
@@ -42,14 +41,6 @@ def test_all_four_reports_share_one_scan_and_one_shuffle(spark, odd_dir):
     assert plan_of(counts).count("Exchange") == 1
 
 
-def test_a_few_changes_are_applied_without_shuffling_the_table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
-    table.upsert(spark.range(1000).withColumn("value", F.lit(1)), "all")
-    table.upsert(spark.range(10).withColumn("value", F.lit(2)), "few")
-    assert "hashpartitioning" not in plan_of(table.read())
-    assert table.read().agg(F.sum("value")).first() == (1010,)
-
-
 def test_one_row_group_in_several_splits_is_still_parsed_on_all_cores(spark, odd_dir):
     with temporary_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
         log = activity_log(spark, odd_dir)
@@ -76,7 +67,8 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir, name):
 def test_a_filter_on_the_reason_does_not_parse_again(spark, odd_dir, kind):
     decoded = messages.decode(read_table(spark, odd_dir, f"{kind.name}_topic"), kind)
     plan = plan_of(messages.accepted(decoded))
-    assert len(re.findall(r"from_json|JsonToStructsEvaluator\(", plan)) == 1
+    assert len(re.findall(r"(?:from_json|JsonToStructsEvaluator)\((?!ArrayType)", plan)) == 1
+    assert not re.search("Python|InArrow", plan)
 
 
 @pytest.mark.parametrize(

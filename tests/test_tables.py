@@ -1,20 +1,19 @@
-"""Snapshots, versioned tables, the serving database and the shared folder."""
+"""Snapshots, batch tables, the serving database and the shared folder."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from reeltrail import storage
 from reeltrail.joins import fits_broadcast, lookup_join
 from reeltrail.plans.scoring.queries import serving_table_append
 from reeltrail.session import object_store_settings, temporary_settings
-from reeltrail.sources import versioned
+from reeltrail.sources import staging
+from reeltrail.sources.batches import BatchTable
 from reeltrail.sources.database import SETTINGS_PREFIX, Database
 from reeltrail.sources.snapshots import Snapshots
-from reeltrail.sources.versioned import VersionedTable
 from tests.builders import tuples
 from tests.comparison import assert_rows
 
@@ -38,50 +37,42 @@ def test_a_snapshot_rerun_replaces_its_date_even_with_nothing(spark, tmp_path, r
     assert_rows(snapshots.read_all(), [("2025-04-13", 1, "old", 1), ("2025-04-14", 2, "new", 2)])
 
 
-def test_upserts_and_removals_survive_full_rewrites(spark, tmp_path, rows):
-    table = VersionedTable(spark, str(tmp_path), COLUMNS, KEYS, max_parts=2)
-    table.upsert(rows(*ROWS), "first")
-    table.upsert(tuples(spark, f"{COLUMNS}, removed boolean", [(1, None, 0, True)]), "a/b.c")
-    assert_rows(table.read(), [ROWS[0], *ROWS[2:]])
-    table.upsert(rows((None, None, None), (3, "c", 3)), "third")
-    table.upsert(rows((3, "c", 4)), "fourth")
-    table.upsert(rows((3, "c", 5)), "a/b.c")
-
-    assert_rows(table.read(), [ROWS[0], ROWS[2], (None, None, None), ROWS[4], (3, "c", 4)])
-    wanted = tuples(spark, "id bigint", [(None,), (3,), (3,)])
-    assert_rows(table.read_matching(wanted), [ROWS[2], (None, None, None), (3, "c", 4)])
-    assert [Path(path).name for path in table.superseded_folders()] == ["version=0", "version=1"]
-
-
-def test_a_write_without_its_marker_changes_nothing(spark, tmp_path, rows, monkeypatch):
-    table = VersionedTable(spark, str(tmp_path), COLUMNS, KEYS)
-    table.upsert(rows((1, "a", 1)), "first")
+def test_a_rerun_that_fails_leaves_the_earlier_snapshot(spark, tmp_path, rows):
+    snapshots = Snapshots(spark, str(tmp_path), COLUMNS)
+    snapshots.write(rows(*ROWS), "today")
+    files = set(tmp_path.rglob("*.parquet"))
+    failing = rows(ROWS[0]).coalesce(1).withColumn("name", F.raise_error("stop").cast("string"))
+    for date in ("today", "tomorrow"):
+        with pytest.raises(Exception, match="stop"):
+            snapshots.write(failing, date)
+    assert_rows(snapshots.read("today"), ROWS)
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+@pytest.mark.parametrize(("moves", "shown"), [(0, "old"), (1, "old"), (2, "new")])
+def test_a_swap_that_stops_shows_one_whole_snapshot(
+    spark, tmp_path, rows, monkeypatch, moves, shown
+):
+    snapshots = Snapshots(spark, str(tmp_path), COLUMNS)
+    snapshots.write(rows((1, "old", 1)), "today")
+    move, allowed = staging.move, iter(range(moves, -1, -1))
     with monkeypatch.context() as broken:
-        broken.setattr(versioned, "create_marker", lambda *_: 1 / 0)
+        broken.setattr(staging, "move", lambda *paths: 1 / next(allowed) and move(*paths))
         with pytest.raises(ZeroDivisionError):
-            table.upsert(rows((1, "a", 2), (2, "lost", 2)), "second")
-    assert_rows(table.read(), [(1, "a", 1)])
-    table.upsert(rows((1, "a", 3)), "second")
-    assert_rows(table.read(), [(1, "a", 3)])
-
-
-def test_a_lookup_reads_only_the_buckets_that_it_touches(spark, tmp_path, rows):
-    table = VersionedTable(spark, str(tmp_path), COLUMNS, KEYS, bucket_by="id")
-    table.upsert(rows(*((n, "a", n) for n in range(200)), (None, "a", 0)), "first")
-    table.upsert(rows((7, "a", -7), (500, "a", 5)), "second")
-    found = table.read_matching(tuples(spark, "id bigint", [(7,), (None,)]))
-    assert_rows(found, [(7, "a", -7), (None, "a", 0)])
-    assert sum("version=0" in path for path in found.inputFiles()) <= 2
-    assert sum("version=0" in path for path in table.read().inputFiles()) == versioned.BUCKETS
-
-
-def test_old_commits_are_not_listed_but_their_batches_stay_done(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "_COMMITS_PER_PAGE", 2)
-    table = VersionedTable(spark, str(tmp_path), COLUMNS, KEYS, max_parts=2)
-    for number in (*range(7), 0):
-        table.upsert(rows((1, "a", number)), str(number))
-    assert [commit.batch for commit in table.commits()] == ["4", "5", "6"]
-    assert_rows(table.read(), [(1, "a", 6)])
+            snapshots.write(rows((1, "new", 1)), "today")
+    assert_rows(snapshots.read("today"), [(1, shown, 1)])
+    assert_rows(snapshots.read_all(), [("today", 1, shown, 1)])
+    snapshots.write(rows((1, "last", 1)), "today")
+    assert_rows(snapshots.read_all(), [("today", 1, "last", 1)])
+
+
+def test_a_key_shows_all_its_rows_of_the_last_batch_that_has_it(spark, tmp_path, rows):
+    table = BatchTable(spark, str(tmp_path / "table"), COLUMNS)
+    assert table.latest(["id"]).isEmpty() and not table.has(9)
+    table.write(rows(*ROWS), 9)
+    table.write(rows((None, "b", 1), (None, "c", 2), (1, "d", 3)), 10)
+    assert table.has(9) and table.numbers() == [9, 10]
+    assert_rows(table.latest(["id"]), [(None, "b", 1), (None, "c", 2), (1, "d", 3), ROWS[4]])
 
 
 def test_database_reload_keeps_the_table_with_its_index_and_view(database, rows):
