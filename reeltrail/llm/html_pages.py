@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 
 import xxhash
@@ -22,9 +23,9 @@ TEXT_BLOCKS = frozenset(
     """address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
     hgroup li ol p pre summary table tbody tfoot th thead tr ul""".split()
 )
-FURNITURE = frozenset(
-    "aside button dialog footer form header menu nav object select svg template".split()
-)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FURNITURE = frozenset("aside button dialog footer menu nav object select svg template".split())
+MOSTLY_FURNITURE = frozenset(("form", "header"))
 # The open elements that a start tag ends, beyond a paragraph.
 ENDED_BY = {
     "li": {"li"},
@@ -34,13 +35,19 @@ ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words of a class, id or role that mark the furniture around an article.
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
+# Words of a class, id or role that mark readers' comments, and the other furniture of a page.
+COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs
+    complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo related share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar""".split()
+)
+# Words that only say where or in what shape something stands, as in "cookie-bar".
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box buttons container content entry form inner
+    item left links list main page post posts primary right secondary section site slot text top
+    unit widget wrap wrapper""".split()
 )
 
 _MARKUP = re.compile(
@@ -53,25 +60,50 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
+_LETTER = re.compile(r"\w")
+_COPYRIGHT = re.compile(r"(?:copyright\W*)?(?:©|\(c\))|copyright \d", re.IGNORECASE)
 
+# How prose is weighed in the search for the article. None of these decides what it keeps.
 _ARTICLE_BONUS = 5
-_MAX_FIXED_SHARE = 0.8
-_MAX_LINK_SHARE = 0.7
-_MIN_SIBLING_SHARE = 0.25
+_FIXED_WEIGHT = 1e-3
+_HINTED_WEIGHT = 0.5
+_NAMED_WEIGHT = 0.05
+
+
+class Mark(IntEnum):
+    """How clearly an element's own markup says that it is furniture."""
+
+    NONE = 0
+    HINTED = 1  # such a word among others, as in "text-widget" or "comments-open"
+    NAMED = 2  # a name that says nothing else, as "sidebar-right" does, or a form or header
+    COMMENTS = 3
+    CERTAIN = 4  # hidden, or a tag such as nav
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, whose ``token`` is a hash of its path. It holds the blocks ``start:end``."""
+    """An element, whose ``token`` is a hash of its path. It holds the blocks ``start:end``.
+
+    Its ``slot`` is the nearest container around it, and its ``zone`` the nearest marked element.
+    """
 
     tag: str
     token: int
     parent: Element | None
     start: int
     end: int = 0
+    mark: Mark = Mark.NONE
     furniture: bool = False
     in_article: bool = False
     slot: Element | None = None
+    zone: Element | None = None
+
+    def lineage(self) -> Iterator[Element]:
+        """The element itself, and all around it from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 @dataclass(slots=True)
@@ -82,6 +114,7 @@ class Block:
     token: int
     element: Element
     linked: int
+    only_links: bool
 
     @property
     def prose(self) -> int:
@@ -89,10 +122,11 @@ class Block:
         return 0 if self.element.furniture else max(len(self.text) - self.linked, 0)
 
     @property
-    def is_menu(self) -> bool:
-        """Whether it is mostly links, and not marked up as a paragraph or a heading."""
+    def is_trimming(self) -> bool:
+        """Whether it is bare links or a copyright line, with which no article begins or ends."""
         listed = self.element.tag == "li" or self.element.tag in CONTAINERS
-        return listed and self.linked > _MAX_LINK_SHARE * len(self.text)
+        notice = not self.element.in_article and _COPYRIGHT.match(self.text)
+        return bool(notice) or (listed and self.only_links)
 
 
 class Page:
@@ -100,20 +134,20 @@ class Page:
 
     def __init__(self, html: str):
         self.root = self._open = Element("html", 0, None, 0)
-        self.root.slot = self.root
+        self.root.slot = self.root.zone = self.root
         self.elements: list[Element] = []
         self.blocks: list[Block] = []
         self.title = ""
         self._parts: list[str] = []
-        self._linked, self._in_link = 0, False
+        self._linked, self._in_link, self._has_plain = 0, False, False
         self._depths: Counter[str] = Counter()
         self._read(html)
-        self._settle_furniture()
+        self._settle_furniture((), {})
 
     def identity(self) -> int:
         """A hash of all the page's prose, or of its ``article`` if that holds the headline."""
-        prose = [block for block in self.blocks if block.prose]
-        marked = [block for block in prose if block.element.in_article]
+        prose = [b for b in self.blocks if b.prose or b.element.zone.mark == Mark.HINTED]
+        marked = [block for block in prose if block.prose and block.element.in_article]
         own = marked if any(block.element.tag == "h1" for block in marked) else prose
         return _token("\n".join([self.title, *(block.text for block in own)]), 0)
 
@@ -122,90 +156,118 @@ class Page:
     ) -> str:
         """The article's blocks, given what the host's template says; all three may be empty.
 
+        The template only finds the article's bounds. Between them all that is not furniture stays,
+        however short or often repeated it is.
+
         Args:
             fixed: The tokens of the texts that belong to the template.
             records: The tokens of the containers that repeat with a structure, as comments do.
             slots: The usual amount of prose in each container of the template.
         """
+        if fixed or slots:
+            self._settle_furniture(fixed, slots)
         main = self._main_slot(fixed, slots)
-        start, end = self._extent(main, fixed)
-        trailing = self._trailing_records(main, start, end, records)
+        held = [
+            place
+            for place, block in enumerate(self.blocks)
+            if block.element.slot.token == main and not block.element.furniture
+        ]
+        if not held:
+            return ""
+        container, start, headline = self._bounds(held, fixed)
+        last = max(place for place in held if place < container.end)
+        trailing = self._trailing_records(last, records)
         blocks = [
             block
-            for block in self.blocks[start:end]
-            if not (block.element.furniture or block.is_menu or block.element in trailing)
+            for block in self.blocks[start : container.end]
+            if not (block.element.furniture or block.element in trailing)
         ]
-        headline = self._headline(start)
-        if headline and not any(block.element.tag == "h1" for block in blocks):
-            blocks.insert(0, headline)
-        variable = [block for block in blocks if block.token not in fixed]
-        # An article that is nearly all fixed text is one that its host has many copies of.
-        size, variable_size = (sum(len(each.text) for each in part) for part in (blocks, variable))
-        has_own_heading = any(block.element.tag in ("h1", "h2") for block in variable)
-        copied = variable_size < (1 - _MAX_FIXED_SHARE) * size and not has_own_heading
-        return " ".join(block.text for block in (blocks if copied else variable))
-
-    def _main_slot(self, fixed: Collection[int], slots: Mapping[int, float]) -> Element:
-        """The container with the most prose: across the host if it is known, else on this page."""
-        holders = [element for element in (self.root, *self.elements) if element.slot is element]
-        holders = [element for element in holders if not element.furniture]
-        counts, prose = Counter(element.token for element in holders), Counter()
+        data = {main} | {block.element.slot.token for block in blocks if block.token not in fixed}
+        core = [
+            place
+            for place, block in enumerate(blocks)
+            if (container.in_article or block.element.slot.token in data) and not block.is_trimming
+        ]
+        article = blocks[core[0] : core[-1] + 1] if core else []
+        return " ".join(block.text for block in (*headline, *article))
+
+    def _main_slot(self, fixed: Collection[int], slots: Mapping[int, float]) -> int | None:
+        """The token of the container with the most prose: across the host if known, else here."""
+        counts = Counter(element.token for element in (self.root, *self.elements))
+        own, known, clues, bodies = Counter(), Counter(), {}, set()
         for block in self.blocks:
-            prose[block.element.slot.token] += block.prose * (block.token not in fixed)
-        headed = {block.element.slot.token for block in self.blocks if block.element.tag == "h1"}
-        has_own_heading = any(
-            block.element.tag in ("h1", "h2") and block.prose and block.token not in fixed
-            for block in self.blocks
-        )
-
-        def weight(element: Element) -> float:
+            element, slot = block.element, block.element.slot
+            if block.prose:
+                (known if block.token in fixed else own)[slot.token] += block.prose
+                clue = slot.in_article + (element.tag == "h1" and slot.tag != "body")
+                clues[slot.token] = max(clues.get(slot.token, 0), clue)
+                if slot.in_article or element.tag not in HEADINGS:
+                    bodies.add(slot.token)
+
+        def weight(token: int) -> tuple[bool, float]:
             # What holds the article in one of a host's layouts may be all template in another.
-            if has_own_heading and not prose[element.token]:
-                return 0
-            usual = slots.get(element.token, prose[element.token] / counts[element.token])
-            likely = element.in_article + (element.token in headed and element.tag != "body")
-            return usual * _ARTICLE_BONUS**likely
+            usual = slots.get(token, own[token] / counts[token]) if own[token] else 0
+            size = usual + _FIXED_WEIGHT * known[token]
+            return token in bodies, size * _ARTICLE_BONUS ** clues[token]
 
-        return max(holders, key=weight)
+        return max(clues, key=weight, default=None)
 
-    def _extent(self, main: Element, fixed: Collection[int]) -> tuple[int, int]:
-        """The blocks of the ``article`` around the main slot, or else of the slot's elements."""
-        own = {each: [] for each in (self.root, *self.elements) if each.token == main.token}
-        for block in self.blocks:
-            if block.element.slot in own and block.prose and block.token not in fixed:
-                own[block.element.slot].append(block.prose)
-        heaviest = max(own, key=lambda element: sum(own[element]))
-        # Unnamed containers share a path. Beside one of several paragraphs, a light one is layout.
-        least = _MIN_SIBLING_SHARE * sum(own[heaviest]) * (len(own[heaviest]) > 1)
-        parts = [element for element in own if sum(own[element]) >= least]
-        article = heaviest
-        while article and article.tag != "article":
-            article = article.parent
-        return (article.start, article.end) if article else (parts[0].start, parts[-1].end)
-
-    def _trailing_records(
-        self, main: Element, start: int, end: int, records: Collection[int]
-    ) -> set[Element]:
-        """The records and nested articles after the main slot's last prose, with all they hold."""
-        last = max(
-            (
-                place
-                for place, block in enumerate(self.blocks[start:end], start)
-                if block.element.slot.token == main.token and block.prose
-            ),
-            default=end,
-        )
+    def _bounds(self, held: list[int], fixed: Collection[int]) -> tuple[Element, int, list[Block]]:
+        """The article's container, its first block, and a headline that stands before all that.
+
+        The container is the ``article`` or layout cell around the main slot's blocks ``held``.
+        Without one, it is the smallest element that holds both them and the headline, so that the
+        slots beside the main one are inside it.
+        """
+        sizes = Counter()
+        for block in map(self.blocks.__getitem__, held):
+            sizes[block.element.slot] += block.prose * _FIXED_WEIGHT ** (block.token in fixed)
+        heaviest = max(sizes, key=sizes.get)
+        around = list(heaviest.lineage())
+        marked = next((each for each in around if each.tag == "article"), None)
+        if marked or heaviest.tag == "td":
+            container = marked or heaviest
+            top = self._headline(container.end, ("h1",), fixed)
+            before = top is not None and top < container.start
+            return container, container.start, [self.blocks[top]] if before else []
+
+        body = (place for place in held if self.blocks[place].element.tag not in HEADINGS)
+        first = next((place for place in body if place >= heaviest.start), held[-1])
+        top = self._headline(held[-1] + 1, ("h1",), fixed)
+        top = self._headline(first + 1, ("h2", "h3"), fixed) if top is None else top
+        least = min(held[0], first if top is None else top)
+        holders = [each for each in around if each.start <= least and held[-1] < each.end]
+        if top is None:
+            holders = [each for each in holders if each.end - each.start > len(held)] or holders
+        container = next((each for each in holders if each.tag == "main"), holders[0])
+        whole_page = container.tag in ("body", "html") and top is not None
+        return container, least if whole_page else container.start, []
+
+    def _trailing_records(self, last: int, records: Collection[int]) -> set[Element]:
+        """The comments after the block at ``last``, with all they hold.
+
+        Within an ``article`` those are nested articles. Elsewhere they are the template's records,
+        unless those are sections or have headings, as the parts of an article do.
+        """
+        headed = {b.element.slot.token for b in self.blocks if b.element.tag in ("h2", "h3")}
         trailing = set()
         for element in self.elements:
-            nested = element.tag == "article" and element.parent.in_article
-            opens = (element.token in records or nested) and element.tag != "td"
+            if element.parent.in_article:
+                opens = element.tag == "article"
+            else:
+                is_part = element.tag in ("section", "td") or element.token in headed
+                opens = element.token in records and not is_part
             if (opens and element.start > last) or element.parent in trailing:
                 trailing.add(element)
         return trailing
 
-    def _headline(self, before: int) -> Block | None:
-        headlines = (block for block in reversed(self.blocks[:before]) if block.element.tag == "h1")
-        return next((block for block in headlines if block.prose), None)
+    def _headline(self, before: int, tags: Collection[str], fixed: Collection[int]) -> int | None:
+        """The place of the page's own last heading with one of the tags, before a given place."""
+        for place in reversed(range(before)):
+            block = self.blocks[place]
+            if block.element.tag in tags and block.prose and block.token not in fixed:
+                return place
+        return None
 
     def _read(self, html: str) -> None:
         position = 0
@@ -237,22 +299,23 @@ class Page:
         if text:
             self._parts.append(text)
             self._linked += len(text) * self._in_link
+            self._has_plain = self._has_plain or not (self._in_link or _LETTER.search(text) is None)
 
     def _flush(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).lstrip("\ufeff").split())):
-            self.blocks.append(
-                Block(text, _token(text, self._open.token), self._open, self._linked)
-            )
-        self._parts, self._linked, self._in_link = [], 0, False
+            only_links = self._linked > 0 and not self._has_plain
+            token = _token(text, self._open.token)
+            self.blocks.append(Block(text, token, self._open, self._linked, only_links))
+        self._parts, self._linked, self._in_link, self._has_plain = [], 0, False, False
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in VOID or tag in ("html", "head"):
             self._add_text(" " * (tag in ("br", "hr")))
             return
-        name, furniture = _describe(attributes) if attributes and tag != "body" else ("", False)
-        furniture = furniture or tag in FURNITURE
-        is_block = tag in CONTAINERS or tag in TEXT_BLOCKS or tag in FURNITURE
-        if is_block or furniture or self._depths[tag]:
+        name, mark = _describe(tag, attributes) if attributes and tag != "body" else ("", Mark.NONE)
+        by_tag = Mark.CERTAIN if tag in FURNITURE else Mark.NAMED * (tag in MOSTLY_FURNITURE)
+        is_block = tag in CONTAINERS or tag in TEXT_BLOCKS or by_tag
+        if is_block or mark or self._depths[tag]:
             self._flush()
             ended = ENDED_BY.get(tag, ())
             paragraph_ends = is_block and tag not in ("button", "object", "select", "svg")
@@ -260,7 +323,8 @@ class Page:
                 self._close()
             parent = self._open
             token = _token(f"<{tag} {name}>", parent.token)
-            self._open = Element(tag, token, parent, len(self.blocks), furniture=furniture)
+            self._open = Element(tag, token, parent, len(self.blocks), mark=max(mark, by_tag))
+            self._open.zone = self._open if self._open.mark else parent.zone
             self._open.in_article = parent.in_article or tag == "article"
             self._open.slot = self._open if tag in CONTAINERS else parent.slot
             self.elements.append(self._open)
@@ -284,49 +348,106 @@ class Page:
         self._depths[element.tag] -= 1
         return element.tag
 
-    def _settle_furniture(self) -> None:
-        """Pass the furniture mark down the tree, but lift it where it would hide the article.
+    def _settle_furniture(self, fixed: Collection[int], slots: Mapping[int, float]) -> None:
+        """Make all that is marked furniture, except for what holds the article or its headline.
 
-        That is a wrapper such as ``class="with-sidebar"`` or a form around the whole page, and the
-        header that holds an article's own headline.
+        A mark is evidence and no proof: ``class="sidebar-right"`` may name the layout of the whole
+        page, and a form may enclose it.
         """
-        wrappers = set()
-        for element in self.elements:
-            if element.tag in ("main", "h1"):
-                while element and element not in wrappers:
-                    wrappers.add(element)
-                    element = element.parent
-        reached = [0]
+        lifted = {element.token for element in self._article_zone(fixed, slots).lineage()}
+        shown = [block.element for block in self.blocks if block.element.zone.token in lifted]
+        bodies = {element.slot for element in shown if element.slot.tag not in ("body", "html")}
+        lacks_headline = all(element.tag != "h1" for element in shown)
         for block in self.blocks:
-            reached.append(reached[-1] + max(len(block.text) - block.linked, 0))
+            tag, zone = block.element.tag, block.element.zone
+            if (tag == "h1" or (tag, zone.tag) == ("h2", "header")) and zone.mark < Mark.COMMENTS:
+                beside_body = zone.parent and zone.parent.slot in bodies
+                if zone.in_article or (beside_body and lacks_headline and block.token not in fixed):
+                    lifted.add(zone.token)
         for element in self.elements:
-            if element.furniture and element in wrappers:
-                most = 2 * (reached[element.end] - reached[element.start]) > reached[-1]
-                element.furniture = not (element.in_article or (most and element.tag != "header"))
-            element.furniture = element.furniture or element.parent.furniture
+            own = element.mark == Mark.CERTAIN or (element.mark and element.token not in lifted)
+            element.furniture = bool(own) or element.parent.furniture
+
+    def _article_zone(self, fixed: Collection[int], slots: Mapping[int, float]) -> Element:
+        """The marked element that most likely holds the article, or else the root.
+
+        Each is weighed by its prose outside further marks. The template overrules what one page
+        suggests: its fixed texts hardly count, and its slots count for what they usually hold.
+        """
+        marks = {self.root: Mark.NONE}
+        for element in self.elements:
+            if element.mark:
+                marks[element] = max(element.mark, marks[element.parent.zone])
+        sizes, usual, tags = Counter(), Counter(), {zone.token: set() for zone in marks}
+        for block in self.blocks:
+            element, zone = block.element, block.element.zone.token
+            if block.only_links or marks[element.zone] == Mark.CERTAIN:
+                continue
+            is_fixed = block.token in fixed
+            if not is_fixed:
+                tags[zone].add(element.tag)
+            if element.tag not in HEADINGS:
+                tags[zone].add("article" if element.in_article else element.slot.tag)
+                sizes[zone] += max(len(block.text) - block.linked, 1) * _FIXED_WEIGHT**is_fixed
+                usual[zone] = max(usual[zone], slots.get(element.slot.token, 0) * (not is_fixed))
+
+        outside = tags[self.root.token] if sizes[self.root.token] else set()
+
+        def weight(zone: Element) -> float:
+            size, own = max(sizes[zone.token], usual[zone.token]), tags[zone.token]
+            is_page = zone.tag == "form" and zone.end - zone.start == len(self.blocks)
+            return size * (1 if is_page else _zone_weight(marks[zone], own, outside))
+
+        return max(marks, key=weight)
+
+
+def _zone_weight(mark: Mark, own: set[str], outside: set[str]) -> float:
+    """How much a marked element's prose counts, given the tags of it and of the unmarked prose."""
+    if mark == Mark.HINTED:
+        return _HINTED_WEIGHT * _ARTICLE_BONUS ** bool(own & {"h1", "h2"} - outside)
+    if mark == Mark.NAMED and own & {"article", "h1", "h2", "main"}:
+        if outside & {"article", "main"}:
+            return 0
+        if outside & {"h1", "h2"}:
+            return _NAMED_WEIGHT
+        # Any sidebar may have an h2, so that alone says little against paragraphs outside.
+        is_clear = own & {"article", "h1", "main"} or "p" not in outside
+        return _ARTICLE_BONUS * (1 if is_clear else _NAMED_WEIGHT)
+    return mark == Mark.NONE or (mark == Mark.COMMENTS and "h1" in own)
 
 
 def _token(text: str, parent: int) -> int:
     return xxhash.xxh64_intdigest(text.encode(errors="replace"), parent) >> 1
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """The name by which an element is told from its siblings, and whether it is furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, Mark]:
+    """The name by which an element is told from its siblings, and what marks it as furniture."""
     values = {
         name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))
     }
     # Classes such as "tag-ads" or "has-comments" describe an article, and are not its furniture.
     names = [
-        name
+        (key, _NAME_WORD.findall(name))
         for key in ("class", "id", "role")
         for name in values.get(key, "").split()
         if not name.startswith(("category-", "has-", "no-", "tag-", "with-"))
     ]
-    words = [word.lower() for word in _NAME_WORD.findall(" ".join(names))]
     hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or _HIDDEN_STYLE.search(values.get("style", ""))
     )
-    name = "-".join(_NAME_WORD.findall(names[0])) if names else ""
-    return name, bool(hidden) or not FURNITURE_WORDS.isdisjoint(words)
+    marks = (_mark(tag, key, set(map(str.lower, words))) for key, words in names)
+    name = "-".join(names[0][1]) if names else ""
+    return name, Mark.CERTAIN if hidden else max(marks, default=Mark.NONE)
+
+
+def _mark(tag: str, key: str, words: set[str]) -> Mark:
+    # The id of a heading or a section is mostly an anchor, made from whatever its title says.
+    if words.isdisjoint(FURNITURE_WORDS):
+        return Mark.HINTED if "widget" in words and key != "id" else Mark.NONE
+    if words - FURNITURE_WORDS - LAYOUT_WORDS:
+        return Mark.NONE if key == "id" and (tag == "section" or tag in HEADINGS) else Mark.HINTED
+    if tag in HEADINGS and (key == "id" or "header" in words):
+        return Mark.NONE
+    return Mark.NAMED if words.isdisjoint(COMMENT_WORDS) else Mark.COMMENTS

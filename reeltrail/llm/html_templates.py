@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reeltrail.functions.columns import digest
 from reeltrail.joins import lookup_join
 from reeltrail.llm.frames import column, text_of, url_host
-from reeltrail.llm.html_pages import Page
+from reeltrail.llm.html_pages import Mark, Page
 from reeltrail.llm.tasks import map_slices, ship_with_tasks
 from reeltrail.storage import materialize
 
@@ -48,10 +48,11 @@ def extract(
 ) -> DataFrame:
     """The article of each page, without its host's template and the furniture around it.
 
-    The article is the template's slot with the most prose, with its headline. Texts of the
-    template and trailing records, such as comments, are left out, and so is what markup names as
-    a menu, header, footer, sidebar, notice, advert or form. Character references are decoded, and
-    white space within and between blocks becomes one space.
+    The article lies in the container of the template's heaviest slot and its headline, from the
+    first to the last slot there that holds data. Trailing records, such as comments, are left out.
+    So is what markup names as a menu, header, footer, sidebar, notice, advert or form, unless that
+    turns out to hold the article. No block within the bounds goes for being short or repeated.
+    Character references are decoded, and white space within and between blocks becomes one space.
 
     A page whose host has too few others is judged by its own markup and prose. Null, empty or
     broken HTML of any length gives whatever text it has, else the empty text. Pages without a
@@ -211,8 +212,8 @@ def _outlines(rows: pa.RecordBatch) -> dict[str, list]:
         for element in page.elements:
             counts[element.token, True, element.slot.token] += 1
         for block in page.blocks:
-            # Furniture is dropped anyway, so its texts need not be counted.
-            if not block.element.furniture:
+            # What is dropped for certain need not be counted.
+            if block.element.zone.mark < Mark.COMMENTS:
                 counts[block.token, False, block.element.slot.token] += 1
                 prose[block.token] += block.prose
                 prose[block.element.slot.token] += block.prose

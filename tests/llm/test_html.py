@@ -3,6 +3,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -38,6 +39,42 @@ ALONE = {
     "<div>" * 5000 + "deep": "deep",
 }
 
+# Pages of which every word is article. Their {0} and {1} differ from page to page.
+BODY = prose(-5, 80)
+WHOLE = [
+    "<article><h1>{0}</h1><h2>Ingredients</h2><ul><li>salt</ul><h2>Method</h2><p>{1}</p>"
+    "<div>Enjoy!</div></article>",
+    "<div class=a><h1>{0}</h1><h2>Ingredients</h2><p>{1}</p><h2>Method</h2><p>Stir.</p></div>",
+    f"<article><h1>{{0}}</h1><p>{BODY}</p></article>",
+    f"<div class=a><h1>{{0}}</h1><div class=b><p>{BODY}</p></div></div>",
+    "<div class=a><div><p>Hello.</p></div><div><p>{1}</p><p>{1}</p></div><div>{0}</div></div>",
+    "<h1>{0}</h1><div>Hello.</div><div><p>{1}</p><p>{1}</p></div><div>The end.</div>",
+    "<article><p>{1}</p><ul><li><a href=x>{0}</a><li><a href=y>Install the package</a> first</ul>",
+    '<div class="page sidebar-right"><h2>{0}</h2><p>{1}</p></div>',
+    '<div class="page sidebar-right"><article><h2>{0}</h2><p>{1}</p></article></div>',
+    "<form><div><h2>{0}</h2><p>{1}</p></div></form>",
+    '<article class="post comments-open"><h2>{0}</h2><p>{1}</p></article>',
+    '<div class="post comments-open"><h2>{0}</h2><p>{1}</p></div>',
+    '<h1>{0}</h1><p>{0}</p><div class="text-widget"><p>{1}</p></div>',
+    '<article><h1>{0}</h1><div class="text-widget">{1}</div><div class="text-widget">{0}</div>',
+    '<article><p>{1}</p><section id="related-work"><p>{0}</p></section>'
+    '<h2 id="social-impact">Social impact</h2><p>{0}</p></article>',
+    '<h1>{0}</h1><div class="lead">{0}</div><div class="body"><p>{1}</p></div>',
+    '<div class=a><div class="lead">{0}</div><div class="body"><p>{1}</p></div></div>',
+    '<div class=a><header><h1>{0}</h1></header><p>{1}</p></div>',
+    "<article><header><h2>{0}</h2></header><p>{1}</p>"
+    + "<section><h3>Step</h3><p>{0}</p></section>" * 2,
+]
+FRAME = (
+    '<header><h1>Site</h1></header><div class="cookie-bar">We use cookies.</div>'
+    '<div class="sidebar"><h2>About</h2><p>{about}</p></div><div class=z>{article}</div>'
+    '<div id="comments"><h2>Comments</h2><p>{comment}</p></div><div>© the example press</div>'
+)
+
+
+def words_of(markup: str) -> str:
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+
 
 def page_of_site(number: int, article: list[str]) -> str:
     """A page whose markup gives no hint of what is template, article or comment."""
@@ -51,7 +88,8 @@ def page_of_site(number: int, article: list[str]) -> str:
     offer = '<div class="x"><p>Half price today</p></div>' * (number % 4 > 0)
     return (
         f'<body><div class="top">Home News</div><div class="left"><p>{prose(-1, 300)}</p></div>'
-        f'<div class="mid"><h2>{article[0]}</h2><p>Printed by the example press.</p>{paragraphs}'
+        f'<div class="mid"><h2>{article[0]}</h2>{paragraphs}'
+        f'<div class="by">Printed by the example press.</div>'
         f'{offer}{comments}</div><div class="right">{prose(number + 500, 30)}</div></body>'
     )
 
@@ -65,6 +103,47 @@ def test_a_page_on_its_own(source, text):
     assert Page(source).main_text((), (), {}) == text
 
 
+def test_whole_articles_on_hosts_of_any_size(spark):
+    rows, expected = [], []
+    for layout, form in enumerate(WHOLE):
+        for size in (1, 3, 20):
+            for n in range(len(rows), len(rows) + size):
+                article = form.format(prose(n, 4), prose(-n, 60))
+                source = FRAME.format(about=prose(0, 20), article=article, comment=prose(n, 200))
+                rows.append((n, f"http://{layout}-{size}.example/", source))
+                expected.append((n, words_of(article)))
+    assert_rows(extract(pages(spark, rows)).select("page_id", "text"), expected)
+
+
+def test_the_template_overrules_a_class_word(spark):
+    form = '<div class="a"><p>{}</p></div><div class="story-promo-layout"><p>{}</p></div>'
+    rows = [(n, "x://a", form.format(prose(0, 300), prose(n, 20))) for n in range(1, 5)]
+    assert Page(rows[0][2]).main_text((), (), {}) == prose(0, 300)
+    assert_rows(extract(pages(spark, rows)).select("text"), [(prose(n, 20),) for n in range(1, 5)])
+
+
+def test_classes_equal_those_of_explicit_occurrence_vectors(spark):
+    sources = [page_of_site(n, [prose(n, 4), *[prose(-n, 30)] * (1 + n % 3)]) for n in range(12)]
+    parsed = list(map(Page, sources))
+    counts = [Counter(each.token for each in (*page.elements, *page.blocks)) for page in parsed]
+    classes = defaultdict(set)
+    for token in set().union(*counts):
+        classes[tuple(count[token] for count in counts)].add(token)
+    markup = {element.token for page in parsed for element in page.elements}
+    expected = [
+        sorted(tokens)
+        for vector, tokens in classes.items()
+        if sum(map(bool, vector)) >= 3 and tokens & markup
+    ]
+    found = deduce_templates(pages(spark, [(0, "x://a", each) for each in sources])).collect()
+    assert sorted(sorted(row.elements + row.fixed_texts) for row in found) == sorted(expected)
+
+
+def test_of_equally_heavy_articles_the_first_wins():
+    source = "<article class=a>one</article><article class=b>two</article>"
+    assert Page(source).main_text((), (), {}) == "one"
+
+
 def test_classes_must_be_ordered_and_nested():
     classes = {1: 10, 2: 10, 3: 20, 4: 20}
 
@@ -150,5 +229,5 @@ def test_on_sample_tables(spark, sample_dir):
     found = by_id(main_texts(spark, sample_dir), "page_id")
     for page in read_table(spark, sample_dir, "pages").collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        text = words_of(article)
         assert (found[page.page_id].text, found[page.page_id].n_chars) == (text, len(text))
