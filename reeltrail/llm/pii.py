@@ -9,10 +9,13 @@ entities in information extraction", 2004). Documents are independent, so nothin
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,25 +24,60 @@ from reeltrail.llm.frames import bounded_sample, column, text_of
 from reeltrail.llm.pii_examples import Example, made_up_examples
 from reeltrail.llm.pii_mentions import EDGE_TYPES, FEATURES, KINDS, PLAIN, Mentions, labels_at
 from reeltrail.llm.pii_patterns import Span, base_spans
-from reeltrail.llm.tasks import map_slices, ship_with_tasks
+from reeltrail.llm.tasks import map_slices, ship_with_tasks, slices
+from reeltrail.storage import materialize_measured
 
 ship_with_tasks(__name__)
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
+_COUNTED_AT_ONCE = 2**23
+# Turns every ASCII character but a letter into a space.
+_ONLY_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
-def train(examples: Iterable[Example]) -> Field:
+@dataclass(frozen=True)
+class Model(Field):
+    """A field, with the case-folded words that are ``common`` in its corpus."""
+
+    common: frozenset[str] = frozenset()
+
+
+def common_words(
+    docs: DataFrame, text: str = "text", min_share: float = 2e-5, min_count: int = 20
+) -> frozenset[str]:
+    """The words that make up at least ``min_share`` of all words of all texts, and ``min_count``.
+
+    There can be at most ``1 / min_share`` of them, which bounds what is collected.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "text", _COUNTED_AT_ONCE):
+            joined = b" ".join(rows["text"].to_pylist()).translate(_ONLY_LETTERS)
+            folded = pa.array([joined.decode(errors="replace").casefold()])
+            counts = pc.ascii_split_whitespace(folded).flatten().value_counts()
+            yield pa.record_batch(counts.flatten(), ["word", "count"])
+
+    rows = docs.select(text_of(text).cast("binary").alias("text"))
+    parts = rows.mapInArrow(count, "word string, count long").where(F.col("word") != "")
+    totals = parts.groupBy("word").agg(F.sum("count").alias("count"))
+    totals, (size,) = materialize_measured(totals, F.sum("count"))
+    frequent = totals.where(F.col("count") >= max(min_share * (size or 0), min_count))
+    return frozenset(row.word for row in frequent.collect())
+
+
+def train(examples: Iterable[Example], common: frozenset[str] = frozenset()) -> Model:
     """Fit the field to texts and their spans, at least one. Pattern matches need no annotation."""
     graphs, labels = [], []
     for text, spans in examples:
         base = base_spans(text)
-        mentions = Mentions(text, base)
+        mentions = Mentions(text, base, common)
         if mentions.graph:
             graphs.append(mentions.graph)
             labels.append(labels_at(mentions.starts, [*base, *spans]))
     if not graphs:
         raise ValueError("the examples hold no word that could be personal data")
-    return fit_field(Graph.union(graphs), np.concatenate(labels), FEATURES, len(EDGE_TYPES))
+    field = fit_field(Graph.union(graphs), np.concatenate(labels), FEATURES, len(EDGE_TYPES))
+    return Model(field.unary, field.pairwise, common)
 
 
 def train_unannotated(
@@ -48,20 +86,22 @@ def train_unannotated(
     doc_id: str = "doc_id",
     sample_docs: int = 200,
     sample_chars: int = 4000,
-) -> Field:
+) -> Model:
     """Fit the field to made-up mentions, set among texts of the corpus that serve as plain ones.
 
-    Those are at most ``sample_docs`` texts, of at most ``sample_chars`` characters each. An empty
-    corpus leaves the made-up mentions alone.
+    Those are at most ``sample_docs`` texts, of at most ``sample_chars`` characters each. Words
+    are counted over all texts. An empty corpus leaves the made-up mentions alone.
     """
     rows = docs.select(column(doc_id).alias("id"), text_of(text).alias("text"))
     sample = bounded_sample(rows, "id", sample_docs).where(F.length("text") <= sample_chars)
-    return train(made_up_examples(sorted(row.text for row in sample.collect())))
+    # A line that sets a value may hold a true credential, which must not be taught as plain.
+    plain = sorted(re.sub(r"(?m)^.*=.*$", "", row.text) for row in sample.collect())
+    return train(made_up_examples(plain), common_words(docs, text))
 
 
 def find_spans(
     docs: DataFrame,
-    field: Field,
+    field: Model,
     text: str = "text",
     doc_id: str = "doc_id",
     min_probability: float = 0.7,
@@ -91,12 +131,13 @@ def find_spans(
 
 
 def label_texts(
-    texts: Sequence[str], field: Field, min_probability: float = 0.7
+    texts: Sequence[str], field: Model, min_probability: float = 0.7
 ) -> list[list[tuple[str, int, int, bool]]]:
     """The spans of some texts, as `find_spans` returns them."""
     base = list(map(base_spans, texts))
     added: list[list[Span]] = [[] for _ in texts]
-    mentions = {place: each for place, each in enumerate(map(Mentions, texts, base)) if each.graph}
+    every = (Mentions(text, spans, field.common) for text, spans in zip(texts, base))
+    mentions = {place: each for place, each in enumerate(every) if each.graph}
     if mentions:
         marginals = field.marginals(Graph.union([each.graph for each in mentions.values()]))
         labels = np.where(marginals.max(axis=1) >= min_probability, marginals.argmax(axis=1), PLAIN)

@@ -12,7 +12,7 @@ import string
 from collections.abc import Iterator, Sequence
 from functools import partial
 
-from reeltrail.llm.pii_mentions import CUES
+from reeltrail.llm.pii_mentions import CUES, GIVEN_NAMES, ROLES
 from reeltrail.llm.pii_patterns import Span
 
 Example = tuple[str, Sequence[Span]]
@@ -47,11 +47,17 @@ _OTHER_DATA = (
     "and {secret_cue}={secret} then",
     'the {secret_cue} = "{secret}" was set, so {secret} works',
     "{secret_cue}: {secret}",
+    'so{mark}{secret_cue} = "{secret}"{mark}{thing}{mark}then',
+    "export {secret_cue}='{secret}'",
+    'it has "{secret_cue}": "{secret}", too',
     "it {access_key} is",
     "{access_key} {thing} it is.",
     "{thing} {access_key} it is.",
     "as {access_key}, and so on",
     "{thing} {secret_cue}={secret} {place} too",
+    "{thing} {given} {family} met them there.",
+    "{given} {family} and others came to {place}.",
+    "it was made by {given} {family}.",
 )
 _PLAIN_LINES = (
     "They met near {thing} {place} in {year}.",
@@ -60,6 +66,7 @@ _PLAIN_LINES = (
     "{place} {thing} opened on {year}-03-14 at 10:30.",
     "Note: the total={number} of version 2.{number} holds.",
     "Write to {mailbox} about {thing}.",
+    "Write to {role}@{role}.example, and {role} will answer. {thing} {role_title} is open.",
     "{thing} {mailbox} {place} is it.",
     "{thing} {number} {place} it is.",
     "{thing} +1 555 010 {year} it is.",
@@ -82,7 +89,7 @@ _AS_PLAIN = {
 }
 _PHONE_FORMS = ("###-###-####", "###) ###-####", "0## ### ####", "0# ## ## ## ##", "0###/#######")
 _KINDS = {
-    **dict.fromkeys(("first", "last", "first_lower", "last_lower"), "name"),
+    **dict.fromkeys(("first", "last", "first_lower", "last_lower", "given", "family"), "name"),
     **dict.fromkeys(("secret", "access_key"), "secret"),
     "phone": "phone",
 }
@@ -99,7 +106,7 @@ def made_up_examples(
             chance.choice(_INTRODUCTIONS),
             *chance.sample(_LATER_MENTIONS, chance.randint(0, 3)),
             *chance.sample(_CASUAL_MENTIONS, chance.randint(0, 1)),
-            *chance.sample(_OTHER_DATA, 2),
+            *chance.sample(_OTHER_DATA, 3),
             *chance.sample(_PLAIN_LINES, 3),
             *(form.format(**_AS_PLAIN) for form in chance.sample(_MENTIONS, 6)),
         ]
@@ -133,18 +140,23 @@ def _values(chance: random.Random) -> dict[str, str]:
         return chance.choice(CUES[kind].split())
 
     first, last = word(), word()[: 2 if chance.random() < 0.15 else None]
-    secret_alphabet = chance.choice(("0123456789abcdef", string.ascii_letters + string.digits))
+    secret_alphabet = string.digits + chance.choice(("abcdef", "ABCDEF", string.ascii_letters))
+    role = chance.choice(sorted(ROLES))
     return {
         "first": first.title(),
         "last": last.title(),
         "first_lower": first,
         "last_lower": last,
+        "given": chance.choice(sorted(GIVEN_NAMES)).title(),
+        "family": word().title(),
+        "role": role,
+        "role_title": role.title(),
         "address": f"{first}.{last}@{word()}.example",
         "mailbox": f"{word()}@{word()}.example",
         "title": cue("title").title(),
         "name_cue": chance.choice((str.lower, str.title))(cue("name")),
         "phone_cue": cue("phone"),
-        "secret_cue": cue("secret"),
+        "secret_cue": chance.choice((str.lower, str.upper))(cue("secret")),
         "phone": "".join(
             drawn(string.digits, 1) if each == "#" else each for each in chance.choice(_PHONE_FORMS)
         ),

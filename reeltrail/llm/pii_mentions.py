@@ -6,6 +6,10 @@ stand next to or repeat one of these. So is every repeat of a mention that a cue
 pattern matches, whatever its case or length. Every other word is plain by definition. Chain edges
 join neighbouring nodes. Skip edges join each node to the last and to the first one with the same
 `stem`, however distant, so a word repeated n times has 2n edges and not n squared.
+
+A word that is common in the corpus, or names a role as ``support`` does, says nothing about its
+other occurrences. It is not repeated into the graph, and has skip edges only where it is
+capitalised inside a sentence.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 import re
 import unicodedata
 import zlib
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import numpy as np
 
@@ -36,6 +40,22 @@ CUES = {
     "phone": "call cell fax mobile phone tel telefon telephone teléfono téléphone",
     "secret": "api_key apikey contraseña key passcode password passwort pwd secret token",
 }
+# Mailboxes that belong to a role and not to a person.
+ROLES = frozenset(
+    """abuse accounts admin billing careers contact feedback hello help hostmaster info jobs legal
+    mail marketing media news newsletter noreply office orders postmaster press privacy reply sales
+    security service shop support team webmaster""".split()
+)
+# Frequent given names that are not also ordinary words.
+GIVEN_NAMES = frozenset(
+    """ahmed alejandro alexander alice ana andrea andreas andrew anna anne anthony antonio barbara
+    carlos carmen catherine charles christine christopher claudia daniel david edward elena
+    elizabeth emily emma fatima francisco george hans helen isabel ivan jacques james jane javier
+    jennifer jessica john jorge jose joseph juan julia karen klaus laura linda lisa luis manuel
+    margaret maria marie mary matthew michael michel miguel mohammed monika nathalie nicolas olga
+    pablo patricia paul pedro peter philippe pierre priya richard robert sabine sandra sarah sofia
+    sophie stefan steven susan thomas ursula william wolfgang""".split()
+)
 _CUE_OF = {word: cue for cue, words in CUES.items() for word in words.split()}
 _FREE_LABELS = np.isin(LABELS, ("phone", "name", "secret", "plain"))
 
@@ -63,16 +83,19 @@ _CLASSES, _MARKS = _character_tables()
 
 def stem(word: str) -> str:
     """What similar spellings of a case-folded word share, such as ``muñoz`` and ``munoz84``."""
-    if not word.isascii():
-        word = _ACCENTS.sub("", unicodedata.normalize("NFD", word))
+    word = _unaccented(word)
     return match[1] if (match := _WITH_ENDING.fullmatch(word)) else word
 
 
+def _unaccented(word: str) -> str:
+    return word if word.isascii() else _ACCENTS.sub("", unicodedata.normalize("NFD", word))
+
+
 class Mentions:
     """The nodes of one text, at ``starts`` and ``ends``, and their ``graph`` if there are any."""
 
-    def __init__(self, text: str, base: Sequence[Span]):
-        self.text, self.graph = text, None
+    def __init__(self, text: str, base: Sequence[Span], common: Collection[str] = ()):
+        self.text, self.graph, self._common = text, None, common
         self.starts = self.ends = np.zeros(0, int)
         codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
         self._classes = _CLASSES.take(codes, mode="clip")
@@ -104,6 +127,9 @@ class Mentions:
             return ""
         return self.text[self._word_starts[place] : self._word_ends[place]].casefold()
 
+    def _is_ordinary(self, word: str) -> bool:
+        return (word in self._common or word in ROLES) and word not in GIVEN_NAMES
+
     def _gap(self, place: int) -> str:
         """What stands between the word at ``place`` and the one before, as far as it tells."""
         end = self._word_starts[place] if place < len(self._word_starts) else len(self.text)
@@ -135,7 +161,7 @@ class Mentions:
             goes_on = cued and last == place - 1 and bool(_JOINERS.fullmatch(gap))
             cued, last = goes_on or self._word(place - 1) in _CUE_OF, place
             in_host = LABELS[self._known[place]] == "email" and (in_host or gap == "@")
-            if (cued or self._known[place] != PLAIN) and not in_host:
+            if (cued or self._known[place] != PLAIN) and not (in_host or self._is_ordinary(word)):
                 stems.add(stem(word))
         return stems
 
@@ -145,7 +171,8 @@ class Mentions:
             return np.zeros(len(self._word_starts), bool)
         bounds = map(slice, self._word_starts.tolist(), self._word_ends.tolist())
         words = list(map(self.text.__getitem__, bounds))
-        repeated = {word for word in set(words) if stem(word.casefold()) in self._evident}
+        alike = (word for word in set(words) if stem(word.casefold()) in self._evident)
+        repeated = {word for word in alike if not self._is_ordinary(word.casefold())}
         return np.fromiter(map(repeated.__contains__, words), bool, len(words))
 
     def _build_graph(self, words: np.ndarray) -> Graph:
@@ -163,7 +190,10 @@ class Mentions:
             # An e-mail address's host says nothing about a person, nor do short words on their own.
             in_host = LABELS[self._known[place]] == "email" and (in_host or gap == "@")
             key = stem(word)
-            if (len(word) > 2 or key in self._evident) and not in_host:
+            telling = len(word) > 2 or key in self._evident
+            if self._is_ordinary(word):
+                telling = telling and self._classes[start] == _UPPER and not self._marks[place]
+            if telling and not in_host:
                 earlier = {first.setdefault(key, node), last.get(key, node)} - {node}
                 edges += [(other, node, SKIP_EDGE) for other in sorted(earlier)]
                 last[key] = node
@@ -177,7 +207,8 @@ class Mentions:
         shape = shape if len(shape) < 4 else "".join(sorted(set(shape))) + "mixed"
         size = len(word).bit_length()
         cues = [_CUE_OF.get(self._word(place - back), "") for back in range(4)]
-        mark = self._marks[place]
+        mark, is_coded = self._marks[place], classes.max() == _DIGIT and not word.isdigit()
+        given = [_unaccented(self._word(place - back)) in GIVEN_NAMES for back in range(2)]
         described = (
             f"shape {shape}",
             f"shape {shape} {size}",
@@ -188,6 +219,9 @@ class Mentions:
             f"cue {cues[1]} {shape}",
             f"cue {cues[1]} {mark}",
             f"near cue {cues[1] or cues[2] or cues[3]} {shape}",
+            f"coded {is_coded} {cues[1]} {mark}",
+            f"ordinary {self._is_ordinary(word)} {bool(cues[1])}",
+            f"given {given[0]} {given[1] and gap == ' '} {shape}",
             f"number {number_shape}",
             f"stutter {word in (self._word(place - 1), self._word(place + 1))}",
             f"opening {word[:4] if size > 4 else ''}",

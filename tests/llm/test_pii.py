@@ -76,13 +76,30 @@ def test_message_passing_is_exact_on_a_tree():
     assert field.marginals(graph, sweeps=40) == pytest.approx(expected / expected[0].sum())
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_message_passing_comes_close_to_enumeration_on_loops(seed):
+    dice = np.random.default_rng(seed)
+    field = Field(dice.normal(size=(6, 3)), 0.3 * dice.normal(size=(2, 3, 3)) + 0.5 * np.eye(3))
+    edges = np.array([*((n, n + 1, 0) for n in range(5)), (0, 3, 1), (0, 5, 1), (3, 5, 1)])
+    expected = np.zeros((6, 3))
+    for labels in itertools.product(range(3), repeat=6):
+        pairs = sum(field.pairwise[kind, labels[a], labels[b]] for a, b, kind in edges)
+        expected[range(6), labels] += np.exp(field.unary[range(6), labels].sum() + pairs)
+
+    def error(some_edges):
+        graph = Graph(np.arange(6)[:, None], np.ones((6, 3), bool), some_edges)
+        return np.abs(field.marginals(graph) - expected / expected[0].sum()).max()
+
+    assert error(edges) < 0.01 < error(edges[:5])
+
+
 def test_skip_edges_carry_a_name_to_its_distant_mentions(field):
     text = f"I wrote to Dr. Okonkwo once. {prose(1, 3000)}.\nOkonkwo never replied. Paris is far."
     assert found(field, text) == [("name", "Okonkwo")] * 2
     assert found(field, text.replace("Dr. Okonkwo", "them")) == []
     pairwise = field.pairwise.copy()
     pairwise[SKIP_EDGE] = 0
-    assert found(Field(field.unary, pairwise), text) == [("name", "Okonkwo")]
+    assert found(pii.Model(field.unary, pairwise), text) == [("name", "Okonkwo")]
 
 
 def test_skip_edges_join_similar_spellings_too(field):
@@ -116,6 +133,22 @@ def test_other_kinds_and_plain_text(field):
     assert found(field, "In 1999 the North Sea rose by 12 cm. See Table 3, order 48213.") == []
 
 
+def test_credentials_in_any_case_and_names_without_a_cue(field):
+    secret = "9F2C41D07BE3" * 3
+    assert found(field, f'SO!! TOKEN = "{secret}"!! THEN!!') == [("secret", secret)]
+    names = found(field, "Yesterday John Smith met María García in Lisbon.")
+    assert names == [("name", "John Smith"), ("name", "María García")]
+
+
+def test_role_addresses_and_common_words_name_nobody(spark):
+    texts = [f"The {prose(n, 30)} and the {prose(-n, 9)}. And so on." for n in range(30)]
+    model = pii.train_unannotated(documents(spark, texts))
+    assert model.common == {"and", "on", "so", "the"}
+    for address in ("support@shop.example", "the.and.34@mail.example"):
+        text = f"Ask {address} for support. The Support team and the rest agree. And we do."
+        assert found(model, text) == [("email", address)]
+
+
 def test_capitals_alone_make_no_name_however_often_they_repeat(field):
     assert found(field, "It is under the Sample License, as the Sample Society, Ltd says.") == []
     assert found(field, "so " + "Echo " * 300 + "and " + "Reed, " * 300) == []
@@ -147,8 +180,9 @@ def test_redaction_counts_code_points_and_joins_overlaps(spark, field):
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    field = pii.train_unannotated(docs.limit(0))
-    assert_rows(pii.find_spans(docs, field).selectExpr("size(spans)"), [(0,)] * 8)
+    for corpus in (docs, docs.limit(0)):
+        field = pii.train_unannotated(corpus)
+        assert_rows(pii.find_spans(docs, field).selectExpr("size(spans)"), [(0,)] * 8)
     assert pii.find_spans(docs.limit(0), field).isEmpty()
 
 
@@ -160,4 +194,6 @@ def test_on_sample_tables(spark, sample_dir):
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert list(row[1:5]) == [sum(span[0] == kind for span in base) for kind in BASE_KINDS]
         assert set(listed) <= set(row.spans.split(","))
+        for secret in re.finditer(r'(?i)(?<=token = ")\w+', doc.text):
+            assert f"secret:{secret.start()}:{secret.end()}" in row.spans
         assert not row.spans or re.search("[0-9]", doc.text)
