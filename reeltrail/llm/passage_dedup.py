@@ -2,13 +2,15 @@
 
 A suffix array finds repeats only within its own text, so shards are formed by content. Each window
 of the minimum length has an *anchor*, the smallest hash among the strings of half that length
-inside it. Equal windows have equal anchors, and so meet in one shard wherever they come from.
-Neighbouring windows mostly share their anchor, and travel together as a *piece*.
+inside it. Equal windows have equal anchors, and each anchor has one *home* in one shard, so they
+meet there wherever they come from. Neighbouring windows with one home travel together as a *piece*.
 
 1. The documents are dealt into blocks. This is the only shuffle of whole texts.
-2. Anchors are counted over the corpus. Windows whose anchor occurs once cannot repeat.
-3. The other pieces go to the shard of their anchor, copies being combined on the way. The windows
-   of an anchor that would crowd a shard are spread by their own hash.
+2. Anchors are counted over the corpus. Windows whose anchor only one text has cannot be repeats. A
+   rare anchor's home is one of the regions of text in which it occurs, so a copied passage stays in
+   one piece. A frequent anchor is its own home.
+3. The pieces go to their homes, equal ones being combined on the way. The windows of an anchor
+   that would crowd a shard are spread by their own hash.
 4. Each shard's suffix array and common prefixes give the earliest owner of every window.
 5. The repeated stretches return to their blocks and are cut out.
 
@@ -34,10 +36,10 @@ from reeltrail.session import shuffle_partitions
 
 ship_with_tasks(__name__)
 
-_TALLIES = "bucket long, block int, keys binary, counts binary"
-_SHARED = "block int, anchors array<long>, crowded array<boolean>"
+_TALLIES = "bucket long, block int, keys binary, counts binary, several binary, regions binary"
+_SHARED = "block int, anchors array<long>, homes array<long>, crowded array<boolean>"
 _STRETCHES = "block int, start long, length int"
-_PIECES = f"{_STRETCHES}, anchor long, owner long, content binary"
+_PIECES = f"{_STRETCHES}, home long, owner long, content binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 _LAST_OWNER = np.iinfo(np.int64).max
@@ -47,6 +49,9 @@ _KEY_BITS = 32
 _HASHED_AT_ONCE = 2**15
 _MAX_PIECE_WINDOWS = 256
 _BLOCKS_PER_TASK = 4
+# Together these bound what one region can attract to about a shard.
+_REGION_BYTES = 2**14
+_RARE_COUNT = 64
 
 
 def remove_repeats(
@@ -98,7 +103,7 @@ def remove_repeats(
         .cogroup(shared.groupBy("block"))
         .applyInArrow(lambda block, anchors: steps.cut_pieces(block, anchors), _PIECES)
     )
-    shards = pieces.repartition(tasks, "anchor").sortWithinPartitions("anchor")
+    shards = pieces.repartition(tasks, "home").sortWithinPartitions("home")
     repeats = shards.mapInArrow(steps.search_shards, _STRETCHES)
     return by_block().cogroup(repeats.groupBy("block")).applyInArrow(_cut_out, _RESULT)
 
@@ -143,7 +148,7 @@ class _Block:
         texts = (self.bounds + np.arange(len(self.bounds))).searchsorted(starts, "right") - 1
         return starts - texts, ends - texts
 
-    def table(self, starts: np.ndarray, lengths: np.ndarray, anchors: np.ndarray) -> pa.Table:
+    def table(self, starts: np.ndarray, lengths: np.ndarray, homes: np.ndarray) -> pa.Table:
         """These stretches as rows of `_PIECES`."""
         data, owners = self.data.tobytes(), self.ids.fill_null(_LAST_OWNER).to_numpy()
         contents = [data[a:b] for a, b in zip(starts.tolist(), (starts + lengths).tolist())]
@@ -151,7 +156,7 @@ class _Block:
             "block": pa.repeat(self.number, len(starts)),
             "start": starts,
             "length": lengths.astype(np.int32),
-            "anchor": anchors.astype(np.int64),
+            "home": homes.astype(np.int64),
             "owner": owners[self.bounds.searchsorted(starts, "right") - 1],
             "content": pa.array(contents, pa.binary()),
         }
@@ -167,49 +172,77 @@ class _Steps:
     shard_bytes: int
 
     def tally(self, rows: pa.Table) -> pa.Table:
-        """How often a block has each anchor, packed into one row for each bucket."""
+        """Each anchor's count, whether several texts have it, and its first region, by bucket."""
         block = _Block(rows)
-        anchors, counts = np.unique(self._pieces(block)[2], return_counts=True)
+        starts, _, anchors = self._pieces(block)
+        order = np.argsort(anchors)
+        runs = np.flatnonzero(np.diff(anchors[order], prepend=-1))
+        anchors, counts = anchors[order[runs]], np.diff(runs, append=len(order))
+        texts = block.bounds.searchsorted(starts, "right")[order]
+        several = np.minimum.reduceat(texts, runs) < np.maximum.reduceat(texts, runs)
+        regions = np.minimum.reduceat(starts[order], runs) // _REGION_BYTES
         buckets, firsts = np.unique(anchors >> _KEY_BITS, return_index=True)
-        bounds = 4 * np.append(firsts, len(anchors))
-        packed = {
-            name: cut_bytes(values.astype(np.uint32), bounds).cast(pa.binary())
-            for name, values in {"keys": anchors, "counts": counts}.items()
+
+        def packed(values: np.ndarray) -> pa.Array:
+            bounds = np.append(firsts, len(anchors)) * values.itemsize
+            return cut_bytes(values, bounds).cast(pa.binary())
+
+        columns = {
+            "bucket": buckets,
+            "block": pa.repeat(block.number, len(buckets)),
+            "keys": packed(anchors.astype(np.uint32)),
+            "counts": packed(counts.astype(np.uint32)),
+            "several": packed(several.astype(np.uint8)),
+            "regions": packed(regions.astype(np.uint8)),
         }
-        numbers = pa.repeat(block.number, len(buckets))
-        return pa.table({"bucket": buckets, "block": numbers, **packed})
+        return pa.table(columns)
 
     def find_shared(self, tallies: pa.Table) -> pa.Table:
-        """For each block, its anchors in this bucket that the corpus has more than once."""
-        keys, bounds = flat_bytes(tallies["keys"].combine_chunks())
-        counts, _ = flat_bytes(tallies["counts"].combine_chunks())
-        keys = keys.view(np.uint32)
-        _, same = np.unique(keys, return_inverse=True)
-        totals = np.bincount(same, counts.view(np.uint32))[same]
-        shared = np.flatnonzero(totals > 1)
-        offsets = shared.searchsorted(bounds // 4).astype(np.int32)
-        anchors = keys[shared].astype(np.int64) + (tallies["bucket"][0].as_py() << _KEY_BITS)
-        crowded = totals[shared] * self.width > self.shard_bytes
-        lists = (pa.ListArray.from_arrays(offsets, values) for values in (anchors, crowded))
-        return pa.table([tallies["block"], *lists], ["block", "anchors", "crowded"])
+        """For each block, its anchors in this bucket that more than one text has."""
+        (keys, _), (counts, _), (several, _), (regions, bounds) = (
+            flat_bytes(packed.combine_chunks()) for packed in tallies.columns[2:]
+        )
+        keys, same = np.unique(keys.view(np.uint32), return_inverse=True)
+        totals = np.bincount(same, counts.view(np.uint32))
+        shared = np.flatnonzero(np.bincount(same, 1 + several)[same] > 1)
+        blocks = tallies["block"].to_numpy().astype(np.uint64).repeat(np.diff(bounds))
+        chosen, same = np.zeros(len(keys), np.uint64), same[shared]
+        np.maximum.at(chosen, same, _mixed(blocks[shared] << 8 | regions[shared]))
+
+        anchors = keys.astype(np.int64) + (tallies["bucket"][0].as_py() << _KEY_BITS)
+        verdicts = {
+            "anchors": anchors,
+            "homes": np.where(totals <= _RARE_COUNT, chosen.view(np.int64), anchors),
+            "crowded": (totals > _RARE_COUNT) & (totals * self.width > self.shard_bytes),
+        }
+        offsets = shared.searchsorted(bounds).astype(np.int32)
+        lists = {name: pa.ListArray.from_arrays(offsets, verdicts[name][same]) for name in verdicts}
+        return pa.table({"block": tallies["block"], **lists})
 
     def cut_pieces(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
         """A block's pieces with shared anchors. Later copies of a piece go without content."""
         block = _Block(rows)
-        wanted, crowded = (pc.list_flatten(shared[n]).to_numpy() for n in ("anchors", "crowded"))
+        wanted, homes, crowded = (pc.list_flatten(each).to_numpy() for each in shared.columns[1:])
         starts, lengths, anchors = self._pieces(block)
-        chosen = pc.is_in(anchors, pa.array(wanted)).to_numpy(zero_copy_only=False)
-        pieces, copies = _combine(block.table(starts[chosen], lengths[chosen], anchors[chosen]))
-        in_crowd = pc.is_in(pieces["anchor"], pa.array(wanted[crowded]))
+        places = pc.index_in(anchors, pa.array(wanted)).fill_null(-1).to_numpy()
+        starts, ends, places = (each[places >= 0] for each in (starts, starts + lengths, places))
+
+        own, texts = homes[places], block.bounds.searchsorted(starts, "right")
+        goes_on = (starts[1:] == ends[:-1] - self.width + 1) & (texts[1:] == texts[:-1])
+        parted = np.ones(len(starts) + 1, bool)
+        parted[1:-1] = ~goes_on | (own[1:] != own[:-1]) | (own == wanted[places])[1:]
+        starts, ends, own = starts[parted[:-1]], ends[parted[1:]], own[parted[:-1]]
+        pieces, copies = _combine(block.table(starts, ends - starts, own))
+        in_crowd = pc.is_in(pieces["home"], pa.array(homes[crowded]))
         singles = self._single_windows(block, pieces.filter(in_crowd))
 
         starts, ends = block.runs(copies)
-        settled = block.table(starts, ends - starts, anchors=starts).drop_columns("content")
+        settled = block.table(starts, ends - starts, homes=starts).drop_columns("content")
         parts = [pieces.filter(pc.invert(in_crowd)), singles, settled]
         return pa.concat_tables(parts, promote_options="default")
 
     def search_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The repeated stretches of pieces that arrive sorted by anchor, one shard at a time."""
+        """The repeated stretches of pieces that arrive sorted by home, one shard at a time."""
         held = None
         for batch in batches:
             rows = pa.table(batch)
@@ -228,7 +261,7 @@ class _Steps:
         return starts, lengths, (hashes % (self.buckets << _KEY_BITS)).astype(np.int64)
 
     def _single_windows(self, block: _Block, pieces: pa.Table) -> pa.Table:
-        """Each window of the pieces as a piece of its own, with its own hash for an anchor."""
+        """Each window of the pieces as a piece of its own, with its own hash for a home."""
         windows = pieces["length"].to_numpy() - self.width + 1
         data, bounds = flat_bytes(pieces["content"].combine_chunks())
         hashes = _window_hashes(data, self.width)[ranges(bounds[:-1], windows)]
@@ -236,10 +269,10 @@ class _Steps:
         return block.table(starts, np.full(len(starts), self.width), hashes)
 
     def _shard_end(self, pieces: pa.Table) -> int:
-        """How many pieces fill a shard without parting those of one anchor; at most all."""
-        anchors = pieces["anchor"].to_numpy()
+        """How many pieces fill a shard without parting those of one home; at most all."""
+        homes = pieces["home"].to_numpy()
         last = np.cumsum(pieces["length"].to_numpy()).searchsorted(self.shard_bytes)
-        return int(anchors.searchsorted(anchors[last], "right") if last < len(pieces) else last)
+        return int(homes.searchsorted(homes[last], "right") if last < len(pieces) else last)
 
     def _search(self, pieces: pa.Table) -> pa.Table:
         """The stretches of a shard whose windows an earlier owner has too."""
