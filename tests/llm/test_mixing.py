@@ -81,3 +81,14 @@ def test_on_sample_tables(spark, sample_dir):
     for rows in groups.values():
         assert sum(row.taken for row in rows) == pytest.approx(rows[0].target, rel=0.01)
         assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
+
+
+def test_the_rates_of_the_query_equal_those_found_by_bisection(spark, data_root):
+    for rows in by_source(source_mix(spark, str(data_root / "sf0.001")).where("size > 0")).values():
+        low, high = -1.0, 1.0
+        for _ in range(80):
+            tilt = (low + high) / 2
+            rates = [math.exp(min(tilt * row.size, math.log(2))) for row in rows]
+            words = sum(rate * row.size for rate, row in zip(rates, rows))
+            low, high = (tilt, high) if words < rows[0].target else (low, tilt)
+        assert [row.rate for row in rows] == pytest.approx(rates, abs=0.005)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from reeltrail.llm import quality
-from reeltrail.llm.queries import GOOD, grades, read_table
+from reeltrail.llm.queries import GOOD, grades, quality_grades, read_table
 from tests.builders import tuples
 from tests.comparison import assert_rows
 from tests.llm.corpora import by_id, documents, odd_documents, prose, with_clashes
@@ -25,6 +25,44 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     assert model.weights[:4] == pytest.approx(weights, abs=0.1)
 
 
+def plain_tails(scores, thresholds):
+    """Each score's chance of reaching each grade, with a column of zeros after the last."""
+    return 1 / (1 + np.exp(np.array([-np.inf, *thresholds, np.inf]) - np.array(scores)[:, None]))
+
+
+def test_the_fit_equals_a_plain_search_for_the_greatest_likelihood():
+    dice = np.random.default_rng(1)
+    present = dice.random((400, 2)) < 0.4
+    drawn = np.searchsorted([-1, 1], present @ [2, -2] + dice.logistic(size=400))
+
+    def likelihood(point):
+        chances = -np.diff(plain_tails(present @ point[:2], sorted(point[2:])))
+        return np.log(chances[range(400), drawn] + 1e-300).sum()
+
+    best, moves = np.array([0, 0, -1.0, 1.0]), np.vstack([np.zeros(4), np.eye(4), -np.eye(4)])
+    for step in 0.5 ** np.arange(1, 13).repeat(20):
+        best = max(best + step * moves, key=likelihood)
+    model = quality.fit(np.nonzero(present)[1], present.sum(axis=1), drawn, penalty=1e-9)
+    assert [*model.weights[:2], *model.thresholds] == pytest.approx(best, abs=0.01)
+
+
+def test_the_query_scores_each_text_as_its_model_says(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    docs = read_table(spark, folder, "documents")
+    model = quality.train(docs, grades(read_table(spark, folder, "labels")))
+    ids, texts = zip(*docs.select("doc_id", "text").collect())
+    features = (quality.text_features(text.encode()) for text in texts)
+    scores = [model.weights[buckets].sum(dtype=float) for buckets in features]
+    tails, found = plain_tails(scores, model.thresholds), by_id(quality_grades(spark, folder))
+    assert [found[n].expected_grade for n in ids] == pytest.approx(-np.diff(tails) @ model.grades)
+    assert [found[n].selected for n in ids] == list(tails[:, -2] >= 0.5)
+
+
+def test_a_probability_at_the_limit_selects(spark):
+    even = quality.OrdinalModel(np.array([0.0, 1.0]), np.zeros(1), np.zeros(2**20, np.float32))
+    assert_rows(quality.score(documents(spark, ["a"]), even, min_grade=1), [(0, 0.5, 0.5, True)])
+
+
 def test_expected_grade_and_tail_follow_the_ratings(spark):
     marks = {1: "awful", 3: "middling", 5: "superb"}
     graded = [(n, [1, 3, 5][n % 3]) for n in range(150)]
