@@ -14,7 +14,7 @@ from reeltrail.operators.ranking import top_k
 from reeltrail.operators.timelines import TIME, timed
 from reeltrail.schemas import ACTIVITY
 from reeltrail.storage import cached
-from reeltrail.streaming.keyed_state import changed_matches
+from reeltrail.streaming.keyed_state import clicks_and_plays, first_plays
 from reeltrail.streaming.live_table import LiveTable
 
 
@@ -90,7 +90,7 @@ class AdPlayMatches(LiveTable):
     """Each distinct ad click with the first play of its movie in the 30 minutes after it, if any.
 
     A stream-to-stream join would pair every click of a busy visitor with every play, and could
-    not correct a click when an earlier play turns up. See `changed_matches` for what is kept per
+    not correct a click when an earlier play turns up. See `clicks_and_plays` for what is kept per
     ``period``, which is fixed for a table's life.
     """
 
@@ -105,7 +105,10 @@ class AdPlayMatches(LiveTable):
     def changes(self, stream: DataFrame) -> DataFrame:
         events = viewing_events(stream, "ad_click", "play_start")
         events = events.withColumn("is_click", is_type("ad_click"))
-        return changed_matches(events, AD_RESPONSE, self.period)
+        return clicks_and_plays(events, AD_RESPONSE, self.period)
+
+    def publish(self, changes: DataFrame, batch: int) -> None:
+        self.table.write(first_plays(changes, AD_RESPONSE), batch)
 
     def read(self) -> DataFrame:
         return super().read().drop("period")

@@ -1,15 +1,14 @@
-"""Sessions and ad matches as arbitrary keyed state in Spark's state store.
+"""Sessions and ad matches as keyed state in Spark's state store.
 
 Spark's session windows and stream joins need a watermark, and so would drop late events. These
-operators keep their own state instead. It is keyed by a stretch of event time as well as by user,
-so a key's state does not grow with a user's history, and a batch loads only the stretches that it
+operators keep their own state instead. It is keyed by a period of event time as well as by user,
+so a key's state does not grow with a user's history, and a batch loads only the periods that it
 touches. Rows are combined before the shuffle, so a busy account does not crowd one task.
 """
 
 from __future__ import annotations
 
 import sys
-from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
@@ -18,163 +17,137 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reeltrail.functions import times
+from reeltrail.operators.playback import VIEWING
 from reeltrail.operators.timelines import TIME
 
 # Ship these functions with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SPANS = "user_id long, period long, first long, last long, events long, points long"
-_VIEWING = "user_id string, movie_id string, period long, utm_campaign string"
-_MATCHES = f"{_VIEWING}, at long, delay long"
-# Made once, since an index takes longer to build than the rest of a key's small frame.
-_SPAN_NAMES, _MATCH_NAMES = (pd.Index(columns.split()[::2]) for columns in (_SPANS, _MATCHES))
+# Each key costs a call into Python, so this many neighbouring ids share one.
+USERS_PER_KEY = 256
+
+_SPAN = ["user_id", "first", "last", "events", "points"]
+_SPAN_COLUMNS = ", ".join(f"{name} long" for name in _SPAN)
 
 
 def changed_sessions(events: DataFrame, gap: timedelta, period: timedelta) -> DataFrame:
     """All sessions of each ``user_id`` and ``period`` that a batch touches, in update mode.
 
-    Sessions are more than ``gap`` apart, so a key holds at most ``period / gap`` of them, however
-    many events it has. One that runs on into the next period comes as a part in each.
+    Sessions are more than ``gap`` apart, so a key holds at most ``period / gap`` for each of its
+    users, however many events they have. One that runs on into the next period has a part in each.
 
     Args:
         events: A stream of ``user_id``, ``event_time`` and ``points``, none of them null.
 
     Returns:
-        The key with ``first_time``, ``last_time``, ``events`` and ``points``.
+        ``user_id``, ``period``, ``first_time``, ``last_time``, ``events`` and ``points``.
     """
     time = F.col(TIME)
     rows = events.select(
-        "user_id",
+        (F.col("user_id") - F.pmod("user_id", F.lit(USERS_PER_KEY))).alias("users"),
         times.period(time, period).alias("period"),
+        "user_id",
         times.period(time, gap).alias("slot"),
         F.unix_micros(time).alias("at"),
         F.col("points").cast("long"),
     )
     sessions = (
-        rows.mapInArrow(_sum_slots, _SPANS)
-        .groupBy("user_id", "period")
+        rows.mapInArrow(_sum_slots, f"users long, period long, {_SPAN_COLUMNS}")
+        .groupBy("users", "period")
         .applyInPandasWithState(
             partial(_update_sessions, times.micros(gap)),
-            _SPANS,
-            "sessions array<array<long>>",
+            _SPAN_COLUMNS,
+            "sessions binary",
             "update",
             GroupStateTimeout.NoTimeout,
         )
     )
-    ends = (F.timestamp_micros(name).alias(f"{name}_time") for name in ("first", "last"))
-    return sessions.select("user_id", "period", *ends, "events", "points")
+    first, last = (F.timestamp_micros(name) for name in ("first", "last"))
+    ends = {"period": times.period(first, period), "first_time": first, "last_time": last}
+    return sessions.withColumns(ends).select("user_id", *ends, "events", "points")
 
 
-def changed_matches(events: DataFrame, within: timedelta, period: timedelta) -> DataFrame:
-    """All distinct clicks of each visitor, movie and ``period`` whose matches a batch changes.
+def clicks_and_plays(events: DataFrame, within: timedelta, period: timedelta) -> DataFrame:
+    """The ``clicks`` and ``plays`` of each visitor, movie and ``period`` with a click.
 
-    A key holds its period's distinct clicks and plays, and the first play after it. A shorter
-    period makes that less, and sends each play to more of the periods before its own.
+    A key holds its period's distinct clicks and plays, and of the later plays only the first. A
+    shorter period makes that less, and sends each play to more of the periods before its own. Pass
+    each batch of this streaming aggregate to `first_plays`.
 
     Args:
         events: A stream of ``user_id``, ``movie_id``, ``event_time``, ``is_click`` (or else it is
             a play) and ``utm_campaign``, of which only the last may be null.
-
-    Returns:
-        The key with ``utm_campaign``, ``click_time`` and the ``play_time`` that is first from then
-        on, if it is at most ``within`` later.
+        within: How long before it a play may have been clicked.
     """
     time, is_click = F.col(TIME), F.col("is_click")
     own = times.period(time, period)
     reached = F.when(is_click, own).otherwise(times.period(times.shift(time, -within), period))
-    rows = events.withColumn("period", F.explode(F.sequence(reached, own))).select(
-        "user_id",
-        "movie_id",
-        "period",
-        F.when(is_click, F.col("utm_campaign")).alias("utm_campaign"),
-        "is_click",
-        F.when(F.col("period") == own, F.unix_micros(time)).alias("own_time"),
-        F.unix_micros(time).alias("at"),
-    )
-    matches = (
-        rows.mapInArrow(_drop_repeats, f"{_VIEWING}, is_click boolean, at long")
-        .groupBy("user_id", "movie_id", "period")
-        .applyInPandasWithState(
-            partial(_update_matches, times.micros(within), times.micros(period)),
-            _MATCHES,
-            "campaigns array<string>, clicks array<long>, plays array<long>",
-            "update",
-            GroupStateTimeout.NoTimeout,
+    is_later = own > F.col("period")
+    held = (
+        events.withColumn("period", F.explode(F.sequence(reached, own)))
+        .groupBy(*VIEWING, "period")
+        .agg(
+            F.collect_set(F.when(is_click, F.struct(TIME, "utm_campaign"))).alias("clicks"),
+            F.collect_set(F.when(~is_click & ~is_later, time)).alias("plays"),
+            F.min(F.when(is_later, time)).alias("later"),
         )
     )
-    at, delay = F.col("at"), F.col("delay")
-    return matches.withColumns(
-        {
-            "click_time": F.timestamp_micros(at),
-            "play_time": F.timestamp_micros(F.when(delay >= 0, at + delay)),
-        }
-    ).drop("at", "delay")
+    plays = F.array_compact(F.array_append("plays", F.col("later")))
+    return held.where(F.size("clicks") > 0).withColumn("plays", plays).drop("later")
+
+
+def first_plays(held: DataFrame, within: timedelta) -> DataFrame:
+    """Each of the `clicks_and_plays` with the first ``play_time`` at most ``within`` after it."""
+    key, time = [*VIEWING, "period"], F.col(TIME)
+    clicks = F.transform("clicks", lambda ad: F.struct(ad[TIME].alias(TIME), ad.alias("click")))
+    plays = F.transform("plays", lambda at: F.struct(at.alias(TIME), F.lit(None).alias("click")))
+    backwards = Window.partitionBy(*key).orderBy(time.desc())
+    steps = held.select(*key, F.inline(F.concat(clicks, plays))).withColumn(
+        "next", F.min(F.when(F.col("click").isNull(), time)).over(backwards)
+    )
+    in_time = times.elapsed(time, F.col("next")) <= times.micros(within)
+    return steps.where(F.col("click").isNotNull()).select(
+        *key,
+        "click.utm_campaign",
+        time.alias("click_time"),
+        F.when(in_time, F.col("next")).alias("play_time"),
+    )
 
 
 def _sum_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One span for each user and gap-long slot. No pause inside a slot can end a session."""
+    keys = ["users", "period", "user_id"]
     measures = [("at", "min"), ("at", "max"), ("at", "count"), ("points", "sum")]
-    names = {"at_min": "first", "at_max": "last", "at_count": "events", "points_sum": "points"}
+    names = dict(zip(map("_".join, measures), _SPAN[1:]))
     for batch in batches:
-        slots = pa.table(batch).group_by(["user_id", "period", "slot"], use_threads=False)
-        spans = slots.aggregate(measures).select(["user_id", "period", *names])
-        yield from spans.rename_columns(names).to_batches()
+        slots = pa.table(batch).group_by([*keys, "slot"], use_threads=False).aggregate(measures)
+        yield from slots.select([*keys, *names]).rename_columns(names).to_batches()
 
 
 def _update_sessions(
     gap: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    (sessions,) = state.get if state.exists else ([],)
-    for frame in frames:
-        spans, sessions = sorted([*sessions, *frame.to_numpy()[:, len(key) :].tolist()]), []
-        for first, last, events, points in spans:
-            if not sessions or first - sessions[-1][1] > gap:
-                sessions.append([first, last, 0, 0])
-            start, end, count, total = sessions[-1]
-            sessions[-1] = [start, max(end, last), count + events, total + points]
-    state.update((sessions,))
-    yield pd.DataFrame(np.array([[*key, *session] for session in sessions]), columns=_SPAN_NAMES)
-
-
-def _drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct rows, and of the plays that a period gets from later ones only the first."""
-    for batch in batches:
-        *keys, own_time, at = batch.schema.names
-        groups = pa.table(batch).group_by([*keys, own_time], use_threads=False)
-        firsts = groups.aggregate([(at, "min")]).select([*keys, f"{at}_min"])
-        yield from firsts.rename_columns([*keys, at]).to_batches()
-
-
-def _update_matches(
-    within: int, period: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    campaigns, click_times, plays = state.get if state.exists else ([], [], [])
-    clicks = set(zip(campaigns, click_times))
-    before, plays = _delays(clicks, plays, within), set(plays)
+    (stored,) = state.get if state.exists else (b"",)
+    sessions, touched = np.frombuffer(stored, "<i8").reshape(-1, len(_SPAN)), set()
     for frame in frames:
-        for *_, campaign, is_click, at in frame.to_numpy().tolist():
-            if is_click:
-                clicks.add((campaign if isinstance(campaign, str) else None, at))
-            else:
-                plays.add(at)
-    plays = sorted(plays)
-    del plays[bisect_left(plays, (key[-1] + 1) * period) + 1 :]
-    state.update(([campaign for campaign, _ in clicks], [at for _, at in clicks], plays))
-    if (delays := _delays(clicks, plays, within)) != before:
-        rows = [[*key, *click, delay] for click, delay in delays.items()]
-        yield pd.DataFrame(np.array(rows, object), columns=_MATCH_NAMES, dtype=object)
-
-
-def _delays(clicks: set[tuple], plays: list[int], within: int) -> dict[tuple, int]:
-    """How long after each click the next of the sorted ``plays`` comes; -1 if not in time."""
-
-    def delay(at: int) -> int:
-        place = bisect_left(plays, at)
-        return plays[place] - at if place < len(plays) and plays[place] - at <= within else -1
-
-    return {click: delay(click[1]) for click in clicks}
+        spans = frame.to_numpy()[:, len(key) :]
+        sessions = _join_spans(np.concatenate([sessions, spans]), gap)
+        touched.update(spans[:, 0].tolist())
+    state.update((sessions.astype("<i8").tobytes(),))
+    yield pd.DataFrame(sessions[np.isin(sessions[:, 0], list(touched))], columns=_SPAN)
+
+
+def _join_spans(spans: np.ndarray, gap: int) -> np.ndarray:
+    """Join each user's spans that are at most ``gap`` apart."""
+    users, firsts, lasts, events, points = spans[np.lexsort((spans[:, 1], spans[:, 0]))].T
+    # The users' timelines are laid end to end, more than a gap apart.
+    shifts = (users - users[0]) * (lasts.max() - firsts.min() + gap + 1)
+    pauses = (firsts + shifts)[1:] - np.maximum.accumulate(lasts + shifts)[:-1]
+    opens = np.flatnonzero(np.append(True, pauses > gap))
+    ends, totals = np.maximum.reduceat(lasts, opens), np.add.reduceat([events, points], opens, 1)
+    return np.column_stack([users[opens], firsts[opens], ends, *totals])
