@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltrail.joins import semi_join
-from reeltrail.sources.csv_scan import by_name, deal, scan_cells
+from reeltrail.sources.csv_scan import by_name, deal, deal_splits, scan_cells
 from reeltrail.sources.csv_streams import CsvStream
 from reeltrail.sources.landed_files import file_name
 from reeltrail.sources.listing import list_files
@@ -31,8 +31,8 @@ def erase_users(spark: SparkSession, folder: str, user_ids: DataFrame) -> DataFr
         The ``file_name`` and the number of ``erased_records`` of each file that was rewritten.
     """
     file = ["path", "size_bytes"]
-    files = deal(list_files(spark, folder, unfinished=True))
-    users = scan_cells(files, by_name([_USER]), 1, file).toDF(_USER, *file)
+    splits = deal_splits(list_files(spark, folder, unfinished=True))
+    users = scan_cells(splits, by_name([_USER]), 1, file).toDF(_USER, *file)
     unwanted = user_ids.select(F.col(_USER).cast("string").cast("binary").alias(_USER)).dropna()
     # Written down first, so that a task that is run again does not depend on what it has changed.
     touched = materialize(

@@ -47,11 +47,11 @@ class FolderLoad:
         unseen = reduce(DataFrame.union, listings).join(self.ledger(), list(FILE), "left_anti")
         new, (count, cost) = materialize_measured(unseen, F.count("*"), F.sum(csv_scan.scan_cost()))
         if count:
-            batch, files = self._last_batch() + 1, csv_scan.deal(new, cost)
-            events = csv_scan.scan_events(files, self.kind, keep=FILE)
+            batch = self._last_batch() + 1
+            events = csv_scan.scan_events(csv_scan.deal_splits(new, cost), self.kind, keep=FILE)
             self._records.write(events.withColumn("event_time", event_time()), batch)
-            probed = csv_scan.probe(files).withColumn("status", csv_scan.load_status(self.kind))
-            self._ledger.write(probed.hint("rebalance"), batch)
+            probed = csv_scan.probe(csv_scan.deal(new, cost)).hint("rebalance")
+            self._ledger.write(probed.withColumn("status", csv_scan.load_status(self.kind)), batch)
         return count
 
     def ledger(self) -> DataFrame:

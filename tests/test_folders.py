@@ -19,6 +19,8 @@ from reeltrail.jobs.folder_load import FolderLoad
 from reeltrail.jobs.totals import FolderScores
 from reeltrail.operators.scoring import preference_scores
 from reeltrail.schemas import INTERACTION, KINDS
+from reeltrail.session import temporary_settings
+from reeltrail.sources.csv_splits import read_both_ways, record_starts
 from reeltrail.sources.csv_streams import CsvStream
 from reeltrail.sources.landed_files import CsvFolder, FileTable
 from reeltrail.sources.listing import list_files
@@ -76,6 +78,31 @@ def test_any_file_streams_as_python_reads_it_whole(body, stream):
         assert python_rows(left) == [header, *(row for row in records if row[0] != b"1")]
 
 
+@given(ANY_CSV, st.integers(1, 20))
+@settings(deadline=None, max_examples=600, database=None)
+def test_the_splits_of_any_file_hold_each_record_once(body, size):
+    places = range(0, len(body), size)
+    stretches = (read_both_ways(io.BytesIO(body), place, place + size) for place in places)
+    starts, found = list(record_starts(stretches)), []
+    for start, end in zip(starts, [*starts[1:], len(body)]):
+        file = CsvStream(io.BytesIO(body))
+        file.limit_to(start, end)
+        found += python_rows(b"".join(file.chunks()))
+    assert found == python_rows(body)[1:]
+
+
+def test_many_tasks_read_one_file_whose_cells_look_like_records(spark, tmp_path):
+    page = '\r\n9,M,,movie_click,,"",,,\r\n' * 40
+    quoted = page.replace('"', '""')
+    body = "".join([HEADER, *(f'\r\n{n},M,,,,"{quoted}",,,' for n in range(500))])
+    folder = CsvFolder(spark, fill(tmp_path, {"large": body, "small": clicks(-1)}))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        events = folder.events(INTERACTION, ["user_id", "page"])
+        rows = rows_of(events.withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:2] for row in rows) == [(-1, None), *((n, page) for n in range(500))]
+    assert len({task for *_, task in rows}) > 3
+
+
 def test_a_large_file_takes_little_memory(tmp_path):
     line = b'1,M,,movie_click,,"' + b"long,\r\ntext " * 40 + b'",,,\r\n'
     with open(tmp_path / "large.csv", "wb") as stream:
