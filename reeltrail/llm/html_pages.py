@@ -46,9 +46,11 @@ FURNITURE_WORDS = COMMENT_WORDS | frozenset(
 # Words that only say where or in what shape something stands, as in "cookie-bar".
 LAYOUT_WORDS = frozenset(
     """area article articles bar block body bottom box buttons container content entry form inner
-    item left links list main page post posts primary right secondary section site slot text top
-    unit widget wrap wrapper""".split()
+    item left links list main page post posts primary reader right secondary section site slot text
+    thread top unit user widget wrap wrapper""".split()
 )
+# Words with which a class states a setting of the article, as in "comments-open".
+SETTING_WORDS = frozenset("allowed closed disabled enabled off on open".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
@@ -74,10 +76,11 @@ class Mark(IntEnum):
     """How clearly an element's own markup says that it is furniture."""
 
     NONE = 0
-    HINTED = 1  # such a word among others, as in "text-widget" or "comments-open"
-    NAMED = 2  # a name that says nothing else, as "sidebar-right" does, or a form or header
-    COMMENTS = 3
-    CERTAIN = 4  # hidden, or a tag such as nav
+    WIDGET = 1  # which page builders also call the parts of an article
+    HINTED = 2  # such a word among others, as in "story-promo-layout"
+    NAMED = 3  # a name that says nothing else, as "sidebar-right" does, or a form or header
+    COMMENTS = 4
+    CERTAIN = 5  # hidden, or a tag such as nav
 
 
 @dataclass(slots=True, eq=False)
@@ -206,7 +209,7 @@ class Page:
 
         def weight(token: int) -> tuple[bool, float]:
             # What holds the article in one of a host's layouts may be all template in another.
-            usual = slots.get(token, own[token] / counts[token]) if own[token] else 0
+            usual = own[token] and (slots.get(token) or own[token] / counts[token])
             size = usual + _FIXED_WEIGHT * known[token]
             return token in bodies, size * _ARTICLE_BONUS ** clues[token]
 
@@ -357,13 +360,15 @@ class Page:
         lifted = {element.token for element in self._article_zone(fixed, slots).lineage()}
         shown = [block.element for block in self.blocks if block.element.zone.token in lifted]
         bodies = {element.slot for element in shown if element.slot.tag not in ("body", "html")}
-        lacks_headline = all(element.tag != "h1" for element in shown)
+        tags = [element.tag for element in shown]
+        lacks_headline = "h1" not in tags and HEADINGS.isdisjoint(tags[:1])
         for block in self.blocks:
             tag, zone = block.element.tag, block.element.zone
             if (tag == "h1" or (tag, zone.tag) == ("h2", "header")) and zone.mark < Mark.COMMENTS:
                 beside_body = zone.parent and zone.parent.slot in bodies
                 if zone.in_article or (beside_body and lacks_headline and block.token not in fixed):
                     lifted.add(zone.token)
+        lifted |= {e.token for e in self.elements if e.mark == Mark.WIDGET and e.parent.in_article}
         for element in self.elements:
             own = element.mark == Mark.CERTAIN or (element.mark and element.token not in lifted)
             element.furniture = bool(own) or element.parent.furniture
@@ -396,6 +401,8 @@ class Page:
         def weight(zone: Element) -> float:
             size, own = max(sizes[zone.token], usual[zone.token]), tags[zone.token]
             is_page = zone.tag == "form" and zone.end - zone.start == len(self.blocks)
+            if zone.tag == "header":
+                return 0
             return size * (1 if is_page else _zone_weight(marks[zone], own, outside))
 
         return max(marks, key=weight)
@@ -403,17 +410,22 @@ class Page:
 
 def _zone_weight(mark: Mark, own: set[str], outside: set[str]) -> float:
     """How much a marked element's prose counts, given the tags of it and of the unmarked prose."""
-    if mark == Mark.HINTED:
-        return _HINTED_WEIGHT * _ARTICLE_BONUS ** bool(own & {"h1", "h2"} - outside)
-    if mark == Mark.NAMED and own & {"article", "h1", "h2", "main"}:
-        if outside & {"article", "main"}:
-            return 0
-        if outside & {"h1", "h2"}:
-            return _NAMED_WEIGHT
-        # Any sidebar may have an h2, so that alone says little against paragraphs outside.
-        is_clear = own & {"article", "h1", "main"} or "p" not in outside
-        return _ARTICLE_BONUS * (1 if is_clear else _NAMED_WEIGHT)
-    return mark == Mark.NONE or (mark == Mark.COMMENTS and "h1" in own)
+    if mark == Mark.NONE:
+        return 1
+    if outside & {"article", "main"} and not (mark == Mark.WIDGET and own & {"article", "main"}):
+        return 0
+    if mark == Mark.WIDGET:
+        return _HINTED_WEIGHT
+    if mark >= Mark.COMMENTS:
+        return "h1" in own
+    is_headed = bool(own & {"article", "h1", "h2", "main"})
+    if outside & {"h1", "h2"}:
+        return _NAMED_WEIGHT * is_headed
+    if not is_headed:
+        return _HINTED_WEIGHT * (mark == Mark.HINTED)
+    # Any sidebar may have an h2, so that alone says little against paragraphs outside.
+    is_clear = mark == Mark.HINTED or own & {"article", "h1", "main"} or "p" not in outside
+    return _ARTICLE_BONUS * (1 if is_clear else _NAMED_WEIGHT)
 
 
 def _token(text: str, parent: int) -> int:
@@ -443,11 +455,13 @@ def _describe(tag: str, attributes: str) -> tuple[str, Mark]:
 
 
 def _mark(tag: str, key: str, words: set[str]) -> Mark:
+    telling, others = words & FURNITURE_WORDS, words - FURNITURE_WORDS - LAYOUT_WORDS
+    if not telling:
+        return Mark.WIDGET if "widget" in words else Mark.NONE
     # The id of a heading or a section is mostly an anchor, made from whatever its title says.
-    if words.isdisjoint(FURNITURE_WORDS):
-        return Mark.HINTED if "widget" in words and key != "id" else Mark.NONE
-    if words - FURNITURE_WORDS - LAYOUT_WORDS:
-        return Mark.NONE if key == "id" and (tag == "section" or tag in HEADINGS) else Mark.HINTED
-    if tag in HEADINGS and (key == "id" or "header" in words):
+    is_anchor = key == "id" and (tag in HEADINGS or (tag == "section" and others))
+    if is_anchor or (tag in HEADINGS and telling == {"header"}):
         return Mark.NONE
-    return Mark.NAMED if words.isdisjoint(COMMENT_WORDS) else Mark.COMMENTS
+    if telling & COMMENT_WORDS and not others & SETTING_WORDS:
+        return Mark.COMMENTS
+    return Mark.HINTED if others else Mark.NAMED

@@ -36,6 +36,11 @@ ALONE = {
     "<table><tr><td><a href=x>Home</a><td><p>the whole story</p><table><tr><td>1<td>2</table>"
     "<p>ends here</p><tr><td>foot</table>": "the whole story 1 2 ends here",
     "<div><div>a</div><div>paragraph in a container</div></div>": "a paragraph in a container",
+    f'<h1>T</h1><p>story</p><div class="comment-feed"><h2>C</h2>{"word " * 900}': "T story",
+    f'<h1>T</h1><p>story</p><div class="cookie-policy"><p>{"word " * 900}': "T story",
+    "<header><h1>Site</h1><p>all the news that fits</p></header><p>story</p>": "story",
+    "<div><header><h1>Site</h1></header><h2>T</h2><p>story</p></div>": "T story",
+    '<article><p>long story</p><div class="text-widget">more</div></article>': "long story more",
     "<div>" * 5000 + "deep": "deep",
 }
 
