@@ -65,14 +65,5 @@ def semi_join(rows: DataFrame, wanted: DataFrame, small: bool | None = None) ->
     keys = wanted.distinct()
     if fits_broadcast(wanted) if small is None else small:
         keys = F.broadcast(keys)
-    return _null_safe_join(rows, keys, "left_semi")
-
-
-def anti_join(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``unwanted`` in all of its columns. Null equals null."""
-    return _null_safe_join(rows, unwanted, "left_anti")
-
-
-def _null_safe_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same = all_of(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns)
-    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, how)
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, "left_semi")

@@ -124,12 +124,6 @@ def movie_play_completion(events: DataFrame) -> DataFrame:
     )
 
 
-def with_play_time(clicks: DataFrame, plays: DataFrame) -> DataFrame:
-    """Add to each distinct ad click the ``play_time`` of its movie's next play, if that is soon."""
-    matched = asof_join(clicks, plays.select(*VIEWING, TIME), VIEWING, AD_RESPONSE, forward=True)
-    return matched.withColumn("play_time", F.col("match")[TIME]).drop("match")
-
-
 def completion_chances(events: DataFrame, cutoff: datetime, penalty: float = 4.0) -> DataFrame:
     """Learn from the plays before ``cutoff``, and give each later play its chance of completion.
 

@@ -30,7 +30,7 @@ from tests.builders import tuples
 from tests.comparison import assert_rows, assert_same, rows_of
 
 HEADER = ",".join(INTERACTION.columns)
-ANY_CSV = st.text(alphabet='a1 ,,""\\\r\n\xff', max_size=60).map(lambda text: text.encode("latin-1"))
+ANY_CSV = st.text(alphabet='a1 ,,""\\\r\n\xff', max_size=60).map(lambda s: s.encode("latin-1"))
 
 
 def clicks(*users) -> str:

@@ -186,7 +186,8 @@ def test_a_folder_is_rescored_and_loaded_by_its_new_files(spark, tmp_path, run):
         (tmp_path / "files" / name).write_text(f"{HEADER}\r\n1,M,,movie_click\r\n")
         run("rescore", f"--run-time={RUN_TIME}", files="files", output="out")
         run("load-new", "interaction", f"--folder=uploads={tmp_path / 'files'}", output="table")
-    assert_rows(ScorePublisher(spark, str(tmp_path / "out")).snapshots.read(RUN_DATE), [(1, "M", 2)])
+    snapshots = ScorePublisher(spark, str(tmp_path / "out")).snapshots
+    assert_rows(snapshots.read(RUN_DATE), [(1, "M", 2)])
     records = spark.read.parquet(str(tmp_path / "table" / "records"))
     assert_rows(records.select("folder", "file_name"), [("uploads", "_a"), ("uploads", ".b")])
 
