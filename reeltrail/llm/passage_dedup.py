@@ -31,14 +31,22 @@ from pyspark.sql import functions as F
 from reeltrail.functions.columns import hash_bucket
 from reeltrail.llm.frames import column, text_of
 from reeltrail.llm.suffix_array import permuted_prefixes, sort_suffixes
-from reeltrail.llm.tasks import byte_words, cut_bytes, flat_bytes, ranges, ship_with_tasks
+from reeltrail.llm.tasks import (
+    byte_words,
+    cut_bytes,
+    flat_bytes,
+    ranges,
+    ship_with_tasks,
+    sliding_min,
+)
 from reeltrail.session import shuffle_partitions
 
 ship_with_tasks(__name__)
 
 _TALLIES = "bucket long, block int, keys binary, counts binary, several binary, regions binary"
 _SHARED = "block int, anchors array<long>, homes array<long>, crowded array<boolean>"
-_STRETCHES = "block int, start long, length int"
+# All windows of a stretch are repeats or, if it is an echo, those that are so at its source.
+_STRETCHES = "block int, start long, length int, source long"
 _PIECES = f"{_STRETCHES}, home long, owner long, content binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -105,7 +113,8 @@ def remove_repeats(
     )
     shards = pieces.repartition(tasks, "home").sortWithinPartitions("home")
     repeats = shards.mapInArrow(steps.search_shards, _STRETCHES)
-    return by_block().cogroup(repeats.groupBy("block")).applyInArrow(_cut_out, _RESULT)
+    judged = by_block().cogroup(repeats.groupBy("block"))
+    return judged.applyInArrow(lambda block, found: steps.cut_out(block, found), _RESULT)
 
 
 class _Block:
@@ -124,7 +133,7 @@ class _Block:
         breaks[self.bounds] = True
         for first in range(0, len(self.data) - width + 1, _HASHED_AT_ONCE):
             stretch = self.data[first : first + _HASHED_AT_ONCE + width - 1]
-            least = _sliding_min(_window_hashes(stretch, half), width - half + 1)
+            least = sliding_min(_window_hashes(stretch, half), width - half + 1)
             changes = np.append(True, least[1:] != least[:-1]) | breaks[first : first + len(least)]
             places = np.flatnonzero(changes)
             starts.append(first + places)
@@ -139,12 +148,18 @@ class _Block:
         windows = np.minimum(windows.repeat(parts) - skipped, _MAX_PIECE_WINDOWS)
         return starts.repeat(parts) + skipped, windows + width - 1, anchors.repeat(parts)
 
-    def runs(self, stretches: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and ends of the maximal runs that the stretches cover within each text."""
-        starts = stretches["start"].to_numpy()
+    def runs(self, stretches: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the maximal runs that repeated windows cover within each text."""
+        repeated = np.zeros(len(self.data), bool)
+        rows = stretches.sort_by("source", null_placement="at_start").to_pydict()
+        for start, length, source in zip(rows["start"], rows["length"], rows["source"]):
+            count = length - width + 1
+            repeated[start : start + count] = source is None or repeated[source : source + count]
+        edges = np.union1d(np.flatnonzero(np.diff(repeated)) + 1, self.bounds)
+        starts, windows = (each[repeated[edges[:-1]]] for each in (edges[:-1], np.diff(edges)))
         # With each text moved on by its number, the runs of neighbouring texts do not touch.
         moved = starts + self.bounds.searchsorted(starts, "right") - 1
-        starts, ends = _merge(moved, stretches["length"].to_numpy())
+        starts, ends = _merge(moved, windows + width - 1)
         texts = (self.bounds + np.arange(len(self.bounds))).searchsorted(starts, "right") - 1
         return starts - texts, ends - texts
 
@@ -156,6 +171,7 @@ class _Block:
             "block": pa.repeat(self.number, len(starts)),
             "start": starts,
             "length": lengths.astype(np.int32),
+            "source": pa.nulls(len(starts), pa.int64()),
             "home": homes.astype(np.int64),
             "owner": owners[self.bounds.searchsorted(starts, "right") - 1],
             "content": pa.array(contents, pa.binary()),
@@ -220,7 +236,10 @@ class _Steps:
         return pa.table({"block": tallies["block"], **lists})
 
     def cut_pieces(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
-        """A block's pieces with shared anchors. Later copies of a piece go without content."""
+        """A block's pieces with shared anchors. Of equal ones, only the first keeps its content.
+
+        Those of later owners are repeats in full, and those of the same owner echo the first.
+        """
         block = _Block(rows)
         wanted, homes, crowded = (pc.list_flatten(each).to_numpy() for each in shared.columns[1:])
         starts, lengths, anchors = self._pieces(block)
@@ -233,12 +252,14 @@ class _Steps:
         parted[1:-1] = ~goes_on | (own[1:] != own[:-1]) | (own == wanted[places])[1:]
         starts, ends, own = starts[parted[:-1]], ends[parted[1:]], own[parted[:-1]]
         pieces, copies = _combine(block.table(starts, ends - starts, own))
+        pieces, echoes = _echoes(pieces)
         in_crowd = pc.is_in(pieces["home"], pa.array(homes[crowded]))
         singles = self._single_windows(block, pieces.filter(in_crowd))
 
-        starts, ends = block.runs(copies)
-        settled = block.table(starts, ends - starts, homes=starts).drop_columns("content")
-        parts = [pieces.filter(pc.invert(in_crowd)), singles, settled]
+        overlap = self.width - 1
+        starts, ends = _merge(copies["start"].to_numpy(), copies["length"].to_numpy() - overlap)
+        settled = block.table(starts, ends - starts + overlap, homes=starts).drop_columns("content")
+        parts = [pieces.filter(pc.invert(in_crowd)), singles, settled, echoes]
         return pa.concat_tables(parts, promote_options="default")
 
     def search_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,6 +277,25 @@ class _Steps:
         if held:
             yield from _stretches(self._search(held))
 
+    def cut_out(self, rows: pa.Table, repeats: pa.Table) -> pa.Table:
+        """A block's documents without the stretches in ``repeats``."""
+        block = _Block(rows)
+        bounds, (starts, ends) = block.bounds, block.runs(repeats, self.width)
+        firsts = starts.searchsorted(bounds)
+        origins = bounds[:-1].repeat(np.diff(firsts))
+        runs = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+
+        turns = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=bounds[-1])
+        stays = np.repeat(np.arange(len(turns)) % 2 == 0, turns)
+        gone = np.append(0, np.cumsum(ends - starts))[firsts]
+        columns = {
+            "doc_id": block.ids,
+            "n_bytes": np.diff(bounds),
+            "removed": pa.ListArray.from_arrays(firsts.astype(np.int32), runs),
+            "kept": cut_bytes(block.data[stays], bounds - gone).cast(pa.binary()),
+        }
+        return pa.table(columns)
+
     def _pieces(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts, lengths, hashes = block.pieces(self.width)
         return starts, lengths, (hashes % (self.buckets << _KEY_BITS)).astype(np.int64)
@@ -291,36 +331,17 @@ class _Steps:
         earliest = np.full(classes[-1] + 1, _LAST_OWNER)
         np.minimum.at(earliest, classes, owners)
 
-        starts, ends = _merge(places[owners > earliest[classes]], self.width)
+        starts, ends = _merge(places[owners > earliest[classes]], 1)
         hit = piece_at[starts]
         columns = {
             "block": pieces["block"].take(hit),
             "start": pieces["start"].to_numpy()[hit] + starts - bounds[hit],
-            "length": (ends - starts).astype(np.int32),
+            "length": (ends - starts + self.width - 1).astype(np.int32),
+            "source": pa.nulls(len(hit), pa.int64()),
         }
         return pa.table(columns)
 
 
-def _cut_out(rows: pa.Table, repeats: pa.Table) -> pa.Table:
-    """A block's documents without the stretches in ``repeats``."""
-    block = _Block(rows)
-    bounds, (starts, ends) = block.bounds, block.runs(repeats)
-    firsts = starts.searchsorted(bounds)
-    origins = bounds[:-1].repeat(np.diff(firsts))
-    runs = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-
-    turns = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=bounds[-1])
-    stays = np.repeat(np.arange(len(turns)) % 2 == 0, turns)
-    gone = np.append(0, np.cumsum(ends - starts))[firsts]
-    columns = {
-        "doc_id": block.ids,
-        "n_bytes": np.diff(bounds),
-        "removed": pa.ListArray.from_arrays(firsts.astype(np.int32), runs),
-        "kept": cut_bytes(block.data[stays], bounds - gone).cast(pa.binary()),
-    }
-    return pa.table(columns)
-
-
 def _combine(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The pieces of each content's earliest owner among these, and all the others."""
     same = pieces["content"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -330,8 +351,18 @@ def _combine(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
     return pieces.filter(~later), pieces.filter(later)
 
 
+def _echoes(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The first piece of each content, and the others as stretches with that as their source."""
+    same = pieces["content"].combine_chunks().dictionary_encode().indices.to_numpy()
+    firsts = np.unique(same, return_index=True)[1][same]
+    is_first, starts = firsts == np.arange(len(pieces)), pieces["start"]
+    stretches = {name: pieces[name] for name in ("block", "start", "length")}
+    echoes = pa.table({**stretches, "source": starts.take(firsts), "home": starts})
+    return pieces.filter(is_first), echoes.filter(~is_first)
+
+
 def _stretches(pieces: pa.Table) -> list[pa.RecordBatch]:
-    return pieces.select(["block", "start", "length"]).to_batches()
+    return pieces.select(["block", "start", "length", "source"]).to_batches()
 
 
 def _merge(starts: np.ndarray, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
@@ -355,11 +386,3 @@ def _window_hashes(data: np.ndarray, width: int) -> np.ndarray:
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values * _MIX
     return values ^ (values >> np.uint64(32))
-
-
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values

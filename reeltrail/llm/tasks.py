@@ -97,3 +97,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ``lengths`` whole numbers from each of the ``starts``, end to end."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
+
+
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of the ``width`` values from each place that has as many."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values

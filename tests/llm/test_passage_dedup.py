@@ -19,7 +19,7 @@ from reeltrail.llm.passage_dedup import remove_repeats
 from reeltrail.llm.suffix_array import permuted_prefixes, sort_suffixes
 from tests.builders import tuples
 from tests.comparison import assert_rows, rows_of
-from tests.llm.corpora import documents, final_plan, odd_documents, prose
+from tests.llm.corpora import documents, final_plan, odd_documents, prose, sql_result
 
 REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"ab", b"abaab", b"\xff"]), max_size=80)
 
@@ -88,6 +88,13 @@ def test_a_hot_phrase_in_many_contexts_a_crowd_of_copies_and_periodic_text(spark
     check(documents(spark, texts), block_bytes=20_000, shard_bytes=4000)
 
 
+def test_a_passage_that_a_long_text_repeats_is_searched_once(spark):
+    line = prose(1)[:70]
+    texts = [line[5:65], line * 300_000, "ab" * 40, "ab" * 10_000_000]
+    cut = remove_repeats(documents(spark, texts)).selectExpr("size(removed)", "length(kept)")
+    assert_rows(cut, [(0, 60), (300_000, 3_000_000), (0, 80), (1, 0)])
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     more = [(None, prose(7)), (None, prose(6)), (1, prose(1) + "!"), (9, prose(5, 30_000)[999:])]
@@ -108,3 +115,4 @@ def test_the_query_on_the_sample_documents(spark, data_root):
     plan = final_plan(result)
     assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 2)
     assert_rows(result, expected)
+    assert_rows(sql_result(str(data_dir), queries.repeated_passages), expected)
