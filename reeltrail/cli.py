@@ -153,7 +153,10 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
-    rewritten = erasure.erase_users(spark, options.files, spark.read.parquet(options.users))
+    users = spark.read.parquet(options.users)
+    if options.quarantine:
+        print(f"{erasure.erase_quarantined(spark, options.quarantine, users)} messages were erased")
+    rewritten = erasure.erase_users(spark, options.files, users)
     rewritten.selectExpr("count(*) AS files", "sum(erased_records) AS erased_records").show()
 
 
@@ -346,6 +349,7 @@ def _gate_option(parser: argparse.ArgumentParser) -> None:
 
 def _users_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--users", required=True, help="a Parquet table with a column user_id")
+    parser.add_argument("--quarantine", help="a landing's quarantine, to erase them from as well")
 
 
 def _kind_option(parser: argparse.ArgumentParser) -> None:

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltrail.joins import semi_join
+from reeltrail.joins import lookup_join, semi_join
+from reeltrail.operators.messages import decode
+from reeltrail.schemas import ACTIVITY, QUARANTINE_SCHEMA
+from reeltrail.sources.batches import BATCH, BatchTable
 from reeltrail.sources.csv_scan import by_name, deal, deal_splits, scan_cells
 from reeltrail.sources.csv_streams import CsvStream
 from reeltrail.sources.landed_files import file_name
 from reeltrail.sources.listing import list_files
 from reeltrail.sources.task_files import TaskFiles
-from reeltrail.storage import materialize
+from reeltrail.storage import materialize, materialize_measured, no_rows
 
 _USER = "user_id"
 
@@ -52,3 +56,29 @@ def erase_users(spark: SparkSession, folder: str, user_ids: DataFrame) -> DataFr
 
     deal(touched).mapInArrow(rewrite, "path string").write.format("noop").mode("overwrite").save()
     return touched.select(file_name(F.col("path")).alias("file_name"), "erased_records")
+
+
+def erase_quarantined(spark: SparkSession, folder: str, user_ids: DataFrame) -> int:
+    """Take the users' messages out of the quarantine in ``folder``, so that no redrive lands them.
+
+    A message that is no JSON object names no user, and stays. Only the batches concerned are
+    rewritten. Returns the number of messages erased.
+    """
+    quarantine, is_gone = BatchTable(spark, folder, QUARANTINE_SCHEMA), F.col("gone").isNotNull()
+    # Read as lenient activity, a message of either kind gives its user as text.
+    held = quarantine.read().withColumnRenamed("reason", "held")
+    named = decode(held, replace(ACTIVITY, sparse=True)).withColumn("reason", F.col("held"))
+    unwanted = user_ids.select(F.col(_USER).cast("string"), F.lit(True).alias("gone")).distinct()
+    joined = lookup_join(named, unwanted, [_USER], "left")
+    marked, (count, touched, filled) = materialize_measured(
+        joined.select(*QUARANTINE_SCHEMA.names, BATCH, "gone"),
+        F.count("gone"),
+        F.collect_set(F.when(is_gone, F.col(BATCH))),
+        F.collect_set(F.when(~is_gone, F.col(BATCH))),
+    )
+    if count:
+        writer = marked.where(~is_gone & F.col(BATCH).isin(*touched)).drop("gone").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", BATCH)
+        for emptied in set(touched) - set(filled):
+            no_rows(spark, QUARANTINE_SCHEMA).write.parquet(quarantine.folder(emptied), "overwrite")
+    return count

@@ -215,6 +215,8 @@ def test_totals_of_a_folder_that_empties_and_fills_again(spark, tmp_path):
     totals = FolderScores(spark, str(tmp_path / "totals"))
     folder = fill(tmp_path / "files", {"a": clicks(1)})
     totals.refresh(folder)
+    with pytest.raises(FileNotFoundError):
+        totals.refresh(f"{folder}-misspelt")
     (tmp_path / "files" / "a").rename(tmp_path / "a")
     totals.refresh(folder)
     assert totals.scores().isEmpty() and totals.ledger().isEmpty()

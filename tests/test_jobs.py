@@ -180,6 +180,18 @@ def test_the_next_reports_follow_a_redrive_and_an_erasure(spark, tmp_path, run):
     assert_rows(categories(), [("action", 1)])
 
 
+def test_no_redrive_brings_an_erased_user_back(spark, tmp_path, run):
+    landing = Landing(spark, str(tmp_path / "landing"), ACTIVITY)
+    batches = [[{"user_id": 77}], [{"user_id": "77"}, {"page": "77"}, "77"]]
+    for number, payloads in enumerate(batches):
+        landing.write_batch(messages(spark, payloads), number, f"{RUN_DATE}_01-05-00")
+    table(spark, "user_id long", [{"user_id": 77}]).write.parquet(str(tmp_path / "users"))
+    run("erase", files="landing/events", quarantine="landing/quarantine", users="users")
+    assert_rows(landing.quarantined().select("reason"), [("missing_key",), ("not_object",)])
+    run("redrive", landing="landing")
+    assert_rows(landing.events().select("user_id", "page"), [(None, "77")])
+
+
 def test_a_folder_is_rescored_and_loaded_by_its_new_files(spark, tmp_path, run):
     (tmp_path / "files").mkdir()
     for name in ("_a", ".b"):
