@@ -6,25 +6,23 @@ edit two walks drift apart, but they soon meet again and then move alike, so tex
 apart write down nearly the same (Chakraborty, Goldenberg and Koucky, "Streaming algorithms for
 embedding and computing edit distance in the low distance regime", 2016).
 
-A fingerprint samples what several walks wrote, evenly over the whole text. Bands of it propose
-near copies, and the true edit distance verifies them.
-
-Walks that are shifted by k characters take about k squared steps to meet again, so they lose the
-near copies of long texts. Bands of a `sketch` propose those. Its samples are placed by content, so
-their agreement depends on the share of edits alone, and not on the length or on where they fall.
+Walks that are shifted by k characters take about k squared steps to meet again, which would lose
+the near copies of long texts. So they restart at places that the content defines, and all these
+chunks are walked side by side. What a walk writes at some sampled steps is a chunk's signature. A
+fingerprint picks signatures evenly from the whole text, by draws that all texts share, so the share
+on which two agree depends on the share of edits, and not on the length or on where they fall.
+Bands of it propose near copies, and the true edit distance verifies them.
 """
 
 from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,117 +30,107 @@ from reeltrail.functions.columns import digest
 from reeltrail.joins import lookup_join
 from reeltrail.llm.buckets import bucket_links
 from reeltrail.llm.components import label_rows, smallest_reachable
+from reeltrail.llm.edit_distance import Texts, code_points
 from reeltrail.llm.frames import column, text_of
-from reeltrail.llm.tasks import map_slices, ship_with_tasks
+from reeltrail.llm.tasks import map_slices, ship_with_tasks, sliding_min
 from reeltrail.storage import materialize
 
 ship_with_tasks(__name__)
 
-WALKS, SAMPLES = 4, 32
+WALKS, SAMPLES = 2, 64
 FINGERPRINT_BYTES = WALKS * SAMPLES
 
-# All texts of a slice walk together, so large slices spread the cost of the longest one.
-_SLICE_BYTES = 16 * 2**20
-_COIN_PERIOD = 4096
-_STEPS_PER_SWEEP = 128
-_LONGEST_WALK = 2**34
+# A chunk reaches to the start of the next, and overlaps it if that would make it too short.
+_SHORTEST_CHUNK, _LONGEST_CHUNK = 10, 14
+_PADDING = np.zeros(2, np.uint8)
+_COIN_PERIOD = 128
+_STEPS_PER_SWEEP = 8
+_CHUNKS_AT_ONCE = 2**14
 
 # A band's ranges of length are this many times as wide as two near copies can differ in length.
 _RANGE_WIDTH = 8
-_GRAM, _GRAM_BITS = 3, 10
-_ARRAY_STEPS = 3
-
-# A sketch's runs are so short that the edits allowed spoil at most this share of them.
-_SPOILT_SHARE = 0.16
-_LONGEST_RUN = 16
-_RUNS_PER_SWEEP = 2048
-# Five standard deviations of the share of samples on which two sketches agree.
-_SKETCH_MARGIN = 2.5 / math.sqrt(FINGERPRINT_BYTES)
 
 
 def embed(texts: Sequence[bytes]) -> np.ndarray:
     """The fingerprint of each UTF-8 text, as a row of `FINGERPRINT_BYTES` bytes."""
     symbols = [_symbols(text) for text in texts]
-    sizes = np.array(list(map(len, symbols)), np.intp)
-    tape = np.concatenate([np.zeros(0, np.uint8), *symbols])
-    coins, samples = _coins(), _sampled_steps()
+    bounds = np.cumsum([0, *map(len, symbols)])
+    tape = np.concatenate([*symbols, np.zeros(_LONGEST_CHUNK + 2, np.uint8)])
+    starts, ends = _chunks(tape, bounds)
+    firsts = starts.searchsorted(bounds)
+    owners, filled = np.arange(len(texts)).repeat(np.diff(firsts)), np.flatnonzero(np.diff(firsts))
     prints = np.zeros((len(texts), WALKS, SAMPLES), np.uint8)
-    walking, places = np.arange(len(texts)), np.tile(np.cumsum(sizes) - sizes, (WALKS, 1))
-    step = 0
-    while (unfinished := tape.take(places).any(axis=0)).any():
-        walking, places = walking[unfinished], np.ascontiguousarray(places[:, unfinished])
-        lanes = np.repeat(256 * np.arange(WALKS), len(walking)).reshape(places.shape)
-        for step in range(step, step + _STEPS_PER_SWEEP):
-            written = tape.take(places)
-            for walk, sample, salt in samples.get(step, ()):
-                reading = written[walk] > 0
-                prints[walking[reading], walk, sample] = written[walk, reading] ^ salt
-            places += coins[step % _COIN_PERIOD].take(lanes + written)
-        step += 1
+    for walk in range(WALKS * bool(len(starts))):
+        coins, weights, draws = _randomness(walk)
+        parts = (slice(at, at + _CHUNKS_AT_ONCE) for at in range(0, len(starts), _CHUNKS_AT_ONCE))
+        written = [_walk(tape, starts[part], ends[part], coins, weights) for part in parts]
+        signatures = _numbered(np.concatenate(written), owners)
+        for sample, draw in enumerate(draws):
+            least = np.minimum.reduceat(signatures * draw, firsts[filled])
+            prints[filled, walk, sample] = _scrambled(least) >> 24
     return prints.reshape(len(texts), FINGERPRINT_BYTES)
 
 
 def _symbols(text: bytes) -> np.ndarray:
-    """A byte from 1 to 255 for each code point, and a 0 on which the walk comes to rest."""
-    codes = _code_points(text.decode(errors="replace"))
-    return np.append((codes % 255 + 1).astype(np.uint8), np.uint8(0))
-
-
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
-
-
-def _coins() -> list[np.ndarray]:
-    """For each step, whether each walk moves on from each symbol."""
-    bits = np.frombuffer(random.Random(0).randbytes(_COIN_PERIOD * WALKS * 32), np.uint8)
-    coins = np.unpackbits(bits).reshape(_COIN_PERIOD, WALKS, 256)
-    coins[:, :, 0] = 0
-    return list(coins.reshape(_COIN_PERIOD, -1))
+    """A byte from 1 to 255 for each code point, and two zeros that keep the next text apart."""
+    codes = code_points(text.decode(errors="replace"))
+    return np.append((codes % 255 + 1).astype(np.uint8), _PADDING)
 
 
-def _sampled_steps() -> dict[int, list[tuple[int, int, int]]]:
-    """The steps at which a sample is replaced, each with a salt that tells it from the others.
+def _chunks(tape: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of chunks that cover each text.
 
-    This is reservoir sampling with shared draws: a sample ends up uniform over a walk of any
-    length, and two walks of similar lengths nearly always sample the same step.
+    A chunk starts where three symbols have the least hash of some `_LONGEST_CHUNK` places in a row.
     """
-    chance, steps = random.Random(1), defaultdict(list)
-    for walk in range(WALKS):
-        for sample in range(SAMPLES):
-            step = 0
-            while step < _LONGEST_WALK:
-                steps[step].append((walk, sample, int(256 * chance.random())))
-                step = int((step + 1) / (1 - chance.random()))
-    return dict(steps)
-
-
-def sketch(texts: Sequence[bytes], run: int) -> np.ndarray:
-    """A MinHash of each UTF-8 text's runs of ``run`` characters, in the shape of a fingerprint.
-
-    An edit spoils at most ``run`` runs. So if a share s of the characters is edited, each sample
-    agrees with a chance of at least ``(1 - run * s) / (1 + run * s)``.
-    """
-    draws = np.frombuffer(random.Random(3).randbytes(4 * FINGERPRINT_BYTES), np.uint32)
-    factors = (draws | 1)[:, None]
-    lowest = np.full((len(texts), FINGERPRINT_BYTES), 2**32 - 1, np.uint32)
-    for least, text in zip(lowest, texts):
-        runs = _numbered_runs(_code_points(text.decode(errors="replace")), run)
-        for start in range(0, len(runs), _RUNS_PER_SWEEP):
-            shuffled = factors * runs[start : start + _RUNS_PER_SWEEP]
-            np.minimum(least, shuffled.min(axis=1), out=least)
-    return (_scrambled(lowest) >> 24).astype(np.uint8)
-
-
-def _numbered_runs(codes: np.ndarray, run: int) -> np.ndarray:
-    """A hash of the run at each character, read in a ring. A run's repeats each get their own."""
-    ring, hashes = np.resize(codes, len(codes) + run), np.zeros(len(codes), np.uint32)
-    for start in range(run):
-        hashes = (hashes + ring[start : start + len(codes)]) * np.uint32(0x9E3779B1)
-    hashes.sort()
-    places = np.arange(len(hashes), dtype=np.uint32)
+    opening = tape[:-2].astype(np.uint32) << 16 | tape[1:-1].astype(np.uint32) << 8 | tape[2:]
+    hashes = _scrambled(opening) * (tape[:-2] > 0)
+    least = np.pad(sliding_min(hashes, _LONGEST_CHUNK), _LONGEST_CHUNK - 1)
+    is_start = hashes == ~sliding_min(~least, _LONGEST_CHUNK)
+    is_start[bounds[:-1]] = True
+    starts = np.flatnonzero(is_start)
+    starts = starts[tape[starts] > 0]
+    ends = starts + np.maximum(np.diff(starts, append=bounds[-1]), _SHORTEST_CHUNK)
+    return starts, np.minimum(ends, bounds[bounds.searchsorted(starts, "right")] - len(_PADDING))
+
+
+def _randomness(walk: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A walk's coin for each step and symbol, each step's weight or 0, and each sample's draw."""
+    chance = random.Random(walk)
+    bits = np.unpackbits(np.frombuffer(chance.randbytes(_COIN_PERIOD * 32), np.uint8))
+    coins = bits.reshape(_COIN_PERIOD, 256).astype(np.intp)
+    coins[:, 0] = 0
+    numbers = np.frombuffer(chance.randbytes(4 * (_COIN_PERIOD + SAMPLES)), np.uint32)
+    weights, draws = numbers[:_COIN_PERIOD], numbers[_COIN_PERIOD:]
+    return coins, weights * (weights & 1), draws | 1
+
+
+def _walk(
+    tape: np.ndarray, starts: np.ndarray, ends: np.ndarray, coins: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Each chunk's signature: the weighted sum of what the walk writes down in it."""
+    signatures, walking = np.zeros(len(starts), np.uint32), np.arange(len(starts))
+    places, first = starts.copy(), 0
+    while len(walking):
+        sums = np.zeros(len(walking), np.uint32)
+        for step in range(first, first + _STEPS_PER_SWEEP):
+            written = tape.take(places) * (places < ends)
+            if weights[step]:
+                sums += written * weights[step]
+            places += coins[step].take(written)
+        signatures[walking] += sums
+        going, first = np.flatnonzero(places < ends), (first + _STEPS_PER_SWEEP) % _COIN_PERIOD
+        walking, places, ends = walking[going], places[going], ends[going]
+    return signatures
+
+
+def _numbered(signatures: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """A hash of each signature and its number among a text's equal ones, so that repeats count."""
+    keys = np.sort(owners << 32 | signatures)
+    places = np.arange(len(keys), dtype=np.uint32)
     firsts = places.copy()
-    firsts[1:] *= hashes[1:] != hashes[:-1]
-    return _scrambled(_scrambled(hashes) + places - np.maximum.accumulate(firsts))
+    firsts[1:] *= keys[1:] != keys[:-1]
+    numbers = 1 + places - np.maximum.accumulate(firsts)
+    return _scrambled(_scrambled(keys.astype(np.uint32)) + numbers)
 
 
 def _scrambled(hashes: np.ndarray) -> np.ndarray:
@@ -171,7 +159,7 @@ def fingerprint(rows: DataFrame, texts: Mapping[str, str], keep: Sequence[str])
     together = F.struct(*(content.alias(name) for content, name in zip(contents, inputs)))
     selected = rows.select(*map(column, keep), together.alias("texts"))
     adds = ", ".join(f"`{name}` binary" for name in texts)
-    return map_slices(selected, "texts", compute, adds, keep, _SLICE_BYTES * len(texts))
+    return map_slices(selected, "texts", compute, adds, keep)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -209,17 +197,16 @@ def near_copy_groups(
     doc_id: str = "doc_id",
     max_edit_share: float = 0.02,
     bands: int = 48,
-    band_samples: int = 5,
-    min_likeness: float = 0.25,
+    band_samples: int = 4,
+    min_likeness: float = 0.4,
 ) -> DataFrame:
     """Group the documents that are linked by few character edits.
 
-    Fingerprints and sketches are each cut into ``bands``. Texts of near lengths that share a band
-    form a group of candidates, if their fingerprints have ``min_likeness`` or their sketches agree
-    as those of near copies do. Within it, two texts link if their edit distance is at most
-    ``max_edit_share`` of the longer one. So every link is true. One may be missed by chance, which
-    does not grow with the length: more ``bands`` miss fewer, and more ``band_samples`` keep the
-    buckets of a larger corpus small.
+    Fingerprints are cut into ``bands``. Texts of near lengths that share a band form a group of
+    candidates, if their fingerprints have ``min_likeness``; at 2% of scattered edits it is about
+    0.6. Within a group, two texts link if their edit distance is at most ``max_edit_share`` of the
+    longer one. So every link is true. One may be missed by chance, which does not grow with the
+    length: more ``bands`` miss fewer, and more ``band_samples`` keep the buckets small.
 
     Equal texts always share a group, null and empty ones among them. Repeated rows are each
     returned, and a row without an id follows its equals. Other columns are ignored, and an empty
@@ -232,107 +219,33 @@ def near_copy_groups(
         raise ValueError("max_edit_share must be above 0 and below 1")
     rows = docs.select(column(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
     measured = rows.withColumns({"digest": digest(F.col("text")), "length": F.length("text")})
-    run = max(1, min(int(_SPOILT_SHARE / max_edit_share), _LONGEST_RUN))
-    prints = materialize(_prints_and_sketches(measured, run, ["doc_id", "digest", "length"]))
+    prints = materialize(fingerprint(measured, {"print": "text"}, ["doc_id", "digest", "length"]))
     classes = materialize(
-        prints.groupBy("digest", "length", "print", "sketch").agg(F.min("doc_id").alias("node"))
+        prints.groupBy("digest", "length", "print").agg(F.min("doc_id").alias("node"))
     )
     # A text that is too short for one edit can link only with one that is a character longer.
     nodes = classes.dropna().where((F.col("length") + 1) * max_edit_share >= 1).drop("digest")
-    keys = (
-        band_keys(F.col(samples), F.col("length"), bands, band_samples, max_edit_share)
-        for samples in ("print", "sketch")
-    )
-    members = _shared_buckets(nodes.select("node", F.explode(F.concat(*keys)).alias("bucket")))
-    members = members.join(nodes, "node").select("*", F.explode("buckets").alias("bucket"))
-    min_overlap = (1 - run * max_edit_share) / (1 + run * max_edit_share) - _SKETCH_MARGIN
-    could_link = partial(_alike, min_likeness, min_overlap, max_edit_share)
-    proposed = bucket_links(members.drop("buckets"), could_link, chunk_size=256, direct_chunks=1)
-    alike = smallest_reachable(proposed)
+    keys = band_keys(F.col("print"), F.col("length"), bands, band_samples, max_edit_share)
+    members = _shared_buckets(nodes, keys)
+    could_link = partial(_alike, min_likeness, max_edit_share)
+    alike = smallest_reachable(bucket_links(members, could_link, chunk_size=1024, direct_chunks=4))
 
     roots = alike.select(F.col("parent").alias("node"), "parent").distinct()
-    candidates = alike.unionByName(roots).withColumnRenamed("parent", "bucket")
-    texts = rows.withColumnRenamed("doc_id", "node").join(candidates, "node").distinct()
+    candidates = materialize(alike.unionByName(roots).withColumnRenamed("parent", "bucket"))
+    texts = rows.withColumnRenamed("doc_id", "node").join(candidates, "node")
     verify = partial(_few_edits, max_edit_share)
-    links = bucket_links(materialize(texts), verify, chunk_size=128, direct_chunks=1)
+    links = bucket_links(texts, verify, chunk_size=1024, direct_chunks=4)
     return label_rows(prints.select("doc_id", "digest"), "digest", classes, links).drop("digest")
 
 
-def _prints_and_sketches(rows: DataFrame, run: int, keep: Sequence[str]) -> DataFrame:
-    def compute(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
-        encoded = batch["text"].dictionary_encode()
-        distinct, places = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-        return {
-            "print": list(map(bytes, embed(distinct)[places])),
-            "sketch": list(map(bytes, sketch(distinct, run)[places])),
-        }
-
-    selected = rows.select(*keep, F.col("text").cast("binary").alias("text"))
-    return map_slices(selected, "text", compute, "print binary, sketch binary", keep, _SLICE_BYTES)
-
-
-def _shared_buckets(members: DataFrame) -> DataFrame:
-    """Each ``node`` with those of its ``buckets`` that hold another node too.
+def _shared_buckets(nodes: DataFrame, keys: Column) -> DataFrame:
+    """Each node once for every ``bucket`` among its ``keys`` that holds another node too.
 
     Most buckets hold one, so finding the others first saves sending a fingerprint to every band.
     """
-    members = materialize(members)
+    members = nodes.select("node", F.explode(keys).alias("bucket"))
     shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
-    kept = lookup_join(members, shared, ["bucket"])
-    return materialize(kept.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
-
-
-def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions turn one into the other.
-
-    For each number of edits, it tracks how far into ``one`` each diagonal of the table can reach,
-    all diagonals at once. Only the few that match for some characters are followed one by one.
-    """
-    goal = len(other) - len(one)
-    if abs(goal) > limit:
-        return False
-    mine, theirs = np.append(_code_points(one), -1), np.append(_code_points(other), -2)
-    reach, middle = np.full(2 * limit + 3, -1), limit + 1
-    for edits in range(limit + 1):
-        left = limit - edits
-        lowest, highest = max(-edits, goal - left, -len(one)), min(edits, goal + left, len(other))
-        shifts = np.arange(lowest, highest + 1)
-        before = reach[middle + lowest - 1 : middle + highest + 2]
-        at = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, np.maximum(before[:-2], -shifts))
-        at = np.minimum(at, np.minimum(len(one), len(other) - shifts))
-        for _ in range(_ARRAY_STEPS):
-            at += (matching := mine[at] == theirs[at + shifts])
-        for place in np.flatnonzero(matching).tolist():
-            start = int(at[place])
-            at[place] += _common_length(one, start, other, start + lowest + place)
-        before[1:-1] = at
-        if reach[middle + goal] == len(one):
-            return True
-    return False
-
-
-def _common_length(one: str, start: int, other: str, other_start: int) -> int:
-    most, length, size = min(len(one) - start, len(other) - other_start), 0, 1
-    while size := min(size, most - length):
-        if other.startswith(one[start + length : start + length + size], other_start + length):
-            length, size = length + size, 2 * size
-        else:
-            size //= 2
-    return length
-
-
-def gram_counts(text: str) -> np.ndarray:
-    """How often the text's runs of `_GRAM` characters fall into each of some hash buckets."""
-    codes = _code_points(text)
-    hashes = np.zeros(max(len(codes) - _GRAM + 1, 0), np.uint32)
-    for start in range(_GRAM):
-        hashes = (hashes + codes[start : start + len(hashes)]) * np.uint32(0x9E3779B1)
-    return np.bincount(hashes >> (32 - _GRAM_BITS), minlength=2**_GRAM_BITS).astype(np.int32)
-
-
-def fewest_edits(one: np.ndarray, other: np.ndarray) -> float:
-    """A lower bound from two `gram_counts`: an edit removes and adds at most `_GRAM` runs each."""
-    return np.abs(one - other).sum() / (2 * _GRAM)
+    return nodes.join(materialize(lookup_join(members, shared, ["bucket"])), "node")
 
 
 def _edit_limits(max_share: float, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -341,35 +254,23 @@ def _edit_limits(max_share: float, one: np.ndarray, other: np.ndarray) -> np.nda
     return np.where(np.abs(one - other) <= limits, limits, -1)
 
 
-def _alike(min_likeness: float, min_overlap: float, max_share: float, members: pa.Table):
-    prints, sketches = (
-        np.frombuffer(b"".join(members[name].to_pylist()), np.uint8).reshape(-1, FINGERPRINT_BYTES)
-        for name in ("print", "sketch")
-    )
-    lengths = members["length"].to_numpy()
+def _alike(min_likeness: float, max_share: float, members: pa.Table):
+    prints = np.frombuffer(b"".join(members["print"].to_pylist()), np.uint8)
+    prints, lengths = prints.reshape(-1, FINGERPRINT_BYTES), members["length"].to_numpy()
 
     def alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         near = _edit_limits(max_share, lengths[left], lengths[right]) > 0
-        one, other = left[near], right[near]
-        in_step = (prints[one] == prints[other]).mean(axis=1) >= min_likeness
-        near[near] = in_step | ((sketches[one] == sketches[other]).mean(axis=1) >= min_overlap)
+        near[near] = (prints[left[near]] == prints[right[near]]).mean(axis=1) >= min_likeness
         return near
 
     return alike
 
 
 def _few_edits(max_share: float, members: pa.Table):
-    texts, lengths = members["text"].to_pylist(), pc.utf8_length(members["text"]).to_numpy()
-    grams = cache(lambda place: gram_counts(texts[place]))
-
-    def close(one: int, other: int, limit: int) -> bool:
-        possible = fewest_edits(grams(one), grams(other)) <= limit
-        return possible and within_edits(texts[one], texts[other], limit)
+    texts = Texts(members["text"].to_pylist())
 
     def few_edits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        limits = _edit_limits(max_share, lengths[left], lengths[right])
-        near = limits > 0
-        near[near] = list(map(close, *(each[near].tolist() for each in (left, right, limits))))
-        return near
+        limits = _edit_limits(max_share, texts.lengths[left], texts.lengths[right])
+        return texts.within(left, right, limits)
 
     return few_edits

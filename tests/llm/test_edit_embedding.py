@@ -4,18 +4,16 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reeltrail.llm import edit_embedding
-from reeltrail.llm.edit_embedding import (
-    embed,
-    fewest_edits,
-    fingerprint,
-    gram_counts,
-    likeness,
-    near_copy_groups,
-    within_edits,
-)
+from reeltrail.llm.edit_distance import Texts, within_edits
+from reeltrail.llm.edit_embedding import embed, fingerprint, likeness, near_copy_groups
+from reeltrail.llm.neighbours import with_next_text
+from reeltrail.llm.queries import edit_near_copies, read_table
+from reeltrail.session import temporary_settings
+from tests.builders import tuples
 from tests.comparison import assert_rows
 from tests.llm.corpora import by_id, components, documents, odd_documents, prose
 
@@ -37,26 +35,43 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def fewest_edits(one: str, other: str) -> float:
+    return Texts([one, other]).fewest_edits([0], [1])[0]
+
+
+def true_links(texts: list[str]) -> list[tuple[int, int]]:
+    """The pairs that are at most 2% of edits apart, by trying every pair."""
+    tried, links = Texts(texts), []
+    for step in range(1, len(texts)):
+        left = np.arange(len(texts) - step)
+        limits = np.maximum(tried.lengths[left], tried.lengths[left + step]) // 50
+        links += [(one, one + step) for one in left[tried.within(left, left + step, limits)]]
+    return sorted(links)
+
+
 def agreement(pairs) -> float:
     prints = embed([text.encode() for pair in pairs for text in pair])
     return (prints[::2] == prints[1::2]).mean()
 
 
 def test_the_array_walk_equals_a_plain_one():
-    texts = ["", "a", "né 🍿", prose(1, 1500)]
-    coins, samples = edit_embedding._coins(), edit_embedding._sampled_steps()
-    expected = np.zeros((len(texts), edit_embedding.WALKS, edit_embedding.SAMPLES), np.uint8)
-    for number, text in enumerate(texts):
-        for walk in range(edit_embedding.WALKS):
-            place = step = 0
-            while place < len(text):
-                symbol = ord(text[place]) % 255 + 1
-                for owner, sample, salt in samples.get(step, ()):
-                    if owner == walk:
-                        expected[number, walk, sample] = symbol ^ salt
-                place += int(coins[step % len(coins)][256 * walk + symbol])
-                step += 1
-    assert (embed([text.encode() for text in texts]) == expected.reshape(len(texts), -1)).all()
+    texts = ["", "a", "né 🍿", "ab" * 90, prose(1, 300)]
+    symbols = [edit_embedding._symbols(text.encode()) for text in texts]
+    tape = np.concatenate([*symbols, np.zeros(20, np.uint8)])
+    starts, ends = edit_embedding._chunks(tape, np.cumsum([0, *map(len, symbols)]))
+    assert {at for span in zip(starts, ends) for at in range(*span)} == set(np.flatnonzero(tape))
+
+    coins, weights, _ = edit_embedding._randomness(1)
+    expected = []
+    for place, end in zip(starts, ends):
+        written = []
+        while place < end:
+            written.append(int(tape[place]))
+            place += coins[(len(written) - 1) % len(coins), tape[place]]
+        expected.append(sum(map(int.__mul__, written, itertools.cycle(weights.tolist()))) % 2**32)
+    assert edit_embedding._walk(tape, starts, ends, coins, weights).tolist() == expected
+    alone = [embed([text.encode()])[0] for text in texts]
+    assert (embed([text.encode() for text in texts]) == alone).all()
 
 
 def test_likeness_falls_with_edit_distance_anywhere_in_the_text():
@@ -64,7 +79,6 @@ def test_likeness_falls_with_edit_distance_anywhere_in_the_text():
     by_edits = [agreement([(text, edited(text, n, 0)) for text in texts]) for n in (0, 1, 8, 200)]
     assert by_edits[0] == 1 > by_edits[1] > by_edits[2] > 0.7 > by_edits[3]
     assert agreement([(text, "X" + text) for text in texts]) > 0.9
-    # Texts of one length share their sampled steps, so it takes many lengths to average over them.
     varied = [prose(n, int(20 * 1.2**n)) for n in range(30)]
     assert 0.45 < agreement([(text, text[: len(text) // 2]) for text in varied]) < 0.55
     assert agreement(list(zip(texts, texts[1:]))) < 0.12
@@ -84,9 +98,19 @@ def test_the_limit_is_exact_on_longer_texts_and_the_gram_bound_never_exceeds_it(
         other = edited(one, seed % 25, seed)
         distance = edit_distance(one, other)
         assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
-        assert fewest_edits(gram_counts(one), gram_counts(other)) <= distance
-    assert fewest_edits(gram_counts(prose(1, 300)), gram_counts(prose(2, 300))) > 50
-    assert not gram_counts("").any() and gram_counts("abc").sum() == 1
+        assert fewest_edits(one, other) <= distance
+    assert fewest_edits(prose(1, 300), prose(2, 300)) > 50
+    assert fewest_edits("", "ab") == 0 < fewest_edits("", "abc")
+
+
+def test_many_pairs_with_their_own_limits_and_a_large_alphabet():
+    dice = random.Random(1)
+    letters = [*"ab" * 300, *map(chr, range(0x4E00, 0x6000, 8))]
+    bases = ["".join(dice.choices(letters, k=dice.randrange(8, 60))) for _ in range(200)]
+    texts = [*bases, *(edited(text, n % 7, n) for n, text in enumerate(bases))]
+    left, limits = np.arange(200), np.array([dice.randrange(-1, 8) for _ in bases])
+    expected = [edit_distance(texts[n], texts[n + 200]) <= limits[n] for n in left]
+    assert Texts(texts).within(left, left + 200, limits).tolist() == expected
 
 
 def test_a_thousand_edits_of_a_very_long_text_are_verified():
@@ -135,17 +159,40 @@ def test_long_texts_are_grouped_as_by_comparing_every_pair(spark):
     pairs = long_near_copies()
     too_far = [text[:-300] + "#" * 300 for text, _ in pairs[:7]]
     texts = [*itertools.chain(*pairs), *too_far]
-    grams, links = list(map(gram_counts, texts)), []
-    for one, other in itertools.combinations(range(len(texts)), 2):
-        limit = max(len(texts[one]), len(texts[other])) // 50
-        possible = fewest_edits(grams[one], grams[other]) <= limit
-        if possible and within_edits(texts[one], texts[other], limit):
-            links.append((one, other))
+    links = true_links(texts)
     assert links == [(2 * n, 2 * n + 1) for n in range(len(pairs))]
     expected = components(range(len(texts)), links)
     assert_rows(near_copy_groups(documents(spark, texts)), list(expected.items()))
 
 
+def test_recall_on_the_sample_documents(spark, sample_dir):
+    ids, texts = zip(*read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+    links = true_links(list(texts))
+    found = {row.doc_id: row.component_id for row in edit_near_copies(spark, sample_dir).collect()}
+    caught = [found[ids[a]] == found[ids[b]] for a, b in links if texts[a] != texts[b]]
+    assert caught and np.mean(caught) >= 0.9
+    expected = components(ids, ((ids[a], ids[b]) for a, b in links))
+    assert all(expected[each] == expected[group] for each, group in found.items())
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [
+        [*range(50, 90), 2**63 - 1, -(2**63), *range(10), 11, *range(49, 20, -1)],
+        [3, 4, 5, None, 4, 4, 6, None],
+        [7],
+        [],
+    ],
+)
+def test_each_text_meets_the_next_however_the_rows_are_stored(spark, ids):
+    rows = [(id_, f"text {place % 4} of {id_}") for place, id_ in enumerate(ids)]
+    ordered = sorted(rows, key=lambda row: (row[0] is None, *row))
+    expected = [(*row, after[1]) for row, after in zip(ordered, [*ordered[1:], *ordered[:1]])]
+    docs = tuples(spark, "doc_id long, text string", rows)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_rows(with_next_text(docs, block_bytes=200), expected)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     prints = fingerprint(docs, {"mine": "text", "theirs": "a.b"}, keep=["doc_id"])
