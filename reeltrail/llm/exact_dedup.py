@@ -3,18 +3,21 @@
 Copies are combined three times: inside each input partition, inside a salt of a few partitions,
 and across the salts. Every stage groups by the digest *and* the full content, so the digest only
 speeds up comparisons, and a collision cannot merge different texts. A text that makes up a third
-of the corpus leaves each partition once, and no task sees more of its ids than one salt holds.
+of the corpus leaves each partition once, with only its best row and its count. Its rows then learn
+the outcome through a salted join that carries no text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltrail.functions.columns import digest
-from reeltrail.llm.frames import WHITE_SPACE, column, take_copies, text_of, with_row_key
+from reeltrail.llm.decisions import take_chosen, with_row_key
+from reeltrail.llm.frames import WHITE_SPACE, column, salted_join, text_of
+from reeltrail.storage import materialize
 
 
 def without_white_space(text: Column) -> Column:
@@ -40,51 +43,65 @@ def copy_groups(
     is ever ``kept``. Other columns are ignored, and an empty table gives no rows.
 
     Args:
-        partitions_per_salt: How many input partitions share a salt. It bounds the number of ids
-            that are gathered in one place.
+        partitions_per_salt: How many input partitions share a salt. A task gets a text at most
+            that often in the second stage, and once for each salt in the third.
 
     Returns:
         For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
     """
-    rows = docs.select(
-        F.floor(F.spark_partition_id() / partitions_per_salt).alias("salt"),
-        normalise(text_of(text)).alias("content"),
-        F.struct((-F.length(text_of(text))).alias("rank"), column(doc_id).alias("doc_id")).alias(
-            "member"
-        ),
-    ).withColumn("digest", digest_of(F.col("content")))
-
-    # The partial half of this aggregate is the local stage, and its final half the salted one.
-    # Both uses below read the same shuffle.
-    salted = rows.groupBy("digest", "salt", "content").agg(
-        F.sort_array(F.collect_list("member")).alias("members")
-    )
-    salted = salted.withColumn("winner", F.struct(F.col("members")[0].alias("member"), "salt"))
-
-    verdicts = (
-        salted.groupBy("digest", "content")
-        .agg(F.collect_list("winner").alias("winners"), F.sum(F.size("members")).alias("size"))
-        .select("digest", "size", F.array_min("winners").alias("best"), "winners")
-        .select("digest", "size", "best", F.explode("winners").alias("winner"))
-    )
-    return (
-        salted.select("digest", "winner", "members")
-        .join(verdicts.hint("merge"), ["digest", "winner"])
-        .select("digest", "winner", "best", "size", F.posexplode("members").alias("place", "row"))
-        .select(
-            F.col("row.doc_id").alias("doc_id"),
-            F.col("best.member.doc_id").alias("keep_id"),
-            F.col("size").alias("group_size"),
-            ((F.col("winner") == F.col("best")) & (F.col("place") == 0)).alias("kept"),
-            "digest",
-        )
+    rows = _contents(docs, text, doc_id, normalise, digest_of)
+    groups = _combine(rows, partitions_per_salt)
+    key, verdicts = ["digest"], materialize(groups.drop("content"))
+    # Should different texts ever share a digest, only their content tells their rows apart.
+    if not verdicts.groupBy("digest").count().where(F.col("count") > 1).isEmpty():
+        key, verdicts = ["digest", "content"], groups
+    members = materialize(rows.select(*key, "member", F.monotonically_increasing_id().alias("row")))
+
+    # Only rows that tie with the best in length and id meet to decide which of them it is.
+    is_best = F.col("member") == F.col("best")
+    rivals = Window.partitionBy(*key, F.when(~is_best, F.col("row"))).orderBy("row")
+    return salted_join(members, verdicts, key, salt_by="row").select(
+        F.col("member.doc_id").alias("doc_id"),
+        F.col("best.doc_id").alias("keep_id"),
+        F.col("size").alias("group_size"),
+        (is_best & (F.row_number().over(rivals) == 1)).alias("kept"),
+        "digest",
     )
 
 
 def drop_copies(
-    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options
+    docs: DataFrame,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    normalise: Callable[[Column], Column] = without_white_space,
+    partitions_per_salt: int = 16,
 ) -> DataFrame:
     """The rows that `copy_groups` keeps, with all their columns. Ids may be null or shared."""
     keyed, key = with_row_key(docs, doc_id, text)
-    kept = copy_groups(keyed, text, key, **options).where("kept")
-    return take_copies(keyed, key, kept.select("doc_id", F.lit(1)))
+    groups = _combine(_contents(keyed, text, key, normalise, F.xxhash64), partitions_per_salt)
+    return take_chosen(keyed, key, keyed.select(key), groups.select("best.doc_id"))
+
+
+def _contents(
+    docs: DataFrame,
+    text: str,
+    doc_id: str,
+    normalise: Callable[[Column], Column],
+    digest_of: Callable[[Column], Column],
+) -> DataFrame:
+    """Each row's ``content`` and ``digest``, and as ``member`` what it is ranked by."""
+    member = F.struct((-F.length(text_of(text))).alias("rank"), column(doc_id).alias("doc_id"))
+    rows = docs.select(normalise(text_of(text)).alias("content"), member.alias("member"))
+    return rows.withColumn("digest", digest_of(F.col("content")))
+
+
+def _combine(rows: DataFrame, partitions_per_salt: int) -> DataFrame:
+    """The ``best`` member and the ``size`` of each content."""
+    # The partial half of the first aggregate is the local stage, and its final half the salted one.
+    return (
+        rows.withColumn("salt", F.floor(F.spark_partition_id() / partitions_per_salt))
+        .groupBy("digest", "salt", "content")
+        .agg(F.min("member").alias("best"), F.count("*").alias("size"))
+        .groupBy("digest", "content")
+        .agg(F.min("best").alias("best"), F.sum("size").alias("size"))
+    )

@@ -5,8 +5,8 @@
 
 The text's likelihood comes from a naive Bayes model of byte trigrams. How far a declared language
 and an address suffix can be trusted is measured on the corpus itself. A host's prior is the vote
-of its other documents, smoothed towards its domain's, and that towards the whole corpus's. A long
-text thus speaks for itself, and a short one leans on its surroundings.
+of its other documents, smoothed towards that of its domain's other hosts, and that towards the
+whole corpus's. A long text thus speaks for itself, and a short one leans on its surroundings.
 """
 
 from __future__ import annotations
@@ -19,15 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reeltrail.llm.frames import (
-    column,
-    salted_join,
-    take_copies,
-    text_of,
-    uniform,
-    url_host,
-    with_row_key,
-)
+from reeltrail.llm.decisions import take_copies, with_row_key
+from reeltrail.llm.frames import column, salted_join, text_of, uniform, url_host
 from reeltrail.llm.tasks import flat_bytes, map_slices, segment_sums, ship_with_tasks, slices
 from reeltrail.storage import materialize
 
@@ -51,7 +44,6 @@ SUFFIXES = {
     "zh": ("cn", "tw"),
 }
 
-MAX_LANGUAGES = 128
 _HINTS = ("declared", "suffix")
 _BUCKETS = 2**16
 _UNSEEN_SHARE = 0.02
@@ -77,6 +69,10 @@ class TextModel:
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
 
+    @property
+    def is_trained(self) -> bool:
+        return len(self.languages) > 1
+
 
 def train(
     labelled: DataFrame,
@@ -84,20 +80,22 @@ def train(
     language: str = "lang",
     doc_id: str = "doc_id",
     docs_per_language: int = 2000,
+    max_languages: int = 1024,
 ) -> TextModel:
     """Count the trigrams of a sample of about ``docs_per_language`` whole texts per language.
 
     Rows without a label or a letter teach nothing. With none left, every text is undetermined.
 
     Raises:
-        ValueError: If there are more than `MAX_LANGUAGES` labels, which bounds the model's size.
+        ValueError: If there are more than ``max_languages`` labels. That bounds the model, which
+            is broadcast and takes 256 KB for each.
     """
     rows = labelled.select(
         column(language).alias("label"), column(doc_id).alias("id"), _padded(text_of(text))
     ).where(F.col("label") != UNDETERMINED)
-    sizes = dict(rows.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"the column {language!r} has more than {MAX_LANGUAGES} languages")
+    sizes = dict(rows.groupBy("label").count().limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise ValueError(f"the column {language!r} has more than {max_languages} languages")
     shares = {label: docs_per_language / size for label, size in sizes.items()}
     sample = rows.where(uniform("id") < _look_up(shares, F.col("label")))
     counts = (
@@ -155,8 +153,8 @@ def identify(
 
     votes = sum((np.array(row.votes) for row in corpus), np.ones(len(languages)))
     prior = F.lit((votes / votes.sum()).tolist())
-    for level in ("domain_votes", "host_votes"):
-        prior = _smoothed(F.col(level), prior, smoothing)
+    for level, below in (("domain_votes", "host_votes"), ("host_votes", "vote")):
+        prior = _smoothed(F.col(level), F.coalesce(below, "vote"), prior, smoothing)
 
     def log_posterior(probability: Column, place: Column) -> Column:
         hints = (_hint_weight(hint, corpus, len(languages), place) for hint in _HINTS)
@@ -201,10 +199,16 @@ def drop_rejected(
     declared: str | None = None,
     **options,
 ) -> DataFrame:
-    """The rows that `identify` accepts, with all their columns. Ids may be null or shared."""
+    """The rows that `identify` accepts, with all their columns. Ids may be null or shared.
+
+    Raises:
+        ValueError: If the model knows no language, and so would reject every row.
+    """
+    if not model.is_trained:
+        raise ValueError("the model knows no language; train it on rows with labels and letters")
     keyed, key = with_row_key(docs, doc_id, text, host, declared)
-    accepted = identify(keyed, model, text, key, host, declared, **options).where("accepted")
-    return take_copies(keyed, key, accepted.select(key, F.lit(1)))
+    judged = identify(keyed, model, text, key, host, declared, **options)
+    return take_copies(keyed, key, judged.select(key, F.col("accepted").cast("int")))
 
 
 def _evidence(
@@ -285,9 +289,8 @@ def _with_domain_votes(hosts: DataFrame, size: int) -> DataFrame:
     return salted_join(named, domains, ["domain"], salt_by="host").drop("domain")
 
 
-def _smoothed(votes: Column, parent: Column, smoothing: float) -> Column:
-    """The posterior mean under a Dirichlet prior around ``parent``, without the row's own vote."""
-    own = F.col("vote")
+def _smoothed(votes: Column, own: Column, parent: Column, smoothing: float) -> Column:
+    """The posterior mean under a Dirichlet prior around ``parent``, without one's ``own`` votes."""
     others = F.zip_with(F.coalesce(votes, own), own, lambda a, b: F.greatest(a - b, F.lit(0.0)))
     total = F.aggregate(others, F.lit(float(smoothing)), lambda total, vote: total + vote)
     return F.zip_with(others, parent, lambda vote, share: (vote + smoothing * share) / total)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.joins import fits_broadcast, lookup_join
-from reeltrail.llm.frames import WORD, column, take_copies, text_of, uniform, with_row_key
+from reeltrail.llm.decisions import take_copies, with_row_key
+from reeltrail.llm.frames import WORD, column, text_of, uniform
 from reeltrail.operators.ranking import numbered
 from reeltrail.storage import Passes, materialize
 

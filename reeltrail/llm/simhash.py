@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from reeltrail.llm.buckets import bucket_links
 from reeltrail.llm.components import label_rows, smallest_reachable
-from reeltrail.llm.frames import column, take_copies, text_of, with_row_key
+from reeltrail.llm.decisions import take_chosen, with_row_key
+from reeltrail.llm.frames import column, text_of
 from reeltrail.llm.tasks import map_slices, ship_with_tasks
 from reeltrail.storage import materialize
 
@@ -124,7 +125,7 @@ def drop_near_copies(
     """
     keyed, key = with_row_key(docs, doc_id, text)
     rank = F.struct(F.col("doc_id.id").isNull().alias("nameless"), "doc_id")
-    prints = fingerprints(keyed, text, key, shingle_words)
+    prints = materialize(fingerprints(keyed, text, key, shingle_words))
     classes = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     classes = classes.withColumn("node", F.col("fingerprint"))
     links = _links(classes.drop("first"), max_distance, _CHUNK_SIZE)
@@ -133,7 +134,7 @@ def drop_near_copies(
         .groupBy(F.coalesce("parent", "node"))
         .agg(F.min("first").alias("first"))
     )
-    return take_copies(keyed, key, leaders.select("first.doc_id", F.lit(1)))
+    return take_chosen(keyed, key, prints.select("doc_id"), leaders.select("first.doc_id"))
 
 
 def _links(classes: DataFrame, max_distance: int, chunk_size: int) -> DataFrame:

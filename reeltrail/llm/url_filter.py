@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.functions.columns import holds
+from reeltrail.llm.bloom import BloomFilter
 from reeltrail.llm.frames import ascii_lower, column, url_host, url_path
 from reeltrail.storage import materialize
 
@@ -22,28 +23,11 @@ MAX_LEVEL_BITS = 2**28
 _LATER_ERROR_RATE = 1 / 64
 
 
-@dataclass(frozen=True)
-class _Level:
-    """One Bloom filter: its 64-bit words, and how many of the bits each key sets."""
-
-    number: int
-    probes: int
-    words: tuple[int, ...]
-
-    def lets_through(self, key: Column) -> Column:
-        # The optimizer folds this into a constant. It is named once, so a plan holds one copy.
-        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
-        return F.forall(
-            _bits(key, self.number, self.probes, len(self.words)),
-            lambda bit: F.getbit(F.get(words, F.shiftright(bit, 6)), bit % 64) == 1,
-        )
-
-
 @dataclass(frozen=True)
 class Cascade:
     """Exact membership in a list, for the keys of the universe that it was built over."""
 
-    levels: tuple[_Level, ...]
+    levels: tuple[BloomFilter, ...]
 
     @classmethod
     def build(cls, listed: DataFrame, others: DataFrame, max_bits: int = MAX_LEVEL_BITS) -> Cascade:
@@ -57,12 +41,15 @@ class Cascade:
             ValueError: If a level needs more than ``max_bits``. Each level is collected and sent
                 to every executor, so this is checked before it is built.
         """
-        levels: list[_Level] = []
+        levels: list[BloomFilter] = []
         inside, outside = listed, others
         held, tried = listed.count(), others.count()
         while held:
             rate = _LATER_ERROR_RATE if levels else min(0.5, held / (math.sqrt(2) * max(tried, 1)))
-            levels.append(_fill(inside, held, rate, len(levels), max_bits))
+            size = BloomFilter.bits_needed(held, rate)
+            if size > max_bits:
+                raise ValueError(f"{held} keys need {size} bits, more than max_bits={max_bits}")
+            levels.append(BloomFilter.of(inside, held, size, seed=len(levels)))
             mistakes = materialize(outside.where(levels[-1].lets_through(F.col("key"))))
             inside, outside, held = mistakes, inside, mistakes.count()
         return cls(tuple(levels))
@@ -75,25 +62,6 @@ class Cascade:
         return found
 
 
-def _bits(key: Column, level: int, probes: int, words: int) -> Column:
-    hashes = (F.xxhash64(F.lit(level), F.lit(probe), key) for probe in range(probes))
-    return F.array(*(F.pmod(each, F.lit(64 * words)).cast("int") for each in hashes))
-
-
-def _fill(keys: DataFrame, count: int, error_rate: float, number: int, max_bits: int) -> _Level:
-    probes = max(1, round(-math.log2(error_rate)))
-    size = math.ceil(count * probes / math.log(2) / 64)
-    if 64 * size > max_bits:
-        raise ValueError(f"{count} keys need {64 * size} bits, more than max_bits={max_bits}")
-    filled = (
-        keys.select(F.explode(_bits(F.col("key"), number, probes, size)).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit % 64)")))
-    )
-    words = dict(filled.collect())
-    return _Level(number, probes, tuple(words.get(place, 0) for place in range(size)))
-
-
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,

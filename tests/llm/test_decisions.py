@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reeltrail.llm import exact_dedup, language, mixing, simhash
+from reeltrail.llm import decisions, exact_dedup, language, mixing, simhash
 from reeltrail.session import temporary_settings
 from tests.builders import tuples
 from tests.comparison import assert_rows
@@ -73,6 +73,20 @@ def test_a_corpus_without_ids_spreads_over_the_tasks(spark):
             assert sum(size for _, size in tasks) == 3000 and len(tasks) > 1
 
 
+@pytest.mark.parametrize("saturated", [False, True])
+def test_only_the_rows_in_doubt_are_shuffled(spark, monkeypatch, saturated):
+    if saturated:
+        monkeypatch.setattr(decisions, "_MAX_FILTER_BITS", 64)
+    docs = spark.range(3000, numPartitions=2).selectExpr("id", "CAST(id AS STRING) AS text")
+    keyed, key = decisions.with_row_key(docs, "id", "text")
+    copies = F.expr("CASE id % 30 WHEN 0 THEN 0 WHEN 1 THEN 2 ELSE 1 END")
+    taken = decisions.take_copies(keyed, key, keyed.select(key, copies))
+    rows = taken.select("id", F.spark_partition_id()).collect()
+    expected = [n for n in range(3000) for _ in range({0: 0, 1: 2}.get(n % 30, 1))]
+    assert sorted(id_ for id_, _ in rows) == expected
+    assert (sum(task < 2 for _, task in rows) > 2700) != saturated
+
+
 def test_columns_of_other_names(spark, model):
     rows = [("a", SHORT, "x"), ("b", SHORT, "x"), ("c", LONG, "x"), ("d", "", "x")]
     docs = tuples(spark, "`page.id` string, body string, site string", rows)

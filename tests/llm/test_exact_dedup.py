@@ -1,9 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
+from reeltrail.llm import exact_dedup
 from reeltrail.llm.exact_dedup import copy_groups, drop_copies
 from reeltrail.llm.queries import exact_duplicates
+from reeltrail.session import temporary_settings
+from reeltrail.storage import materialize
 from tests.comparison import assert_rows, assert_same
 from tests.llm.corpora import documents, final_plan, odd_documents, sql_result
 
@@ -23,14 +28,21 @@ def test_texts_with_one_digest_are_still_told_apart(spark):
     assert_rows(groups.drop("digest"), EXPECTED)
 
 
-def test_a_crowd_of_copies_is_combined_before_one_shared_shuffle(spark):
+def test_a_crowd_of_copies_is_combined_and_never_gathered(spark, monkeypatch):
     text = F.when(F.col("id") % 3 == 0, "crowd").otherwise(F.col("id").cast("string"))
     docs = spark.range(3000, numPartitions=6).select(
         F.col("id").alias("doc_id"), text.alias("text")
     )
+    plans = []
+    monkeypatch.setattr(
+        exact_dedup, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows)
+    )
     groups = copy_groups(docs, partitions_per_salt=2)
-    plan = final_plan(groups)
-    assert "partial_collect_list" in plan and "ReusedExchange" in plan and "Python" not in plan
+    plan = "".join([*plans, final_plan(groups)])
+    assert "partial_min" in plan and "collect_list" not in plan and "Python" not in plan
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        crowd = groups.withColumn("task", F.spark_partition_id()).where("group_size > 1")
+        assert max(Counter(row.task for row in crowd.collect()).values()) < 500
     assert_rows(
         groups.groupBy("group_size", "kept").count(),
         [(1, True, 2000), (1000, True, 1), (1000, False, 999)],

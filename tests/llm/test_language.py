@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from reeltrail.llm import language
-from reeltrail.llm.queries import page_languages, read_table
+from reeltrail.llm.queries import document_languages, page_languages, read_table
 from tests.builders import tuples
 from tests.comparison import assert_rows
 from tests.llm.corpora import by_id, documents, odd_documents, prose
@@ -54,6 +56,58 @@ def test_each_kind_of_evidence_decides_a_text_that_could_be_either(spark, model)
     assert 0.5 < found[2].confidence < found[0].confidence < 1
 
 
+def test_confidences_equal_a_plain_posterior(spark, model):
+    hosts = ["a.site.de", "a.site.de", "b.site.de", "site.fr", "source", "source", None]
+    words = ["taxi", "hotel u", "taxi e", "hotel", "taxi hotel"]
+    rows = [(n, words[n % 5], hosts[n % 7], [None, "de", "fr"][n % 3]) for n in range(40)]
+    docs = tuples(spark, "doc_id long, text string, host string, lang string", rows)
+    found = by_id(language.identify(docs, model, host="host", declared="lang"))
+
+    def shares(weights):
+        return weights / weights.sum()
+
+    trigrams = (language._trigrams(pa.array([f" {row[1]} "]))[0] for row in rows)
+    votes = [shares(np.exp(model.log_likelihoods[:, own].sum(1, dtype=float))) for own in trigrams]
+    facts = [
+        dict(id=n, host=host, domain=host and host[-7:], suffix=host and host[-2:], tag=tag)
+        for n, _, host, tag in rows
+    ]
+    for mine, likelihood in zip(facts, votes):
+        alike = {
+            key: sum(vote for vote, fact in zip(votes, facts) if fact[key] == mine[key])
+            for key in mine
+        }
+        prior = shares(1 + sum(votes))
+        if mine["host"]:
+            prior = shares(alike["domain"] - alike["host"] + 10 * prior)
+            prior = shares(alike["host"] - alike["id"] + 10 * prior)
+        for hint in ("suffix", "tag"):
+            if mine[hint] in LETTERS:
+                place = model.languages.index(mine[hint])
+                right = alike[hint][place]
+                prior[place] *= max(2 * (4 + right) / (1 + alike[hint].sum() - right), 1)
+        posterior, row = shares(prior * likelihood), found[mine["id"]]
+        assert row.language == model.languages[posterior.argmax()]
+        assert row.confidence == pytest.approx(posterior.max(), abs=1e-5)
+
+
+def test_of_equally_probable_languages_the_first_wins_and_their_number_is_a_parameter(spark):
+    rows = [(1, EITHER, "fr"), (2, EITHER, "de")]
+    docs = tuples(spark, "doc_id long, text string, lang string", rows)
+    assert_rows(language.identify(docs, language.train(docs)).select("language"), [("de",)] * 2)
+    with pytest.raises(ValueError, match="more than 1 languages"):
+        language.train(docs, max_languages=1)
+    with pytest.raises(ValueError, match="knows no language"):
+        language.drop_rejected(docs, language.train(docs.limit(0)))
+
+
+def test_documents_mostly_get_their_labels(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    docs = read_table(spark, folder, "documents")
+    judged = document_languages(spark, folder).join(docs, "doc_id")
+    assert judged.where("language = lang").count() >= 198
+
+
 def test_what_is_rejected(spark, model):
     texts = [text_in("de", 200), text_in("fr", 200), "совсем другой язык " * 9, "12 + 34", EITHER]
     found = language.identify(documents(spark, texts), model, wanted=["de"], min_confidence=0.9)

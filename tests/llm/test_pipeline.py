@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from reeltrail.llm import language
 from reeltrail.llm.queries import SCHEMAS, read_table
 from reeltrail.storage import materialize
 from tests.builders import tuples
@@ -52,6 +53,16 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     assert set(ids(corpus_pipeline.pack_sequences(spark, docs, folder))) == {1, 5, 6, None}
 
 
+def test_a_corpus_without_labels_stays_whole_unless_a_model_is_given(spark, tmp_path, caplog):
+    rows = [(0, prose(0), None, "a", None), (1, "1 2 3", None, "a", None)]
+    docs = tuples(spark, SCHEMAS["documents"], rows)
+    folder = folder_of(docs, tmp_path)
+    assert ids(corpus_pipeline.keep_known_languages(spark, docs, folder)) == {0: 1, 1: 1}
+    assert "no document has a language label" in caplog.text
+    model = language.train(docs.fillna({"lang": "en"}))
+    assert ids(corpus_pipeline.keep_known_languages(spark, docs, folder, model)) == {0: 1}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     packed = corpus_pipeline.run(
         spark, folder_of(tuples(spark, SCHEMAS["documents"], []), tmp_path)
