@@ -9,6 +9,8 @@ very long texts, repeated rows, extra columns and an empty table; the operators'
 from __future__ import annotations
 
 import argparse
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +18,22 @@ from reeltrail.llm import exact_dedup, language, mixing, queries, simhash
 from reeltrail.session import build_session
 from reeltrail.storage import materialize
 
+_log = logging.getLogger(__name__)
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or are in none of the labelled languages."""
-    return language.drop_rejected(docs, queries.language_model(spark, sf_dir), host="source")
+
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.TextModel | None = None
+) -> DataFrame:
+    """Drop the documents that have no letters, or are in none of the model's languages.
+
+    By default the model learns from the folder's ``lang`` labels. If there are none, no document
+    can be judged: a warning says so, and all stay.
+    """
+    model = model or queries.language_model(spark, sf_dir)
+    if not model.is_trained:
+        _log.warning("no document has a language label, so none is dropped for its language")
+        return docs
+    return language.drop_rejected(docs, model, host="source")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +65,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, model: language.TextModel | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result as Parquet for the next.
+
+    Args:
+        model: The language model, for a corpus without labels of its own.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        apply = partial(stage, model=model) if stage is keep_known_languages else stage
+        docs = materialize(apply(spark, docs, sf_dir))
     return docs
 
 
@@ -63,8 +82,13 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the pieces and their places")
+    parser.add_argument("--labelled", help="another such folder, to learn the languages from")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+    spark = build_session("corpus pipeline")
+    model = queries.language_model(spark, options.labelled or options.data)
+    if not model.is_trained:
+        parser.error("no document has a language label; name a folder that has with --labelled")
+    run(spark, options.data, model).write.parquet(options.output)
 
 
 if __name__ == "__main__":
