@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORDS_PER_ROW = 2**12
+_PREFILTER_ERROR_RATE = 1 / 64
+_MAX_PREFILTER_BITS = 2**27
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,19 @@ class BloomFilter:
         return F.forall(_places(key, self.seed, self.probes, 8 * len(self.bits)), is_set)
 
 
+def prefilter(value: Column, keys: DataFrame) -> Column:
+    """True for all values in the one column of the written table ``keys``, and for few others.
+
+    Put before an exact join, it keeps most other rows out of the shuffle. The filter is bounded at
+    16 MB, so beyond some ten million keys it lets more and more rows through.
+    """
+    count = keys.count()
+    if not count:
+        return F.lit(False)
+    size = min(BloomFilter.bits_needed(count, _PREFILTER_ERROR_RATE), _MAX_PREFILTER_BITS)
+    return BloomFilter.of(keys.toDF("key"), count, size).lets_through(value)
+
+
 def _places(key: Column, seed: int, probes: int, size: int) -> Column:
     hashes = (F.xxhash64(F.lit(seed), F.lit(probe), key) for probe in range(probes))
     return F.array(*(F.pmod(each, F.lit(size)).cast("int") for each in hashes))

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltrail.llm.bloom import BloomFilter
+from reeltrail.llm.bloom import prefilter
 from reeltrail.llm.frames import column, text_of, unused_name
 from reeltrail.storage import materialize
 
-_ERROR_RATE = 1 / 64
-_MAX_FILTER_BITS = 2**27
-
 
 def with_row_key(
     docs: DataFrame, doc_id: str, text: str, *evidence: str | None
@@ -44,26 +41,22 @@ def take_chosen(keyed: DataFrame, key: str, keys: DataFrame, chosen: DataFrame)
 def _apply(keyed: DataFrame, key: str, votes: DataFrame) -> DataFrame:
     """Share out the sum of each key's ``copies`` over the sum of its ``rows``.
 
-    The rows that get the usual number are not shuffled. A Bloom filter of the other keys finds
-    those that might not, and only they are joined with their decisions. The filter is bounded at
-    16 MB. Beyond some ten million such keys it lets more and more rows through to the join, which
-    is exact either way.
+    The rows that get the usual number are not shuffled. A `prefilter` of the other keys finds those
+    that might not, and only they are joined with their decisions.
     """
     total, rows, place = (unused_name(keyed, name) for name in ("total", "rows", "place"))
     tallies = materialize(votes.groupBy("key").sum("copies", "rows").toDF(key, total, rows))
     shares = tallies.groupBy(F.col(total) / F.col(rows)).count().collect()
     usual = int(max(shares, key=lambda share: share[1], default=[1])[0])
-    count = sum(keys for share, keys in shares if share != usual)
 
     def repeated(docs: DataFrame, times: Column) -> DataFrame:
         copies = docs.withColumn(place, F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
         return copies.drop(key, total, rows, place)
 
-    if not count:
+    if all(share == usual for share, _ in shares):
         return repeated(keyed, F.lit(usual))
     unusual = tallies.where(F.col(total) != usual * F.col(rows))
-    size = min(BloomFilter.bits_needed(count, _ERROR_RATE), _MAX_FILTER_BITS)
-    in_doubt = BloomFilter.of(unusual.select(key).toDF("key"), count, size).lets_through(F.col(key))
+    in_doubt = prefilter(F.col(key), unusual.select(key))
     doubtful = (
         keyed.where(in_doubt)
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltrail.functions.columns import digest
-from reeltrail.joins import lookup_join
+from reeltrail.llm.bloom import prefilter
 from reeltrail.llm.buckets import bucket_links
 from reeltrail.llm.components import label_rows, smallest_reachable
 from reeltrail.llm.edit_distance import Texts, code_points
@@ -74,7 +74,7 @@ def embed(texts: Sequence[bytes]) -> np.ndarray:
 def _symbols(text: bytes) -> np.ndarray:
     """A byte from 1 to 255 for each code point, and two zeros that keep the next text apart."""
     codes = code_points(text.decode(errors="replace"))
-    return np.append((codes % 255 + 1).astype(np.uint8), _PADDING)
+    return np.append(np.maximum((codes ^ codes >> 8).astype(np.uint8), 1), _PADDING)
 
 
 def _chunks(tape: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +82,10 @@ def _chunks(tape: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     A chunk starts where three symbols have the least hash of some `_LONGEST_CHUNK` places in a row.
     """
-    opening = tape[:-2].astype(np.uint32) << 16 | tape[1:-1].astype(np.uint32) << 8 | tape[2:]
-    hashes = _scrambled(opening) * (tape[:-2] > 0)
+    hashes = np.zeros(len(tape) - 2, np.uint16)
+    for symbols in (tape[:-2], tape[1:-1], tape[2:]):
+        hashes = (hashes + symbols) * np.uint16(0x9E37)
+    hashes *= tape[:-2] > 0
     least = np.pad(sliding_min(hashes, _LONGEST_CHUNK), _LONGEST_CHUNK - 1)
     is_start = hashes == ~sliding_min(~least, _LONGEST_CHUNK)
     is_start[bounds[:-1]] = True
@@ -94,11 +96,12 @@ def _chunks(tape: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _randomness(walk: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A walk's coin for each step and symbol, each step's weight or 0, and each sample's draw."""
+    """A walk's coin and weight for each step, and each sample's draw. Unsampled steps weigh 0.
+
+    A coin is a byte, and its toss for a symbol is the top bit of their product.
+    """
     chance = random.Random(walk)
-    bits = np.unpackbits(np.frombuffer(chance.randbytes(_COIN_PERIOD * 32), np.uint8))
-    coins = bits.reshape(_COIN_PERIOD, 256).astype(np.intp)
-    coins[:, 0] = 0
+    coins = np.frombuffer(chance.randbytes(_COIN_PERIOD), np.uint8)
     numbers = np.frombuffer(chance.randbytes(4 * (_COIN_PERIOD + SAMPLES)), np.uint32)
     weights, draws = numbers[:_COIN_PERIOD], numbers[_COIN_PERIOD:]
     return coins, weights * (weights & 1), draws | 1
@@ -113,10 +116,10 @@ def _walk(
     while len(walking):
         sums = np.zeros(len(walking), np.uint32)
         for step in range(first, first + _STEPS_PER_SWEEP):
-            written = tape.take(places) * (places < ends)
+            written = tape.take(places, mode="clip") * (places < ends).view(np.uint8)
             if weights[step]:
                 sums += written * weights[step]
-            places += coins[step].take(written)
+            places += written * coins[step] > 127
         signatures[walking] += sums
         going, first = np.flatnonzero(places < ends), (first + _STEPS_PER_SWEEP) % _COIN_PERIOD
         walking, places, ends = walking[going], places[going], ends[going]
@@ -232,20 +235,21 @@ def near_copy_groups(
 
     roots = alike.select(F.col("parent").alias("node"), "parent").distinct()
     candidates = materialize(alike.unionByName(roots).withColumnRenamed("parent", "bucket"))
-    texts = rows.withColumnRenamed("doc_id", "node").join(candidates, "node")
+    likely = rows.where(prefilter(F.col("doc_id"), candidates.select("node")))
+    texts = materialize(likely).withColumnRenamed("doc_id", "node").join(candidates, "node")
     verify = partial(_few_edits, max_edit_share)
     links = bucket_links(texts, verify, chunk_size=1024, direct_chunks=4)
     return label_rows(prints.select("doc_id", "digest"), "digest", classes, links).drop("digest")
 
 
 def _shared_buckets(nodes: DataFrame, keys: Column) -> DataFrame:
-    """Each node once for every ``bucket`` among its ``keys`` that holds another node too.
+    """Each node once for every ``bucket`` among its ``keys`` that may hold another node too.
 
     Most buckets hold one, so finding the others first saves sending a fingerprint to every band.
     """
-    members = nodes.select("node", F.explode(keys).alias("bucket"))
+    members = nodes.withColumn("bucket", F.explode(keys))
     shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
-    return nodes.join(materialize(lookup_join(members, shared, ["bucket"])), "node")
+    return materialize(members.where(prefilter(F.col("bucket"), shared)))
 
 
 def _edit_limits(max_share: float, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from reeltrail.llm import decisions, exact_dedup, language, mixing, simhash
+from reeltrail.llm import bloom, decisions, exact_dedup, language, mixing, simhash
 from reeltrail.session import temporary_settings
 from tests.builders import tuples
 from tests.comparison import assert_rows
@@ -76,7 +76,7 @@ def test_a_corpus_without_ids_spreads_over_the_tasks(spark):
 @pytest.mark.parametrize("saturated", [False, True])
 def test_only_the_rows_in_doubt_are_shuffled(spark, monkeypatch, saturated):
     if saturated:
-        monkeypatch.setattr(decisions, "_MAX_FILTER_BITS", 64)
+        monkeypatch.setattr(bloom, "_MAX_PREFILTER_BITS", 64)
     docs = spark.range(3000, numPartitions=2).selectExpr("id", "CAST(id AS STRING) AS text")
     keyed, key = decisions.with_row_key(docs, "id", "text")
     copies = F.expr("CASE id % 30 WHEN 0 THEN 0 WHEN 1 THEN 2 ELSE 1 END")

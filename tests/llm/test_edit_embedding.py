@@ -67,7 +67,7 @@ def test_the_array_walk_equals_a_plain_one():
         written = []
         while place < end:
             written.append(int(tape[place]))
-            place += coins[(len(written) - 1) % len(coins), tape[place]]
+            place += int(coins[(len(written) - 1) % len(coins)]) * written[-1] % 256 // 128
         expected.append(sum(map(int.__mul__, written, itertools.cycle(weights.tolist()))) % 2**32)
     assert edit_embedding._walk(tape, starts, ends, coins, weights).tolist() == expected
     alone = [embed([text.encode()])[0] for text in texts]
