@@ -65,7 +65,7 @@ def test_a_cascade_is_exact_where_one_filter_is_not(spark):
     assert keys.where(cascade.contains(F.col("key")) != is_listed).isEmpty()
     assert 8 * sum(len(level.bits) for level in cascade.levels) < 20 * 2000
     plan = keys.select(cascade.contains(F.col("key")))._jdf.queryExecution().optimizedPlan()
-    assert plan.expressions().head().child().sql().count(str(cascade.levels[0].words[0])) == 1
+    assert plan.expressions().head().child().sql().count(cascade.levels[0].bits.hex().upper()) == 1
     with pytest.raises(ValueError, match="max_bits"):
         Cascade.build(listed, others, max_bits=1000)
 
