@@ -236,7 +236,7 @@ def near_copy_groups(
     roots = alike.select(F.col("parent").alias("node"), "parent").distinct()
     candidates = materialize(alike.unionByName(roots).withColumnRenamed("parent", "bucket"))
     likely = rows.where(prefilter(F.col("doc_id"), candidates.select("node")))
-    texts = materialize(likely).withColumnRenamed("doc_id", "node").join(candidates, "node")
+    texts = materialize(likely).toDF("node", "text").join(candidates.hint("merge"), "node")
     verify = partial(_few_edits, max_edit_share)
     links = bucket_links(texts, verify, chunk_size=1024, direct_chunks=4)
     return label_rows(prints.select("doc_id", "digest"), "digest", classes, links).drop("digest")
