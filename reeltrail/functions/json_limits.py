@@ -2,7 +2,7 @@
 
 That parser stops at about 1,000 levels of nesting and at keys of 50,000 characters, although both
 are standard JSON. A text that could reach either limit is checked here by a loop over its tokens,
-in column expressions, and restated as a flat object that the parser takes.
+in column expressions, and restated as a flat object that the parser takes, or as a list of keys.
 """
 
 from __future__ import annotations
@@ -27,12 +27,18 @@ _STEP = (
 _PARTS = ("comma", "key", "token")
 
 
+def may_reach_limits(text: Column) -> Column:
+    """Whether ``text`` has enough bytes or brackets to make Spark's parser give up."""
+    size = F.octet_length(text)
+    deep = (size > 2 * _SAFE_DEPTH) & (F.regexp_count(text, F.lit(r"[\[{]")) > _SAFE_DEPTH)
+    return (size > _SAFE_BYTES) | deep
+
+
 @cache
 def within_limits(column: str, keys: tuple[str, ...]) -> Column:
     """The text in ``column`` if it is safe to parse, or else its `flattened` form."""
-    text, size = F.col(column), F.octet_length(column)
-    deep = (size > 2 * _SAFE_DEPTH) & (F.regexp_count(text, F.lit(r"[\[{]")) > _SAFE_DEPTH)
-    return F.when((size > _SAFE_BYTES) | deep, flattened(text, keys)).otherwise(text)
+    text = F.col(column)
+    return F.when(may_reach_limits(text), flattened(text, keys)).otherwise(text)
 
 
 def flattened(text: Column, keys: tuple[str, ...]) -> Column:
@@ -40,7 +46,6 @@ def flattened(text: Column, keys: tuple[str, ...]) -> Column:
 
     Unless ``text`` is exactly one standard JSON object, the result is the empty text.
     """
-    parts = (F.regexp_extract_all(text, F.lit(_STEP), n + 1).alias(_PARTS[n]) for n in range(3))
 
     def restate(steps: Column) -> Column:
         def member(span: Column) -> Column:
@@ -52,11 +57,33 @@ def flattened(text: Column, keys: tuple[str, ...]) -> Column:
         members = F.array_join(F.transform(_member_spans(steps, keys), member), ",")
         return F.coalesce(F.concat(F.lit("{"), members, F.lit("}")), F.lit(""))
 
-    return F.when(text.isNotNull(), _given(F.arrays_zip(*parts), restate))
+    return F.when(text.isNotNull(), _given(_steps(text), restate))
+
+
+def top_level_keys(text: Column) -> Column:
+    """Each ``key`` of the object in ``text`` and whether it ``is_null``, in order, with repeats.
+
+    Unless ``text`` is exactly one standard JSON object, the result is null.
+    """
+
+    def listed(steps: Column) -> Column:
+        def entry(span: Column) -> Column:
+            first = F.element_at(steps, span[0])
+            key, is_null = F.get(_read(first["key"]), 0), first["token"] == "null"
+            return F.struct(key.alias("key"), is_null.alias("is_null"))
+
+        return F.transform(_member_spans(steps), entry)
+
+    return _given(_steps(text), listed)
+
+
+def _steps(text: Column) -> Column:
+    parts = (F.regexp_extract_all(text, F.lit(_STEP), n + 1).alias(_PARTS[n]) for n in range(3))
+    return F.arrays_zip(*parts)
 
 
-def _member_spans(steps: Column, keys: tuple[str, ...]) -> Column:
-    """For each top-level member with one of the ``keys``: its first step, and how many follow.
+def _member_spans(steps: Column, keys: tuple[str, ...] | None = None) -> Column:
+    """For each top-level member, or each with one of the ``keys``: its first step, how many follow.
 
     It is null unless the steps spell one object. The loop's state has the ``open`` brackets, the
     innermost first and null after a fault, and whether the last step was ``opening`` one.
@@ -78,8 +105,8 @@ def _member_spans(steps: Column, keys: tuple[str, ...]) -> Column:
         after = F.when(opens, F.concat(token, open_)).when(closes, F.substr(open_, F.lit(2)))
 
         at_top = open_ == "{"
-        wanted = F.when(F.get(_read(step["key"]), 0).isin(*keys), place)
-        first = F.when(at_top, wanted).otherwise(before["first"])
+        wanted = has_key if keys is None else F.get(_read(step["key"]), 0).isin(*keys)
+        first = F.when(at_top, F.when(wanted, place)).otherwise(before["first"])
         ends = F.when(at_top, ~opens).otherwise(closes & (F.octet_length(open_) == 2))
         longer = F.array_append(before["spans"], F.array(first, place - first))
         spans = F.when(ends & first.isNotNull(), longer).otherwise(before["spans"])

@@ -10,7 +10,7 @@ from pyspark.sql.types import MapType, StructField, StructType
 
 from reeltrail.functions import json_text
 from reeltrail.functions.columns import any_of, filled, first_match, once
-from reeltrail.functions.json_limits import within_limits
+from reeltrail.functions.json_limits import may_reach_limits, top_level_keys, within_limits
 from reeltrail.functions.times import event_time, iso_options
 from reeltrail.schemas import QUARANTINE_SCHEMA, TEXT, EventKind
 
@@ -100,16 +100,17 @@ def rejected(decoded: DataFrame, *keep: str) -> DataFrame:
 
 
 def key_profile(messages: DataFrame, kind: EventKind) -> DataFrame:
-    """Count per top-level key the JSON objects that give it a value, give it null, or lack it."""
-    texts = _with_text(messages.select("payload"))
-    objects = _with_object(texts, F.col("_text"), MapType(TEXT, TEXT)).where(filled("_object"))
+    """Count per top-level key the JSON objects that give it a value, give it null, or lack it.
+
+    It counts every object that `decode` takes, also those beyond the limits of Spark's parser.
+    """
+    objects = _with_keys(_with_text(messages.select("payload"))).where(filled("_keys"))
     # Messages come in few shapes, so keys are unpacked per shape and not per message. Reversing
     # makes the first hit of a repeated key its last value.
-    nulls = F.transform(F.map_values("_object"), lambda value: value.isNull())
     shapes = objects.groupBy(
         F.lit(kind.name).alias("topic"),
-        F.reverse(F.map_keys("_object")).alias("keys"),
-        F.reverse(nulls).alias("nulls"),
+        F.reverse("_keys.key").alias("keys"),
+        F.reverse("_keys.is_null").alias("nulls"),
     ).agg(F.count("*").alias("n"))
 
     key, n = F.col("json_key"), F.col("n")
@@ -144,6 +145,16 @@ def _with_object(messages: DataFrame, text: Column, shape: StructType | MapType)
     return framed.withColumn("_object", json_text.framed_object(F.col("_object")))
 
 
+def _with_keys(texts: DataFrame) -> DataFrame:
+    """Add the `top_level_keys` of each text as ``_keys``, by Spark's parser where that is safe."""
+    text, large = F.col("_text"), F.col("_large")
+    sized = texts.withColumn("_large", may_reach_limits(text))
+    parsed = _with_object(sized, F.when(~large, text), MapType(TEXT, TEXT))
+    nulls = F.transform(F.map_values("_object"), lambda value: value.isNull())
+    usual = F.arrays_zip(F.map_keys("_object").alias("key"), nulls.alias("is_null"))
+    return parsed.withColumn("_keys", once(F.when(large, top_level_keys(text)).otherwise(usual)))
+
+
 def _lacks_key(text: Column, names: Sequence[str]) -> Column:
     """Parsing gives null for an absent key and for a null alike, so only then are keys listed."""
     absent = F.array_except(F.lit(list(names)), F.json_object_keys(text))

@@ -129,6 +129,7 @@ def either_parser(request, monkeypatch):
     if request.param == "second parse":
         path = "reeltrail.operators.messages.within_limits"
         monkeypatch.setattr(path, lambda column, keys: flattened(F.col(column), keys))
+        monkeypatch.setattr("reeltrail.operators.messages.may_reach_limits", lambda _: F.lit(True))
 
 
 def test_messages_beyond_the_parsers_limits_land(spark):
@@ -149,8 +150,8 @@ def test_messages_beyond_the_parsers_limits_land(spark):
     assert_rows(reasons, enumerate([None, "missing_key"]))
 
 
-@pytest.mark.usefixtures("either_parser")
-def test_decoding_agrees_with_a_strict_parser_on_mangled_messages(spark):
+def mangled_texts() -> list[str]:
+    """Objects made up for the tests, about half of them with one character deliberately wrong."""
     dice = random.Random(7)
     keys = ['"page"', '"rating"', '"other"', '"r\\u0061ting"']
     scalars = [
@@ -170,7 +171,12 @@ def test_decoding_agrees_with_a_strict_parser_on_mangled_messages(spark):
         at = dice.randrange(len(text))
         return text[:at] + dice.choice([*'"\\,:{}[]0.-e ', ""]) + text[at + dice.randrange(2) :]
 
-    texts = [dice.choice([str, mangled])(members(0)) for _ in range(5000)]
+    return [dice.choice([str, mangled])(members(0)) for _ in range(5000)]
+
+
+@pytest.mark.usefixtures("either_parser")
+def test_decoding_agrees_with_a_strict_parser_on_mangled_messages(spark):
+    texts = mangled_texts()
     good = F.col("reason").isNull()
     decoded = decode(messages(spark, texts), INTERACTION).select(
         "msg_offset", "reason", F.when(good, F.col("page")), F.when(good, F.col("rating"))
@@ -187,6 +193,32 @@ def test_key_profile_tells_absent_from_null(spark):
     )
 
 
+def test_key_profile_counts_messages_beyond_the_parsers_limits(spark):
+    long_key, deep = "k" * 60_000, '[{"a":' * 3000 + "null" + "}]" * 3000
+    payloads = [
+        f'{{"{long_key}": null, "page": "main"}}',
+        f'{{"page": {deep}, "other": {deep}, "p\\u0061ge": null}}',
+        '{"page": "null"}',
+        f'{{"cut": {deep[:-2]}]}}}}',
+        deep,
+        None,
+    ]
+    profile = key_profile(messages(spark, payloads), INTERACTION).drop("topic", "expected")
+    assert_rows(profile, [(long_key, 0, 1, 2), ("page", 2, 1, 0), ("other", 1, 0, 2)])
+
+
+@pytest.mark.usefixtures("either_parser")
+def test_key_profile_agrees_with_a_strict_parser_on_mangled_messages(spark):
+    texts = mangled_texts()
+    objects = [json.loads(text) for text in texts if strictly_decoded(text)[0] != "not_object"]
+    given = Counter(key for each in objects for key in each)
+    nulls = Counter(key for each in objects for key, value in each.items() if value is None)
+    assert_rows(
+        key_profile(messages(spark, [*texts, None]), INTERACTION).drop("topic", "expected"),
+        [(key, n - nulls[key], nulls[key], len(objects) - n) for key, n in given.items()],
+    )
+
+
 def test_sparse_messages_leave_out_nulls_and_unreadable_times(spark):
     events = [{"user_id": 7, "timestamp": "2025-05-19T23:10:05Z", "liked": 0}, {"timestamp": "x"}]
     sent = [json.loads(raw) for (raw,) in rows_of(encode(interactions(spark, events), INTERACTION))]
