@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -15,7 +15,7 @@ from reeltrail.functions.columns import filled, sums
 from reeltrail.functions.signals import is_type
 from reeltrail.operators.ranking import median_duration
 from reeltrail.operators.timelines import TIME, asof_join, timed, with_next
-from reeltrail.storage import materialize
+from reeltrail.storage import child, materialize, scratch_folder
 
 VIEWING = ("user_id", "movie_id")
 LONGEST_PLAY = timedelta(hours=4)
@@ -164,5 +164,8 @@ def _with_probability(settled: DataFrame, new: DataFrame, penalty: float) -> Dat
         tol=1e-4,
         probabilityCol="classes",
     ).fit(hasher.transform(examples))
-    scored = model.transform(hasher.transform(new))
+    # A loaded model has no training summary, which would take the session along to the tasks.
+    path = child(scratch_folder(new.sparkSession, "model"), "completion")
+    model.save(path)
+    scored = LogisticRegressionModel.load(path).transform(hasher.transform(new))
     return scored.withColumn("probability", vector_to_array("classes")[1])

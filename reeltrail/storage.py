@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -112,10 +112,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
-    """`materialize`, with the values of some aggregates over ``rows`` from the same job."""
-    seen = Observation()
-    numbered = (measure.alias(str(number)) for number, measure in enumerate(measures))
-    return materialize(rows.observe(seen, *numbered)), list(seen.get.values())
+    """`materialize`, with the values of some aggregates over the written table."""
+    # An `Observation` would save a job, but in Spark 4.1 it leaves the session unserializable,
+    # which fails every later Spark ML model that carries a training summary.
+    table = materialize(rows)
+    return table, list(table.agg(*measures).first())
 
 
 class Passes:

@@ -8,6 +8,8 @@ from datetime import timezone
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from reeltrail.operators import playback, propagation, recommenders, segments
 from reeltrail.plans.audience.queries import play_completion_model
@@ -111,6 +113,12 @@ def test_completion_chances_cover_every_later_play_and_rank_them(spark, data_dir
         assert (order.mean() + 1) / 2 >= 0.62
 
 
+def test_completion_chances_work_in_a_session_that_has_observed_metrics(spark, odd_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    chances = rows_of(play_completion_model(spark, odd_dir).select("probability"))
+    assert len(set(chances)) > 1
+
+
 @pytest.mark.parametrize("earlier_completions", [0, 3])
 def test_completion_chances_ignore_events_after_the_cutoff(spark, earlier_completions):
     def event(event_type, user, **time):
