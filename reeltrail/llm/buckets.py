@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from reeltrail.joins import lookup_join
 from reeltrail.llm.components import LINK_SCHEMA, Forest, smallest_reachable
-from reeltrail.llm.tasks import ship_with_tasks
+from reeltrail.llm.tasks import in_parts, ranges, ship_with_tasks
+from reeltrail.session import shuffle_partitions
 from reeltrail.storage import materialize
 
 ship_with_tasks(__name__)
@@ -19,6 +20,8 @@ ship_with_tasks(__name__)
 # Takes some members, and returns the test of whether those at two arrays of positions are similar.
 Comparison = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+_PAIRS_AT_ONCE = 2**16
+
 
 def bucket_links(
     members: DataFrame, comparison: Comparison, chunk_size: int, direct_chunks: int = 16
@@ -48,15 +51,16 @@ def bucket_links(
             "side": F.when(huge, 0).otherwise(_side(own, other)),
         }
     )
-    links = _tile_links(tiled, members.columns, comparison)
-    if crowded.where(huge).isEmpty():
+    most_chunks = crowded.agg(F.max("chunks")).first()[0] or 1
+    links = _tile_links(tiled, members.columns, comparison, full=most_chunks > 1)
+    if most_chunks <= direct_chunks:
         return links
 
     known = smallest_reachable(links)
     crowds = sized.where(huge).join(known, "node", "left")
     crowds = materialize(crowds.withColumn("parent", F.coalesce("parent", "node")))
     rest = _open_tiles(crowds, chunk_size)
-    return known.unionByName(_tile_links(rest, members.columns, comparison))
+    return known.unionByName(_tile_links(rest, members.columns, comparison, full=True))
 
 
 def _open_tiles(crowds: DataFrame, chunk_size: int) -> DataFrame:
@@ -99,15 +103,22 @@ def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
-def _tile_links(tiled: DataFrame, columns: list[str], comparison: Comparison) -> DataFrame:
-    """Link the similar members of each ``tile``: ``side`` 0 among itself, and side -1 with 1."""
+def _tile_links(
+    tiled: DataFrame, columns: list[str], comparison: Comparison, full: bool
+) -> DataFrame:
+    """Link the similar members of each ``tile``: ``side`` 0 among itself, and side -1 with 1.
+
+    A ``full`` tile is much work in few bytes, so Spark must not merge partitions by their size.
+    """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
             yield _link_tiles(tiles, comparison)
 
     rows = tiled.select("tile", "side", *(name for name in columns if name != "bucket"))
-    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, LINK_SCHEMA)
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.repartition(tasks, "tile") if full else rows.repartition("tile")
+    return dealt.sortWithinPartitions("tile", "side").mapInArrow(link, LINK_SCHEMA)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -126,14 +137,25 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _link_tiles(rows: pa.Table, comparison: Comparison) -> pa.RecordBatch:
-    """Compare each row with the one ``step`` further on in its tile, in all tiles at once."""
+    """Compare each row with the later ones on the side that it faces, in all tiles at once.
+
+    One row of each side goes first, then four, then sixteen. So a few rows connect most of a
+    crowd, whose other pairs are skipped, and the pairs that are left come in large batches.
+    """
     tiles, sides, similar = rows["tile"].to_numpy(), rows["side"].to_numpy(), comparison(rows)
-    ends = np.searchsorted(tiles, tiles, side="right")
-    forest, left, step = Forest(rows["node"].to_numpy()), np.arange(len(tiles)), 1
-    while len(left := left[left + step < ends[left]]):
-        facing = left[sides[left] == -sides[left + step]]
-        undecided = facing[forest.apart(facing, facing + step)]
-        linked = undecided[similar(undecided, undecided + step)]
-        forest.join(linked, linked + step)
-        step += 1
+    middle = 3 * np.searchsorted(tiles, tiles)
+    own, faced = middle + sides, middle - sides
+    ranks = np.arange(len(own)) - np.searchsorted(own, own)
+    starts = np.searchsorted(own, faced) + ranks + (sides >= 0)
+    counts = np.searchsorted(own, faced, side="right") - starts
+    forest, waiting, turn = Forest(rows["node"].to_numpy()), np.flatnonzero(counts > 0), 1
+    while len(waiting):
+        due, waiting = waiting[ranks[waiting] < turn], waiting[ranks[waiting] >= turn]
+        for part in in_parts(due, counts[due], _PAIRS_AT_ONCE):
+            left, right = part.repeat(counts[part]), ranges(starts[part], counts[part])
+            undecided = forest.apart(left, right)
+            left, right = left[undecided], right[undecided]
+            linked = similar(left, right)
+            forest.join(left[linked], right[linked])
+        turn = 4 * turn + 1
     return forest.links()

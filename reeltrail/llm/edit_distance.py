@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 
-from reeltrail.llm.tasks import byte_words, ship_with_tasks
+from reeltrail.llm.edit_bands import FEWEST_WORDS, WORD_BITS, may_be_within
+from reeltrail.llm.tasks import byte_words, in_parts, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _GRAM = 3
-_CELLS_AT_ONCE = 2**21
+_CELLS_AT_ONCE = 2**18
+_BAND_WORDS_AT_ONCE = 2**15
+_MANY_PARTNERS = 8
 _UNREACHED = -(2**40)
 
 
@@ -38,14 +41,20 @@ class Texts:
         self._words = byte_words(self.symbols.view(np.uint8))[:: self.symbols.itemsize]
 
     def within(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Whether each pair's edit distance is at most its limit."""
-        near = np.abs(self.lengths[left] - self.lengths[right]) <= limits
-        near[near] = self.fewest_edits(left[near], right[near]) <= limits[near]
-        open_ = np.flatnonzero(near)
-        parts = np.cumsum(2 * limits[open_] + 1) // _CELLS_AT_ONCE
-        for part in np.split(open_, np.flatnonzero(np.diff(parts)) + 1):
-            near[part] = self._reach_end(left[part], right[part], limits[part])
-        return near
+        """Whether each pair's edit distance is at most its limit.
+
+        Aligning costs the square of the edits. So close copies are found with a part of the limit,
+        and of the other pairs only those are aligned that two cheaper bounds let through.
+        """
+        surplus = np.abs(self.lengths[left] - self.lengths[right])
+        close = self._align(np.flatnonzero(surplus <= limits // 8), left, right, limits // 8)
+        near = (surplus <= limits) & ~close
+        for part in _crowds(np.flatnonzero(near), left, limits):
+            near[part] = self._may_be_within(left[part], right[part], limits[part])
+        if near.any():
+            for part in in_parts(np.flatnonzero(near), self._grams.shape[1], _CELLS_AT_ONCE):
+                near[part] = self.fewest_edits(left[part], right[part]) <= limits[part]
+        return close | self._align(np.flatnonzero(near), left, right, limits)
 
     def fewest_edits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """A lower bound: an edit removes at most `_GRAM` runs of that length, and adds as many."""
@@ -62,6 +71,20 @@ class Texts:
         counts = (np.bincount(each >> (32 - bits), minlength=2**bits) for each in own)
         return np.array([each.astype(np.int8) for each in counts])
 
+    def _may_be_within(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        used, numbers = np.unique([left, right], return_inverse=True)
+        texts = [self.symbols[at : at + n] for at, n in zip(self.starts[used], self.lengths[used])]
+        return may_be_within(texts, *numbers.reshape(2, -1), limits)
+
+    def _align(
+        self, pairs: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray
+    ) -> np.ndarray:
+        """True at those of the positions ``pairs`` whose texts are within their limit."""
+        found = np.zeros(len(left), bool)
+        for part in in_parts(pairs, 2 * limits[pairs] + 1, _CELLS_AT_ONCE):
+            found[part] = self._reach_end(left[part], right[part], limits[part])
+        return found
+
     def _reach_end(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Track how far into the left text each diagonal of the table gets with 0, 1, ... edits."""
         found, pairs = np.zeros(len(left), bool), np.arange(len(left))
@@ -101,3 +124,15 @@ class Texts:
             going = going[(agreed == stride) & (lengths[going] < most[going])]
             steps = np.arange(0, 4 * stride, per_word)
         return np.minimum(lengths, most)
+
+
+def _crowds(pairs: np.ndarray, left: np.ndarray, limits: np.ndarray) -> Iterator[np.ndarray]:
+    """Those ``pairs`` whose left text has many partners, in parts with bands of like widths."""
+    pairs = pairs[np.bincount(left[pairs])[left[pairs]] >= _MANY_PARTNERS]
+    while len(pairs):
+        words = limits[pairs] // WORD_BITS + 1
+        wide = 2 * words > words.max()
+        for part in in_parts(pairs[wide], words.max(), _BAND_WORDS_AT_ONCE):
+            if len(part) * words.max() >= 2 * FEWEST_WORDS:
+                yield part
+        pairs = pairs[~wide]

@@ -99,6 +99,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
+def in_parts(items: np.ndarray, costs: np.ndarray | int, budget: int) -> list[np.ndarray]:
+    """Cut ``items`` into stretches whose ``costs`` exceed the ``budget`` by one item's at most."""
+    parts = (np.cumsum(np.broadcast_to(costs, len(items))) - costs) // budget
+    return np.split(items, np.flatnonzero(np.diff(parts)) + 1) if len(items) else []
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The least of the ``width`` values from each place that has as many."""
     covered = 1

@@ -7,6 +7,7 @@ import pytest
 
 from reeltrail.llm.buckets import bucket_links
 from reeltrail.llm.components import smallest_reachable
+from reeltrail.session import shuffle_partitions
 
 
 def linked(spark, values: list[int], chunk_size: int) -> tuple[list[int], int]:
@@ -50,3 +51,9 @@ def test_a_crowd_costs_comparisons_in_proportion_to_its_size(spark):
     components, compared = linked(spark, values, chunk_size=32)
     assert components == [0] + [1] * 4002
     assert compared < 6 * len(values)
+
+
+def test_the_tiles_of_a_large_bucket_are_not_merged_into_one_task(spark):
+    members = spark.range(200).selectExpr("7L AS bucket", "id AS node")
+    links = bucket_links(members, lambda _: lambda left, right: left < 0, chunk_size=32)
+    assert links.rdd.getNumPartitions() == shuffle_partitions(spark)

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import bisect
 import itertools
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -113,6 +115,56 @@ def test_many_pairs_with_their_own_limits_and_a_large_alphabet():
     assert Texts(texts).within(left, left + 200, limits).tolist() == expected
 
 
+def family(words: int, size: int, letters: str = "abcdefghilmnorstu") -> list[str]:
+    """Made-up variants of one text, each deliberately corrupted in up to 5% of its length."""
+    text = prose(0, words, letters)
+    return [edited(text, len(text) * n // (20 * size), n) for n in range(size)]
+
+
+@pytest.mark.parametrize("words", [2, 120, 450], ids=["tiny", "one word", "several words"])
+@pytest.mark.parametrize(
+    "letters", ["ab", "".join(map(chr, range(0x4E00, 0x4F00)))], ids=["two letters", "many letters"]
+)
+def test_a_crowd_of_pairs_is_decided_exactly_at_the_limit(words, letters):
+    text, *variants = family(words, 5, letters)
+    cut = len(text) // 25 + 1
+    shifted = [text[cut:], text[:-cut], "#" * cut + text[:-cut], text[cut:] + "#" * cut]
+    others = [*variants, *shifted, text[: len(text) // 2] + text[len(text) // 2 + cut :]]
+    distances = np.array(
+        [
+            bisect.bisect(range(len(text)), False, key=partial(within_edits, text, other))
+            for other in others
+        ]
+    )
+    texts, numbers = Texts([text, *others]), np.arange(1, len(others) + 1).repeat(90)
+    slack = np.resize([-1, 0, 1], len(numbers))
+    for left, right in itertools.permutations([numbers, np.zeros_like(numbers)]):
+        assert (texts.within(left, right, distances.repeat(90) + slack) == (slack >= 0)).all()
+
+
+def test_a_family_of_similar_texts_is_not_aligned_pair_by_pair(monkeypatch):
+    texts, aligned, align = family(300, 200), [], Texts._reach_end
+    left, right = np.triu_indices(len(texts), 1)
+    tried = Texts(texts)
+    limits = np.maximum(tried.lengths[left], tried.lengths[right]) // 50
+
+    def counting(self, left, right, limits):
+        found = align(self, left, right, limits)
+        aligned.append((limits[~found] ** 2).sum())
+        return found
+
+    monkeypatch.setattr(Texts, "_reach_end", counting)
+    assert 0.05 < tried.within(left, right, limits).mean() < 0.5
+    assert sum(aligned) < 0.02 * (limits**2).sum()
+
+
+def test_a_family_is_grouped_as_by_comparing_every_pair(spark):
+    texts = family(150, 200)
+    expected = components(range(len(texts)), true_links(texts))
+    assert 20 < len(set(expected.values())) < 180
+    assert_rows(near_copy_groups(documents(spark, texts)), list(expected.items()))
+
+
 def test_a_thousand_edits_of_a_very_long_text_are_verified():
     text = prose(0, 20_000)
     marked = "".join("#" if at % 100 == 0 and at < 100_000 else c for at, c in enumerate(text))
