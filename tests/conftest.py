@@ -59,6 +59,12 @@ def database(spark, tmp_path) -> Database:
     return Database.embedded(spark, str(tmp_path))
 
 
+@pytest.fixture
+def shared_folder_as_uri(tmp_path, monkeypatch) -> None:
+    """Name the shared folder by a ``file:///`` URI, as ``spark.checkpoint.dir`` often does."""
+    monkeypatch.setattr("reeltrail.storage.shared_folder", lambda _: f"file://{tmp_path}")
+
+
 @pytest.fixture
 def without_broadcast(spark):
     """Make every size check fail, so that the paths for large tables run."""

@@ -139,6 +139,14 @@ def test_database_settings_come_from_the_session(spark):
     assert (database.url, database.properties) == ("jdbc:postgresql://db/x", {"user": "me"})
 
 
+@pytest.mark.parametrize("prefix", ["", "file:", "file://", "file://localhost"])
+def test_an_embedded_database_lies_in_its_folder_however_it_is_named(spark, tmp_path, rows, prefix):
+    database = Database.embedded(spark, f"{prefix}{tmp_path}/two words")
+    database.replace(rows(*ROWS), "scores", KEYS)
+    assert_rows(database.read("scores"), ROWS)
+    assert (tmp_path / "two words" / "serving").is_dir()
+
+
 def test_database_takes_the_class_of_its_connector(spark, database, rows):
     named = Database(spark, database.url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     named.append(rows(*ROWS), "history", KEYS, "first")
